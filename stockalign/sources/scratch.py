@@ -1,0 +1,50 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``; only local mode may go without one."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None and context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stockalign-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def pin(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and checkpoint them, so that every later use sees the same rows."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write the rows to a scratch table and return that table.
+
+    Unlike a checkpoint, a table inherits nothing from the plan that made it. Loops need this: the
+    size estimates that a checkpoint carries along multiply with every self-join.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_and_test(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, bool]:
+    """Like ``store``, and also tell, without a second job, whether any row meets the condition."""
+    seen = Observation()
+    hits = F.count_if(F.lit(True) if condition is None else condition)
+    table = store(rows.observe(seen, hits.alias("hits")))
+    return table, bool(seen.get["hits"])
