@@ -41,7 +41,7 @@ def _edit_signatures(rows: DataFrame, block: Sequence[str], text: str, longer: i
     places = rows.select(
         "id",
         *named(
-            block=F.xxhash64(*block), text=F.col(text), place=F.explode(F.sequence(F.lit(0), F.length(text)))
+            block=F.xxhash64(F.lit(0), *block), text=F.col(text), place=F.explode(F.sequence(F.lit(0), F.length(text)))
         ),
     )
     # Place 0 deletes nothing and stands for the text as the shorter of a pair.

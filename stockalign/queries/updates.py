@@ -5,23 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockalign.operators.allocate import update_records
 from stockalign.operators.extract import sum_positions
 from stockalign.operators.standardize import clean_positions
 from stockalign.operators.uploads import VALID, post_uploads, validate_uploads
 from stockalign.plans.updates import StockBook, UpdateBatches, UploadIntake
-from stockalign.queries.common import current_stock, report, source_table
+from stockalign.queries.common import report, source_table
+from stockalign.queries.steps import update_records
 from stockalign.session import run_together
 from stockalign.settings import DEFAULTS
 from stockalign.sources.scratch import scratch_folder
 from stockalign.sources.update_file import write_update_file
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    stock = current_stock(spark, data_dir).pinned()
-    return update_records(stock.regulation, stock.erp_lines, DEFAULTS.record_constants)
-
-
 @report
 def apply_update_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the ERP's stock after the update file is booked, showing what it would overdraw."""
@@ -30,7 +25,7 @@ def apply_update_file(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         lambda: book.create(source_table(spark, data_dir, "erp_location")),
-        lambda: write_update_file(_records(spark, data_dir), update_file),
+        lambda: write_update_file(update_records(spark, data_dir), update_file),
     )
     book.apply(update_file)
     return book.read()
@@ -40,7 +35,7 @@ def apply_update_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_file_batches(spark: SparkSession, data_dir: str, batch_size: int = 250) -> DataFrame:
     """The manifest of the update file cut into numbered files per depot, for loading piece by piece."""
     batches = UpdateBatches(spark, scratch_folder(spark, "update-batches"))
-    batches.write(_records(spark, data_dir), batch_size)
+    batches.write(update_records(spark, data_dir), batch_size)
     return batches.manifest.read()
 
 
