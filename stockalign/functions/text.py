@@ -20,16 +20,18 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def strip(value: Column | str) -> Column:
-    """The value as text without leading and trailing white space; null stays null.
+def _is_plainly_unpadded(text: Column) -> Column:
+    """Whether the text begins and ends with a visible ASCII character.
 
-    Trimming by a set of characters is slow, so values that begin and end with a visible ASCII
-    character, which nearly all do, go around it.
+    Nearly all codes do, and testing this is several times faster than trimming by a set of characters.
     """
+    return text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+
+
+def strip(value: Column | str) -> Column:
+    """The value as text without leading and trailing white space; null stays null."""
     text = as_column(value).cast("string")
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(_is_plainly_unpadded(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def clean_text(value: Column | str) -> Column:
@@ -39,8 +41,13 @@ def clean_text(value: Column | str) -> Column:
 
 def clean_optional(value: Column | str) -> Column:
     """A stripped code, or null if it is a placeholder. Case matters: ``n/a`` is a code."""
-    text = strip(value)
-    return F.when(~text.isin(*PLACEHOLDERS), text)
+    text = as_column(value).cast("string")
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    return (
+        F.when(text.isin(*PLACEHOLDERS), None)
+        .when(_is_plainly_unpadded(text), text)
+        .when(~trimmed.isin(*PLACEHOLDERS), trimmed)
+    )
 
 
 def is_missing(value: Column | str) -> Column:

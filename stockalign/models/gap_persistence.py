@@ -52,7 +52,7 @@ def _traits() -> list[Column]:
 
 
 def train(examples: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to examples whose outcome is known, and store it."""
+    """Fit a logistic regression to examples whose outcome is known, and store it at a new path."""
     counts = examples.groupBy("traits", "persisted").agg(F.count("*").alias("weight"))
     # One blank example of each outcome keeps the fit defined when the data has only one, or none.
     blank = [0.0] * len(_traits())
@@ -61,7 +61,7 @@ def train(examples: DataFrame, model_path: str) -> None:
         "weight", *named(features=array_to_vector(F.col("traits")), label=F.col("persisted").cast("double"))
     )
     regression = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-4)
-    regression.fit(pin(training)).write().overwrite().save(model_path)
+    regression.fit(pin(training)).save(model_path)
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:
@@ -78,3 +78,11 @@ def backtest(comparisons: DataFrame, nights: Sequence[date], model_path: str) ->
     train(examples.where(night < tested), model_path)
     scored = score(examples.where((night == tested) & (night > 0)), model_path)
     return scored.select(*KEY, "gap", "persisted", "probability")
+
+
+def forecast(comparisons: DataFrame, nights: Sequence[date], model_path: str) -> DataFrame:
+    """Score the latest night, whose outcome is still open, with a model trained on all nights before it."""
+    examples = pin(gap_examples(comparisons, nights))
+    is_latest = F.col("night") == len(nights) - 1
+    train(examples.where(~is_latest), model_path)
+    return score(examples.where(is_latest), model_path).select(*KEY, "gap", "probability")

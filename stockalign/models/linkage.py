@@ -2,7 +2,8 @@
 
 This is the record linkage model of Fellegi and Sunter (1969). Each field of a pair agrees to some
 level. The evidence of a level is how much likelier it is in a true pair than by chance. The chance is
-measured on the keys themselves, and the likelihood in true pairs is learned by expectation maximization.
+counted for each ERP key, so agreeing on a catch-all sku says little, and the likelihood in true pairs
+is learned by expectation maximization.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from stockalign.functions.quantities import total
 from stockalign.functions.text import skeleton
 from stockalign.operators.compare import ERP_ONLY, WMS_ONLY
 from stockalign.operators.near_matches import adjacent_pairs, one_edit_pairs
-from stockalign.operators.relational import join_on, named, union_all
+from stockalign.operators.relational import join_on, named, not_matching, union_all
 from stockalign.schemas import KEY
-from stockalign.sources.scratch import pin
+from stockalign.session import run_together
+from stockalign.sources.scratch import pin, store
 
 _FIELDS = (*KEY, "qty")
 _LEVELS = _EQUAL, _NEAR, _ONE_MISSING, _DIFFERENT = range(4)
@@ -29,32 +31,29 @@ _LEVELS = _EQUAL, _NEAR, _ONE_MISSING, _DIFFERENT = range(4)
 # What is assumed of a true pair's levels before anything is learned, as counts of imaginary pairs.
 _ASSUMED_LEVELS = (7.0, 1.5, 0.5, 1.0)
 
-# Quantities are near if they differ by at most this share of the larger one.
-_NEAR_QUANTITY = 0.25
+# Quantities are near if the larger is at most this many times the smaller.
+_NEAR_RATIO = 1.3
 
 # Keys that are equal in one of these ways are candidates if they are next to each other by quantity.
 _BLOCKS = (("sku", "lot"), ("sku", "category"), ("lot", "category"), ("sku",), ("lot",))
 
-_LevelShares = Mapping[str, Sequence[float]]
-
 
 @dataclass(frozen=True)
 class LinkModel:
-    """How often each field agrees to each level, in true pairs and by chance, and the prior odds of a pair."""
+    """How many true pairs agree to each level in each field, among ``erp_keys`` ERP-only keys."""
 
-    in_true_pairs: _LevelShares
-    by_chance: _LevelShares
-    prior_odds: float
+    level_counts: Mapping[str, Sequence[float]]
+    erp_keys: int
 
     def log_odds(self) -> Column:
-        """The log odds that a compared pair is true. Agreeing on a common value is weak evidence."""
-        evidence = F.lit(math.log(self.prior_odds))
-        for field in _FIELDS:
-            level = F.col(f"{field}_level")
-            chance = F.get(F.lit(list(self.by_chance[field])), level)
-            chance = F.when(level == _EQUAL, F.col(f"{field}_frequency")).otherwise(chance)
-            evidence += F.log(F.get(F.lit(list(self.in_true_pairs[field])), level) / chance)
-        return evidence
+        """The log odds that a compared pair is true."""
+        true_pairs = sum(self.level_counts["sku"])
+        evidence = F.lit(math.log((true_pairs + 1) / (self.erp_keys - true_pairs + 1)))
+        for field, counts in self.level_counts.items():
+            smoothed = [count + assumed for count, assumed in zip(counts, _ASSUMED_LEVELS)]
+            in_true_pairs = F.get(F.lit(smoothed), F.col(f"{field}_level")) / sum(smoothed)
+            evidence += F.log(in_true_pairs)
+        return evidence - F.log("expected_by_chance")
 
 
 def link_residuals(comparison: DataFrame, min_probability: float = 0.5, iterations: int = 3) -> DataFrame:
@@ -63,82 +62,99 @@ def link_residuals(comparison: DataFrame, min_probability: float = 0.5, iteratio
     No key is in more than one pair.
     """
     qty = (F.col("qty_erp") + F.col("qty_wms")).alias("qty")
-    keys = pin(comparison.select(F.xxhash64(*KEY).alias("id"), *KEY, qty, "status"))
-    sides = [F.col("status") == side for side in (ERP_ONLY, WMS_ONLY)]
-    booked_count, held_count = (max(count, 1) for count in keys.agg(*map(F.count_if, sides)).first())
-    booked, held = keys.where(sides[0]), pin(_with_frequencies(keys.where(sides[1]), held_count))
-
-    candidates = pin(_compared(_candidates(keys, booked, held), booked, held))
-    strangers = _compared(_random_pairs(booked, held, min(booked_count, held_count)), booked, held)
-    by_chance = _shares(_level_counts(strangers, F.lit(1.0)), [1.0] * len(_LEVELS))
-
-    def fitted(counts: _LevelShares, true_pairs: float) -> LinkModel:
-        return LinkModel(_shares(counts, _ASSUMED_LEVELS), by_chance, (true_pairs + 1) / booked_count / held_count)
+    keys = store(comparison.select(F.xxhash64(*KEY).alias("id"), *KEY, qty, "status"))
+    booked, held = (keys.where(F.col("status") == side) for side in (ERP_ONLY, WMS_ONLY))
+    near_skus = pin(_near_codes(booked, held, "sku"))
+    pairs, described = run_together(
+        keys.sparkSession,
+        lambda: pin(_candidates(keys, booked, held, near_skus)),
+        lambda: _with_chances(booked, held, {"sku": near_skus, "lot": _near_codes(booked, held, "lot")}),
+    )
+    candidates = pin(_compared(pairs, described, held))
 
-    model = fitted(dict.fromkeys(_FIELDS, _ASSUMED_LEVELS), min(booked_count, held_count) / 2)
+    model = LinkModel(dict.fromkeys(_FIELDS, [0.0] * len(_LEVELS)), erp_keys=0)
+    erp_keys = booked.count()
     for _ in range(iterations):
-        counts = _level_counts(_best_pairs(candidates, model), F.col("probability"))
-        model = fitted(counts, sum(counts["sku"]))
+        model = LinkModel(_expected_level_counts(_best_pairs(candidates, model)), erp_keys)
 
     links = _best_pairs(candidates, model).where(F.col("probability") >= min_probability)
     return links.select(*_shown("erp"), *_shown("wms"), "probability")
 
 
 def _shown(side: str) -> list[Column]:
-    return [F.col(f"{side}.{field}").alias(f"qty_{side}" if field == "qty" else f"{side}_{field}") for field in _FIELDS]
-
-
-def _with_frequencies(keys: DataFrame, key_count: int) -> DataFrame:
-    """Add, for each field, the share of the keys that have this key's value."""
-    described = keys
-    for field in _FIELDS:
-        shares = keys.groupBy(field).agg((F.count("*") / key_count).alias(f"{field}_frequency"))
-        described = join_on(described, shares, [field])
-    return described
+    codes = [F.col(f"{side}.{field}").alias(f"{side}_{field}") for field in KEY]
+    return [*codes, F.col(f"{side}.qty").alias(f"qty_{side}")]
+
+
+def _near_codes(booked: DataFrame, held: DataFrame, field: str) -> DataFrame:
+    """Each ERP value of the field with each warehouse ``near_code`` one edit away, and that code's ``count``."""
+    left, right = (rows.groupBy(field).count().withColumn("id", F.xxhash64(field)) for rows in (booked, held))
+    return (
+        one_edit_pairs(left, right, [], field)
+        .join(left.select(F.col("id").alias("left_id"), field), "left_id")
+        .join(right.toDF("near_code", "count", "right_id"), "right_id")
+        .select(field, "near_code", "count")
+    )
 
 
-def _candidates(keys: DataFrame, booked: DataFrame, held: DataFrame) -> DataFrame:
+def _candidates(keys: DataFrame, booked: DataFrame, held: DataFrame, near_skus: DataFrame) -> DataFrame:
     """The ids of the pairs worth comparing, which are a few per key however large a sku or lot is.
 
     A warehouse key whose sku the ERP does not know also takes part under each ERP sku one edit away.
     """
-    status = F.col("status")
-    standing = named(is_unknown=F.bool_and(status == WMS_ONLY), is_sought=F.bool_or(status == ERP_ONLY))
-    skus = pin(keys.groupBy("sku").agg(*standing).withColumn("id", F.xxhash64("sku")))
-    respellings = one_edit_pairs(skus.where("is_sought"), skus.where("is_unknown"), [], "sku").join(
-        skus.select(F.col("id").alias("left_id"), "sku"), "left_id"
-    )
-    respelled = held.withColumn("right_id", F.xxhash64("sku")).drop("sku").join(respellings, "right_id")
+    unknown = not_matching(held, keys.where(F.col("status") != WMS_ONLY), ["sku"])
+    respelled = unknown.withColumnRenamed("sku", "near_code").join(near_skus, "near_code")
     offered = pin(union_all(rows.select("id", *_FIELDS) for rows in (held, respelled)))
     found = [adjacent_pairs(booked, offered, _BLOCKS, "qty"), one_edit_pairs(booked, offered, ["sku"], "lot")]
     return union_all(found).distinct()
 
 
-def _random_pairs(booked: DataFrame, held: DataFrame, slots: int) -> DataFrame:
-    """The ids of unrelated pairs: one key of each side from every slot that both are hashed into."""
-    slot = F.pmod("id", F.lit(slots)).alias("slot")
-    left = booked.groupBy(slot).agg(F.min("id").alias("left_id"))
-    return left.join(held.groupBy(slot).agg(F.min("id").alias("right_id")), "slot").drop("slot")
-
-
-def _compared(pairs: DataFrame, booked: DataFrame, held: DataFrame) -> DataFrame:
-    """The pairs with both keys, as the structs ``erp`` and ``wms``, and each field's level of agreement."""
-    fields, frequencies = F.struct(*_FIELDS), [f"{field}_frequency" for field in _FIELDS]
-    left = booked.select(named(left_id=F.col("id"), erp=fields))
-    right = held.select(*named(right_id=F.col("id"), wms=fields), *frequencies)
+def _with_chances(booked: DataFrame, held: DataFrame, near_codes: Mapping[str, DataFrame]) -> DataFrame:
+    """Add to each ERP key, per field, the share of unrelated warehouse keys that reach each level."""
+    size_class = F.floor(F.log(_NEAR_RATIO**2, F.abs("qty")))
+    booked, held = (rows.withColumn("size_class", size_class) for rows in (booked, held))
+    tallies = {f"{field}_equal": held.groupBy(field).count() for field in _FIELDS}
+    tallies |= {f"{field}_near": near.groupBy(field).sum("count") for field, near in near_codes.items()}
+    tallies["qty_near"] = held.groupBy("size_class").count()
+    for name, tally in tallies.items():
+        value = tally.columns[0]
+        booked = join_on(booked, tally.toDF(value, name), [value], "left")
+    counted = pin(booked.fillna(0, list(tallies)))
+
+    # A count includes the true partner. It is therefore discounted, the more so the more often it is
+    # just one, by the absolute discount of Ney, Essen and Kneser (1994).
+    once, twice = ({name: F.count_if(F.col(name) == times) for name in tallies} for times in (1, 2))
+    discounts = counted.agg(*(once[name] / (once[name] + 2 * twice[name] + 1) for name in tallies)).first()
+    wms_keys, lotless = held.agg(F.count("*") + 1, F.count_if(F.col("lot").isNull()) + 1).first()
+    share = {name: (F.greatest(name, F.lit(1)) - discount) / wms_keys for name, discount in zip(tallies, discounts)}
+
+    def chances(field: str) -> Column:
+        unequal = 1 - share[f"{field}_equal"]
+        one_missing = F.when(F.col(field).isNull(), unequal).otherwise(lotless / wms_keys)
+        return F.array(share[f"{field}_equal"], share.get(f"{field}_near", unequal), one_missing, unequal)
+
+    per_field = [chances(field).alias(f"{field}_chances") for field in _FIELDS]
+    return counted.select("id", *_FIELDS, *per_field, F.lit(wms_keys).alias("wms_keys"))
+
+
+def _compared(pairs: DataFrame, described: DataFrame, held: DataFrame) -> DataFrame:
+    """The pairs with both keys, each field's level, and how many unrelated keys would agree like that."""
+    left = described.select("*", *named(left_id=F.col("id"), erp=F.struct(*_FIELDS)))
+    right = held.select(named(right_id=F.col("id"), wms=F.struct(*_FIELDS)))
     levels = {f"{field}_level": _level(field) for field in _FIELDS}
-    return pairs.join(left, "left_id").join(right, "right_id").withColumns(levels)
+    chances = [F.get(f"{field}_chances", f"{field}_level") for field in _FIELDS]
+    expected = math.prod(chances, start=F.col("wms_keys")).alias("expected_by_chance")
+    compared = pairs.join(left, "left_id").join(right, "right_id").withColumns(levels)
+    return compared.select("left_id", "right_id", "erp", "wms", *levels, expected)
 
 
 def _level(field: str) -> Column:
     erp, wms = F.col(f"erp.{field}"), F.col(f"wms.{field}")
+    cases = [(erp.eqNullSafe(wms), _EQUAL), (erp.isNull() | wms.isNull(), _ONE_MISSING)]
     if field == "qty":
-        is_near = F.abs(erp - wms) <= F.greatest(F.abs(erp), F.abs(wms)) * _NEAR_QUANTITY
-    elif field == "category":
-        is_near = skeleton(erp) == skeleton(wms)
-    else:
-        is_near = F.levenshtein(skeleton(erp), skeleton(wms), threshold=1) >= 0
-    cases = [(erp.eqNullSafe(wms), _EQUAL), (erp.isNull() | wms.isNull(), _ONE_MISSING), (is_near, _NEAR)]
+        cases.append((F.greatest(erp, wms) <= F.least(erp, wms) * _NEAR_RATIO, _NEAR))
+    elif field != "category":
+        cases.append((F.levenshtein(skeleton(erp), skeleton(wms), threshold=1) >= 0, _NEAR))
     return first_match(cases, _DIFFERENT)
 
 
@@ -150,14 +166,9 @@ def _best_pairs(candidates: DataFrame, model: LinkModel) -> DataFrame:
     return pairs.withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
 
 
-def _level_counts(pairs: DataFrame, weight: Column) -> _LevelShares:
-    counts = {field: F.array(*(total(weight, F.col(f"{field}_level") == level) for level in _LEVELS)) for field in _FIELDS}
-    return pairs.agg(*named(**counts)).first().asDict()
-
-
-def _shares(counts: _LevelShares, assumed: Sequence[float]) -> _LevelShares:
-    """Each field's counts per level as shares, smoothed so that no level is impossible."""
-    return {
-        field: [(count + extra) / (sum(seen) + sum(assumed)) for count, extra in zip(seen, assumed)]
-        for field, seen in counts.items()
-    }
+def _expected_level_counts(pairs: DataFrame) -> dict[str, list[float]]:
+    counts = [
+        F.array(*(total("probability", F.col(f"{field}_level") == level) for level in _LEVELS)).alias(field)
+        for field in _FIELDS
+    ]
+    return pairs.agg(*counts).first().asDict()

@@ -1,7 +1,7 @@
 """The two-way comparison: exactly one row per key of either system, so that its figures can be totalled.
 
-Both systems' rows become tallies that are summed together. That takes one shuffle and no join, each
-task reduces a hot key to one row beforehand, and a change can later be added as one more tally.
+Each system's rows are tallied per key, and the tallies are added up. That shuffles each side once and
+needs no join, a hot key is reduced before the shuffle, and a change can be added as one more tally.
 """
 
 from __future__ import annotations
@@ -28,17 +28,16 @@ COMPARISON = columns(*KEY, qty_wms=QUANTITY, qty_erp=QUANTITY, gap=QUANTITY, sta
 
 
 def wms_tallies(wms_rows: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
-    """What each warehouse row adds to its key."""
-    return wms_rows.select(*keys, "qty_wms", F.lit(1).alias("wms_rows"))
+    """The warehouse's quantity and number of rows per key."""
+    return wms_rows.groupBy(*keys).agg(*named(qty_wms=F.sum("qty_wms"), wms_rows=F.count("*")))
 
 
 def erp_tallies(
     erp_lines: DataFrame, depots: Sequence[str], keys: Sequence[str] = KEY, sign: int = 1
 ) -> DataFrame:
-    """What each ERP line of the depots adds to its key; a sign of -1 takes the lines out again."""
-    return in_depots(erp_lines, depots).select(
-        *keys, *named(qty_erp=F.col("qty_erp") * sign, erp_rows=F.lit(sign))
-    )
+    """The quantity and number of ERP lines per key in the depots; a sign of -1 takes them out again."""
+    figures = named(qty_erp=F.sum("qty_erp") * sign, erp_rows=F.count("*") * sign)
+    return in_depots(erp_lines, depots).groupBy(*keys).agg(*figures)
 
 
 def sum_tallies(tallies: Iterable[DataFrame], keys: Sequence[str] = KEY) -> DataFrame:

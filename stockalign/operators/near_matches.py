@@ -16,7 +16,7 @@ _REPLACED, _LEFT_LONGER, _RIGHT_LONGER = range(3)
 def one_edit_pairs(left: DataFrame, right: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """``left_id`` and ``right_id`` of the rows in one block whose texts are exactly one edit apart.
 
-    Both tables need a stable, unique ``id``. Two texts are one edit apart if deleting one character
+    Both tables need a stable ``id``. Two texts are one edit apart if deleting one character
     from the longer gives the shorter, or if deleting the same place from both makes them equal. Rows
     are joined on hashes of these deletions, so only true neighbours meet, whatever the texts' length.
     """
@@ -58,7 +58,7 @@ def _edit_signatures(rows: DataFrame, block: Sequence[str], text: str, longer: i
 def adjacent_pairs(left: DataFrame, right: DataFrame, blocks: Sequence[Sequence[str]], value: str) -> DataFrame:
     """``left_id`` and ``right_id`` of each row and the other table's rows next to it by ``value``.
 
-    Both tables need a stable, unique ``id``. For each way of blocking, a block's rows are sorted
+    Both tables need a stable ``id``. For each way of blocking, a block's rows are sorted
     together, and every row is paired with the other table's nearest row below and above it.
     """
     memberships = F.array(*(F.xxhash64(F.lit(number), *block) for number, block in enumerate(blocks)))

@@ -66,8 +66,11 @@ class IncrementalReconciliation:
             self.sources.spark, lambda: self.erp.merge(changes, batch), lambda: self.wms.merge(movements, batch)
         )
         skus = store(self._touched_skus(batch))
-        positions = _with_code_in(self.erp.positions(), "item", self._possible_items(skus))
-        balances = _with_code_in(self.wms.balances(), "sku", skus)
+        positions, balances = run_together(
+            self.sources.spark,
+            lambda: store(_with_code_in(self.erp.positions(), "item", self._possible_items(skus))),
+            lambda: store(_with_code_in(self.wms.balances(), "sku", skus)),
+        )
         self.table.commit(batch, self._reconcile(positions, balances), retire=skus)
 
     def read(self) -> DataFrame:

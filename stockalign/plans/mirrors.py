@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockalign.functions.quantities import or_zero
 from stockalign.operators.extract import on_hand, sum_holdings, sum_positions
 from stockalign.operators.feeds import distinct_movements, last_changes
-from stockalign.operators.relational import join_on, matching
+from stockalign.operators.relational import join_on
 from stockalign.schemas import BOOLEAN, HOLDING, LONG, POSITION, QUANTITY, TIMESTAMP, columns
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.batch_table import BatchTable
@@ -37,8 +37,7 @@ class ErpMirror:
         """Apply inserts, updates and deletes as the numbered batch, by default the next one."""
         batch = batch or self.table.next_batch()
         version = F.struct("changed_at", "change_id")
-        changed_before = self.table.read().where(F.col("change_id").isNotNull())
-        known = matching(changed_before, changes, POSITION).select(*POSITION, version.alias("known"))
+        known = self.table.read().where(F.col("change_id").isNotNull()).select(*POSITION, version.alias("known"))
         offered = join_on(last_changes(changes), known, POSITION, "left")
         self.table.commit(batch, offered.where(F.col("known").isNull() | (version > F.col("known"))))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from copy import copy
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +29,8 @@ class Stock:
     @cached_property
     def erp_extract(self) -> DataFrame:
         """The raw ERP extract."""
-        locations, aliases, items = map(self.sources.read, ("erp_location", "erp_alias", "erp_item"))
+        reads = [partial(self.sources.read, table) for table in ("erp_location", "erp_alias", "erp_item")]
+        locations, aliases, items = run_together(self.sources.spark, *reads)
         return extract.extract_erp_stock(locations, aliases, items, self.settings)
 
     @cached_property

@@ -54,7 +54,7 @@ def recount_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFra
 
 @report
 def quality_mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ERP category that each unmapped quality code seems to stand for, judging by the gaps."""
+    """The ERP category that each unmapped quality code seems to stand for, going by the gaps."""
     stock = current_stock(spark, data_dir)
     return gaps.suggest_quality_mappings(stock.wms_stock, stock.comparison, DEFAULTS.unmapped_category)
 

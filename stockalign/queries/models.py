@@ -22,6 +22,13 @@ def gap_persistence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap_persistence.backtest(archive.compare(), archive.nights, scratch_folder(spark, "persistence-model"))
 
 
+@report
+def gap_persistence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest night's gaps, each with its chance to be still there on the night to come."""
+    archive = Archive(ParquetSources(spark, data_dir))
+    return gap_persistence.forecast(archive.compare(), archive.nights, scratch_folder(spark, "persistence-model"))
+
+
 @report
 def item_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's known type, if it has one, and the type that its depots suggest."""

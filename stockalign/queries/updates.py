@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stockalign.operators.extract import sum_positions
 from stockalign.operators.standardize import clean_positions
-from stockalign.operators.uploads import VALID, post_uploads, validate_uploads
+from stockalign.operators.uploads import post_uploads
 from stockalign.plans.updates import StockBook, UpdateBatches, UploadIntake
 from stockalign.queries.common import report, source_table
 from stockalign.queries.steps import update_records
 from stockalign.session import run_together
-from stockalign.settings import DEFAULTS
 from stockalign.sources.scratch import scratch_folder
 from stockalign.sources.update_file import write_update_file
 
@@ -50,6 +48,7 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def upload_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid hand-made withdrawals posted in order, refusing repeats and what exceeds the stock left."""
-    checked = validate_uploads(source_table(spark, data_dir, "erp_upload"), DEFAULTS.record_constants)
+    intake = UploadIntake(spark, scratch_folder(spark, "uploads"))
+    intake.run(source_table(spark, data_dir, "erp_upload"))
     positions = sum_positions(clean_positions(source_table(spark, data_dir, "erp_location")))
-    return post_uploads(checked.where(F.col("status") == VALID), positions)
+    return post_uploads(intake.valid.read(), positions)

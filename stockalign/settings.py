@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field, fields, replace
+from dataclasses import dataclass, field, is_dataclass, replace
 from pathlib import Path
-from typing import Any
+from typing import Any, get_args, get_origin, get_type_hints
 
 from stockalign.schemas import KEY
 
@@ -137,31 +137,34 @@ class Settings:
     )
     record_constants: RecordConstants = RecordConstants()
 
+    def __post_init__(self) -> None:
+        if not self.flows or not self.residual_flows:
+            raise ValueError("the reconciliation and the residuals each need at least one flow")
+
     def updated(self, overrides: Mapping[str, Any]) -> Settings:
         """Return a copy with overrides that are given as plain lists, mappings and scalars."""
-        unknown = overrides.keys() - {setting.name for setting in fields(self)}
-        if unknown:
-            raise ValueError(f"unknown settings: {sorted(unknown)}")
-        return replace(self, **{name: _typed(name, value) for name, value in overrides.items()})
+        return replace(self, **_typed_fields(Settings, overrides))
 
 
 DEFAULTS = Settings()
 
-_NESTED_TYPES = {
-    "category_rules": CategoryRule,
-    "flows": Flow,
-    "residual_flows": Flow,
-    "withdrawal_rules": WithdrawalRule,
-    "flag_rules": WithdrawalRule,
-    "record_constants": RecordConstants,
-}
+
+def _typed_fields(owner: type, values: Mapping[str, Any]) -> dict[str, Any]:
+    kinds = get_type_hints(owner)
+    if unknown := values.keys() - kinds.keys():
+        raise ValueError(f"{owner.__name__} has no {sorted(unknown)}")
+    return {name: _typed(name, kinds[name], value) for name, value in values.items()}
 
 
-def _typed(name: str, value: Any) -> Any:
-    if isinstance(value, list):
-        return tuple(_typed(name, element) for element in value)
-    if isinstance(value, Mapping) and name in _NESTED_TYPES:
-        return _NESTED_TYPES[name](**{key: _typed(key, inner) for key, inner in value.items()})
+def _typed(name: str, kind: Any, value: Any) -> Any:
+    """The value as its declared type. Codes are text, so a depot written as a number is refused."""
+    container = get_origin(kind)
+    if container is tuple and isinstance(value, list):
+        return tuple(_typed(name, get_args(kind)[0], element) for element in value)
+    if is_dataclass(kind) and isinstance(value, Mapping):
+        return kind(**_typed_fields(kind, value))
+    if not isinstance(value, container or kind):
+        raise ValueError(f"{name} cannot take the {type(value).__name__} {value!r}")
     return value
 
 

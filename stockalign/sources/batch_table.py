@@ -125,8 +125,10 @@ class BatchTable:
         entries = [conform(rows, self.schema).withColumn("is_retired", F.lit(False))]
         if retire is not None:
             entries.append(retire.select(*self.key).withColumn("is_retired", F.lit(True)))
-        writer = replacing_writer(union_all(entries))
-        writer.parquet(self._folder(kind, batch), partitionBy=list(self.partition_by) or None)
+        stored = union_all(entries)
+        if self.partition_by:
+            stored = stored.hint("rebalance", *self.partition_by)
+        replacing_writer(stored).parquet(self._folder(kind, batch), partitionBy=list(self.partition_by) or None)
 
     def _scan(self, folders: Sequence[tuple[str, int]]) -> DataFrame:
         schema = extended(self.schema, is_retired=BOOLEAN, batch=LONG)

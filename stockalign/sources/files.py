@@ -54,7 +54,7 @@ class FileSystem:
         """
         joined, sources = self._path(target), [self._path(part) for part in parts]
         sources = [source for source in sources if self._fs.getFileStatus(source).getLen()]
-        if sources and self._fs.hasPathCapability(joined, "fs.capability.paths.concat"):
+        if sources and self._can_relink(joined):
             self._fs.create(joined, False).close()
             self._fs.concat(joined, _java_array(self._path, sources))
             return
@@ -79,6 +79,9 @@ class FileSystem:
         finally:
             self._fs.delete(folder, True)
 
+    def _can_relink(self, path: JavaObject) -> bool:
+        return self._fs.hasPathCapability(path, "fs.capability.paths.concat")
+
     def _hadoop_class(self, name: str) -> JavaClass:
         return getattr(self._jvm, f"org.apache.hadoop.{name}")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockalign.functions.times import micros, micros_between
-from stockalign.operators.relational import matching, union_all
+from stockalign.operators.relational import join_on, matching, named, union_all
 from stockalign.schemas import BOOKED_QUANTITY, LONG, TEXT, TIMESTAMP, columns, extended
 from stockalign.sources.batch_table import BatchTable
 from stockalign.streaming.job import StreamJob
@@ -41,16 +41,19 @@ class PostingExceptions(StreamJob):
 
     def refresh(self, batch: int) -> None:
         arrived = self.arrivals.read_batch(batch)
-        events = matching(self.arrivals.read(), arrived, ["movement_id"])
+        events = union_all([arrived, matching(self.arrivals.read(before=batch), arrived, ["movement_id"])])
         is_posting = F.col("changed_at").isNotNull()
-        exceptions = posting_exceptions(events.where(~is_posting), events.where(is_posting), self.tolerance)
+        movements = events.where(~is_posting).select(*_MOVEMENT.names)
+        exceptions = posting_exceptions(movements, events.where(is_posting), self.tolerance)
         self.result.commit(batch, exceptions, retire=matching(self.result.read(), arrived, ["movement_id"]))
 
 
 def posting_exceptions(movements: DataFrame, postings: DataFrame, tolerance: timedelta) -> DataFrame:
     """The distinct movements whose number of timely, distinct postings is not one."""
-    paired = movements.select(*_MOVEMENT.names).join(postings.select("movement_id", "changed_at"), "movement_id", "left")
-    is_timely = F.abs(micros_between("logged_at", "changed_at")) <= micros(tolerance)
-    counted = paired.groupBy(*_MOVEMENT.names).agg(F.count_if(is_timely).alias("posting_count"))
-    count = F.col("posting_count")
-    return counted.where(count != 1).withColumn("status", F.when(count == 0, "UNPOSTED").otherwise("DOUBLE"))
+    # In an inner join, a movement that very many changes refer to can be split over several tasks.
+    paired = join_on(postings.select("movement_id", "changed_at"), movements, ["movement_id"])
+    timely = paired.where(F.abs(micros_between("logged_at", "changed_at")) <= micros(tolerance))
+    counted = union_all([movements, timely]).groupBy(*movements.columns)
+    count = F.count("changed_at")
+    figures = named(posting_count=count, status=F.when(count == 0, "UNPOSTED").otherwise("DOUBLE"))
+    return counted.agg(*figures).where(F.col("posting_count") != 1)
