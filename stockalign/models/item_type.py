@@ -69,4 +69,5 @@ def _predict_fold(items: DataFrame, examples: DataFrame, fold: int) -> DataFrame
     tree = DecisionTreeClassifier(weightCol="count", maxDepth=4, minWeightFractionPerNode=0.005, seed=0)
     model = tree.fit(examples.where(F.col("fold") != fold).select(features, label, "count"))
     predicted = model.transform(items.where(F.col("fold") == fold).select("*", features))
-    return predicted.select("sku_erp", "known_type", F.get(classes, F.col("prediction").cast("int")).alias("predicted_type"))
+    predicted_type = F.get(classes, F.col("prediction").cast("int"))
+    return predicted.select("sku_erp", "known_type", predicted_type.alias("predicted_type"))

@@ -47,8 +47,9 @@ def _means(distinct: DataFrame, segment: Column) -> _Centres:
 
 
 def _nearest(centres: _Centres) -> Column:
-    def squared_distance(centre: Sequence[float]) -> Column:
-        return sum((F.col(name) - mean) ** 2 for name, mean in zip(SHARES, centre))
+    def squared_distance(centre: Column) -> Column:
+        return sum((F.col(name) - centre[index]) ** 2 for index, name in enumerate(SHARES))
 
-    distances = [squared_distance(centres[index]) if index in centres else F.lit(math.inf) for index in range(len(SHARES))]
-    return (F.array_position(F.array(*distances), F.least(*distances)) - 1).cast("int")
+    out_of_reach = [math.inf] * len(SHARES)
+    distances = F.transform(F.lit([centres.get(index, out_of_reach) for index in range(len(SHARES))]), squared_distance)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

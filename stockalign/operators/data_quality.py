@@ -132,11 +132,11 @@ def spelling_variants(erp_lines: DataFrame, wms_rows: DataFrame) -> DataFrame:
 
 def unmapped_codes(erp_lines: DataFrame, wms_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The quality codes and depot-location pairs that no mapping covers, with the stock behind them."""
-    is_unmapped = F.col("category") == settings.unmapped_category
     by_rules = categorize_erp(erp_lines, settings.category_rules, settings.unmapped_category)
     erp = named(source=F.lit("erp"), depot=F.col("depot"), code=F.col("loc"), qty=F.col("qty_erp"))
     wms = named(source=F.lit("wms"), code=F.col("quality"), qty=F.col("qty_wms"))
-    missed = union_all([by_rules.where(is_unmapped).select("sku", *erp), wms_rows.where(is_unmapped).select("sku", *wms)])
+    coded = union_all([by_rules.select("sku", "category", *erp), wms_rows.select("sku", "category", *wms)])
+    missed = coded.where(F.col("category") == settings.unmapped_category)
     figures = named(row_count=F.count("*"), sku_count=F.count_distinct("sku"), qty=F.sum("qty"))
     return missed.groupBy("source", "depot", "code").agg(*figures)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockalign.functions.labels import first_match
+from stockalign.functions.records import record_fields
 from stockalign.functions.text import clean_optional, strip
 from stockalign.operators.ordering import running_totals
 from stockalign.operators.relational import join_on, named, union_all
@@ -16,23 +17,11 @@ from stockalign.sources.scratch import pin, store_and_test
 VALID = "VALID"
 HARMLESS_STATUSES = (VALID, "BLANK", "HEADER")
 
-# A field is wholly quoted, with inner quotes doubled, or free of quotes. Spark's CSV reader
-# tolerates stray quotes, so it cannot tell which lines the ERP would reject.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(UPDATE_RECORDS) - 1}}}\z"
-
-
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
 
 def validate_uploads(uploads: DataFrame, constants: RecordConstants) -> DataFrame:
     """Add each line's ``status`` and, for a valid line, the position and the ``units`` to remove."""
     line = F.col("raw_line")
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    fields = F.transform(F.transform(written, _unquoted), strip)
-    split = uploads.withColumn("fields", F.when(line.rlike(_RECORD), fields))
+    split = uploads.withColumn("fields", F.transform(record_fields(line, len(UPDATE_RECORDS)), strip))
 
     field = {name: F.get("fields", index) for index, name in enumerate(UPDATE_RECORDS.names)}
     defects = [
@@ -62,7 +51,8 @@ def post_uploads(valid_lines: DataFrame, positions: DataFrame, queue_limit: int
     and later, smaller lines are still tried. ``queue_limit`` only decides how a position's lines are
     worked through, not the result.
     """
-    lines = valid_lines.select("line_id", "file_name", *POSITION, "units", F.struct("uploaded_at", "line_id").alias("turn"))
+    turn = F.struct("uploaded_at", "line_id").alias("turn")
+    lines = valid_lines.select("line_id", "file_name", *POSITION, "units", turn)
     lines = pin(join_on(lines, positions.withColumnRenamed("qty", "opening"), POSITION, "left"))
     opening = F.col("opening")
 

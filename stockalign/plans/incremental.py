@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockalign import schemas
 from stockalign.functions.text import clean_text, resolve_sku
 from stockalign.operators import extract
+from stockalign.operators.bloom import RowFilter, keys_of
 from stockalign.operators.classify import categorize_wms
 from stockalign.operators.reconcile import reconcile
 from stockalign.operators.relational import union_all
@@ -68,8 +68,8 @@ class IncrementalReconciliation:
         skus = store(self._touched_skus(batch))
         positions, balances = run_together(
             self.sources.spark,
-            lambda: store(_with_code_in(self.erp.positions(), "item", self._possible_items(skus))),
-            lambda: store(_with_code_in(self.wms.balances(), "sku", skus)),
+            lambda: store(self.erp.positions(only=_code_in("item", self._possible_items(skus)))),
+            lambda: store(self.wms.balances(only=_code_in("sku", skus))),
         )
         self.table.commit(batch, self._reconcile(positions, balances), retire=skus)
 
@@ -85,7 +85,7 @@ class IncrementalReconciliation:
 
     def _possible_items(self, skus: DataFrame) -> DataFrame:
         """The clean numbers of all items that can resolve to the skus: by an alias, or by lack of one."""
-        aliased = _with_code_in(self.lookup.read(), "alias_sku", skus)
+        aliased = self.lookup.read().join(skus, clean_text("alias_sku") == skus["sku"], "left_semi")
         return aliased.select(clean_text("item")).union(skus)
 
     def _reconcile(self, positions: DataFrame, balances: DataFrame) -> DataFrame:
@@ -95,6 +95,7 @@ class IncrementalReconciliation:
         return reconcile(wms_rows, standardize_erp(described), settings.reconciled_depots, settings.flows)
 
 
-def _with_code_in(rows: DataFrame, stored_code: str, codes: DataFrame) -> DataFrame:
-    """The rows whose stored code cleans to one of the codes."""
-    return rows.join(codes.toDF("code"), clean_text(stored_code) == F.col("code"), "left_semi")
+def _code_in(stored_code: str, codes: DataFrame) -> RowFilter:
+    """Keeps the rows whose stored code cleans to one of the codes."""
+    wanted = keys_of(codes.toDF("code"), ["code"])
+    return lambda rows: wanted(rows.withColumn("code", clean_text(stored_code))).drop("code")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockalign.functions.quantities import or_zero
+from stockalign.operators.bloom import RowFilter, roughly_keys_of
 from stockalign.operators.extract import on_hand, sum_holdings, sum_positions
 from stockalign.operators.feeds import distinct_movements, last_changes
 from stockalign.operators.relational import join_on
@@ -37,18 +38,23 @@ class ErpMirror:
         """Apply inserts, updates and deletes as the numbered batch, by default the next one."""
         batch = batch or self.table.next_batch()
         version = F.struct("changed_at", "change_id")
-        known = self.table.read().where(F.col("change_id").isNotNull()).select(*POSITION, version.alias("known"))
+        stored = self.table.read(only=roughly_keys_of(changes, POSITION))
+        known = stored.where(F.col("change_id").isNotNull()).select(*POSITION, version.alias("known"))
         offered = join_on(last_changes(changes), known, POSITION, "left")
         self.table.commit(batch, offered.where(F.col("known").isNull() | (version > F.col("known"))))
 
-    def positions(self, before: int | None = None) -> DataFrame:
-        """The existing positions with the time of their last change, now or before a batch."""
-        return self.table.read(before).where("NOT is_deleted").select(*POSITION, "qty", "changed_at")
+    def positions(self, only: RowFilter | None = None) -> DataFrame:
+        """The existing positions, each with the time of its last change."""
+        return self.table.read(only=only).where("NOT is_deleted").select(*POSITION, "qty", "changed_at")
 
     def changed_in(self, batch: int) -> DataFrame:
         """The positions that a batch changed, with their new ``qty`` or ``is_deleted``."""
         return self.table.read_batch(batch)
 
+    def replaced_in(self, batch: int) -> DataFrame:
+        """What those positions were before the batch, as far as they existed."""
+        return self.table.look_up(self.changed_in(batch), before=batch).where("NOT is_deleted")
+
 
 class WmsMirror:
     """The warehouse's balances on hand, spelled as stored, with a journal of the movements in them."""
@@ -74,9 +80,9 @@ class WmsMirror:
         self.journal.commit(batch, unseen.withColumn("movement_count", F.lit(1)))
         self.table.add_up(self.journal)
 
-    def balances(self) -> DataFrame:
+    def balances(self, only: RowFilter | None = None) -> DataFrame:
         """Opening quantity, number of movements and current quantity per site, sku, quality and lot."""
-        return self.table.read()
+        return self.table.read(only=only)
 
     def changed_in(self, batch: int) -> DataFrame:
         """The balances that a batch changed."""

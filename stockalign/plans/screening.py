@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockalign import schemas
-from stockalign.operators import data_quality, sketches
+from stockalign.operators import bloom, data_quality
 from stockalign.operators.extract import on_hand
 from stockalign.operators.reconcile import as_residuals
-from stockalign.schemas import BOOKED_QUANTITY, LONG, TEXT, columns
+from stockalign.schemas import BOOKED_QUANTITY, KEY, LONG, TEXT, columns
 from stockalign.session import run_together
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.parquet import ParquetTable, Sources
@@ -56,8 +56,8 @@ class ResidualScreen:
 
     def summarize(self, wms_rows: DataFrame) -> None:
         """Store the summary of these rows' keys, from which no key can be read back."""
-        word_count = sketches.bloom_word_count(wms_rows)
-        self.summary.write(sketches.bloom_words(wms_rows, word_count).withColumn("word_count", F.lit(word_count)))
+        word_count = bloom.word_count_for(wms_rows, KEY)
+        self.summary.write(bloom.build(wms_rows, KEY, word_count).withColumn("word_count", F.lit(word_count)))
 
     def screen(self, erp_lines: DataFrame) -> DataFrame:
         """The lines that are certainly residual. About 0.2% of the residual keys are missed."""
@@ -65,4 +65,4 @@ class ResidualScreen:
         any_word = words.first()
         if any_word is None:
             return as_residuals(erp_lines)
-        return as_residuals(sketches.certainly_absent(erp_lines, words, any_word["word_count"]))
+        return as_residuals(bloom.certainly_absent(erp_lines, KEY, words, any_word["word_count"]))

@@ -12,7 +12,8 @@ WITH stored AS (
     LEFT JOIN readable_quantities ON text = qty
     GROUP BY source, snapshot_date
 )
-SELECT *, CASE WHEN row_count = 0 THEN 'MISSING' WHEN row_count < 0.8 * previous_rows THEN 'SHRUNK' ELSE 'OK' END AS status
+SELECT
+    *, CASE WHEN row_count = 0 THEN 'MISSING' WHEN row_count < 0.8 * previous_rows THEN 'SHRUNK' ELSE 'OK' END AS status
 FROM (
     SELECT *, (
         SELECT arg_max(p.row_count, p.snapshot_date) FROM measured p

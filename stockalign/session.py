@@ -14,6 +14,10 @@ Result = TypeVar("Result")
 RECOMMENDED_CONF = {
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever the measured partitions of one side are this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Loops and micro-batches run the same plans again and again, and should find them compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Drop a checkpoint's files once no DataFrame uses them, which long-running streams depend on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down plan building.

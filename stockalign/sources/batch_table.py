@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockalign.functions.quantities import total
-from stockalign.operators.relational import join_on, matching, union_all
+from stockalign.operators.bloom import RowFilter, keys_of
+from stockalign.operators.relational import join_on, union_all
 from stockalign.schemas import BOOLEAN, LONG, conform, extended
 from stockalign.sources.files import SUCCESS_MARKER, FileSystem
 from stockalign.sources.parquet import MissingTableError, replacing_writer
@@ -81,18 +82,24 @@ class BatchTable:
             return
         entries = journal.read_batch(batch)
         sums = [total(name).alias(name) for name in self.schema.names if name not in self.key]
-        affected = matching(self.read(), entries, self.key)
-        self.commit(batch, union_all([affected, entries]).groupBy(*self.key).agg(*sums))
+        self.commit(batch, union_all([self.look_up(entries), entries]).groupBy(*self.key).agg(*sums))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
+    def read(self, before: int | None = None, only: RowFilter | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch.
+
+        ``only`` filters the rows as they are scanned, ahead of the join that drops the replaced ones.
+        """
         folders = self._current_folders(before)
-        rows = self._scan(folders)
+        rows = self._scan(folders) if only is None else only(self._scan(folders))
         if self.key and len(folders) > 1:
             newest = self._scan(folders[1:]).groupBy(*self.key).agg(F.max("batch").alias("newest"))
             rows = join_on(rows, newest, self.key, "left").where(F.col("batch") == F.coalesce("newest", "batch"))
         return self._live(rows)
 
+    def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of the keys that occur in ``wanted``. The rest of the table is scanned but not shuffled."""
+        return self.read(before, only=keys_of(wanted, self.key))
+
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one committed batch brought."""
         return self._live(self._scan([(_CHANGES, batch)]))

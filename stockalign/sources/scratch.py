@@ -9,25 +9,24 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``; only local mode may go without one."""
-    context = spark.sparkContext
+def _checkpoint_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, made ready for use. Only local mode may go without one."""
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and context.master.partition("[")[0] != "local":
+        if configured is None and context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="stockalign-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="stockalign-"))
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path that nothing else uses, among this application's files in the shared folder."""
+    return f"{_checkpoint_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute the rows now and checkpoint them, so that every later use sees the same rows."""
-    _shared_folder(rows.sparkSession)
+    _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
 
 

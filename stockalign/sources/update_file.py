@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockalign.functions.records import record_fields
+from stockalign.operators.ordering import running_totals
 from stockalign.schemas import UPDATE_RECORDS, conform
 from stockalign.sources.files import FileSystem
 from stockalign.sources.parquet import replacing_writer
 
+_HEADER = ",".join(UPDATE_RECORDS.names)
+
 # Inner quotes are doubled, an empty text is nothing between two commas, and spaces are data.
 _CSV_OPTIONS = {
     "encoding": "UTF-8",
@@ -32,7 +36,7 @@ def write_update_file(records: DataFrame, path: str) -> None:
         folder = f"{staging}/parts"
         conform(records, UPDATE_RECORDS).write.options(**_CSV_OPTIONS).csv(folder, compression="none")
         parts = [f"{folder}/{name}" for name in files.names(folder) if name.startswith("part-")]
-        files.write_text(f"{folder}/header", ",".join(UPDATE_RECORDS.names) + "\n")
+        files.write_text(f"{folder}/header", _HEADER + "\n")
         files.concatenate(f"{folder}/whole", [f"{folder}/header", *parts])
         files.publish(f"{folder}/whole", path)
 
@@ -47,12 +51,34 @@ def write_update_files(records: DataFrame, folder: str, file_key: Sequence[str],
 def read_update_file(spark: SparkSession, path: str) -> DataFrame:
     """The records of an update file, with ``''`` for an empty text; a damaged record is an error.
 
-    Spark cannot split a file whose records span lines. That mode is therefore used only if some
-    line leaves a quote open.
+    Spark's reader for records that span lines gives a whole file to one task. The file is therefore
+    read line by line in parallel, and such records, if there are any, are put together again.
     """
-    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    reader = spark.read.schema(UPDATE_RECORDS).options(**_CSV_OPTIONS)
-    records = reader.csv(
-        path, header=True, enforceSchema=False, mode="FAILFAST", multiLine=not open_quotes.isEmpty()
+    lines = spark.read.text(path, lineSep="\n")
+    if not lines.where(_has_unpaired_quote()).isEmpty():
+        lines = _rejoined(lines)
+    records = lines.where(F.col("value") != _HEADER)
+    split = records.withColumn("fields", record_fields(F.col("value"), len(UPDATE_RECORDS)))
+    damaged = F.raise_error(F.concat(F.lit(f"damaged record in {path}: "), "value"))
+    return split.select(
+        *(
+            F.coalesce(F.get("fields", index).try_cast(column.dataType), damaged).alias(column.name)
+            for index, column in enumerate(UPDATE_RECORDS)
+        )
     )
-    return records.fillna("")
+
+
+def _has_unpaired_quote() -> Column:
+    return F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    """One row per record. A record that spans lines begins and ends on a line with an unpaired quote."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    marked = lines.select("value", place.alias("place"), _has_unpaired_quote().alias("is_edge"))
+    counted = running_totals(marked, [], ["place"], edges=F.col("is_edge").cast("int"))
+    is_fragment = F.col("is_edge") | (F.col("edges").bitwiseAND(1) == 1)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    records = counted.where(is_fragment).groupBy(F.ceil(F.col("edges") / 2))
+    joined = records.agg(F.array_join(in_order, "\n").alias("value"))
+    return counted.where(~is_fragment).select("value").union(joined.select("value"))

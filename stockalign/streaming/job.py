@@ -78,6 +78,10 @@ class StreamJob(ABC):
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived so far, and return the result."""
         self.start().awaitTermination()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The result as of the last complete micro-batch; also while the job runs, and from elsewhere."""
         return self.result.read()
 
     def feed(self, table: str) -> DataFrame:

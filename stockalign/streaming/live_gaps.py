@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from stockalign import schemas
 from stockalign.operators import compare, extract
 from stockalign.operators.feeds import MOVEMENTS
-from stockalign.operators.relational import matching, union_all
+from stockalign.operators.relational import union_all
 from stockalign.operators.standardize import standardize_erp
 from stockalign.plans.mirrors import ErpMirror
 from stockalign.plans.stock import Stock
-from stockalign.schemas import KEY, POSITION, columns
+from stockalign.schemas import KEY, columns
 from stockalign.session import run_together
 from stockalign.sources.batch_table import BatchTable
 from stockalign.sources.parquet import ParquetTable
@@ -75,12 +75,11 @@ class LiveGaps(StreamJob):
     def refresh(self, batch: int) -> None:
         arrived = self.arrivals.read_batch(batch)
         self.erp.merge(arrived.where(F.col("change").isNotNull()).select("change.*"), batch)
-        changed = self.erp.changed_in(batch)
         movements = arrived.where(F.col("movement").isNotNull()).select("movement.*")
         differences = [
             compare.wms_tallies(movements.withColumnRenamed("qty", "qty_wms")),
-            self._erp_tallies(matching(self.erp.positions(before=batch), changed, POSITION), sign=-1),
-            self._erp_tallies(changed.where("NOT is_deleted")),
+            self._erp_tallies(self.erp.replaced_in(batch), sign=-1),
+            self._erp_tallies(self.erp.changed_in(batch).where("NOT is_deleted")),
         ]
         self.journal.commit(batch, compare.sum_tallies(differences))
         self.tallies.add_up(self.journal)

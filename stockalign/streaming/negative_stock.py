@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockalign.operators.bloom import roughly_keys_of
 from stockalign.operators.ordering import running_totals
 from stockalign.operators.reconcile import sum_wms
 from stockalign.operators.relational import join_on, named, union_all
@@ -45,15 +46,17 @@ class NegativeStockAlerts(MovementIngest):
             self.opening.write(balances.withColumnRenamed("qty_wms", "qty"))
 
     def refresh(self, batch: int) -> None:
-        touched = self.arrivals.read_batch(batch).groupBy(*KEY).agg(F.min("moved_at").alias("replay_from"))
+        arrived = self.arrivals.read_batch(batch)
+        touched = arrived.groupBy(*KEY).agg(F.min("moved_at").alias("replay_from"))
         is_replayed = F.col("moved_at") >= F.col("replay_from")
+        nearby = roughly_keys_of(arrived, KEY)
 
         # All that lies before the replay collapses into one entry without a time, which sorts first.
-        history = join_on(union_all([self.opening.read(), self.arrivals.read()]), touched, KEY)
+        history = join_on(nearby(union_all([self.opening.read(), self.arrivals.read()])), touched, KEY)
         turn = [F.when(is_replayed, F.col(name)).alias(name) for name in ("moved_at", "movement_id")]
         entries = history.groupBy(*KEY, *turn).agg(F.sum("qty").alias("qty"))
 
-        disputed = join_on(self.result.read(), touched, KEY).where(is_replayed)
+        disputed = join_on(self.result.read(only=nearby), touched, KEY).where(is_replayed)
         self.result.commit(batch, crossings_below_zero(entries), retire=disputed)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockalign.functions.times import micros, micros_between
-from stockalign.operators.relational import join_on, matching, named, union_all
+from stockalign.operators.bloom import keys_of
+from stockalign.operators.relational import join_on, named, union_all
 from stockalign.schemas import BOOKED_QUANTITY, LONG, TEXT, TIMESTAMP, columns, extended
 from stockalign.sources.batch_table import BatchTable
 from stockalign.streaming.job import StreamJob
@@ -41,11 +42,11 @@ class PostingExceptions(StreamJob):
 
     def refresh(self, batch: int) -> None:
         arrived = self.arrivals.read_batch(batch)
-        events = union_all([arrived, matching(self.arrivals.read(before=batch), arrived, ["movement_id"])])
+        events = union_all([arrived, self.arrivals.read(before=batch, only=keys_of(arrived, ["movement_id"]))])
         is_posting = F.col("changed_at").isNotNull()
         movements = events.where(~is_posting).select(*_MOVEMENT.names)
         exceptions = posting_exceptions(movements, events.where(is_posting), self.tolerance)
-        self.result.commit(batch, exceptions, retire=matching(self.result.read(), arrived, ["movement_id"]))
+        self.result.commit(batch, exceptions, retire=self.result.look_up(arrived))
 
 
 def posting_exceptions(movements: DataFrame, postings: DataFrame, tolerance: timedelta) -> DataFrame:

@@ -105,7 +105,7 @@ def command(spark, monkeypatch):
 
 def test_command_line_runs_all_stages_with_other_settings(command, odd_dir, tmp_path):
     settings = tmp_path / "settings.toml"
-    settings.write_text('[record_constants]\ncompany = 7\n[[withdrawal_rules]]\ncategories = ["STOCK"]\ndepots = ["400"]')
+    settings.write_text('record_constants.company = 7\nwithdrawal_rules = [{categories = ["STOCK"], depots = ["400"]}]')
     command("run", "--sources", odd_dir, "--output", tmp_path, "--stages", "all", "--settings", settings)
     records = (tmp_path / "erp_update_file.csv").read_text(encoding="utf-8")
     assert records.count("\n7,400,") == records.count("ECART") > 0

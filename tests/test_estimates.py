@@ -81,7 +81,8 @@ def test_a_code_at_exactly_the_threshold_is_found_among_very_many_others(spark):
 
 
 def test_the_screen_finds_nearly_all_residual_keys_and_no_other(spark, data_dir):
-    exact, screened = bag(defined_result("erp_residuals", data_dir)), bag(estimates.approx_residual_screen(spark, data_dir))
+    exact = bag(defined_result("erp_residuals", data_dir))
+    screened = bag(estimates.approx_residual_screen(spark, data_dir))
 
     def keys(lines):
         return {(sku, lot, category) for _, sku, lot, _, category, *_ in lines}

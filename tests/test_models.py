@@ -76,7 +76,8 @@ def test_a_type_is_known_only_if_the_lines_carry_exactly_one(spark, odd_dir):
     for item, types in defined_result("erp_extraction", odd_dir).to_pandas().groupby("sku_erp").item_type:
         only, *others = set(types) - {"None"} or {None}
         expected.append((item, None if others else only if only in ("A01", "A06", None) else "OTHER"))
-    assert bag(models.item_type_model(spark, odd_dir).dropna(subset="predicted_type").drop("predicted_type")) == bag(expected)
+    predicted = models.item_type_model(spark, odd_dir).dropna(subset="predicted_type")
+    assert bag(predicted.select("sku_erp", "known_type")) == bag(expected)
 
 
 def test_an_item_s_own_type_has_no_bearing_on_its_prediction(spark, odd_dir):

@@ -27,7 +27,8 @@ AMOUNTS = st.decimals(-3, 9, places=1)
 @pytest.mark.parametrize("slices", [1, 3, 40])
 def test_running_totals_do_not_depend_on_the_number_of_slices(spark, slices):
     dice = random.Random(slices)
-    rows = [(dice.choice([None, None, "hot", "hot", f"g{n % 9}"]), n, dice.choice([None, -2, 1, 5])) for n in range(150)]
+    amounts = [None, -2, 1, 5]
+    rows = [(dice.choice([None, None, "hot", "hot", f"g{n % 9}"]), n, dice.choice(amounts)) for n in range(150)]
     expected = []
     for group in {row[0] for row in rows}:
         members = [row for row in reversed(rows) if row[0] == group]

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockalign import ParquetSources, Stock
+from stockalign.operators.bloom import roughly_keys_of
 from stockalign.operators.classify import flag_order_lots
 from stockalign.operators.compare import compare
 from stockalign.operators.extract import describe_positions, item_lookup
 from stockalign.operators.reconcile import reconcile, reconcile_by_key, residuals
 from stockalign.operators.regulate import regulate
 from stockalign.queries.catalog import QUERIES
+from stockalign.schemas import KEY, POSITION
 from stockalign.settings import DEFAULTS
 from tests.support import configured
 
@@ -41,7 +43,7 @@ def lopsided(spark):
     """Rows with the columns of both systems, a third of them on one key."""
     code = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
     qty = F.hash("id").cast("decimal(18,6)")
-    codes = dict.fromkeys(["sku", "sku_erp", "item", "alias_sku", "lot", "loc", "category", "quality", "item_type"], code)
+    codes = dict.fromkeys([*KEY, "sku_erp", "item", "alias_sku", "loc", "quality", "item_type"], code)
     constants = {"depot": F.lit("100"), "alias_type": F.lit(3), "alias_qualifier": F.lit("WMS")}
     with configured(spark, LIKE_A_CLUSTER):
         yield spark.range(30_000, numPartitions=8).withColumns(
@@ -91,7 +93,7 @@ def test_comparison_and_regulation_shuffle_only_partial_sums(lopsided, plan_of):
 @pytest.mark.parametrize(
     "join",
     [
-        pytest.param(lambda rows: describe_positions(rows.drop("alias_sku", "item_type"), item_lookup(rows, rows)), id="items"),
+        pytest.param(lambda rows: describe_positions(rows[[*POSITION, "qty"]], item_lookup(rows, rows)), id="items"),
         pytest.param(lambda rows: flag_order_lots(rows, rows.select(F.col("lot").alias("po"))), id="orders"),
         pytest.param(lambda rows: reconcile(rows.drop("item_type"), rows, ["100"], DEFAULTS.flows), id="reconcile"),
         pytest.param(lambda rows: residuals(rows, rows.where("id < 99"), DEFAULTS.residual_flows), id="residuals"),
@@ -101,3 +103,10 @@ def test_the_partition_of_a_hot_key_is_split(lopsided, plan_of, join):
     joined = join(lopsided)
     joined.collect()
     assert "skew=true" in plan_of(joined)
+
+
+def test_a_batch_narrows_a_large_table_without_shuffling_it(lopsided, plan_of):
+    narrowed = lopsided.transform(roughly_keys_of(lopsided.where("id < 100"), ["id"]))
+    assert "Exchange hashpartitioning(id" not in plan_of(narrowed)
+    assert narrowed.where("id < 100").count() == 100
+    assert narrowed.count() < 110

@@ -9,7 +9,7 @@ import pytest
 from stockalign.plans.updates import StockBook, UpdateBatches
 from stockalign.schemas import SOURCES, UPDATE_RECORDS
 from stockalign.sources.update_file import read_update_file, write_update_file
-from tests.support import bag, frame
+from tests.support import bag, configured, frame
 
 HEADER = "CONO,WHLO,ITNO,WHSL,BANO,STQI,STAG,BREM,RSCD\n"
 
@@ -31,12 +31,19 @@ def test_file_has_a_header_and_quotes_only_what_needs_it(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("lots", [['"', '\\"', "a\\", " b ", "#", "\x00", "\U0001f600"], ["a\nb", "c\r\nd"], ["e\rf"]])
+@pytest.mark.parametrize(
+    "lots",
+    [
+        ['"', '\\"', "a\\", " b ", "#", "\x00", "\U0001f600", "e\rf", "g\uffffh"],
+        ["a\nb", "plain", "c\r\nd", 'e"\n\n"f"\n', "\n" + HEADER],
+    ],
+)
 def test_awkward_text_survives_the_file(spark, tmp_path, lots):
     path, records = tmp_path / "update.csv", [record("", lot) for lot in lots] * 2
     write_update_file(frame(spark, UPDATE_RECORDS, records).repartition(5), str(path))
     assert bag(csv_rows(path)[1:]) == bag(map(str, fields) for fields in records)
-    assert bag(read_update_file(spark, str(path))) == bag(records)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+        assert bag(read_update_file(spark, str(path))) == bag(records)
 
 
 def test_an_empty_file_replaces_an_earlier_one_and_nothing_else_is_left(spark, tmp_path):
@@ -50,7 +57,7 @@ def test_an_empty_file_replaces_an_earlier_one_and_nothing_else_is_left(spark, t
 def test_a_damaged_file_is_not_read_as_nulls(spark, tmp_path):
     path = tmp_path / "update.csv"
     path.write_text(HEADER + "100,100,A,STOCK,,many,2,ECART,X01\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="damaged record .*many"):
         read_update_file(spark, str(path)).collect()
 
 
@@ -73,7 +80,8 @@ def test_batches_hold_every_record_once_in_order_and_replace_earlier_ones(spark,
 
 def test_the_stock_book_takes_each_file_once(spark, tmp_path):
     book, path = StockBook(spark, str(tmp_path)), str(tmp_path / "update.csv")
-    book.create(frame(spark, SOURCES["erp_location"], [(" A", "100", "STOCK", "N/A", 2), ("A", "100", "STOCK", None, 3)]))
+    locations = [(" A", "100", "STOCK", "N/A", 2), ("A", "100", "STOCK", None, 3)]
+    book.create(frame(spark, SOURCES["erp_location"], locations))
 
     def apply(records):
         write_update_file(frame(spark, UPDATE_RECORDS, records), path)

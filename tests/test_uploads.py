@@ -47,8 +47,9 @@ def test_posting_equals_one_line_after_the_other_however_long_the_queues(spark,
     balances = {"hot": Decimal("310.5"), "low": Decimal(9), "rich": Decimal(10**6), "none": 0, "owed": Decimal(-1)}
     stock = frame(spark, SOURCES["erp_location"], [(item, "100", "STOCK", None, qty) for item, qty in balances.items()])
     items, sizes = ["hot"] * 6 + [*balances, "unknown"], [0, 1, 2, 3, 5, 8, 13, 21, 34, 200, 400]
+    times = [START + timedelta(hours=hour) for hour in range(4)]
     lines = [
-        (START + timedelta(hours=dice.randrange(4)), number, f"f{dice.randrange(40)}", dice.choice(items), dice.choice(sizes))
+        (dice.choice(times), number, f"f{dice.randrange(40)}", dice.choice(items), dice.choice(sizes))
         for number in range(400)
     ]
 

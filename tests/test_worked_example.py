@@ -109,7 +109,10 @@ def test_a_flow_can_sum_both_sides_and_a_depot_without_stock_gets_zeros(erp, wms
 
 def test_residuals_and_missing_lots(erp, wms):
     assert bag(residuals(erp, wms, DEFAULTS.residual_flows)) == bag(
-        [("E", "E", "L4", "100", "STOCK", 4, "NO_MATCH_WITH_LOT"), ("F", "F", None, "100", "REJET", 0, "NO_MATCH_NO_LOT")]
+        [
+            ("E", "E", "L4", "100", "STOCK", 4, "NO_MATCH_WITH_LOT"),
+            ("F", "F", None, "100", "REJET", 0, "NO_MATCH_NO_LOT"),
+        ]
     )
     assert bag(residuals(erp, wms, [Flow(NO_LOT, ("category",))]).select("sku")) == bag([("F",)])
     assert bag(lots_missing_in_wms(erp, wms)) == bag([("L4",)])
