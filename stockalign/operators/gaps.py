@@ -103,7 +103,8 @@ def diagnose_unmatched(comparison: DataFrame, erp_lines: DataFrame, depots: Sequ
 
     in_both = F.bool_or(status != ERP_ONLY) & F.bool_or(status != WMS_ONLY)
     for cause, part in _NEAR_MISSES.items():
-        evidence = join_on(evidence, keys.groupBy(*part).agg(in_both.alias(cause)), part, "left")
+        shared = keys.groupBy(*part).agg(in_both.alias(cause)).where(cause)
+        evidence = join_on(evidence, shared, part, "left")
         causes.append((F.col(cause), cause))
     return evidence.select(*keys.columns, first_match(causes, "UNKNOWN_SKU").alias("cause"))
 
@@ -113,20 +114,19 @@ def recount_sample(
 ) -> DataFrame:
     """A random sample of each category and status, rounded up, with weights for extrapolation.
 
-    Keys are drawn in the order of a seeded hash, so the sample does not depend on row order.
+    The keys with the lowest seeded hash are drawn, so the sample does not depend on row order. Only
+    keys whose hash gives them a chance are ranked; the odds that too few do are below 1e-20.
     """
     stratum = ["category", "status"]
-    lottery = F.xxhash64(F.lit(seed), *KEY)
-    ranked = running_totals(
-        comparison.select(*KEY, "status", "gap"), stratum, [lottery, "sku", "lot"], place=F.lit(1)
-    )
+    keys = pin(comparison.select(*KEY, "status", "gap", F.xxhash64(F.lit(seed), *KEY).alias("lottery")))
     percent = F.when(F.col("status") == BALANCED, balanced_percent).otherwise(other_percent)
-    quotas = ranked.groupBy(*stratum).agg(
-        *named(stratum_size=F.count("*"), quota=F.call_function("div", F.count("*") * percent + 99, F.lit(100)))
-    )
-    drawn = join_on(ranked, quotas, stratum).where(F.col("place") <= F.col("quota"))
-    weight = F.col("stratum_size") / F.col("quota")
-    return drawn.select(*KEY, "status", "gap", "stratum_size", weight.alias("weight"))
+    quotas = keys.groupBy(*stratum).agg(*named(stratum_size=F.count("*"), quota=F.ceil(F.count("*") * percent / 100)))
+
+    size, quota = F.col("stratum_size"), F.col("quota")
+    expected_place = (F.col("lottery") / 2.0**64 + 0.5) * size
+    hopeful = join_on(keys, quotas, stratum).where(expected_place <= quota + 10 * F.sqrt(quota) + 100)
+    ranked = running_totals(hopeful, stratum, ["lottery", "sku", "lot"], place=F.lit(1))
+    return ranked.where(F.col("place") <= quota).select(*KEY, "status", "gap", size, (size / quota).alias("weight"))
 
 
 def suggest_quality_mappings(wms_rows: DataFrame, comparison: DataFrame, unmapped_category: str) -> DataFrame:

@@ -16,6 +16,7 @@ from stockalign.operators.classify import categorize_wms, flag_erp
 from stockalign.operators.reconcile import reconcile, reconcile_by_key, residuals
 from stockalign.operators.regulate import giving_depots, regulate
 from stockalign.operators.relational import named, union_all
+from stockalign.operators.standardize import standardize_erp, standardize_wms
 from stockalign.plans.stock import Stock
 from stockalign.session import run_together
 from stockalign.settings import DEFAULTS, Settings
@@ -122,9 +123,9 @@ class AlignmentRun:
         settings, stock = self.settings, Stock(self.sources, self.settings)
         match output:
             case "erp_extraction":
-                return stock.erp_lines
+                return standardize_erp(stock.erp_extract)
             case "wms_extraction":
-                return stock.wms_rows.drop("category")
+                return standardize_wms(stock.wms_extract)
             case "erp_preprocessing":
                 return flag_erp(self.read("erp_extraction"), stock.purchase_orders, settings)
             case "wms_preprocessing":

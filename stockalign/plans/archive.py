@@ -74,9 +74,8 @@ class Backfill:
 
     def stored_nights(self) -> list[date]:
         """The nights in the table. Spark moves a partition into place only once it is whole."""
-        prefix = "snapshot_date="
-        names = FileSystem(self.archive.spark, self.path).names(self.path)
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        stored = FileSystem(self.archive.spark, self.path).partitions(self.path, "snapshot_date")
+        return [date.fromisoformat(night) for night in stored]
 
     def run(self, nights_per_commit: int = 31) -> BackfillReport:
         """Store the nights that are not stored yet. A stop loses at most one commit's work."""

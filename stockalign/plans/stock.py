@@ -84,8 +84,14 @@ class Stock:
         """The two-way comparison over the regulated depots."""
         return compare(self.wms_stock, self.erp_lines, self.settings.regulated_depots)
 
-    def pinned(self) -> Stock:
-        """The same stock with both extracts computed now, for a report that reads them several times."""
+    def with_erp_pinned(self) -> Stock:
+        """The same stock with the ERP lines computed now, for a report that reads them several times."""
+        stock = copy(self)
+        stock.erp_lines = pin(self.erp_lines)
+        return stock
+
+    def with_both_pinned(self) -> Stock:
+        """The same stock with the ERP lines and the warehouse rows computed now."""
         stock = copy(self)
         stock.erp_lines, stock.wms_rows = run_together(
             self.sources.spark, lambda: pin(self.erp_lines), lambda: pin(self.wms_rows)

@@ -39,7 +39,7 @@ def extract_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def repeated_comparison_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the reconciliation reports several times, with their reported and their true gap."""
-    stock = current_stock(spark, data_dir).pinned()
+    stock = current_stock(spark, data_dir).with_both_pinned()
     truth = compare(stock.wms_stock, stock.erp_lines, DEFAULTS.reconciled_depots)
     return data_quality.repeated_comparisons(stock.reconciliation, truth)
 

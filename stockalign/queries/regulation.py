@@ -28,7 +28,7 @@ def reconciliation_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def withdrawal_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each depot's withdrawal spread over its ERP lines, largest first, without overdrawing any."""
-    stock = current_stock(spark, data_dir).pinned()
+    stock = current_stock(spark, data_dir).with_erp_pinned()
     takes = allocate(withdrawal_demands(stock.regulation), stock.erp_lines)
     return takes.select(*DEPOT_KEY, "line_rank", "sku_erp", "qty_erp", "demand", "take")
 
@@ -52,7 +52,7 @@ def regulation_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def legacy_update_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units that the legacy and the documented arithmetic export, per key and depot."""
-    stock = current_stock(spark, data_dir).pinned()
+    stock = current_stock(spark, data_dir).with_both_pinned()
     return scenarios.compare_with_legacy(_legacy_regulation(stock), stock.regulation, stock.erp_lines)
 
 
@@ -71,7 +71,7 @@ def regulation_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def depot_priority_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each depot gives if depot 100 is drawn on first, and what if depot 150 is."""
-    stock = current_stock(spark, data_dir).pinned()
+    stock = current_stock(spark, data_dir).with_erp_pinned()
     rule_sets = {
         f"{depot}_FIRST": scenarios.with_depot_first(DEFAULTS.withdrawal_rules, depot) for depot in ("100", "150")
     }
@@ -81,7 +81,7 @@ def depot_priority_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def surplus_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, how much of the ERP's surplus the update file removes, and why the rest stays."""
-    stock = current_stock(spark, data_dir).pinned()
+    stock = current_stock(spark, data_dir).with_both_pinned()
     return scenarios.surplus_breakdown(stock.comparison, stock.regulation, stock.erp_lines, DEFAULTS.withdrawal_rules)
 
 

@@ -70,5 +70,5 @@ def unpivot_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def update_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the update file would hold, without writing it."""
-    stock = current_stock(spark, data_dir).pinned()
+    stock = current_stock(spark, data_dir).with_erp_pinned()
     return allocate.update_records(stock.regulation, stock.erp_lines, DEFAULTS.record_constants)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,21 +19,26 @@ from stockalign.schemas import BOOLEAN, LONG, conform, extended
 from stockalign.sources.files import SUCCESS_MARKER, FileSystem
 from stockalign.sources.parquet import MissingTableError, replacing_writer
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+
+class _Span(NamedTuple):
+    """The batches whose changes one folder holds: a single one, or several after a compaction."""
+
+    first: int
+    last: int
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A snapshot and the batches of changes after it, each in a folder of its own.
+    """The starting rows and each batch of changes in a folder of their own, resolved when they are read.
 
     A batch costs a write of just its own rows. It counts once its folder is complete, so a job that
-    stops halfway leaves the table as it was, and a batch that is offered again is ignored. Folders
-    before the newest snapshot are never removed here; that is left to the owner's retention policy.
+    stops halfway leaves the table as it was, and a batch that is offered again is ignored. Nothing is
+    removed here; folders outside ``current_folders`` are left to the owner's retention policy.
 
     Attributes:
         key: a batch replaces all earlier rows of each key that it names. Without a key it only adds rows.
         partition_by: columns that the files of each folder are divided by.
-        compact_after: how many batches may follow a snapshot before a new one is written.
+        compact_after: how many folders there may be before the newer ones are merged into one.
     """
 
     spark: SparkSession
@@ -39,11 +46,11 @@ class BatchTable:
     schema: StructType
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
-    compact_after: int = 100
+    compact_after: int = 30
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch, or ``None`` if nothing is stored."""
-        return max((number for _, number in self._current_folders()), default=None)
+        return next((span.last for span in self._spans()), None)
 
     def next_batch(self) -> int:
         """The number after the newest complete batch; the table must have been created."""
@@ -57,19 +64,24 @@ class BatchTable:
         last = self.last_batch()
         return last is not None and batch <= last
 
+    def current_folders(self) -> list[str]:
+        """The folders that make up the table now."""
+        return [self._folder(span) for span in self._spans()]
+
     def create(self, rows: DataFrame, batch: int = 0) -> None:
         """Store the starting rows, unless the table exists already."""
         if self.last_batch() is None:
-            self._write(_SNAPSHOT, batch, rows)
+            self.commit(batch, rows)
 
     def commit(self, batch: int, rows: DataFrame, retire: DataFrame | None = None) -> None:
         """Add the rows as the next batch. The keys in ``retire`` lose their earlier rows in any case."""
-        folders = self._current_folders()
-        if folders and batch <= folders[-1][1]:
+        if self.has_batch(batch):
             return
-        if len(folders) > self.compact_after:
-            self._write(_SNAPSHOT, folders[-1][1], self.read())
-        self._write(_CHANGES, batch, rows, retire)
+        self._compact()
+        entries = [conform(rows, self.schema).withColumn("is_retired", F.lit(False))]
+        if retire is not None:
+            entries.append(retire.select(*self.key).withColumn("is_retired", F.lit(True)))
+        self._write(_Span(batch, batch), union_all(entries))
 
     def add_up(self, journal: BatchTable) -> None:
         """Add the amounts of the journal's newest batch to those of the same key, unless that is done.
@@ -89,12 +101,7 @@ class BatchTable:
 
         ``only`` filters the rows as they are scanned, ahead of the join that drops the replaced ones.
         """
-        folders = self._current_folders(before)
-        rows = self._scan(folders) if only is None else only(self._scan(folders))
-        if self.key and len(folders) > 1:
-            newest = self._scan(folders[1:]).groupBy(*self.key).agg(F.max("batch").alias("newest"))
-            rows = join_on(rows, newest, self.key, "left").where(F.col("batch") == F.coalesce("newest", "batch"))
-        return self._live(rows)
+        return self._live(self._resolved(list(self._spans(before)), only))
 
     def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of the keys that occur in ``wanted``. The rest of the table is scanned but not shuffled."""
@@ -102,48 +109,60 @@ class BatchTable:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one committed batch brought."""
-        return self._live(self._scan([(_CHANGES, batch)]))
+        return self._live(self._scan([_Span(batch, batch)]))
 
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
-    def _folder(self, kind: str, batch: int) -> str:
-        return f"{self.path}/kind={kind}/batch={batch}"
-
-    def _current_folders(self, before: int | None = None) -> list[tuple[str, int]]:
-        """Kind and number of the newest complete snapshot and the complete batches after it, in order."""
-        candidates = [
-            (kind, int(name.removeprefix("batch=")))
-            for kind in (_SNAPSHOT, _CHANGES)
-            for name in self._files.names(f"{self.path}/kind={kind}")
-            if name.startswith("batch=")
-        ]
-        folders = []
-        for kind, batch in sorted(candidates, key=lambda folder: -folder[1]):
-            in_time = before is None or batch < before
-            if in_time and self._files.exists(f"{self._folder(kind, batch)}/{SUCCESS_MARKER}"):
-                folders.append((kind, batch))
-                if kind == _SNAPSHOT:
+    def _folder(self, span: _Span) -> str:
+        return f"{self.path}/batch={span.last}/since={span.first}"
+
+    def _spans(self, before: int | None = None) -> Iterator[_Span]:
+        """The fewest complete folders that cover all batches, newest first."""
+        covered_from = math.inf if before is None else before
+        for last in sorted(map(int, self._files.partitions(self.path, "batch")), reverse=True):
+            if last >= covered_from:
+                continue
+            for first in sorted(map(int, self._files.partitions(f"{self.path}/batch={last}", "since"))):
+                span = _Span(first, last)
+                if self._files.exists(f"{self._folder(span)}/{SUCCESS_MARKER}"):
+                    covered_from = first
+                    yield span
                     break
-        return folders[::-1]
 
-    def _write(self, kind: str, batch: int, rows: DataFrame, retire: DataFrame | None = None) -> None:
-        entries = [conform(rows, self.schema).withColumn("is_retired", F.lit(False))]
-        if retire is not None:
-            entries.append(retire.select(*self.key).withColumn("is_retired", F.lit(True)))
-        stored = union_all(entries)
+    def _compact(self) -> None:
+        """Merge folders, but rewrite an old one only once the newer ones together have grown as large."""
+        spans = list(self._spans())
+        if len(spans) <= self.compact_after:
+            return
+        sizes = [self._files.size(self._folder(span)) for span in spans]
+        oldest = max(index for index, size in enumerate(sizes) if index == 1 or size <= sum(sizes[:index]))
+        merged = self._resolved(spans[: oldest + 1])
+        if oldest == len(spans) - 1:
+            merged = merged.where("NOT is_retired")
+        self._write(_Span(spans[oldest].first, spans[0].last), merged)
+
+    def _write(self, span: _Span, entries: DataFrame) -> None:
+        stored = entries.select(*self.schema.names, "is_retired")
         if self.partition_by:
             stored = stored.hint("rebalance", *self.partition_by)
-        replacing_writer(stored).parquet(self._folder(kind, batch), partitionBy=list(self.partition_by) or None)
+        replacing_writer(stored).parquet(self._folder(span), partitionBy=list(self.partition_by) or None)
 
-    def _scan(self, folders: Sequence[tuple[str, int]]) -> DataFrame:
+    def _scan(self, spans: Sequence[_Span]) -> DataFrame:
         schema = extended(self.schema, is_retired=BOOLEAN, batch=LONG)
-        if not folders:
+        if not spans:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(nulls).limit(0)
-        paths = [self._folder(*folder) for folder in folders]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT is_retired").select(*self.schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, spans))
+
+    def _resolved(self, spans: Sequence[_Span], only: RowFilter | None = None) -> DataFrame:
+        """Each key's entries from the newest folder that names it."""
+        entries = self._scan(spans) if only is None else only(self._scan(spans))
+        if not self.key or len(spans) < 2:
+            return entries
+        newest = self._scan(spans[:-1]).groupBy(*self.key).agg(F.max("batch").alias("newest"))
+        return join_on(entries, newest, self.key, "left").where(F.col("batch") == F.coalesce("newest", "batch"))
+
+    def _live(self, entries: DataFrame) -> DataFrame:
+        return entries.where("NOT is_retired").select(*self.schema.names)

@@ -41,6 +41,14 @@ class FileSystem:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
+    def partitions(self, folder: str, column: str) -> list[str]:
+        """The values that a folder has ``column=value`` subfolders for."""
+        return [name.partition("=")[2] for name in self.names(folder) if name.startswith(f"{column}=")]
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file."""
         with closing(self._fs.create(self._path(path), True)) as stream:
@@ -52,8 +60,7 @@ class FileSystem:
         File systems such as HDFS relink the blocks without moving any data. On others the bytes are
         streamed through a fixed buffer.
         """
-        joined, sources = self._path(target), [self._path(part) for part in parts]
-        sources = [source for source in sources if self._fs.getFileStatus(source).getLen()]
+        joined, sources = self._path(target), [self._path(part) for part in parts if self.size(part)]
         if sources and self._can_relink(joined):
             self._fs.create(joined, False).close()
             self._fs.concat(joined, _java_array(self._path, sources))

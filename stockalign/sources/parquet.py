@@ -46,8 +46,9 @@ class ParquetSources:
         if FileSystem(self.spark, path).is_file(path):
             # The file source takes a directory or a pattern, but not the name of a single file.
             path = f"{self.folder}/{{{table}}}.parquet"
-        reader = self.spark.readStream.schema(schemas.SOURCES[table])
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+        # By default Spark would skip a file that arrives with a modification time of over a week ago.
+        options = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
+        return self.spark.readStream.schema(schemas.SOURCES[table]).options(**options).parquet(path)
 
 
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:

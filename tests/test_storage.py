@@ -32,7 +32,16 @@ def test_a_batch_replaces_the_rows_of_its_keys_also_across_a_compaction(spark, t
     assert bag(table.read()) == bag([("a", 1), ("b", 3), ("c", 2), ("c", 2), (None, 3)])
     assert bag(table.read(before=2)) == bag([("a", 1), ("b", 0)])
     assert bag(table.read_batch(2)) == bag([("c", 2), ("c", 2)])
-    assert not any("batch=1" in path for path in table.read().inputFiles())
+    assert len(table.current_folders()) == 2
+
+
+def test_compaction_leaves_a_large_start_alone_and_keeps_its_retired_keys_out(spark, table):
+    table.create(spark.range(20_000).selectExpr("string(id) AS code", "id AS amount"))
+    start = table.current_folders()
+    for batch in range(1, 6):
+        table.commit(batch, frame(spark, SCHEMA, [("0", batch)]), retire=frame(spark, SCHEMA, [(str(batch), 0)]))
+    assert table.current_folders()[2:] == start
+    assert bag(table.read().where("amount < 7")) == bag([("0", 5), ("6", 6)])
 
 
 def test_a_repeated_batch_or_creation_is_ignored(spark, table):
@@ -45,7 +54,7 @@ def test_a_repeated_batch_or_creation_is_ignored(spark, table):
 def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, table, tmp_path):
     table.create(frame(spark, SCHEMA, [("a", 0)]))
     table.commit(1, frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
-    (tmp_path / "table/kind=changes/batch=1/_SUCCESS").unlink()
+    (tmp_path / "table/batch=1/since=1/_SUCCESS").unlink()
     assert bag(table.read()) == bag([("a", 0)])
     table.commit(table.next_batch(), frame(spark, SCHEMA, [("a", 2)]))
     assert bag(table.read()) == bag([("a", 2)])
