@@ -6,31 +6,38 @@ import argparse
 import inspect
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
 from stockalign.plans.alignment import ALL_STAGES, DEFAULT_STAGES, AlignmentRun
-from stockalign.plans.archive import Archive, Backfill
+from stockalign.plans.archive import Archive, Backfill, StockHistory
+from stockalign.plans.updates import UpdateBatches
 from stockalign.queries.catalog import QUERIES
 from stockalign.session import build_session
 from stockalign.settings import load_settings
 from stockalign.sources.database import Database, DatabaseSources
 from stockalign.sources.parquet import ParquetSources
+from stockalign.sources.update_file import read_update_file
 from stockalign.streaming.live_gaps import LiveGaps
 from stockalign.streaming.movements import BusyPeriods, HourlyFlows, MovementIngest
 from stockalign.streaming.negative_stock import NegativeStockAlerts
 from stockalign.streaming.nightly_residuals import NightlyResiduals
 from stockalign.streaming.postings import PostingExceptions
+from stockalign.streaming.reconciliation import LiveReconciliation
 
 STREAM_JOBS = {
-    "movement_ingest": MovementIngest,
-    "hourly_flows": HourlyFlows,
-    "busy_periods": BusyPeriods,
-    "negative_stock": NegativeStockAlerts,
-    "posting_exceptions": PostingExceptions,
-    "live_gaps": LiveGaps,
-    "nightly_residuals": NightlyResiduals,
+    job.name: job
+    for job in (
+        MovementIngest,
+        HourlyFlows,
+        BusyPeriods,
+        NegativeStockAlerts,
+        PostingExceptions,
+        LiveGaps,
+        LiveReconciliation,
+        NightlyResiduals,
+    )
 }
 
 _SOURCES_HELP = "folder with one <table>.parquet per source table"
@@ -48,40 +55,49 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stockalign", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("--output", required=True, help="folder for the stored tables")
-    job.add_argument("--settings", nargs="+", default=[], metavar="TOML", help="overrides; later files win")
+    def add(name: str, command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
+        options.set_defaults(command=command)
+        return options
 
-    run = commands.add_parser("run", parents=[job], help="run the alignment, or some of its stages")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--sources", required=True, help=_SOURCES_HELP)
+    storing = argparse.ArgumentParser(add_help=False)
+    storing.add_argument("--output", required=True, help="folder for the stored tables")
+    storing.add_argument("--settings", nargs="+", default=[], metavar="TOML", help="overrides; later files win")
+
+    run = add("run", _run, storing)
     origin = run.add_mutually_exclusive_group(required=True)
     origin.add_argument("--sources", help=_SOURCES_HELP)
     origin.add_argument("--databases", metavar="TOML", help="JDBC connections, in the tables [erp] and [wms]")
     run.add_argument("--stages", nargs="+", choices=[*ALL_STAGES, "all"], default=DEFAULT_STAGES)
     run.add_argument("--resume", action="store_true", help="keep what an interrupted run has completed")
-    run.set_defaults(command=_run)
 
-    backfill = commands.add_parser("backfill", parents=[job], help="compare the archived nights not yet stored")
-    backfill.add_argument("--sources", required=True, help=_SOURCES_HELP)
+    split = add("split", _split)
+    split.add_argument("update_file")
+    split.add_argument("--output", required=True, help="folder for the batches and their manifest")
+    split.add_argument("--batch-size", type=int, default=250, help="records per file")
+
+    backfill = add("backfill", _backfill, reading, storing)
     backfill.add_argument("--rerun", nargs="+", type=date.fromisoformat, metavar="DATE", help="replace these instead")
-    backfill.set_defaults(command=_backfill)
 
-    stream = commands.add_parser("stream", parents=[job], help="keep a table current as files arrive")
+    history = add("history", _history, reading)
+    history.add_argument("--output", required=True, help="folder of the history")
+
+    stream = add("stream", _stream, reading, storing)
     stream.add_argument("name", choices=STREAM_JOBS)
-    stream.add_argument("--sources", required=True, help=_SOURCES_HELP)
     stream.add_argument("--every", help="an interval such as '1 minute'; without one, stop once caught up")
-    stream.set_defaults(command=_stream)
 
-    query = commands.add_parser("query", help="show or store the result of a ready-made query")
+    query = add("query", _query, reading)
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--sources", required=True, help=_SOURCES_HELP)
     query.add_argument("--output", help="new Parquet folder for the whole result; without one, show a preview")
-    query.set_defaults(command=_query)
 
-    commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
+    add("list", _list)
     return parser
 
 
 def _run(args: argparse.Namespace) -> None:
+    """Run the alignment, or some of its stages."""
     settings = load_settings(*args.settings)
     if args.databases:
         connections = tomllib.loads(Path(args.databases).read_text(encoding="utf-8"))
@@ -101,7 +117,14 @@ def _run(args: argparse.Namespace) -> None:
         run.depot_summary().orderBy("depot").show(truncate=False)
 
 
+def _split(args: argparse.Namespace) -> None:
+    """Cut an update file into numbered files per depot."""
+    spark = build_session()
+    UpdateBatches(spark, args.output).write(read_update_file(spark, args.update_file), args.batch_size)
+
+
 def _backfill(args: argparse.Namespace) -> None:
+    """Compare the archived nights that are not stored yet."""
     archive = Archive(ParquetSources(build_session(), args.sources), load_settings(*args.settings))
     backfill = Backfill(archive, args.output)
     if args.rerun:
@@ -110,13 +133,21 @@ def _backfill(args: argparse.Namespace) -> None:
         backfill.run()
 
 
+def _history(args: argparse.Namespace) -> None:
+    """Bring the history of the ERP's stock up to the latest archived extract."""
+    spark = build_session()
+    StockHistory(spark, args.output).catch_up(ParquetSources(spark, args.sources).read("erp_snapshot"))
+
+
 def _stream(args: argparse.Namespace) -> None:
+    """Keep a table current as files arrive."""
     sources = ParquetSources(build_session(), args.sources)
     job = STREAM_JOBS[args.name](sources, args.output, load_settings(*args.settings))
     job.start(args.every).awaitTermination()
 
 
 def _query(args: argparse.Namespace) -> None:
+    """Show or store the result of a ready-made query."""
     result = QUERIES[args.name](build_session(), args.sources)
     if args.output:
         result.write.parquet(args.output)
@@ -125,5 +156,6 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
+    """List the ready-made queries."""
     for name, query in QUERIES.items():
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")

@@ -34,14 +34,24 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(_period_number(instant, timedelta(days=1)).cast("int"))
 
 
+def date_literal(day: date) -> Column:
+    """A date as a literal. ``lit`` itself fails on early years, such as that of the stand-in 0001-01-01."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def is_one_of(day: str, dates: Sequence[date]) -> Column:
+    """Whether a date column holds one of the dates, in a form that prunes partitions."""
+    return F.col(day).isin(*map(date_literal, dates))
+
+
 def date_array(dates: Sequence[date]) -> Column:
     """The dates as an array literal."""
-    return F.array(*(F.lit(day.isoformat()) for day in dates)).cast("array<date>")
+    return F.array(*map(date_literal, dates)).cast("array<date>")
 
 
-def index_of_date(day: Column | str, dates: Sequence[date]) -> Column:
+def index_of_date(day: str, dates: Sequence[date]) -> Column:
     """The index of a date in a list, counted from zero; -1 if it is not listed."""
-    return (F.array_position(date_array(dates), F.to_date(day)) - 1).cast("int")
+    return (F.array_position(date_array(dates), F.col(day)) - 1).cast("int")
 
 
 def date_at_index(index: Column, dates: Sequence[date]) -> Column:

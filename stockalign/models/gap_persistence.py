@@ -14,7 +14,7 @@ from stockalign.operators.compare import ERP_ONLY, SHORTAGE, SURPLUS, WMS_ONLY,
 from stockalign.operators.nightly import with_night_index, with_streaks
 from stockalign.operators.relational import literal_rows, named, union_all
 from stockalign.schemas import KEY
-from stockalign.sources.scratch import pin
+from stockalign.scratch import pin
 
 _GAP_STATUSES = (SURPLUS, SHORTAGE, ERP_ONLY, WMS_ONLY)
 _OLDEST_AGE = 5

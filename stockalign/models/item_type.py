@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from stockalign.functions.quantities import total
 from stockalign.functions.text import NULL_TEXT
 from stockalign.operators.relational import literal_rows, named, union_all
+from stockalign.scratch import pin
 from stockalign.session import run_together
-from stockalign.sources.scratch import pin
 
 # The types that the withdrawal rules tell apart, the commonest first, and the name of all others.
 RULED_TYPES = ("A01", "A06")

@@ -22,8 +22,8 @@ from stockalign.operators.compare import ERP_ONLY, WMS_ONLY
 from stockalign.operators.near_matches import adjacent_pairs, one_edit_pairs
 from stockalign.operators.relational import join_on, named, not_matching, union_all
 from stockalign.schemas import KEY
+from stockalign.scratch import pin, store
 from stockalign.session import run_together
-from stockalign.sources.scratch import pin, store
 
 _FIELDS = (*KEY, "qty")
 _LEVELS = _EQUAL, _NEAR, _ONE_MISSING, _DIFFERENT = range(4)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockalign.operators.compare import STATUSES
-from stockalign.sources.scratch import pin
+from stockalign.scratch import pin
 
 SHARES = tuple(status.lower() for status in STATUSES)
 

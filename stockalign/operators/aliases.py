@@ -12,8 +12,8 @@ from stockalign.functions.text import clean_optional
 from stockalign.operators.extract import warehouse_aliases
 from stockalign.operators.relational import join_on, named, union_all
 from stockalign.operators.standardize import clean_positions
+from stockalign.scratch import store, store_and_test
 from stockalign.settings import DEFAULTS, Settings
-from stockalign.sources.scratch import store, store_and_test
 
 
 def alias_links(aliases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

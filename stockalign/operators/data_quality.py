@@ -14,8 +14,8 @@ from stockalign.operators import extract
 from stockalign.operators.classify import categorize_erp
 from stockalign.operators.relational import join_on, literal_rows, named, union_all
 from stockalign.schemas import KEY
+from stockalign.scratch import pin
 from stockalign.settings import DEFAULTS, Settings
-from stockalign.sources.scratch import pin
 
 # Each system's columns for what the goods are, where they lie and how they are graded.
 _CHECKED_COLUMNS = {

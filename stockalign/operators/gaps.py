@@ -14,7 +14,7 @@ from stockalign.operators.ordering import running_totals
 from stockalign.operators.reconcile import sum_wms
 from stockalign.operators.relational import join_on, named, with_subtotals
 from stockalign.schemas import KEY
-from stockalign.sources.scratch import pin
+from stockalign.scratch import pin
 
 # Why a key is one-sided, by the closest part of it that the other system has too.
 _NEAR_MISSES = {"OTHER_CATEGORY": ("sku", "lot"), "OTHER_LOT": ("sku", "category"), "SKU_ONLY": ("sku",)}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stockalign.functions.labels import first_match
 from stockalign.functions.quantities import parse_quantity, total
-from stockalign.functions.times import date_at_index, index_of_date
+from stockalign.functions.times import date_at_index, date_literal, index_of_date, is_one_of
 from stockalign.operators.classify import categorize_wms
 from stockalign.operators.compare import SURPLUS, compare, discrepant
 from stockalign.operators.relational import named, union_all
@@ -76,7 +76,7 @@ def compare_nights(
     erp_archive: DataFrame, wms_archive: DataFrame, nights: Sequence[date], settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The two-way comparison of each of the nights, all in one pass."""
-    wanted = F.col("snapshot_date").isin(*nights)
+    wanted = is_one_of("snapshot_date", nights)
     wms_rows = archived_wms_rows(wms_archive.where(wanted), settings)
     return compare(wms_rows, archived_erp_lines(erp_archive.where(wanted)), settings.regulated_depots, NIGHT_KEY)
 
@@ -136,7 +136,7 @@ def confirmed_surplus(comparisons: DataFrame, nights: Sequence[date], nights_run
 
 def nightly_positions(erp_archive: DataFrame, dates: Sequence[date]) -> DataFrame:
     """The ERP's stock per position on each of the dates."""
-    lines = archived_erp_lines(erp_archive.where(F.col("snapshot_date").isin(*dates)))
+    lines = archived_erp_lines(erp_archive.where(is_one_of("snapshot_date", dates)))
     return lines.groupBy("snapshot_date", *HISTORY_POSITION).agg(F.sum("qty_erp").alias("qty_erp"))
 
 
@@ -154,6 +154,6 @@ def history_changes(history: DataFrame, positions: DataFrame, day: date) -> Data
     open_periods = history.where(F.col("valid_to").isNull()).select(*same, "valid_from")
     paired = union_all([open_periods, positions.select(*same)]).groupBy(*same)
     unpaired = paired.agg(*named(since=F.max("valid_from"), sides=F.count("*"))).where(F.col("sides") == 1)
-    since = F.col("since")
-    bounds = named(valid_from=F.coalesce(since, F.lit(day)), valid_to=F.when(since.isNotNull(), F.lit(day)))
+    since, today = F.col("since"), date_literal(day)
+    bounds = named(valid_from=F.coalesce(since, today), valid_to=F.when(since.isNotNull(), today))
     return unpaired.select(*HISTORY_POSITION, *bounds, "qty_erp")

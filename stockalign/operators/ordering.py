@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockalign.functions.quantities import or_zero
 from stockalign.operators.relational import join_on
-from stockalign.sources.scratch import pin
+from stockalign.scratch import pin
 
 
 def running_totals(

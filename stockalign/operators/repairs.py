@@ -12,8 +12,8 @@ from stockalign.operators.near_matches import one_edit_pairs
 from stockalign.operators.ordering import running_totals
 from stockalign.operators.relational import named
 from stockalign.schemas import KEY
+from stockalign.scratch import pin
 from stockalign.settings import NO_LOT, WITH_LOT
-from stockalign.sources.scratch import pin
 
 
 def reclassification_moves(comparison: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ from stockalign.operators.reconcile import in_depots, pivot_depots, sum_wms, wit
 from stockalign.operators.regulate import giving_depots, is_covered_by, regulate
 from stockalign.operators.relational import join_on, literal_rows, matching, named, union_all
 from stockalign.schemas import KEY
+from stockalign.scratch import pin, store, store_and_test
 from stockalign.settings import WithdrawalRule
-from stockalign.sources.scratch import pin, store, store_and_test
 
 
 def _scenario_demands(regulations: Mapping[str, DataFrame]) -> DataFrame:

@@ -16,10 +16,14 @@ _HLL_BITS = 14
 # A quantile's rank is off by at most one in this many.
 _QUANTILE_ACCURACY = 5_000
 
-# Frequent-item sketches are first merged in this many groups, so that no task receives them all.
+# Sketches are first merged in this many groups, so that no task receives them all.
 _SKETCH_GROUPS = 256
 
 
+def _in_sketch_groups(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("sketch_group", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)))
+
+
 def estimate_cardinalities(units: DataFrame) -> DataFrame:
     """Distinct skus, lots and their pairs among standardized units, by site and category with subtotals.
 
@@ -31,7 +35,7 @@ def estimate_cardinalities(units: DataFrame) -> DataFrame:
         "lot_count": F.when(has_lot, F.xxhash64("lot")),
         "pair_count": F.when(has_lot, F.xxhash64("sku", "lot")),
     }
-    sketches = units.groupBy("site", "category").agg(
+    sketches = _in_sketch_groups(units).groupBy("site", "category", "sketch_group").agg(
         F.count("*").alias("unit_count"),
         *(F.hll_sketch_agg(value, _HLL_BITS).alias(name) for name, value in counted.items()),
     )
@@ -57,10 +61,9 @@ def estimate_heavy_codes(units: DataFrame, share: float = 0.01) -> DataFrame:
     sized for a quarter of ``share``, and codes are reported from three quarters of it.
     """
     tracked, reportable = F.lit(math.ceil(14 / share)), F.lit(math.ceil(2 / share) + 1)
-    codes = units.unpivot([], ["sku", "lot"], "field", "code")
-    grouped = codes.withColumn("group", F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)))
+    codes = _in_sketch_groups(units).unpivot("sketch_group", ["sku", "lot"], "field", "code")
     sketch = F.call_function("approx_top_k_accumulate", F.col("code"), tracked)
-    partial = grouped.groupBy("field", "group").agg(*named(units=F.count("*"), sketch=sketch))
+    partial = codes.groupBy("field", "sketch_group").agg(*named(units=F.count("*"), sketch=sketch))
 
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     whole = partial.groupBy("field").agg(*named(units=F.sum("units"), sketch=merged))

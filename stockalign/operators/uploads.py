@@ -11,8 +11,8 @@ from stockalign.functions.text import clean_optional, strip
 from stockalign.operators.ordering import running_totals
 from stockalign.operators.relational import join_on, named, union_all
 from stockalign.schemas import POSITION, QUANTITY, UPDATE_RECORDS
+from stockalign.scratch import pin, store_and_test
 from stockalign.settings import RecordConstants
-from stockalign.sources.scratch import pin, store_and_test
 
 VALID = "VALID"
 HARMLESS_STATUSES = (VALID, "BLANK", "HEADER")

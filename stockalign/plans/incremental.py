@@ -13,11 +13,11 @@ from stockalign.operators.reconcile import reconcile
 from stockalign.operators.relational import union_all
 from stockalign.operators.standardize import standardize_erp, standardize_wms
 from stockalign.plans.mirrors import ErpMirror, WmsMirror
+from stockalign.scratch import store
 from stockalign.session import run_together
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.batch_table import BatchTable
 from stockalign.sources.parquet import ParquetTable, Sources
-from stockalign.sources.scratch import store
 
 
 class IncrementalReconciliation:

@@ -13,10 +13,10 @@ from stockalign.operators.compare import compare
 from stockalign.operators.reconcile import reconcile, reconcile_by_key
 from stockalign.operators.regulate import regulate
 from stockalign.operators.standardize import standardize_erp, standardize_wms
+from stockalign.scratch import pin
 from stockalign.session import run_together
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.parquet import Sources
-from stockalign.sources.scratch import pin
 
 
 class Stock:

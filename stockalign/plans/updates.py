@@ -11,11 +11,11 @@ from stockalign.operators.relational import named
 from stockalign.operators.standardize import clean_positions
 from stockalign.operators.uploads import HARMLESS_STATUSES, VALID, validate_uploads
 from stockalign.schemas import LONG, POSITION, QUANTITY, TEXT, TIMESTAMP, columns, extended
+from stockalign.scratch import pin
 from stockalign.session import run_together
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.batch_table import BatchTable
 from stockalign.sources.parquet import ParquetTable
-from stockalign.sources.scratch import pin
 from stockalign.sources.update_file import read_update_file, write_update_files
 
 _MANIFEST = columns("depot", batch_no=LONG, records=LONG, units=LONG, first_item=TEXT, last_item=TEXT)

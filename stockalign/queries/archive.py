@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stockalign.operators import nightly
 from stockalign.plans.archive import Archive, Backfill, StockHistory
 from stockalign.queries.common import report, source_table
+from stockalign.scratch import scratch_folder
 from stockalign.sources.parquet import ParquetSources
-from stockalign.sources.scratch import scratch_folder
 
 
 @report

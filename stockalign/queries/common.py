@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stockalign.plans.alignment import AlignmentRun
 from stockalign.plans.stock import Stock
+from stockalign.scratch import scratch_folder
 from stockalign.sources.parquet import ParquetSources
-from stockalign.sources.scratch import scratch_folder
 
 Arguments = ParamSpec("Arguments")
 

@@ -8,9 +8,9 @@ from stockalign.operators import data_quality
 from stockalign.operators.compare import compare
 from stockalign.plans.screening import StockQuarantine
 from stockalign.queries.common import current_stock, report
+from stockalign.scratch import scratch_folder
 from stockalign.settings import DEFAULTS
 from stockalign.sources.parquet import ParquetSources
-from stockalign.sources.scratch import scratch_folder
 
 
 @report

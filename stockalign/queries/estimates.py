@@ -11,7 +11,7 @@ from stockalign.operators.extract import on_hand
 from stockalign.operators.standardize import standardize_wms
 from stockalign.plans.screening import ResidualScreen
 from stockalign.queries.common import current_stock, report, source_table
-from stockalign.sources.scratch import scratch_folder
+from stockalign.scratch import scratch_folder
 
 
 def _units(spark: SparkSession, data_dir: str) -> DataFrame:

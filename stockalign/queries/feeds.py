@@ -8,8 +8,8 @@ from stockalign.operators.feeds import in_flight, split_by_time
 from stockalign.plans.incremental import IncrementalReconciliation
 from stockalign.plans.mirrors import ErpMirror, WmsMirror
 from stockalign.queries.common import report
+from stockalign.scratch import scratch_folder
 from stockalign.sources.parquet import ParquetSources
-from stockalign.sources.scratch import scratch_folder
 
 
 @report

@@ -10,9 +10,9 @@ from stockalign.models.linkage import link_residuals
 from stockalign.models.segments import segment_skus
 from stockalign.plans.archive import Archive
 from stockalign.queries.common import current_stock, report
+from stockalign.scratch import scratch_folder
 from stockalign.settings import DEFAULTS
 from stockalign.sources.parquet import ParquetSources
-from stockalign.sources.scratch import scratch_folder
 
 
 @report

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockalign.queries.common import report
+from stockalign.scratch import scratch_folder
 from stockalign.sources.parquet import ParquetSources
-from stockalign.sources.scratch import scratch_folder
 from stockalign.streaming.job import StreamJob
 from stockalign.streaming.live_gaps import LiveGaps
 from stockalign.streaming.movements import BusyPeriods, HourlyFlows, MovementIngest

@@ -10,8 +10,8 @@ from stockalign.operators.uploads import post_uploads
 from stockalign.plans.updates import StockBook, UpdateBatches, UploadIntake
 from stockalign.queries.common import report, source_table
 from stockalign.queries.steps import update_records
+from stockalign.scratch import scratch_folder
 from stockalign.session import run_together
-from stockalign.sources.scratch import scratch_folder
 from stockalign.sources.update_file import write_update_file
 
 

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, relational databases, update files and scratch space."""
+"""Reading and writing: Parquet tables, relational databases and update files."""

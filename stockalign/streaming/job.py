@@ -5,18 +5,21 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stockalign.operators.feeds import clean_movements
+from stockalign.operators.relational import union_all
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.batch_table import BatchTable
 from stockalign.sources.parquet import ParquetSources
 
 # Rows may be late or repeated by any amount and none may be dropped, so no watermark can bound the
-# state. It holds one id per movement, spread evenly by hash, and is kept on disk instead of the heap.
+# state. It holds one id per feed row, spread evenly by hash, and is kept on disk instead of the heap.
 _STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,13 +29,14 @@ _STATE_STORE_CONF = {
 
 
 class StreamJob(ABC):
-    """A job that keeps a table in ``folder`` current, and goes on where it stopped if started there again.
+    """A job that keeps a table under ``folder/name`` current, and goes on where it stopped.
 
     Each micro-batch of ``stream`` is first stored in ``arrivals``. ``refresh`` then derives the
     result's changes from stored data alone, so repeating it after a failure gives the same rows.
     """
 
-    output_mode = "append"
+    name: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(
         self,
@@ -43,7 +47,7 @@ class StreamJob(ABC):
     ) -> None:
         self.spark = sources.spark
         self.sources = sources
-        self.folder = folder
+        self.folder = f"{folder}/{self.name}"
         self.settings = settings
         self.max_bytes_per_batch = max_bytes_per_batch
 
@@ -110,6 +114,16 @@ class StreamJob(ABC):
             self.refresh(batch)
 
 
+def interleaved(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they share a checkpoint; each row is a struct named after its stream."""
+    return union_all(rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+
+
+def rows_of(name: str, arrived: DataFrame) -> DataFrame:
+    """The rows that one of the ``interleaved`` streams contributed."""
+    return arrived.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Set those options that the session leaves open, just for as long as it takes to start a query."""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stockalign import schemas
 from stockalign.operators import compare, extract
 from stockalign.operators.feeds import MOVEMENTS
-from stockalign.operators.relational import union_all
 from stockalign.operators.standardize import standardize_erp
 from stockalign.plans.mirrors import ErpMirror
 from stockalign.plans.stock import Stock
@@ -16,7 +16,7 @@ from stockalign.schemas import KEY, columns
 from stockalign.session import run_together
 from stockalign.sources.batch_table import BatchTable
 from stockalign.sources.parquet import ParquetTable
-from stockalign.streaming.job import StreamJob
+from stockalign.streaming.job import StreamJob, interleaved, rows_of
 
 
 class LiveGaps(StreamJob):
@@ -27,34 +27,35 @@ class LiveGaps(StreamJob):
     stay as they were at the start.
     """
 
+    name = "live_gaps"
+
     def stream(self) -> DataFrame:
-        changes = self.feed("erp_change").select(F.struct(*schemas.SOURCES["erp_change"].names).alias("change"))
-        return union_all([changes, self.movements().select(F.struct("*").alias("movement"))])
+        return interleaved(change=self.feed("erp_change"), movement=self.movements())
 
-    @property
+    @cached_property
     def arrivals(self) -> BatchTable:
         return self.table("feeds", columns(change=schemas.SOURCES["erp_change"], movement=MOVEMENTS))
 
-    @property
+    @cached_property
     def result(self) -> BatchTable:
         return self.table("open_gaps", compare.COMPARISON, key=KEY)
 
-    @property
+    @cached_property
     def erp(self) -> ErpMirror:
         """The ERP's positions, which tell the balance that a change replaces."""
         return ErpMirror(self.spark, self.folder)
 
-    @property
+    @cached_property
     def lookup(self) -> ParquetTable:
         """Each item's aliases and types."""
         return ParquetTable(self.spark, f"{self.folder}/item_lookup", extract.ITEM_LOOKUP)
 
-    @property
+    @cached_property
     def tallies(self) -> BatchTable:
         """Both systems' totals for every key, also a balanced one."""
         return self.table("tallies", compare.TALLIES, key=KEY)
 
-    @property
+    @cached_property
     def journal(self) -> BatchTable:
         """What each batch added to the tallies."""
         return self.table("tally_journal", compare.TALLIES)
@@ -74,10 +75,9 @@ class LiveGaps(StreamJob):
 
     def refresh(self, batch: int) -> None:
         arrived = self.arrivals.read_batch(batch)
-        self.erp.merge(arrived.where(F.col("change").isNotNull()).select("change.*"), batch)
-        movements = arrived.where(F.col("movement").isNotNull()).select("movement.*")
+        self.erp.merge(rows_of("change", arrived), batch)
         differences = [
-            compare.wms_tallies(movements.withColumnRenamed("qty", "qty_wms")),
+            compare.wms_tallies(rows_of("movement", arrived).withColumnRenamed("qty", "qty_wms")),
             self._erp_tallies(self.erp.replaced_in(batch), sign=-1),
             self._erp_tallies(self.erp.changed_in(batch).where("NOT is_deleted")),
         ]

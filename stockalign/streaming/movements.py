@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,10 +34,12 @@ _PERIODS = columns(*_HANDLED, started_at=TIMESTAMP, ended_at=TIMESTAMP, movement
 class MovementIngest(StreamJob):
     """Appends each movement, cleaned and categorized, to a table exactly once."""
 
+    name = "movement_ingest"
+
     def stream(self) -> DataFrame:
         return self.movements()
 
-    @property
+    @cached_property
     def arrivals(self) -> BatchTable:
         return self.table("movements", MOVEMENTS)
 
@@ -44,6 +47,7 @@ class MovementIngest(StreamJob):
 class HourlyFlows(StreamJob):
     """Keeps inbound and outbound totals per UTC hour, site and category; late movements correct their hour."""
 
+    name = "hourly_flows"
     output_mode = "update"
 
     def stream(self) -> DataFrame:
@@ -57,7 +61,7 @@ class HourlyFlows(StreamJob):
         hour_start = period_start("moved_at", timedelta(hours=1)).alias("hour_start")
         return self.movements().groupBy(hour_start, "site", "category").agg(*figures)
 
-    @property
+    @cached_property
     def arrivals(self) -> BatchTable:
         return self.table("hourly_flows", _FLOWS, key=["hour_start", "site", "category"])
 
@@ -69,9 +73,10 @@ class BusyPeriods(MovementIngest):
     the stored periods around it, which it may extend or unite.
     """
 
+    name = "busy_periods"
     pause = timedelta(minutes=30)
 
-    @property
+    @cached_property
     def result(self) -> BatchTable:
         return self.table("busy_periods", _PERIODS, key=[*_HANDLED, "started_at"])
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +33,13 @@ class NegativeStockAlerts(MovementIngest):
     from its earliest new movement on, and its alerts from that time are replaced.
     """
 
-    @property
+    name = "negative_stock"
+
+    @cached_property
     def result(self) -> BatchTable:
         return self.table("negative_stock_alerts", _ALERTS, key=["movement_id"])
 
-    @property
+    @cached_property
     def opening(self) -> ParquetTable:
         """The balance of each key before the first movement."""
         return ParquetTable(self.spark, f"{self.folder}/opening_balances", columns(*KEY, qty=QUANTITY))

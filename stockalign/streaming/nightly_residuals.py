@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockalign import schemas
+from stockalign.functions.times import is_one_of
 from stockalign.operators.nightly import NIGHT_KEY, archive_dates, archived_erp_lines, archived_wms_rows
 from stockalign.operators.reconcile import as_residuals
 from stockalign.operators.relational import not_matching, union_all
@@ -24,26 +27,27 @@ class NightlyResiduals(StreamJob):
     again. A date has no residuals until its first warehouse row is there.
     """
 
+    name = "nightly_residuals"
+
     def stream(self) -> DataFrame:
         erp_lines = archived_erp_lines(self.feed("erp_snapshot"))
         wms_keys = archived_wms_rows(self.feed("wms_snapshot"), self.settings).select(*NIGHT_KEY)
         return union_all([erp_lines.withColumn("is_erp", F.lit(True)), wms_keys.withColumn("is_erp", F.lit(False))])
 
-    @property
+    @cached_property
     def arrivals(self) -> BatchTable:
         schema = extended(schemas.ERP_LINES, is_erp=BOOLEAN, snapshot_date=DATE)
         return self.table("extracts", schema, partition_by=_BY_DATE)
 
-    @property
+    @cached_property
     def result(self) -> BatchTable:
         schema = StructType([*columns(snapshot_date=DATE), *schemas.RESIDUALS])
         return self.table("nightly_residuals", schema, key=_BY_DATE, partition_by=_BY_DATE)
 
     def refresh(self, batch: int) -> None:
-        day = F.col("snapshot_date")
         arrived = self.arrivals.read_batch(batch)
-        extracts = self.arrivals.read().where(day.isin(archive_dates(arrived)))
+        extracts = self.arrivals.read().where(is_one_of("snapshot_date", archive_dates(arrived)))
         wms_keys = extracts.where("NOT is_erp")
-        erp_lines = extracts.where(F.col("is_erp") & day.isin(archive_dates(wms_keys)))
+        erp_lines = extracts.where(F.col("is_erp") & is_one_of("snapshot_date", archive_dates(wms_keys)))
         residuals = as_residuals(not_matching(erp_lines, wms_keys, NIGHT_KEY), keep=_BY_DATE)
-        self.result.commit(batch, residuals, retire=arrived.select(day).distinct())
+        self.result.commit(batch, residuals, retire=arrived.select(*_BY_DATE).distinct())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ class PostingExceptions(StreamJob):
     movement is listed as soon as it lacks a posting, and looked at again whenever one arrives.
     """
 
+    name = "posting_exceptions"
     tolerance = timedelta(hours=1)
 
     def stream(self) -> DataFrame:
@@ -31,11 +33,11 @@ class PostingExceptions(StreamJob):
         postings = changes.where(F.col("movement_id").isNotNull()).dropDuplicates(["change_id"])
         return union_all([self.movements().select(*_MOVEMENT.names), postings.drop("change_id")])
 
-    @property
+    @cached_property
     def arrivals(self) -> BatchTable:
         return self.table("movements_and_postings", extended(_MOVEMENT, changed_at=TIMESTAMP))
 
-    @property
+    @cached_property
     def result(self) -> BatchTable:
         schema = extended(_MOVEMENT, posting_count=LONG, status=TEXT)
         return self.table("posting_exceptions", schema, key=["movement_id"])

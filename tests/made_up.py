@@ -99,7 +99,8 @@ def _archive(dice, stock, missing_day):
     for day in sorted({1, 2, 3, 5, 6, 7, 10, 11} - {missing_day}):
         quantities = [qty if dice.random() < 0.85 else dice.choice(_QUANTITY_TEXTS) for qty in quantities]
         kept = 0.5 if day == 3 else 0.93
-        night = [(date(2025, 2, day), *head, qty, tail) for (head, tail), qty in zip(stock, quantities)]
+        dated = date.min if day == 1 else date(2025, 2, day)
+        night = [(dated, *head, qty, tail) for (head, tail), qty in zip(stock, quantities)]
         rows += [row for row in night if dice.random() < kept]
     return dice.sample(rows, len(rows)) + rows[:3]
 

@@ -110,6 +110,9 @@ def test_command_line_runs_all_stages_with_other_settings(command, odd_dir, tmp_
     records = (tmp_path / "erp_update_file.csv").read_text(encoding="utf-8")
     assert records.count("\n7,400,") == records.count("ECART") > 0
 
+    command("split", tmp_path / "erp_update_file.csv", "--output", tmp_path, "--batch-size", 1)
+    assert len(list(tmp_path.glob("erp_update_batches/depot=400/*/*.csv"))) == records.count("ECART")
+
 
 def test_command_line_stores_a_query_and_lists_them_all(command, spark, odd_dir, tmp_path, capsys):
     command("query", "stock_comparison", "--sources", odd_dir, "--output", tmp_path / "result")
@@ -118,8 +121,10 @@ def test_command_line_stores_a_query_and_lists_them_all(command, spark, odd_dir,
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
-def test_command_line_runs_the_backfill_and_a_stream(command, odd_dir, tmp_path):
+def test_command_line_runs_the_archive_jobs_and_a_stream(command, odd_dir, tmp_path):
     command("backfill", "--sources", odd_dir, "--output", tmp_path, "--rerun", "2025-02-06")
+    command("history", "--sources", odd_dir, "--output", tmp_path)
     command("stream", "hourly_flows", "--sources", odd_dir, "--output", tmp_path)
     assert [path.name for path in tmp_path.glob("nightly_comparison/snapshot*")] == ["snapshot_date=2025-02-06"]
+    assert any(tmp_path.glob("erp_stock_history/**/*.parquet"))
     assert any(tmp_path.glob("hourly_flows/**/*.parquet"))

@@ -10,10 +10,10 @@ from stockalign import ParquetSources
 from stockalign.operators.extract import on_hand
 from stockalign.plans.screening import StockQuarantine
 from stockalign.schemas import LONG, columns
+from stockalign.scratch import scratch_folder
 from stockalign.sources.batch_table import BatchTable
 from stockalign.sources.files import FileSystem
 from stockalign.sources.parquet import MissingTableError
-from stockalign.sources.scratch import scratch_folder
 from tests.support import bag, frame
 
 SCHEMA = columns("code", amount=LONG)

@@ -37,7 +37,8 @@ def test_three_deliveries_with_a_failure_give_the_defined_result(spark, tmp_path
     job = job_after_delivery(1)
     with failing_commit(job.result):
         job.catch_up()
-    assert bag(job_after_delivery(2).catch_up()) == bag(defined_result(f"stream_{name}", folder))
+    query = "incremental_reconciliation" if name == "reconciliation" else f"stream_{name}"
+    assert bag(job_after_delivery(2).catch_up()) == bag(defined_result(query, folder))
 
 
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
