@@ -10,49 +10,62 @@ from pyspark.sql import functions as F
 from stockalign.operators.ordering import running_totals
 from stockalign.operators.relational import join_on, named, union_all
 
-_REPLACED, _LEFT_LONGER, _RIGHT_LONGER = range(3)
+# Long texts are hashed in chunks of this many characters, which keeps the cost about linear.
+_CHUNK_LENGTH = 128
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     """``left_id`` and ``right_id`` of the rows in one block whose texts are exactly one edit apart.
 
-    Both tables need a stable ``id``. Two texts are one edit apart if deleting one character
-    from the longer gives the shorter, or if deleting the same place from both makes them equal. Rows
-    are joined on hashes of these deletions, so only true neighbours meet, whatever the texts' length.
+    Both tables need a stable ``id``. Put a wildcard into a text, in place of a character or between
+    two: texts are one edit apart if and only if they can give the same pattern. Rows are joined on
+    hashes of their patterns, so only true neighbours meet, whatever the texts' length.
     """
-    left_signatures = _edit_signatures(left, block, text, longer=_LEFT_LONGER, shorter=_RIGHT_LONGER)
-    right_signatures = _edit_signatures(right, block, text, longer=_RIGHT_LONGER, shorter=_LEFT_LONGER)
-    met = left_signatures.toDF("left_id", "signature").join(right_signatures.toDF("right_id", "signature"), "signature")
+    left_patterns = _patterns(left, block, text).withColumnRenamed("id", "left_id")
+    right_patterns = _patterns(right, block, text).select(F.col("id").alias("right_id"), "pattern")
+    met = left_patterns.join(right_patterns, "pattern")
+    pairs = met.groupBy("left_id", "right_id").agg(F.min("before_edit").alias("before_edit"))
 
     # Checking the real values removes equal texts and any collision of hashes.
-    pairs = met.select("left_id", "right_id").distinct()
     for side, rows in (("left", left), ("right", right)):
         values = rows.select(F.col("id").alias(f"{side}_id"), F.struct(*block, text).alias(side))
         pairs = pairs.join(values, f"{side}_id")
-    is_neighbour = F.levenshtein(f"left.{text}", f"right.{text}", threshold=1) == 1
-    for name in block:
-        is_neighbour &= F.col(f"left.{name}").eqNullSafe(F.col(f"right.{name}"))
+    left_text, right_text = F.col("left")[text], F.col("right")[text]
+
+    def around_edit(side: str) -> Column:
+        own, before = F.col(side)[text], F.col("before_edit")
+        edited = (F.length(own) == F.greatest(F.length(left_text), F.length(right_text))).cast("int")
+        return F.col(side).withField(text, F.array(F.left(own, before), F.substr(own, before + edited + 1)))
+
+    is_neighbour = (left_text != right_text) & (around_edit("left") == around_edit("right"))
     return pairs.where(is_neighbour).select("left_id", "right_id")
 
 
-def _edit_signatures(rows: DataFrame, block: Sequence[str], text: str, longer: int, shorter: int) -> DataFrame:
-    """Each row's id with a hash for every way in which its text can be one edit from another."""
-    place = F.col("place")
-    places = rows.select(
-        "id",
-        *named(
-            block=F.xxhash64(F.lit(0), *block), text=F.col(text), place=F.explode(F.sequence(F.lit(0), F.length(text)))
-        ),
+def _patterns(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
+    """Each row's ``id`` with the hash of every ``pattern``, and the length of the text ``before_edit``."""
+    hashes = named(
+        block=F.xxhash64(F.lit(0), *block),
+        heads=_prefix_hashes(F.col(text)),
+        tails=F.reverse(_prefix_hashes(F.reverse(text))),
+    )
+    cuts = F.arrays_zip("heads", "tails", F.slice("tails", 2, F.size("tails")).alias("shorter_tails"))
+    per_cut = rows.select("id", *hashes).select("id", "block", F.posexplode(cuts).alias("before_edit", "cut"))
+    per_tail = per_cut.withColumn("tail", F.explode(F.array("cut.tails", "cut.shorter_tails"))).dropna(subset="tail")
+    return per_tail.select("id", "before_edit", F.xxhash64("block", "cut.heads", "tail").alias("pattern"))
+
+
+def _prefix_hashes(text: Column) -> Column:
+    """An array with a hash of each prefix of the text, from the empty one to the whole."""
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_LENGTH}}}"), 0)
+    of_nothing = F.array(F.lit(0).cast("long"))
+    before_chunks = F.aggregate(
+        chunks, of_nothing, lambda hashes, chunk: F.array_append(hashes, F.xxhash64(F.element_at(hashes, -1), chunk))
     )
-    # Place 0 deletes nothing and stands for the text as the shorter of a pair.
-    rest = F.concat(F.substring("text", 1, place - 1), F.substr("text", place + 1))
-    hashed = places.select("id", place, F.xxhash64("block", rest).alias("rest"))
 
-    def signature(kind: int, *details: Column) -> Column:
-        return F.xxhash64("rest", F.lit(kind), *details)
+    def within(chunk: Column, before: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(chunk)), lambda end: F.xxhash64(before, F.left(chunk, end)))
 
-    as_edited = F.array(signature(longer), signature(_REPLACED, place))
-    return hashed.select("id", F.explode(F.when(place == 0, F.array(signature(shorter))).otherwise(as_edited)))
+    return F.concat(of_nothing, F.flatten(F.array_compact(F.zip_with(chunks, before_chunks, within))))
 
 
 def adjacent_pairs(left: DataFrame, right: DataFrame, blocks: Sequence[Sequence[str]], value: str) -> DataFrame:

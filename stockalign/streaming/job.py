@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ _STATE_STORE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Jobs that share a session take turns at lending it those options.
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps a table under ``folder/name`` current, and goes on where it stopped.
@@ -76,7 +80,7 @@ class StreamJob(ABC):
         self.prepare()
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._process)
-        with _defaults(self.spark, _STATE_STORE_CONF):
+        with _STARTING, _defaults(self.spark, _STATE_STORE_CONF):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from hypothesis import HealthCheck, Phase, settings
@@ -43,6 +44,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def pool(spark: SparkSession) -> Iterator[ThreadPoolExecutor]:
+    """Threads for working out a module's cases side by side; on small tables one job leaves most cores idle."""
+    threads = ThreadPoolExecutor(6)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import duckdb
 import pyarrow as pa
@@ -103,12 +103,11 @@ def configured(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
 @contextmanager
 def failing_commit(table: BatchTable) -> Iterator[None]:
     """Expect a block to stop just before it commits to the table, with all its earlier writes done."""
-    commit = BatchTable.commit
+    stop = Mock(side_effect=RuntimeError("stopped for the test"))
+    with patch.dict(vars(table), commit=stop), pytest.raises(Exception, match="stopped for the test"):
+        yield
 
-    def commit_elsewhere(self, *args, **kwargs):
-        if self.path == table.path:
-            raise RuntimeError("stopped for the test")
-        commit(self, *args, **kwargs)
 
-    with patch.object(BatchTable, "commit", commit_elsewhere), pytest.raises(Exception, match="stopped for the test"):
-        yield
+def selected_cases(request: pytest.FixtureRequest) -> list[dict]:
+    """The parameters of the selected tests that use the requesting fixture."""
+    return [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]

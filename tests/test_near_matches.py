@@ -26,6 +26,15 @@ def test_one_edit_pairs_are_found_in_texts_of_any_length(spark):
     assert bag(one_edit_pairs(table, table, ["block"], "text")) == bag(expected)
 
 
+def test_an_edit_is_found_at_any_place_of_a_very_long_text(spark):
+    scan = "".join(random.Random(0).choices("0123456789\n\U0001f600", k=100_000))
+    places = [0, 127, 128, 129, 50_000, 99_999]
+    edits = [scan[:at] + new + scan[at + cut :] for at in places for new, cut in [("x", 0), ("x", 1), ("", 1)]]
+    others = frame(spark, "id long, text string", enumerate([*edits, scan, "x" + scan[1:-1] + "x"]))
+    pairs = one_edit_pairs(frame(spark, "id long, text string", [(-1, scan)]), others, [], "text")
+    assert bag(pairs) == bag((-1, number) for number in range(len(edits)))
+
+
 def test_adjacent_pairs_join_each_row_to_its_neighbours_of_the_other_table(spark):
     dice = random.Random(0)
     rows = [(number, dice.choice(["a", "a", "b", None]), dice.randrange(30)) for number in range(120)]

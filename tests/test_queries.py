@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from stockalign.queries.catalog import QUERIES
 from stockalign.queries.definitions import defined_queries
-from tests.support import bag, defined_result
+from tests.support import bag, defined_result, selected_cases
 
 FOLDERS = ["small_dir", "odd_dir", "empty_dir"]
 UNDEFINED = sorted(QUERIES.keys() - set(defined_queries()))
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The pending result of each selected case. On tables this small, one query leaves most cores idle."""
+def results(request, spark, pool):
+    """The pending result of each selected query on each folder."""
 
     def compute(query, folder):
         return QUERIES[query](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(6)
-    yield {
+    return {
         (case["query"], case["folder"]): pool.submit(compute, case["query"], request.getfixturevalue(case["folder"]))
-        for case in cases
+        for case in selected_cases(request)
     }
-    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -12,7 +12,7 @@ from stockalign.streaming.movements import BusyPeriods, MovementIngest
 from stockalign.streaming.negative_stock import NegativeStockAlerts
 from stockalign.streaming.nightly_residuals import NightlyResiduals
 from tests.made_up import START, odd_tables
-from tests.support import bag, defined_result, deliver, failing_commit, in_pieces, write_tables
+from tests.support import bag, defined_result, deliver, failing_commit, in_pieces, selected_cases, write_tables
 
 FEEDS = ("wms_movement", "erp_change", "erp_snapshot", "wms_snapshot")
 
@@ -22,23 +22,35 @@ def movement(number, minute, qty):
     return number, at, at, "ACT", "S1", "020", "W1", "STD", None, qty
 
 
-@pytest.mark.parametrize("name", STREAM_JOBS)
-def test_three_deliveries_with_a_failure_give_the_defined_result(spark, tmp_path, name):
+def run_with_a_failure(spark, name, folder):
+    """Start a job afresh after each of three deliveries; the second time, it fails before its last write."""
     tables = odd_tables(seed=1)
     pieces = {feed: in_pieces(tables.pop(feed), 3) for feed in FEEDS}
-    folder = write_tables(tmp_path / "sources", **tables)
+    sources = ParquetSources(spark, write_tables(folder / "sources", **tables))
 
     def job_after_delivery(number):
         for feed in FEEDS:
-            deliver(folder, feed, pieces[feed][number])
-        return STREAM_JOBS[name](ParquetSources(spark, folder), str(tmp_path / "job"))
+            deliver(sources.folder, feed, pieces[feed][number])
+        return STREAM_JOBS[name](sources, str(folder))
 
     job_after_delivery(0).catch_up()
     job = job_after_delivery(1)
     with failing_commit(job.result):
         job.catch_up()
+    return sources.folder, job_after_delivery(2).catch_up()
+
+
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, pool, tmp_path_factory):
+    names = [case["name"] for case in selected_cases(request)]
+    return {name: pool.submit(run_with_a_failure, spark, name, tmp_path_factory.mktemp(name)) for name in names}
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_three_deliveries_with_a_failure_give_the_defined_result(interrupted_runs, name):
+    folder, result = interrupted_runs[name].result()
     query = "incremental_reconciliation" if name == "reconciliation" else f"stream_{name}"
-    assert bag(job_after_delivery(2).catch_up()) == bag(defined_result(query, folder))
+    assert bag(result) == bag(defined_result(query, folder))
 
 
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
