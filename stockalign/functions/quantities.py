@@ -9,19 +9,23 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stockalign.functions.text import as_column, strip
+from stockalign.functions.text import strip
 from stockalign.schemas import BOOKED_QUANTITY
 
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def parse_quantity(text: Column | str) -> Column:
+def _as_column(amount: Column | str) -> Column:
+    return F.col(amount) if isinstance(amount, str) else amount
+
+
+def parse_quantity(column: str) -> Column:
     """An ASCII decimal number rounded to six places, or null if it is unreadable or 1e12 and more.
 
     The magnitude is tested as a double first, because the decimal cast would try to spell out an
     exponent such as that of ``1e-999999999``.
     """
-    number = F.regexp_substr(strip(text), F.lit(_DECIMAL_NUMBER))
+    number = F.regexp_substr(strip(F.col(column).cast("string")), F.lit(_DECIMAL_NUMBER))
     magnitude = F.abs(number.try_cast("double"))
     return F.when(magnitude < 1e-7, 0).when(magnitude < 1e13, number.try_cast(BOOKED_QUANTITY))
 
@@ -38,7 +42,7 @@ def non_negative(amount: Column | str) -> Column:
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet ``where``; zero if there is nothing to add."""
-    return or_zero(F.sum(amount if where is None else F.when(where, as_column(amount))))
+    return or_zero(F.sum(amount if where is None else F.when(where, _as_column(amount))))
 
 
 def row_total(amounts: Iterable[Column | str]) -> Column:
@@ -49,4 +53,4 @@ def row_total(amounts: Iterable[Column | str]) -> Column:
 
 def whole_units(amount: Column | str) -> Column:
     """The amount with its fraction cut off."""
-    return as_column(amount).cast("long")
+    return _as_column(amount).cast("long")

@@ -1,7 +1,12 @@
-"""Cleaning of the codes that both systems store as loosely typed text."""
+"""Cleaning of the codes that both systems store as loosely typed text.
+
+Nearly every plan cleans the same columns, and building such an expression takes dozens of calls to the
+JVM, so the two basic ones are built only once per column name.
+"""
 
 from __future__ import annotations
 
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -15,11 +20,6 @@ NULL_TEXT = "None"
 PLACEHOLDERS = ("", "None", "nan", "NaN", "N/A")
 
 
-def as_column(value: Column | str) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def _is_plainly_unpadded(text: Column) -> Column:
     """Whether the text begins and ends with a visible ASCII character.
 
@@ -28,20 +28,21 @@ def _is_plainly_unpadded(text: Column) -> Column:
     return text.between("!", "~") & F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
 
 
-def strip(value: Column | str) -> Column:
-    """The value as text without leading and trailing white space; null stays null."""
-    text = as_column(value).cast("string")
+def strip(text: Column) -> Column:
+    """The text without leading and trailing white space; null stays null."""
     return F.when(_is_plainly_unpadded(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-def clean_text(value: Column | str) -> Column:
-    """A stripped code that is never null, so that it can be grouped and joined like any other."""
-    return F.coalesce(strip(value), F.lit(NULL_TEXT))
+@cache
+def clean_text(column: str) -> Column:
+    """A column's stripped code. It is never null, so that it can be grouped and joined like any other."""
+    return F.coalesce(strip(F.col(column).cast("string")), F.lit(NULL_TEXT))
 
 
-def clean_optional(value: Column | str) -> Column:
-    """A stripped code, or null if it is a placeholder. Case matters: ``n/a`` is a code."""
-    text = as_column(value).cast("string")
+@cache
+def clean_optional(column: str) -> Column:
+    """A column's stripped code, or null if it is a placeholder. Case matters: ``n/a`` is a code."""
+    text = F.col(column).cast("string")
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     return (
         F.when(text.isin(*PLACEHOLDERS), None)
@@ -50,12 +51,12 @@ def clean_optional(value: Column | str) -> Column:
     )
 
 
-def is_missing(value: Column | str) -> Column:
-    """Whether the value is null or a placeholder, padded or not."""
-    return clean_text(value).isin(*PLACEHOLDERS)
+def is_missing(column: str) -> Column:
+    """Whether a column's value is null or a placeholder, padded or not."""
+    return clean_text(column).isin(*PLACEHOLDERS)
 
 
-def resolve_sku(alias: Column | str, item: Column | str) -> Column:
+def resolve_sku(alias: str, item: str) -> Column:
     """The code that the warehouse knows an item by: its alias, or else its ERP number."""
     return F.coalesce(clean_optional(alias), clean_text(item))
 

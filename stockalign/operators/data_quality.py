@@ -42,7 +42,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         null_count=total("rows", value.isNull()),
         distinct_count=F.count(value),
         padded_count=F.when(is_text, total("rows", strip(value) != value)),
-        placeholder_count=F.when(is_text, total("rows", value.isNotNull() & is_missing(value))),
+        placeholder_count=F.when(is_text, total("rows", value.isNotNull() & is_missing("value"))),
         max_length=F.when(is_text, F.max(F.length(value))),
     )
     every_column = union_all([values, literal_rows(values.sparkSession, identity, listed)])

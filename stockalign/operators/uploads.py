@@ -21,27 +21,28 @@ HARMLESS_STATUSES = (VALID, "BLANK", "HEADER")
 def validate_uploads(uploads: DataFrame, constants: RecordConstants) -> DataFrame:
     """Add each line's ``status`` and, for a valid line, the position and the ``units`` to remove."""
     line = F.col("raw_line")
-    split = uploads.withColumn("fields", F.transform(record_fields(line, len(UPDATE_RECORDS)), strip))
-
-    field = {name: F.get("fields", index) for index, name in enumerate(UPDATE_RECORDS.names)}
+    fields = F.transform(record_fields(line, len(UPDATE_RECORDS)), strip)
+    split = uploads.withColumn("fields", fields).withColumns(
+        {name: F.get("fields", index) for index, name in enumerate(UPDATE_RECORDS.names)}
+    )
+    company, depot, item, location, _, units, status, *_ = map(F.col, UPDATE_RECORDS.names)
     defects = [
         (line.isNull() | (strip(line) == ""), "BLANK"),
         (F.col("fields").isNull(), "MALFORMED"),
-        (field["CONO"] == "CONO", "HEADER"),
-        ((field["CONO"] != str(constants.company)) | (field["STAG"] != str(constants.status)), "BAD_CONSTANT"),
-        ((field["WHLO"] == "") | (field["ITNO"] == "") | (field["WHSL"] == ""), "MISSING_CODE"),
-        (~field["STQI"].rlike(r"\A[0-9]{1,12}\z"), "BAD_QUANTITY"),
+        (company == "CONO", "HEADER"),
+        ((company != str(constants.company)) | (status != str(constants.status)), "BAD_CONSTANT"),
+        ((depot == "") | (item == "") | (location == ""), "MISSING_CODE"),
+        (~units.rlike(r"\A[0-9]{1,12}\z"), "BAD_QUANTITY"),
     ]
     values = {
-        "depot": field["WHLO"],
-        "item": field["ITNO"],
-        "loc": field["WHSL"],
-        "lot": clean_optional(field["BANO"]),
-        "units": field["STQI"].try_cast("long"),
+        "depot": depot,
+        "item": item,
+        "loc": location,
+        "lot": clean_optional("BANO"),
+        "units": units.try_cast("long"),
     }
-    is_valid = F.col("status") == VALID
-    checked = split.withColumn("status", first_match(defects, VALID))
-    return checked.withColumns({name: F.when(is_valid, value) for name, value in values.items()}).drop("fields")
+    if_valid = [F.when(F.col("status") == VALID, value).alias(name) for name, value in values.items()]
+    return split.withColumn("status", first_match(defects, VALID)).select(*uploads.columns, "status", *if_valid)
 
 
 def post_uploads(valid_lines: DataFrame, positions: DataFrame, queue_limit: int = 10_000) -> DataFrame:

@@ -7,10 +7,11 @@ from functools import wraps
 from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, DoubleType
 
 from stockalign.plans.alignment import AlignmentRun
 from stockalign.plans.stock import Stock
+from stockalign.schemas import columns, conform
 from stockalign.scratch import scratch_folder
 from stockalign.sources.parquet import ParquetSources
 
@@ -23,8 +24,9 @@ def report(query: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFra
     @wraps(query)
     def reported(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
         result = query(*args, **kwargs)
-        exact = [name for name, kind in result.dtypes if kind.startswith("decimal")]
-        return result.withColumns({name: F.col(name).cast("double") for name in exact})
+        kinds = {column.name: column.dataType for column in result.schema}
+        doubles = {name: DoubleType() for name, kind in kinds.items() if isinstance(kind, DecimalType)}
+        return conform(result, columns(**kinds | doubles))
 
     return reported
 

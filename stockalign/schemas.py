@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -129,4 +128,5 @@ def require_columns(table: DataFrame, names: Iterable[str], description: str) ->
 
 def conform(table: DataFrame, schema: T.StructType) -> DataFrame:
     """Exactly the schema's columns, with its names, order and types."""
-    return table.select(*(F.col(column.name).cast(column.dataType).alias(column.name) for column in schema))
+    casts = [f"CAST(`{column.name}` AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
+    return table.selectExpr(*casts)

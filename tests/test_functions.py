@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stockalign.functions.quantities import parse_quantity, row_total, whole_units
-from stockalign.functions.text import clean_optional, clean_text, resolve_sku, skeleton, strip
+from stockalign.functions.text import clean_optional, clean_text, resolve_sku, skeleton
 from stockalign.functions.times import period_start, utc_date
 from stockalign.operators.standardize import standardize_wms
 from tests.support import bag, frame
@@ -21,11 +21,11 @@ def applied(spark, function, texts):
     return [row[0] for row in frame(spark, "text string", zip(texts)).select(function("text")).collect()]
 
 
-def test_strip_removes_exactly_what_python_removes(spark):
+def test_cleaning_strips_exactly_what_python_strips(spark):
     spaces = [character for character in map(chr, range(sys.maxunicode + 1)) if character.isspace()]
     lookalikes = ["\x00", "\x1b", "\x7f", "\u180e", "\u200b", "\ufeff", "\U0001f600", "à", "~", "!"]
     texts = [layout.format(edge) for edge in spaces + lookalikes for layout in ("{0}", "{0}a", "a{0}", "{0}a{0}b{0}")]
-    assert applied(spark, strip, texts) == [text.strip() for text in texts]
+    assert applied(spark, clean_text, texts) == [text.strip() for text in texts]
 
 
 def test_clean_text_keeps_case_and_zeros_and_names_null(spark):
