@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from stockalign.functions.labels import in_lot_mode, residual_reason
 from stockalign.functions.quantities import or_zero, row_total, total
 from stockalign.operators.relational import join_on, not_matching, union_all
 from stockalign.schemas import FLAGS, KEY, stock_column
-from stockalign.settings import Flow
+from stockalign.settings import LOT_MODES, Flow
 
 
 def pivot_depots(
@@ -47,14 +48,30 @@ def with_gap(compared: DataFrame, depots: Sequence[str]) -> DataFrame:
     return filled.withColumn("gap", F.col("qty_wms") - F.col("stock_total"))
 
 
-def reconcile_flow(wms_rows: DataFrame, erp_lines: DataFrame, depots: Sequence[str], flow: Flow) -> DataFrame:
-    """The reconciliation rows of one flow. A column that the flow sums away is null."""
-    held = wms_rows.where(in_lot_mode(flow.lot_mode))
-    if flow.sum_wms:
-        held = sum_wms(held, flow.match_on)
-    lines = in_depots(erp_lines, depots).where(in_lot_mode(flow.lot_mode))
-    booked = pivot_depots(lines, depots, [*flow.match_on, *flow.split_by])
-    compared = with_gap(join_on(held, booked, flow.match_on, "left"), depots)
+def _alike(flows: Sequence[Flow]) -> list[list[Flow]]:
+    """The flows in groups that match in the same way and can share one join, as the default ones do."""
+    groups = defaultdict(list)
+    for flow in flows:
+        groups[flow.key, tuple(flow.split_by)].append(flow)
+    return list(groups.values())
+
+
+def _in_flows(rows: DataFrame, flows: Sequence[Flow]) -> DataFrame:
+    modes = {flow.lot_mode for flow in flows}
+    return rows if modes == set(LOT_MODES) else rows.where(in_lot_mode(*modes))
+
+
+def _reconcile_alike(
+    wms_rows: DataFrame, erp_lines: DataFrame, depots: Sequence[str], flows: Sequence[Flow]
+) -> DataFrame:
+    key, split_by = flows[0].key, flows[0].split_by
+
+    def held_in(flow: Flow) -> DataFrame:
+        rows = _in_flows(wms_rows, [flow])
+        return sum_wms(rows, key) if flow.sum_wms else rows
+
+    booked = pivot_depots(_in_flows(in_depots(erp_lines, depots), flows), depots, [*key, *split_by])
+    compared = with_gap(join_on(union_all(map(held_in, flows)), booked, key, "left"), depots)
 
     schema = schemas.reconciliation(depots)
     summed_away = {name: F.lit(None) for name in set(schema.names) - set(compared.columns)}
@@ -66,11 +83,12 @@ def reconcile(
 ) -> DataFrame:
     """Set the warehouse's stock beside the ERP's stock per depot, flow by flow.
 
-    Keys that only the ERP has are absent; ``residuals`` lists them. Where a flow does not sum the
-    warehouse rows, each is compared with the key's whole ERP stock, and a key with several item types
-    shows its warehouse stock once per type. Use ``compare.compare`` for figures that can be totalled.
+    Keys that only the ERP has are absent; ``residuals`` lists them. A column that a flow sums away is
+    null. Where a flow does not sum the warehouse rows, each is compared with the key's whole ERP
+    stock, and a key with several item types shows its warehouse stock once per type. Use
+    ``compare.compare`` for figures that can be totalled.
     """
-    return union_all(reconcile_flow(wms_rows, erp_lines, depots, flow) for flow in flows)
+    return union_all(_reconcile_alike(wms_rows, erp_lines, depots, alike) for alike in _alike(flows))
 
 
 def _reconcile_summed(
@@ -108,9 +126,7 @@ def as_residuals(erp_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def residuals(erp_lines: DataFrame, wms_rows: DataFrame, flows: Sequence[Flow]) -> DataFrame:
     """The ERP lines, of any depot, that no warehouse row of their flow matches. Quantities play no part."""
-
-    def unmatched(flow: Flow) -> DataFrame:
-        in_flow = in_lot_mode(flow.lot_mode)
-        return not_matching(erp_lines.where(in_flow), wms_rows.where(in_flow), flow.match_on)
-
-    return as_residuals(union_all(map(unmatched, flows)))
+    unmatched = (
+        not_matching(_in_flows(erp_lines, alike), _in_flows(wms_rows, alike), alike[0].key) for alike in _alike(flows)
+    )
+    return as_residuals(union_all(unmatched))

@@ -38,10 +38,10 @@ def _with_withdrawals(
     """Add each depot's share under the row's rule, null for a depot outside it, and their total."""
     depots = giving_depots(rules)
     require_columns(compared, map(stock_column, depots), "the reconciliation to be regulated")
-    covered = {rule: is_covered_by(rule) for rule in rules}
+    cases = [(is_covered_by(rule), rule) for rule in rules]
     amounts = {
         withdrawal_column(depot): first_match(
-            (covered[rule], share(rule, depot) if depot in rule.depots else None) for rule in rules
+            (covered, share(rule, depot) if depot in rule.depots else None) for covered, rule in cases
         )
         for depot in depots
     }

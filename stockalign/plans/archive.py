@@ -18,7 +18,7 @@ from stockalign.schemas import DATE, QUANTITY, columns, conform
 from stockalign.session import run_together
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.batch_table import BatchTable
-from stockalign.sources.files import FileSystem
+from stockalign.sources.files import SUCCESS_MARKER, FileSystem
 from stockalign.sources.parquet import Sources
 
 logger = logging.getLogger(__name__)
@@ -71,11 +71,12 @@ class Backfill:
     def __init__(self, archive: Archive, folder: str) -> None:
         self.archive = archive
         self.path = f"{folder}/nightly_comparison"
+        self._files = FileSystem(archive.spark, self.path)
 
     def stored_nights(self) -> list[date]:
-        """The nights in the table. Spark moves a partition into place only once it is whole."""
-        stored = FileSystem(self.archive.spark, self.path).partitions(self.path, "snapshot_date")
-        return [date.fromisoformat(night) for night in stored]
+        """The nights that are completely stored."""
+        nights = map(date.fromisoformat, self._files.partitions(self.path, "snapshot_date"))
+        return [night for night in nights if self._files.exists(self._marker(night))]
 
     def run(self, nights_per_commit: int = 31) -> BackfillReport:
         """Store the nights that are not stored yet. A stop loses at most one commit's work."""
@@ -96,12 +97,18 @@ class Backfill:
         rows = conform(self.archive.compare(nights), _NIGHTLY_COMPARISON).hint("rebalance", "snapshot_date")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("snapshot_date").parquet(self.path)
+        # An object store moves a partition into place file by file, so its presence proves nothing.
+        for night in nights:
+            self._files.write_text(self._marker(night), "")
 
     def read(self) -> DataFrame:
         """The stored comparisons."""
         stored = self.archive.spark.read.schema(_NIGHTLY_COMPARISON).parquet(self.path)
         return stored.select(*_NIGHTLY_COMPARISON.names)
 
+    def _marker(self, night: date) -> str:
+        return f"{self.path}/snapshot_date={night}/{SUCCESS_MARKER}"
+
 
 class StockHistory:
     """The ERP's stock as periods in which a position did not change."""

@@ -66,11 +66,8 @@ class IncrementalReconciliation:
             self.sources.spark, lambda: self.erp.merge(changes, batch), lambda: self.wms.merge(movements, batch)
         )
         skus = store(self._touched_skus(batch))
-        positions, balances = run_together(
-            self.sources.spark,
-            lambda: store(self.erp.positions(only=_code_in("item", self._possible_items(skus)))),
-            lambda: store(self.wms.balances(only=_code_in("sku", skus))),
-        )
+        positions = self.erp.positions(only=_code_in("item", self._possible_items(skus)))
+        balances = store(self.wms.balances(only=_code_in("sku", skus)))
         self.table.commit(batch, self._reconcile(positions, balances), retire=skus)
 
     def read(self) -> DataFrame:

@@ -54,6 +54,11 @@ class Flow:
         if not self.match_on or not set(self.match_on) <= set(KEY):
             raise ValueError(f"match_on must name one or more of {KEY}, not {self.match_on}")
 
+    @property
+    def key(self) -> tuple[str, ...]:
+        """The columns in which matched rows agree; lotless rows agree in having no lot."""
+        return tuple(name for name in KEY if name in self.match_on or (name == "lot" and self.lot_mode == NO_LOT))
+
 
 @dataclass(frozen=True)
 class CategoryRule:

@@ -17,6 +17,8 @@ def test_backfill_goes_on_with_missing_nights_and_reruns_only_what_is_asked(spar
     backfill = Backfill(archive, str(tmp_path))
     backfill.rerun(archive.nights[:2])
     first_files = set(backfill.read().inputFiles())
+    backfill.rerun(archive.nights[2:3])
+    (tmp_path / f"nightly_comparison/snapshot_date={archive.nights[2]}/_SUCCESS").unlink()
 
     report = backfill.run(nights_per_commit=3)
     assert report.written == archive.nights[2:]
