@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockalign.operators.allocate import BATCH_KEY, batch_manifest, cut_into_batches
 from stockalign.operators.extract import sum_positions
-from stockalign.operators.relational import named
+from stockalign.operators.preflight import as_withdrawals
 from stockalign.operators.standardize import clean_positions
 from stockalign.operators.uploads import HARMLESS_STATUSES, VALID, validate_uploads
 from stockalign.schemas import LONG, POSITION, QUANTITY, TEXT, TIMESTAMP, columns, extended
@@ -81,15 +81,8 @@ class StockBook:
         fingerprint = _fingerprint(records)
         if not self.journal.read().where(F.col("fingerprint") == fingerprint).isEmpty():
             return False
-        entries = named(
-            item=F.col("ITNO"),
-            depot=F.col("WHLO"),
-            loc=F.col("WHSL"),
-            lot=F.nullif("BANO", F.lit("")),
-            withdrawn=F.col("STQI"),
-            fingerprint=F.lit(fingerprint),
-        )
-        self.journal.commit(self.table.next_batch(), records.select(entries))
+        entries = as_withdrawals(records).withColumn("fingerprint", F.lit(fingerprint))
+        self.journal.commit(self.table.next_batch(), entries)
         self.table.add_up(self.journal)
         return True
 

@@ -1,9 +1,10 @@
-"""Update files after they are computed: booking them, cutting them up, and checking hand-made ones."""
+"""Update files, computed or hand-made: checking them, booking them and cutting them up."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockalign.operators import preflight
 from stockalign.operators.extract import sum_positions
 from stockalign.operators.standardize import clean_positions
 from stockalign.operators.uploads import post_uploads
@@ -15,6 +16,12 @@ from stockalign.session import run_together
 from stockalign.sources.update_file import write_update_file
 
 
+def _valid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    intake = UploadIntake(spark, scratch_folder(spark, "uploads"))
+    intake.run(source_table(spark, data_dir, "erp_upload"))
+    return intake.valid.read()
+
+
 @report
 def apply_update_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the ERP's stock after the update file is booked, showing what it would overdraw."""
@@ -48,7 +55,18 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 @report
 def upload_posting(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid hand-made withdrawals posted in order, refusing repeats and what exceeds the stock left."""
-    intake = UploadIntake(spark, scratch_folder(spark, "uploads"))
-    intake.run(source_table(spark, data_dir, "erp_upload"))
     positions = sum_positions(clean_positions(source_table(spark, data_dir, "erp_location")))
-    return post_uploads(intake.valid.read(), positions)
+    return post_uploads(_valid_uploads(spark, data_dir), positions)
+
+
+@report
+def stale_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The update file's positions that the ERP has changed or deleted since its stock was read."""
+    locations, changes = (source_table(spark, data_dir, name) for name in ("erp_location", "erp_change"))
+    return preflight.stale_withdrawals(update_records(spark, data_dir), locations, changes)
+
+
+@report
+def double_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The update file's positions that staff have also withdrawn from by hand."""
+    return preflight.double_withdrawals(update_records(spark, data_dir), _valid_uploads(spark, data_dir))

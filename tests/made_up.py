@@ -24,6 +24,11 @@ _PADDING = [" ", "\t", "\r\n", "\u00a0", "\u3000", "\x1d", "\u200b"]
 _QUANTITIES = [1, 1, 2, 2, 3, 5, 5, 8, 0, -2, "0.5", "2.75"]
 _QUANTITY_TEXTS = ["1", "2", " 2.000000 ", "+3", "3E+00", ".5", "-1.", "1,5", "NaN", "5d", "1e12", "0.0000005", None]
 
+# Two items under one alias that are sure to have a surplus, so that there is always much to withdraw.
+_OVERSTOCKED_LOTS = [None, 'a,"b"\\', "x\r\ny"]
+_OVERSTOCKED_POSITIONS = [(item, "100", "STOCK", lot) for item in ("P1", "P2") for lot in _OVERSTOCKED_LOTS]
+_OVERSTOCKED_HOLDINGS = [("ACT", "S1", "020", "WP", "STD", lot) for lot in _OVERSTOCKED_LOTS]
+
 
 class _Dice(random.Random):
     def code(self, codes):
@@ -58,14 +63,15 @@ class _Dice(random.Random):
 def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """All ten source tables as lists of rows."""
     dice = _Dice(seed)
-    positions = [dice.position() for _ in range(500)]
-    holdings = [dice.holding() for _ in range(200)]
+    positions = _OVERSTOCKED_POSITIONS * 3 + [dice.position() for _ in range(500)]
+    holdings = _OVERSTOCKED_HOLDINGS + [dice.holding() for _ in range(200)]
     largest = ("I1", "500", "STOCK", "L9", "999999999999.999999")
+    types = [(dice.code(_ITEMS), dice.code(["A01", "A01", "A06", "Z90"])) for _ in range(14)]
     movements = _movements(dice, holdings)
     return {
         "erp_location": dice.redelivered([(*position, dice.quantity()) for position in positions] + [largest] * 2),
         "erp_alias": _aliases(dice),
-        "erp_item": [(dice.code(_ITEMS), dice.code(["A01", "A01", "A06", "Z90"])) for _ in range(14)],
+        "erp_item": [("P1", "A01"), ("P2", "A01"), *types],
         "erp_po": [(dice.code(["150", "150", "100"]), dice.lot()) for _ in range(20)],
         "wms_unit": dice.redelivered([(*holding, dice.quantity()) for holding in holdings]),
         "erp_snapshot": _archive(dice, [_archived_position(dice) for _ in range(120)], missing_day=5),
@@ -77,8 +83,9 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
 
 def _aliases(dice):
-    fixed = [("I1", "W1"), ("I2", "W1"), ("I3", "W00000000"), ("A", "B"), ("B", "A"), ("C", "A"), ("D", "D")]
-    links = fixed + [(dice.code(_ITEMS), dice.code(_SKUS + _ITEMS[:2])) for _ in range(8)]
+    shared = [("I1", "W1"), ("I2", "W1"), ("I3", "W00000000"), ("P1", "WP"), ("P2", "WP")]
+    loops = [("A", "B"), ("B", "A"), ("C", "A"), ("D", "D")]
+    links = shared + loops + [(dice.code(_ITEMS), dice.code(_SKUS + _ITEMS[:2])) for _ in range(8)]
     others = [(item, dice.choice([2, 3, None]), dice.choice(["EAN", "WMS ", None]), "X") for item in _ITEMS]
     return dice.redelivered([(item, 3, "WMS", alias) for item, alias in links] + others)
 
@@ -129,7 +136,7 @@ def _changes(dice, positions, movements):
 def _uploads(dice, positions):
     lines = [None, "", " \t", "CONO,WHLO,ITNO,WHSL,BANO,STQI,STAG,BREM,RSCD", "100;100;I1", '100,1,I,S,,1,2,a"b,X']
     for _ in range(200):
-        item, depot, location, lot = dice.choice([*positions[:12], dice.position()])
+        item, depot, location, lot = dice.choice([*positions[12:30], dice.position()])
         units = dice.choice([0, 1, 1, 1, 2, 3, 7, " 02", "-1", "1.0", "9" * 12, "9" * 13])
         line = io.StringIO()
         writer = csv.writer(line, quoting=dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), lineterminator="")

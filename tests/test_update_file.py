@@ -6,9 +6,11 @@ import csv
 
 import pytest
 
+from stockalign.operators.preflight import stale_withdrawals
 from stockalign.plans.updates import StockBook, UpdateBatches
 from stockalign.schemas import SOURCES, UPDATE_RECORDS
 from stockalign.sources.update_file import read_update_file, write_update_file
+from tests.made_up import START
 from tests.support import bag, configured, frame
 
 HEADER = "CONO,WHLO,ITNO,WHSL,BANO,STQI,STAG,BREM,RSCD\n"
@@ -92,3 +94,16 @@ def test_the_stock_book_takes_each_file_once(spark, tmp_path):
     assert bag(book.read()) == bag([("A", "100", "STOCK", None, 5, 4, 1, False)])
     assert apply([record(units=2), record("unknown")])
     assert bag(book.read().select("item", "qty_after", "overdrawn")) == bag([("A", -1, True), ("unknown", -1, True)])
+
+
+def test_positions_that_changed_since_the_extract_are_reported(spark):
+    new_balances = {"gone": None, "short": 2, "enough": 3, "same": 5}
+    items = [*new_balances, "untouched"]
+    records = frame(spark, UPDATE_RECORDS, [record(item, units=3) for item in items])
+    locations = frame(spark, SOURCES["erp_location"], [(item, "100", "STOCK", "N/A", 5) for item in items])
+    changes = [
+        (number, START, "D" if qty is None else "U", item, "100", "STOCK", "N/A", qty, None)
+        for number, (item, qty) in enumerate(new_balances.items())
+    ]
+    stale = stale_withdrawals(records, locations, frame(spark, SOURCES["erp_change"], changes))
+    assert bag(stale.select("item", "status")) == bag([("gone", "GONE"), ("short", "OVERDRAWN"), ("enough", "CHANGED")])
