@@ -1,16 +1,14 @@
-"""Cleaning of the codes that both systems store as loosely typed text.
-
-Nearly every plan cleans the same columns, and building such an expression takes dozens of calls to the
-JVM, so the two basic ones are built only once per column name.
-"""
+"""Cleaning of the codes that both systems store as loosely typed text."""
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Callable
+from functools import lru_cache, wraps
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
 
 # Unicode white space, and the separators U+001C to U+001F that bar code scanners emit.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -20,6 +18,15 @@ NULL_TEXT = "None"
 PLACEHOLDERS = ("", "None", "nan", "NaN", "N/A")
 
 
+def _built_once(build: Callable[[str], Column]) -> Callable[[str], Column]:
+    """Keep a column's expression for the life of the Spark context.
+
+    Nearly every plan cleans the same columns, and each expression takes dozens of calls to the JVM.
+    """
+    kept = lru_cache(lambda context, column: build(column))
+    return wraps(build)(lambda column: kept(get_active_spark_context(), column))
+
+
 def _is_plainly_unpadded(text: Column) -> Column:
     """Whether the text begins and ends with a visible ASCII character.
 
@@ -33,13 +40,13 @@ def strip(text: Column) -> Column:
     return F.when(_is_plainly_unpadded(text), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
-@cache
+@_built_once
 def clean_text(column: str) -> Column:
     """A column's stripped code. It is never null, so that it can be grouped and joined like any other."""
     return F.coalesce(strip(F.col(column).cast("string")), F.lit(NULL_TEXT))
 
 
-@cache
+@_built_once
 def clean_optional(column: str) -> Column:
     """A column's stripped code, or null if it is a placeholder. Case matters: ``n/a`` is a code."""
     text = F.col(column).cast("string")

@@ -117,8 +117,8 @@ def repeated_comparisons(reconciliation: DataFrame, comparison: DataFrame) -> Da
 def spelling_variants(erp_lines: DataFrame, wms_rows: DataFrame) -> DataFrame:
     """The skus and lots that share a skeleton with another one, each with the most used spelling."""
     uses = union_all(
-        rows.unpivot([], ["sku", "lot"], "field", "spelling").withColumn("in_erp", F.lit(rows is erp_lines))
-        for rows in (erp_lines, wms_rows)
+        rows.unpivot([], ["sku", "lot"], "field", "spelling").withColumn("in_erp", F.lit(in_erp))
+        for rows, in_erp in ((erp_lines, True), (wms_rows, False))
     )
     counts = named(erp_rows=F.count_if("in_erp"), wms_rows=F.count_if(~F.col("in_erp")))
     spellings = uses.where(F.col("spelling").isNotNull()).groupBy("field", "spelling").agg(*counts)

@@ -76,8 +76,8 @@ def adjacent_pairs(left: DataFrame, right: DataFrame, blocks: Sequence[Sequence[
     """
     memberships = F.array(*(F.xxhash64(F.lit(number), *block) for number, block in enumerate(blocks)))
     members = union_all(
-        rows.select("id", value, *named(is_left=F.lit(rows is left), block=F.explode(memberships)))
-        for rows in (left, right)
+        rows.select("id", value, *named(is_left=F.lit(on_left), block=F.explode(memberships)))
+        for rows, on_left in ((left, True), (right, False))
     )
     is_left = F.col("is_left")
     counted = running_totals(
