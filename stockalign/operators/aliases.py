@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from stockalign.functions.quantities import total
 from stockalign.functions.text import clean_optional
 from stockalign.operators.extract import warehouse_aliases
-from stockalign.operators.relational import join_on, named, union_all
+from stockalign.operators.graph import connected_components
+from stockalign.operators.relational import named, union_all
 from stockalign.operators.standardize import clean_positions
 from stockalign.scratch import store, store_and_test
 from stockalign.settings import DEFAULTS, Settings
@@ -24,46 +25,7 @@ def alias_links(aliases: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def alias_families(links: DataFrame) -> DataFrame:
     """Each linked ``code`` with its ``family``, the smallest code connected to it, and ``family_size``."""
-    members = store(_connected_components(links.select(named(code=F.col("item"), other=F.col("alias")))))
-    families = members.groupBy("leader").agg(*named(family=F.min("code"), family_size=F.count("*")))
-    return join_on(members, families, ["leader"]).select("code", "family", "family_size")
-
-
-def _connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``code`` with a ``leader`` that is the same throughout its component.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every code merges into the
-    neighbour with the lowest hash, and the edges between merged codes vanish. The graph shrinks by a
-    constant factor each time, so the steps are logarithmic in the largest component, and only the
-    first one handles all of the edges.
-    """
-    merges: list[DataFrame] = []
-    edges_remain = True
-    while edges_remain:
-        # Using each seed twice lets a hub gather all of its spokes in two steps, however many there are.
-        leaders = store(_lowest_neighbours(edges, seed=len(merges) // 2))
-        merges.append(leaders)
-        edges, edges_remain = store_and_test(_contracted(edges, leaders))
-
-    components = merges.pop()
-    for earlier in reversed(merges):
-        followed = join_on(earlier, components.toDF("leader", "final"), ["leader"], "left")
-        components = followed.select("code", F.coalesce("final", "leader").alias("leader"))
-    return components
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = ("code", "other")
-    lower = F.least(*(F.struct(named(rank=F.xxhash64(F.lit(seed), end), leader=F.col(end))) for end in ends))
-    offers = edges.select(lower.alias("lower"), F.explode(F.array(*ends)).alias("code"))
-    return offers.groupBy("code").agg(F.min("lower")["leader"].alias("leader"))
-
-
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("code", "other"):
-        edges = join_on(edges, leaders.toDF(end, "leader"), [end]).withColumn(end, F.col("leader")).drop("leader")
-    ordered = named(code=F.least("code", "other"), other=F.greatest("code", "other"))
-    return edges.where(F.col("code") != F.col("other")).select(ordered).distinct()
+    return connected_components(links.select("item", "alias")).toDF("code", "family", "family_size")
 
 
 def resolve_chains(links: DataFrame) -> DataFrame:

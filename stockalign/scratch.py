@@ -41,9 +41,14 @@ def store(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def store_and_test(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, bool]:
-    """Like ``store``, and also tell, without a second job, whether any row meets the condition."""
+def store_and_measure(rows: DataFrame, figure: Column) -> tuple[DataFrame, int]:
+    """Like ``store``, and also give a whole-numbered aggregate of the rows without a second job; 0 if it is null."""
     seen = Observation()
-    hits = F.count_if(F.lit(True) if condition is None else condition)
-    table = store(rows.observe(seen, hits.alias("hits")))
-    return table, bool(seen.get["hits"])
+    table = store(rows.observe(seen, figure.alias("figure")))
+    return table, seen.get["figure"] or 0
+
+
+def store_and_test(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, bool]:
+    """Like ``store``, and also tell whether any row meets the condition."""
+    table, hits = store_and_measure(rows, F.count_if(F.lit(True) if condition is None else condition))
+    return table, hits > 0

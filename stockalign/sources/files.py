@@ -51,8 +51,17 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file."""
         with closing(self._fs.create(self._path(path), True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
 
     def concatenate(self, target: str, parts: Sequence[str]) -> None:
         """Make the new file ``target`` of the parts, which are used up.
