@@ -99,7 +99,7 @@ def _has_direction(vector: Column) -> Column:
 
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix, each scaled to length 1."""
-    matrix = np.array(pc.list_flatten(vectors), np.float64).reshape(len(vectors), -1)
+    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True)
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix
