@@ -15,8 +15,9 @@ RowFilter = Callable[[DataFrame], DataFrame]
 _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 6
 
-# The most rows that a broadcast filter has. It stops nine in ten rows for up to ten million keys.
-_BROADCAST_WORDS = 1 << 20
+# The most rows that a broadcast filter has. It stops nine in ten rows for up to forty million keys,
+# which is about a gigabyte of a feed and so the default size of a micro-batch.
+_BROADCAST_WORDS = 1 << 22
 
 
 def word_count_for(rows: DataFrame, keys: Sequence[str]) -> int:
@@ -44,6 +45,12 @@ def roughly_keys_of(batch: DataFrame, keys: Sequence[str]) -> RowFilter:
     return lambda rows: _probe(rows, keys, words, _BROADCAST_WORDS, "left_semi")
 
 
+def certainly_not_keys_of(batch: DataFrame, keys: Sequence[str]) -> RowFilter:
+    """Keeps, without a shuffle, exactly the rows that ``roughly_keys_of`` does not."""
+    words = F.broadcast(build(batch, keys, _BROADCAST_WORDS))
+    return lambda rows: certainly_absent(rows, keys, words, _BROADCAST_WORDS)
+
+
 def keys_of(batch: DataFrame, keys: Sequence[str]) -> RowFilter:
     """Keeps exactly the rows whose key occurs in the batch, and shuffles hardly any others."""
     return lambda rows: matching(rows.transform(roughly_keys_of(batch, keys)), batch, keys)
