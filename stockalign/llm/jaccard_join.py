@@ -14,15 +14,16 @@ from __future__ import annotations
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockalign.llm.columns import free_name, text_or_empty
+from stockalign.llm.columns import text_or_empty
 from stockalign.llm.prefix_tree import OrderedSet, PrefixTree
 from stockalign.llm.shingles import shared_runs, take_census
 from stockalign.llm.workers import prepare_workers
+from stockalign.operators.bloom import certainly_not_keys_of, roughly_keys_of
 from stockalign.operators.graph import connected_components
-from stockalign.operators.relational import join_on, named
+from stockalign.operators.relational import join_on, named, union_all
 from stockalign.scratch import store, store_and_test
 
 # A set loads a task like this many runs, besides its own.
@@ -68,16 +69,24 @@ def link_documents(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: float) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: float
+) -> DataFrame:
     """The documents that ``link_documents`` keeps under these options, with their columns unchanged.
 
-    Of several rows with one id, that with the smallest text stays. Rows without an id all stay.
+    Of several rows with one id, that with the smallest text stays. Rows without an id all stay. A
+    Bloom filter of fixed size lets most documents that stay pass without being shuffled.
     """
-    dropped = link_documents(docs, id_col=id_col, text_col=text_col, **options).where("NOT kept").select(id_col)
-    has_id, place = F.col(id_col).isNotNull(), free_name(docs, "place")
-    remaining = docs.where(has_id).join(dropped, id_col, "left_anti")
-    numbered = remaining.withColumn(place, F.row_number().over(Window.partitionBy(id_col).orderBy(text_col)))
-    return docs.where(~has_id).unionByName(numbered.where(F.col(place) == 1).drop(place))
+    linked = link_documents(docs, id_col=id_col, text_col=text_col, **options)
+    dropped = store(linked.where("NOT kept").select(F.col(id_col).alias("id")))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("document"))
+    identified = rows.where("id IS NOT NULL")
+    doubtful = dropped.union(identified.groupBy("id").count().where("count > 1").select("id"))
+
+    examined = identified.transform(roughly_keys_of(doubtful, ["id"])).join(dropped, "id", "left_anti")
+    firsts = examined.groupBy("id").agg(F.min_by("document", F.struct(F.col("document")[text_col])).alias("document"))
+    passed = identified.transform(certainly_not_keys_of(doubtful, ["id"]))
+    return union_all([rows.where("id IS NULL"), passed, firsts]).select("document.*")
 
 
 def _with_representatives(census: DataFrame) -> DataFrame:
