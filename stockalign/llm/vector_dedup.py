@@ -27,10 +27,12 @@ from stockalign.llm.workers import batch_udf
 from stockalign.operators.graph import connected_components
 from stockalign.operators.relational import named
 from stockalign.scratch import store, store_and_measure
+from stockalign.session import shuffle_partitions
 
 # Rounding may neither lose a visit nor part two vectors whose cosine is exactly the threshold.
 _BOUNDARY_SLACK, _COSINE_SLACK = 1e-6, 1e-14
 _ROWS_PER_PRODUCT = 128
+_TILE = ("cell", "tile", "dimensions")
 
 
 @dataclass(frozen=True)
@@ -73,11 +75,9 @@ def link_vectors(
     )
 
     tiles = _tiles(store(_with_cells(distinct, count, threshold, layout)), layout)
-    found = store(
-        tiles.groupBy("cell", "tile", "dimensions").applyInArrow(
-            lambda tile: _join_tile(tile, threshold), "node long, root long, links long"
-        )
-    )
+    # Tiles are few bytes but much work, so a stated number of tasks keeps Spark from merging them.
+    per_tile = tiles.repartition(shuffle_partitions(vectors.sparkSession), *_TILE).groupBy(*_TILE)
+    found = store(per_tile.applyInArrow(lambda tile: _join_tile(tile, threshold), "node long, root long, links long"))
     components = connected_components(found.where("node != root").select("node", "root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = store(distinct.join(links.join(components, "node"), "node", "left"))
