@@ -76,7 +76,7 @@ class _Model:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, offsets, known, segment = array("i"), array("i", [0]), self._ids, self._segmenter.segment
-        for word in words.to_pylist():
+        for word in words.to_numpy(zero_copy_only=False):
             follows_unknown = False
             for piece in segment(word):
                 if piece in known:
