@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cached_property
+import re
+import string
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,9 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # Ids are stored as in a training file: unsigned, 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 512
+# A plain word is made of Latin letters and may end in punctuation.
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f"([{_LATIN}]+)([{re.escape(string.punctuation)}]{{0,8}})")
 
 
 def tokenize_into_pieces(
@@ -85,17 +89,30 @@ class _Encoder:
         """The ids of each text, without added special tokens."""
         if self._drops_white_space:
             return self._memo.encode(pc.ascii_split_whitespace(texts))
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, ID_LISTS)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoded = [pa.array([], ID_LISTS)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-            tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1))
-            encoded.append(pa.ListArray.from_arrays(offsets, pa.array(tokens.ids, pa.int32())))
-        return pa.concat_arrays(encoded)
+        return pa.array(map(self._ids, texts.to_pylist()), ID_LISTS)
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_encoder(self) -> Callable[[str], list[int]]:
+        """Like ``_ids``, but with a short cut for plain words, if that gives this tokenizer's ids on a test.
+
+        Normalising and splitting a word takes several times as long as merging it. The short cut has
+        the tokenizer do that once per letter, and hands the word as so spelled straight to its model.
+        """
+        tokenizer, merge, mark_ids = self._tokenizer, self._tokenizer.model.tokenize, lru_cache(4096)(self._ids)
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        spelling = ["".join(part for part, _ in split(normalize(chr(code)))) for code in range(0x100)]
+
+        def short_cut(word: str) -> list[int]:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                return [token.id for token in merge(plain[1].translate(spelling))] + mark_ids(plain[2])
+            return self._ids(word)
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        tests = [*added, *(_LATIN + mark for mark in string.punctuation)]
+        return short_cut if all(short_cut(word) == self._ids(word) for word in tests) else self._ids
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -113,4 +130,5 @@ class _Encoder:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
+        encode_word = self._word_encoder()
+        return WordMemo(lambda words: pa.array(map(encode_word, words.to_numpy(zero_copy_only=False)), ID_LISTS))

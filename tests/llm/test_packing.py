@@ -46,7 +46,8 @@ def sequence_lengths(placed):
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_whole_texts(spark, name):
-    texts = [*ODD_TEXTS, "it's a<|endoftext|>b <|ENDOFTEXT|> ' s \u0301x", "one " * 99, "one " * 100]
+    noise = "".join(random.Random(0).choices([*map(chr, range(0x100)), *"as' .ÉT" * 30], k=20_000))
+    texts = [*ODD_TEXTS, noise, "it's a<|endoftext|>b <|ENDOFTEXT|> ' s \u0301x", "one " * 99, "one " * 100]
     docs = with_clashing(documents(spark, texts), "doc", "ids")
     assert bag(tokenize_into_pieces(docs, 100, tokenizer_path(name))) == bag(cut_plainly(texts, 100, name))
 
