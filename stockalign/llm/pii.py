@@ -29,6 +29,7 @@ TERM_KIND = "term"
 
 _TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
+_CONTEXTS = "array<struct<name: string, terms: array<string>>>"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,8 @@ def sanitize(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits(), tex
     digest, terms = free_name(docs, "digest"), free_name(docs, "revealing_terms")
     per_text = revealing_terms(docs, limits, text_col).groupBy("digest").agg(F.collect_set("term")).toDF(digest, terms)
 
-    suspects = join_on(docs.where(may_hold_identifier(text)).withColumn(digest, _digest(text)), per_text, [digest], "left")
+    suspects = docs.where(may_hold_identifier(text)).withColumn(digest, _digest(text))
+    suspects = join_on(suspects, per_text, [digest], "left")
     rewrite = row_udf(docs.sparkSession, _sanitized, f"spans {_SPANS}, clean_text string")
     unchanged = F.struct(named(spans=F.array().cast(_SPANS), clean_text=F.col(text_col).cast("string")))
     others = with_fields(docs.where(~may_hold_identifier(text)), unchanged)
@@ -97,9 +99,7 @@ def _digest(text: Column) -> Column:
 
 def _contexts(texts: DataFrame, reach: int) -> DataFrame:
     """One row per distinct text and entity in it, with the ``terms`` nearby and the text's number of ``copies``."""
-    find = row_udf(
-        texts.sparkSession, lambda text: _terms_by_entity(text, reach), "array<struct<name: string, terms: array<string>>>"
-    )
+    find = row_udf(texts.sparkSession, lambda text: _terms_by_entity(text, reach), _CONTEXTS)
     text = F.col("text")
     mentions = texts.where(may_hold_identifier(text)).select(_digest(text).alias("digest"), F.inline(find(text)))
     per_entity = mentions.groupBy("digest", _digest(F.col("name")).alias("entity"), "terms")

@@ -71,8 +71,8 @@ class _Model:
         offsets = pc.subtract(ids.offsets, ids.offsets[0])
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(known), mask=ids.is_null()), b"")
         added = " " if self._file.normalize("a").startswith(_SPACE) else ""
-        texts = (text if text is None else text.decode(errors="replace").removeprefix(added) for text in joined.tolist())
-        return pa.array(texts, pa.string())
+        texts = [text.decode(errors="replace").removeprefix(added) for text in joined.fill_null(b"").to_pylist()]
+        return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         ids, offsets, known, segment = array("i"), array("i", [0]), self._ids, self._segmenter.segment

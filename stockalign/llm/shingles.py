@@ -146,7 +146,8 @@ def _runs_in_bucket(bucket: pa.Table, hot: pa.Table) -> pa.Table:
     # A run is named by a hash of its holders. A bucket sees only some holders of a hot shingle, so that stands alone.
     starts = run_starts(shingles)
     seen = np.diff(starts, append=len(shingles))
-    runs = {"holders": seen.copy(), "run": np.add.reduceat(scramble(docs), starts).view(np.int64), "owner": docs[starts]}
+    names = np.add.reduceat(scramble(docs), starts).view(np.int64)
+    runs = {"holders": seen.copy(), "run": names, "owner": docs[starts]}
     hot_place = _places(shingles[starts], hot_shingles)
     for name, known in zip(runs, ("holders", "shingle", "owner")):
         runs[name][hot_place >= 0] = hot[known].to_numpy()[hot_place[hot_place >= 0]]

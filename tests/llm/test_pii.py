@@ -79,8 +79,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
 
 def test_disclosure_is_mutual_information_over_the_entity_s_information(spark):
     terms = revealing_terms(documents(spark, [*LETTERS, "zorvath again"]), DisclosureLimits(max_disclosure=0))
-    information = math.log(69 / 3)
-    by_hand = {"b77": 1, "glassblowers": 1, "zorvath": math.log(69 / 4) / information, "the": math.log(69 / 63) / information}
+    holders = {"b77": 3, "glassblowers": 3, "zorvath": 4, "the": 63}
+    by_hand = {term: math.log(69 / count) / math.log(69 / 3) for term, count in holders.items()}
     assert {row.term: row.disclosure for row in terms.collect()} == pytest.approx(by_hand)
 
 

@@ -75,7 +75,8 @@ def test_tied_rules_repeated_rows_clashing_columns_and_no_rows(spark, no_rules):
     tied = [SiteRule("block", "test", "/"), SiteRule("allow", "test", "/")]
     rows = frame(spark, "page_id long, url string", [(None, "http://a.test/")] * 2)
     judged = filter_urls(with_clashing(rows, "host", "rule", "tokens", "url_tokens", "key"), no_rules, tied)
-    assert bag(judged.select("page_id", "host", "verdict", "url_tokens")) == bag([(None, "a.test", "block", "extra")] * 2)
+    expected = [(None, "a.test", "block", "extra")] * 2
+    assert bag(judged.select("page_id", "host", "verdict", "url_tokens")) == bag(expected)
     assert filter_urls(pages(spark, []), no_rules).isEmpty()
 
 
