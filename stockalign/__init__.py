@@ -1,6 +1,7 @@
 """Reconcile the stock an ERP books with the stock a warehouse system (WMS) holds, on Spark."""
 
-from stockalign.plans.alignment import AlignmentRun
+from stockalign.plans.alignment import AlignmentRun, StoredRun
+from stockalign.plans.audit import RunAudit
 from stockalign.plans.stock import Stock
 from stockalign.session import build_session
 from stockalign.settings import Settings, load_settings
@@ -12,8 +13,10 @@ __all__ = [
     "Database",
     "DatabaseSources",
     "ParquetSources",
+    "RunAudit",
     "Settings",
     "Stock",
+    "StoredRun",
     "build_session",
     "load_settings",
 ]

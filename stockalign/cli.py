@@ -10,9 +10,14 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from stockalign.plans.alignment import ALL_STAGES, DEFAULT_STAGES, AlignmentRun
 from stockalign.plans.archive import Archive, Backfill, StockHistory
-from stockalign.plans.updates import UpdateBatches
+from stockalign.plans.audit import RunAudit
+from stockalign.plans.nightly_updates import NightlyUpdates
+from stockalign.plans.stock import Stock
+from stockalign.plans.updates import ResidualWriteOff, UpdateBatches
 from stockalign.queries.catalog import QUERIES
 from stockalign.session import build_session
 from stockalign.settings import load_settings
@@ -60,19 +65,31 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
+    configured = argparse.ArgumentParser(add_help=False)
+    configured.add_argument("--settings", nargs="+", default=[], metavar="TOML", help="overrides; later files win")
+    storing = argparse.ArgumentParser(add_help=False, parents=[configured])
+    storing.add_argument("--output", required=True, help="folder for the stored tables")
+    showing = argparse.ArgumentParser(add_help=False, parents=[configured])
+    showing.add_argument("--output", help="new Parquet folder for the whole result; without one, show a preview")
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("--sources", required=True, help=_SOURCES_HELP)
-    storing = argparse.ArgumentParser(add_help=False)
-    storing.add_argument("--output", required=True, help="folder for the stored tables")
-    storing.add_argument("--settings", nargs="+", default=[], metavar="TOML", help="overrides; later files win")
-
-    run = add("run", _run, storing)
-    origin = run.add_mutually_exclusive_group(required=True)
+    reading_any = argparse.ArgumentParser(add_help=False)
+    origin = reading_any.add_mutually_exclusive_group(required=True)
     origin.add_argument("--sources", help=_SOURCES_HELP)
     origin.add_argument("--databases", metavar="TOML", help="JDBC connections, in the tables [erp] and [wms]")
+
+    run = add("run", _run, reading_any, storing)
     run.add_argument("--stages", nargs="+", choices=[*ALL_STAGES, "all"], default=DEFAULT_STAGES)
     run.add_argument("--resume", action="store_true", help="keep what an interrupted run has completed")
 
+    audit = add("audit", _audit, showing)
+    audit.add_argument("run", help="folder of the stored run")
+    audit.add_argument("--lot", help="show only the trace of this lot")
+    audit.add_argument("--sku", help="show only the trace of this sku")
+    audit.add_argument("--depot", default="400", help="the depot whose rows get a view of their own")
+
+    add("write-off", _write_off, reading_any, storing)
+
     split = add("split", _split)
     split.add_argument("update_file")
     split.add_argument("--output", required=True, help="folder for the batches and their manifest")
@@ -81,6 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill = add("backfill", _backfill, reading, storing)
     backfill.add_argument("--rerun", nargs="+", type=date.fromisoformat, metavar="DATE", help="replace these instead")
 
+    nightly = add("nightly", _nightly, reading, storing)
+    nightly.add_argument("--dates", nargs="+", type=date.fromisoformat, metavar="DATE", help="replace only these")
+
     history = add("history", _history, reading)
     history.add_argument("--output", required=True, help="folder of the history")
 
@@ -88,24 +108,39 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("--every", help="an interval such as '1 minute'; without one, stop once caught up")
 
-    query = add("query", _query, reading)
+    query = add("query", _query, reading_any, showing)
     query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("--output", help="new Parquet folder for the whole result; without one, show a preview")
+    query.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="parameters, as `list` shows them")
 
     add("list", _list)
     return parser
 
 
-def _run(args: argparse.Namespace) -> None:
-    """Run the alignment, or some of its stages."""
+def _stock(args: argparse.Namespace) -> Stock:
     settings = load_settings(*args.settings)
-    if args.databases:
-        connections = tomllib.loads(Path(args.databases).read_text(encoding="utf-8"))
-        databases = {system: Database(**connection) for system, connection in connections.items()}
-        sources = DatabaseSources(build_session(), settings=settings, **databases)
+    if args.sources:
+        return Stock(ParquetSources(build_session(), args.sources), settings)
+    connections = tomllib.loads(Path(args.databases).read_text(encoding="utf-8"))
+    databases = {system: Database(**connection) for system, connection in connections.items()}
+    return Stock(DatabaseSources(build_session(), settings=settings, **databases), settings)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
-        sources = ParquetSources(build_session(), args.sources)
-    run = AlignmentRun(sources, args.output, settings)
+        result.show()
+
+
+def _parameters(query: Callable) -> dict[str, object]:
+    """The query's own parameters with their defaults."""
+    return {name: found.default for name, found in list(inspect.signature(query).parameters.items())[2:]}
+
+
+def _run(args: argparse.Namespace) -> None:
+    """Run the alignment, or some of its stages."""
+    stock = _stock(args)
+    run = AlignmentRun(stock.sources, args.output, stock.settings)
     stages = ALL_STAGES if "all" in args.stages else args.stages
     if args.resume:
         run.resume(stages)
@@ -114,7 +149,26 @@ def _run(args: argparse.Namespace) -> None:
     if set(stages) >= set(DEFAULT_STAGES):
         run.control_totals().show(truncate=False)
     if set(stages) >= set(ALL_STAGES):
-        run.depot_summary().orderBy("depot").show(truncate=False)
+        run.summary().orderBy("depot").show(truncate=False)
+
+
+def _audit(args: argparse.Namespace) -> None:
+    """Trace a lot or sku in a stored run, or give all of its audit views, without reading the sources."""
+    audit = RunAudit(build_session(), args.run, load_settings(*args.settings))
+    reports = {}
+    if args.lot is not None:
+        reports["trace_lot"] = audit.trace_lot(args.lot)
+    if args.sku is not None:
+        reports["trace_sku"] = audit.trace_sku(args.sku)
+    for name, report in (reports or audit.reports(*audit.worst_lot(), args.depot)).items():
+        print(name)
+        _deliver(report, args.output and f"{args.output}/{name}")
+
+
+def _write_off(args: argparse.Namespace) -> None:
+    """Write a second update file for the stock that the warehouse lacks altogether."""
+    stock = _stock(args)
+    ResidualWriteOff(stock.sources.spark, args.output).run(stock).groupBy("outcome").sum("units").show()
 
 
 def _split(args: argparse.Namespace) -> None:
@@ -133,6 +187,12 @@ def _backfill(args: argparse.Namespace) -> None:
         backfill.run()
 
 
+def _nightly(args: argparse.Namespace) -> None:
+    """Write an update file for each archived night whose extracts are sound."""
+    archive = Archive(ParquetSources(build_session(), args.sources), load_settings(*args.settings))
+    NightlyUpdates(archive, args.output).run(args.dates)
+
+
 def _history(args: argparse.Namespace) -> None:
     """Bring the history of the ERP's stock up to the latest archived extract."""
     spark = build_session()
@@ -148,14 +208,19 @@ def _stream(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Show or store the result of a ready-made query."""
-    result = QUERIES[args.name](build_session(), args.sources)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    query = QUERIES[args.name]
+    defaults, chosen = _parameters(query), {}
+    for name, _, text in (assignment.partition("=") for assignment in args.set):
+        if name not in defaults:
+            raise SystemExit(f"{args.name} takes the parameters {list(defaults)}, not {name!r}")
+        kind = type(defaults[name])
+        chosen[name] = kind(text.split(",") if kind is tuple else text)
+    stock = _stock(args)
+    _deliver(query(stock.sources.spark, stock, **chosen), args.output)
 
 
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in QUERIES.items():
-        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+        parameters = "".join(f" [{parameter}]" for parameter in _parameters(query))
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}{parameters}")

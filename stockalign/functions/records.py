@@ -1,7 +1,9 @@
-"""Splitting one comma-separated record as strictly as the ERP does."""
+"""Writing one comma-separated record, and splitting it as strictly as the ERP does."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,16 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
+def as_record(names: Sequence[str]) -> Column:
+    """The columns as one record. Only a field with a quote, a comma or a line break is quoted, and null is empty."""
+    fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names)
+    return F.concat_ws(",", *(F.when(field.rlike(r'[",\r\n]'), _quoted(field)).otherwise(field) for field in fields))
+
+
+def _quoted(field: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -17,10 +18,22 @@ from stockalign.schemas import KEY
 from stockalign.scratch import pin
 
 _GAP_STATUSES = (SURPLUS, SHORTAGE, ERP_ONLY, WMS_ONLY)
-_OLDEST_AGE = 5
 
 
-def gap_examples(comparisons: DataFrame, nights: Sequence[date]) -> DataFrame:
+@dataclass(frozen=True)
+class Resolution:
+    """How finely the traits tell gaps apart. With few values each, all examples come down to a small table of counts.
+
+    Attributes:
+        oldest_age: a gap that has lasted more nights counts as this old.
+        size_steps: how many classes of size there are per factor of ten.
+    """
+
+    oldest_age: int = 5
+    size_steps: int = 1
+
+
+def gap_examples(comparisons: DataFrame, nights: Sequence[date], resolution: Resolution) -> DataFrame:
     """Each gap of each ``night`` with its ``traits`` and whether it ``persisted`` to the next night.
 
     The traits use that night and earlier ones only.
@@ -32,21 +45,20 @@ def gap_examples(comparisons: DataFrame, nights: Sequence[date]) -> DataFrame:
         is_unchanged=F.lag("gap").over(in_streak).eqNullSafe(F.col("gap")),
         persisted=F.lead("night").over(in_streak).isNotNull(),
     )
-    traits = F.array(*(trait.cast("double") for trait in _traits()))
+    traits = F.array(*(trait.cast("double") for trait in _traits(resolution)))
     return gaps.select("*", *history).select("night", *KEY, "gap", "persisted", traits.alias("traits"))
 
 
-def _traits() -> list[Column]:
-    """Few values each, so that any number of examples comes down to a small table of counts."""
+def _traits(resolution: Resolution) -> list[Column]:
     # On the first archived night, nobody knows whether a gap is new.
     is_new = (F.col("age") == 1) & (F.col("night") > 0)
     statuses = [F.col("status") == status for status in _GAP_STATUSES]
     return [
         *statuses,
         *(status & is_new for status in statuses),
-        F.least("age", F.lit(_OLDEST_AGE)),
+        F.least("age", F.lit(resolution.oldest_age)),
         F.col("is_unchanged"),
-        F.floor(F.log10(1 + F.abs("gap"))),
+        F.floor(F.log10(1 + F.abs("gap")) * resolution.size_steps),
         F.col("lot").isNull(),
     ]
 
@@ -55,7 +67,7 @@ def train(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression to examples whose outcome is known, and store it at a new path."""
     counts = examples.groupBy("traits", "persisted").agg(F.count("*").alias("weight"))
     # One blank example of each outcome keeps the fit defined when the data has only one, or none.
-    blank = [0.0] * len(_traits())
+    blank = [0.0] * len(_traits(Resolution()))
     prior = literal_rows(examples.sparkSession, counts.columns, [(blank, True, 1), (blank, False, 1)])
     training = union_all([counts, prior]).select(
         "weight", *named(features=array_to_vector(F.col("traits")), label=F.col("persisted").cast("double"))
@@ -71,18 +83,22 @@ def score(examples: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
-def backtest(comparisons: DataFrame, nights: Sequence[date], model_path: str) -> DataFrame:
+def backtest(
+    comparisons: DataFrame, nights: Sequence[date], model_path: str, resolution: Resolution = Resolution()
+) -> DataFrame:
     """Score the latest night whose outcome is known with a model trained on the nights before it."""
-    examples = pin(gap_examples(comparisons, nights))
+    examples = pin(gap_examples(comparisons, nights, resolution))
     night, tested = F.col("night"), len(nights) - 2
     train(examples.where(night < tested), model_path)
     scored = score(examples.where((night == tested) & (night > 0)), model_path)
     return scored.select(*KEY, "gap", "persisted", "probability")
 
 
-def forecast(comparisons: DataFrame, nights: Sequence[date], model_path: str) -> DataFrame:
+def forecast(
+    comparisons: DataFrame, nights: Sequence[date], model_path: str, resolution: Resolution = Resolution()
+) -> DataFrame:
     """Score the latest night, whose outcome is still open, with a model trained on all nights before it."""
-    examples = pin(gap_examples(comparisons, nights))
+    examples = pin(gap_examples(comparisons, nights, resolution))
     is_latest = F.col("night") == len(nights) - 1
     train(examples.where(~is_latest), model_path)
     return score(examples.where(is_latest), model_path).select(*KEY, "gap", "probability")

@@ -21,13 +21,8 @@ RULED_TYPES = ("A01", "A06")
 OTHER_TYPE = "OTHER"
 _CLASSES = [*RULED_TYPES, OTHER_TYPE]
 
-# Shares are rounded up to this many steps, and the number of positions is capped. Any number of items
-# then comes down to a small table of counts, on which the trees are grown.
-_SHARE_STEPS = 10
-_MOST_POSITIONS = 6
 
-
-def item_profiles(erp_lines: DataFrame, depots: Sequence[str]) -> DataFrame:
+def item_profiles(erp_lines: DataFrame, depots: Sequence[str], share_steps: int, most_positions: int) -> DataFrame:
     """Each item's ``known_type`` and its ``traits``: how its lines spread over depots, and its positions.
 
     Master rows of several types repeat all of an item's lines. Shares and distinct positions do not
@@ -38,22 +33,27 @@ def item_profiles(erp_lines: DataFrame, depots: Sequence[str]) -> DataFrame:
         *named(lines=F.count("*"), lowest=F.min(item_type), highest=F.max(item_type))
     )
     places = [*(F.col("depot") == depot for depot in depots), ~F.col("depot").isin(*depots)]
-    shares = [F.ceil(total("lines", place) * _SHARE_STEPS / F.sum("lines")) for place in places]
-    traits = F.array(*shares, F.least(F.count("*"), F.lit(_MOST_POSITIONS))).cast("array<double>")
+    shares = [F.ceil(total("lines", place) * share_steps / F.sum("lines")) for place in places]
+    traits = F.array(*shares, F.least(F.count("*"), F.lit(most_positions))).cast("array<double>")
     only_type = F.when(F.min("lowest") == F.max("highest"), F.min("lowest"))
     known_type = F.when(only_type.isin(*RULED_TYPES), only_type).when(only_type.isNotNull(), OTHER_TYPE)
     return positions.groupBy("sku_erp").agg(*named(known_type=known_type, traits=traits))
 
 
-def predict_item_types(erp_lines: DataFrame, depots: Sequence[str], folds: int = 3) -> DataFrame:
+def predict_item_types(
+    erp_lines: DataFrame, depots: Sequence[str], folds: int = 3, share_steps: int = 10, most_positions: int = 6
+) -> DataFrame:
     """Each item's ``known_type``, if its lines carry exactly one, and its ``predicted_type``.
 
     Items are dealt into folds by a hash of their number, and each fold is predicted by a decision
     tree grown on the others. An item's own type thus never bears on its prediction, and a prediction
     that contradicts a known type is a real reason to check the master data.
+
+    Shares are rounded up to ``share_steps`` steps, and more than ``most_positions`` positions count as
+    that many. All items then come down to a small table of counts, on which the trees are grown.
     """
-    profiles = item_profiles(erp_lines, depots).withColumn("fold", F.pmod(F.xxhash64("sku_erp"), F.lit(folds)))
-    items = pin(profiles)
+    profiles = item_profiles(erp_lines, depots, share_steps, most_positions)
+    items = pin(profiles.withColumn("fold", F.pmod(F.xxhash64("sku_erp"), F.lit(folds))))
     counts = pin(items.dropna(subset="known_type").groupBy("fold", "traits", "known_type").count())
     # With nothing to learn from, this example of almost no weight makes the commonest type the answer.
     blank = (-1, [0.0] * (len(depots) + 2), _CLASSES[0], 0.001)

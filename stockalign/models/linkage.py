@@ -8,6 +8,7 @@ is learned by expectation maximization.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,9 +23,11 @@ from stockalign.operators.compare import ERP_ONLY, WMS_ONLY
 from stockalign.operators.near_matches import adjacent_pairs, one_edit_pairs
 from stockalign.operators.relational import join_on, named, not_matching, union_all
 from stockalign.schemas import KEY
-from stockalign.scratch import pin, store
+from stockalign.scratch import pin, store, store_and_test
 from stockalign.session import run_together
 
+logger = logging.getLogger(__name__)
+
 _FIELDS = (*KEY, "qty")
 _LEVELS = _EQUAL, _NEAR, _ONE_MISSING, _DIFFERENT = range(4)
 
@@ -34,8 +37,8 @@ _ASSUMED_LEVELS = (7.0, 1.5, 0.5, 1.0)
 # Quantities are near if the larger is at most this many times the smaller.
 _NEAR_RATIO = 1.3
 
-# Keys that are equal in one of these ways are candidates if they are next to each other by quantity.
-_BLOCKS = (("sku", "lot"), ("sku", "category"), ("lot", "category"), ("sku",), ("lot",))
+# Keys that agree in no more than this have only their quantities to go by, so the nearest ones are the candidates.
+_BLOCKS = (("sku", "category"), ("lot", "category"), ("sku",), ("lot",))
 
 
 @dataclass(frozen=True)
@@ -45,21 +48,36 @@ class LinkModel:
     level_counts: Mapping[str, Sequence[float]]
     erp_keys: int
 
+    def shares(self, field: str) -> list[float]:
+        """The share of true pairs that agree to each level in the field."""
+        smoothed = [count + assumed for count, assumed in zip(self.level_counts[field], _ASSUMED_LEVELS)]
+        return [count / sum(smoothed) for count in smoothed]
+
+    def paired_share(self) -> float:
+        """The share of ERP-only keys that have a true partner."""
+        return (sum(self.level_counts["sku"]) + 1) / (self.erp_keys + 2)
+
+    def distance(self, other: LinkModel) -> float:
+        """The largest difference between the two models' shares."""
+        levels = (abs(a - b) for field in _FIELDS for a, b in zip(self.shares(field), other.shares(field)))
+        return max(abs(self.paired_share() - other.paired_share()), *levels)
+
     def log_odds(self) -> Column:
         """The log odds that a compared pair is true."""
-        true_pairs = sum(self.level_counts["sku"])
-        evidence = F.lit(math.log((true_pairs + 1) / (self.erp_keys - true_pairs + 1)))
-        for field, counts in self.level_counts.items():
-            smoothed = [count + assumed for count, assumed in zip(counts, _ASSUMED_LEVELS)]
-            in_true_pairs = F.get(F.lit(smoothed), F.col(f"{field}_level")) / sum(smoothed)
-            evidence += F.log(in_true_pairs)
+        evidence = F.lit(math.log(self.paired_share() / (1 - self.paired_share())))
+        for field in _FIELDS:
+            evidence += F.log(F.get(F.lit(self.shares(field)), F.col(f"{field}_level")))
         return evidence - F.log("expected_by_chance")
 
 
-def link_residuals(comparison: DataFrame, min_probability: float = 0.5, iterations: int = 3) -> DataFrame:
+def link_residuals(
+    comparison: DataFrame, min_probability: float = 0.5, tolerance: float = 0.005, max_iterations: int = 100
+) -> DataFrame:
     """One row per likely pair of an ERP-only and a warehouse-only key, with its ``probability``.
 
-    No key is in more than one pair.
+    No key is in more than one pair: the likeliest pairs are taken first, and a key whose first choice
+    is taken gets its next. Learning ends once no share of the model moves by more than ``tolerance``,
+    or else with a warning after ``max_iterations``.
     """
     qty = (F.col("qty_erp") + F.col("qty_wms")).alias("qty")
     keys = store(comparison.select(F.xxhash64(*KEY).alias("id"), *KEY, qty, "status"))
@@ -74,10 +92,14 @@ def link_residuals(comparison: DataFrame, min_probability: float = 0.5, iteratio
 
     model = LinkModel(dict.fromkeys(_FIELDS, [0.0] * len(_LEVELS)), erp_keys=0)
     erp_keys = booked.count()
-    for _ in range(iterations):
-        model = LinkModel(_expected_level_counts(_best_pairs(candidates, model)), erp_keys)
-
-    links = _best_pairs(candidates, model).where(F.col("probability") >= min_probability)
+    for _ in range(max_iterations):
+        earlier, model = model, LinkModel(_expected_level_counts(_first_choices(_scored(candidates, model))), erp_keys)
+        if model.distance(earlier) <= tolerance:
+            break
+    else:
+        logger.warning("the link model has not settled after %d iterations", max_iterations)
+
+    links = _one_to_one(_scored(candidates, model).where(F.col("probability") >= min_probability))
     return links.select(*_shown("erp"), *_shown("wms"), "probability")
 
 
@@ -100,15 +122,31 @@ def _near_codes(booked: DataFrame, held: DataFrame, field: str) -> DataFrame:
 def _candidates(keys: DataFrame, booked: DataFrame, held: DataFrame, near_skus: DataFrame) -> DataFrame:
     """The ids of the pairs worth comparing, which are a few per key however large a sku or lot is.
 
+    Within a sku, these are all pairs whose lots are equal, one edit apart or lost on one side,
+    whatever their quantities. A lotless ERP key is only tried in its own category, since the ERP's
+    categories are not limited in number as the warehouse's are. Neighbours by quantity come on top.
     A warehouse key whose sku the ERP does not know also takes part under each ERP sku one edit away.
     """
     unknown = not_matching(held, keys.where(F.col("status") != WMS_ONLY), ["sku"])
     respelled = unknown.withColumnRenamed("sku", "near_code").join(near_skus, "near_code")
     offered = pin(union_all(rows.select("id", *_FIELDS) for rows in (held, respelled)))
-    found = [adjacent_pairs(booked, offered, _BLOCKS, "qty"), one_edit_pairs(booked, offered, ["sku"], "lot")]
+    is_lotless = F.col("lot").isNull()
+    found = [
+        _equal_pairs(booked, offered, ["sku", "lot"]),
+        _equal_pairs(booked, offered.where(is_lotless), ["sku"]),
+        _equal_pairs(booked.where(is_lotless), offered, ["sku", "category"]),
+        one_edit_pairs(booked, offered, ["sku"], "lot"),
+        adjacent_pairs(booked, offered, _BLOCKS, "qty"),
+    ]
     return union_all(found).distinct()
 
 
+def _equal_pairs(booked: DataFrame, offered: DataFrame, fields: Sequence[str]) -> DataFrame:
+    left = booked.select(F.col("id").alias("left_id"), *fields)
+    right = offered.select(F.col("id").alias("right_id"), *fields)
+    return join_on(left, right, fields).select("left_id", "right_id")
+
+
 def _with_chances(booked: DataFrame, held: DataFrame, near_codes: Mapping[str, DataFrame]) -> DataFrame:
     """Add to each ERP key, per field, the share of unrelated warehouse keys that reach each level."""
     size_class = F.floor(F.log(_NEAR_RATIO**2, F.abs("qty")))
@@ -158,14 +196,32 @@ def _level(field: str) -> Column:
     return first_match(cases, _DIFFERENT)
 
 
-def _best_pairs(candidates: DataFrame, model: LinkModel) -> DataFrame:
-    """Each ERP key's best candidate, and of those that chose the same warehouse key, the best again."""
-    pairs = candidates.select(model.log_odds().alias("log_odds"), "*")
-    for chooser in ("left_id", "right_id"):
-        pairs = pairs.groupBy(chooser).agg(F.max(F.struct(*pairs.columns)).alias("best")).select("best.*")
+def _scored(candidates: DataFrame, model: LinkModel) -> DataFrame:
+    """The pairs, led by the columns that rank them. Breaking ties by a hash keeps chains of choices short."""
+    pairs = candidates.select(*named(log_odds=model.log_odds(), lottery=F.xxhash64("left_id", "right_id")), "*")
     return pairs.withColumn("probability", 1 / (1 + F.exp(-F.col("log_odds"))))
 
 
+def _best_of_each(pairs: DataFrame, chooser: str) -> DataFrame:
+    return pairs.groupBy(chooser).agg(F.max(F.struct(*pairs.columns)).alias("best")).select("best.*")
+
+
+def _first_choices(pairs: DataFrame) -> DataFrame:
+    """Each ERP key's best candidate, and of those that chose the same warehouse key, the best again."""
+    return _best_of_each(_best_of_each(pairs, "left_id"), "right_id")
+
+
+def _one_to_one(pairs: DataFrame) -> DataFrame:
+    """Take the pairs whose keys prefer each other, drop their rivals, and repeat until no pair is left."""
+    pairs, pairs_remain, taken = store(pairs), True, []
+    while pairs_remain:
+        preferred = _best_of_each(pairs, "right_id")
+        taken.append(store(_best_of_each(pairs, "left_id").join(preferred, ["left_id", "right_id"], "left_semi")))
+        free = pairs.join(taken[-1], "left_id", "left_anti").join(taken[-1], "right_id", "left_anti")
+        pairs, pairs_remain = store_and_test(free.select(*pairs.columns))
+    return union_all(taken)
+
+
 def _expected_level_counts(pairs: DataFrame) -> dict[str, list[float]]:
     counts = [
         F.array(*(total("probability", F.col(f"{field}_level") == level) for level in _LEVELS)).alias(field)

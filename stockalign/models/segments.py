@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from stockalign.operators.compare import STATUSES
 from stockalign.scratch import pin
 
+logger = logging.getLogger(__name__)
+
 SHARES = tuple(status.lower() for status in STATUSES)
 
 _Centres = Mapping[int, Sequence[float]]
@@ -22,13 +25,14 @@ def sku_profiles(comparison: DataFrame) -> DataFrame:
     return comparison.groupBy("sku").agg(*(share.alias(name) for share, name in zip(shares, SHARES)))
 
 
-def segment_skus(comparison: DataFrame, max_iterations: int = 20, tolerance: float = 0.01) -> DataFrame:
+def segment_skus(comparison: DataFrame, max_iterations: int = 100, tolerance: float = 0.01) -> DataFrame:
     """Each sku's profile with its ``segment``, found by k-means with one centre per status.
 
     The centres start as the means of the skus in which each status prevails. Segment numbers thus
     keep their meaning from one run to the next, and the result is never worse than that grouping.
     MLlib's k-means cannot be started from given centres, so the iterations are plain aggregations
-    over the distinct profiles. They end once no centre moves by more than ``tolerance``.
+    over the distinct profiles. They end once no centre moves by more than ``tolerance``, or else
+    with a warning after ``max_iterations``.
     """
     profiles = pin(sku_profiles(comparison))
     distinct = pin(profiles.groupBy(*SHARES).count())
@@ -38,6 +42,8 @@ def segment_skus(comparison: DataFrame, max_iterations: int = 20, tolerance: flo
         earlier, centres = centres, _means(distinct, _nearest(centres))
         if all(math.dist(centre, earlier[segment]) <= tolerance for segment, centre in centres.items()):
             break
+    else:
+        logger.warning("the segments have not settled after %d iterations", max_iterations)
     return profiles.withColumn("segment", _nearest(centres))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ DEPOT_KEY = (*KEY, "depot")
 BATCH_KEY = ("depot", "batch_no")
 
 
-def withdrawals_by_depot(regulation: DataFrame) -> DataFrame:
+def withdrawals_by_depot(regulation: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """The regulation's positive withdrawals in long form: key, ``depot`` and ``amount``."""
-    require_columns(regulation, KEY, "the regulation")
+    require_columns(regulation, key, "the regulation")
     amounts = [
         F.col(name).alias(name.removeprefix(WITHDRAWAL_PREFIX))
         for name in regulation.columns
@@ -25,15 +27,15 @@ def withdrawals_by_depot(regulation: DataFrame) -> DataFrame:
     ]
     if not amounts:
         raise ValueError(f"the regulation has no {WITHDRAWAL_PREFIX}<depot> column")
-    return regulation.unpivot(list(KEY), amounts, "depot", "amount").where(F.col("amount") > 0)
+    return regulation.unpivot(list(key), amounts, "depot", "amount").where(F.col("amount") > 0)
 
 
-def withdrawal_demands(regulation: DataFrame) -> DataFrame:
+def withdrawal_demands(regulation: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """One ``demand`` per key and depot, so that two rows of a key cannot draw on the same stock twice."""
-    return withdrawals_by_depot(regulation).groupBy(*DEPOT_KEY).agg(F.sum("amount").alias("demand"))
+    return withdrawals_by_depot(regulation, key).groupBy(*key, "depot").agg(F.sum("amount").alias("demand"))
 
 
-def allocate(demands: DataFrame, erp_lines: DataFrame) -> DataFrame:
+def allocate(demands: DataFrame, erp_lines: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """The ERP lines that give to a demand, with their ``line_rank``, the ``demand`` and their ``take``.
 
     The lines of the demand's key and depot are emptied largest first, ties going by item number and
@@ -42,11 +44,11 @@ def allocate(demands: DataFrame, erp_lines: DataFrame) -> DataFrame:
     demands that are each met from the untouched stock.
     """
     qty = F.col("qty_erp")
-    candidates = join_on(erp_lines.where(qty > 0), demands, DEPOT_KEY)
+    candidates = join_on(erp_lines.where(qty > 0), demands, [*key, "depot"])
     ranked = running_totals(
         candidates,
         group=[name for name in demands.columns if name != "demand"],
-        order=[qty.desc(), "sku_erp", "item_type"],
+        order=[-qty, "sku_erp", "item_type"],
         line_rank=F.lit(1),
         reached=qty,
     )
@@ -55,13 +57,19 @@ def allocate(demands: DataFrame, erp_lines: DataFrame) -> DataFrame:
 
 
 def update_records(regulation: DataFrame, erp_lines: DataFrame, constants: RecordConstants) -> DataFrame:
-    """One record of the ERP's update interface per line that gives stock.
+    """One record of the ERP's update interface per line that gives stock."""
+    return as_update_records(allocate(withdrawal_demands(regulation), erp_lines), constants)
+
+
+def as_update_records(takes: DataFrame, constants: RecordConstants, keep: Sequence[str] = ()) -> DataFrame:
+    """Allocated lines in the fields of the ERP's update interface, after the ``keep`` columns.
 
     The interface takes whole units and knows that they are removed, so ``STQI`` is the take without
     its fraction or a sign; a take below one unit gives a record of zero.
     """
-    return allocate(withdrawal_demands(regulation), erp_lines).select(
-        named(
+    return takes.select(
+        *keep,
+        *named(
             CONO=F.lit(constants.company),
             WHLO=F.col("depot"),
             ITNO=F.col("sku_erp"),
@@ -71,7 +79,7 @@ def update_records(regulation: DataFrame, erp_lines: DataFrame, constants: Recor
             STAG=F.lit(constants.status),
             BREM=F.lit(constants.remark),
             RSCD=F.lit(constants.reason_code),
-        )
+        ),
     )
 
 

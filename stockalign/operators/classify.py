@@ -31,6 +31,14 @@ def categorize_erp(
     )
 
 
+def with_configured_category(erp_lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The lines with their category from the rules, if the settings use those."""
+    if not settings.use_category_rules:
+        return erp_lines
+    category = rule_category(F.col("depot"), F.col("category"), settings.category_rules, settings.unmapped_erp_category)
+    return erp_lines.withColumn("category", category)
+
+
 def flag_depots(erp_lines: DataFrame, depots: Sequence[str]) -> DataFrame:
     """Add ``in_flagged_depot``: 1 for a line in one of the depots, else 0."""
     return erp_lines.withColumn("in_flagged_depot", F.when(F.col("depot").isin(*depots), 1).otherwise(0))

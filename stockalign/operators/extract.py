@@ -42,9 +42,9 @@ def sum_positions(locations: DataFrame) -> DataFrame:
     return locations.groupBy(*POSITION).agg(F.sum("qty").alias("qty"))
 
 
-def sum_holdings(units: DataFrame) -> DataFrame:
+def sum_holdings(units: DataFrame, *also_by: str) -> DataFrame:
     """One row per site, sku, quality and lot; ``qty`` is null if all of its quantities are."""
-    return units.groupBy(*HOLDING).agg(F.sum("qty").alias("qty"))
+    return units.groupBy(*also_by, *HOLDING).agg(F.sum("qty").alias("qty"))
 
 
 def item_lookup(aliases: DataFrame, items: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,13 +60,14 @@ def item_lookup(aliases: DataFrame, items: DataFrame, settings: Settings = DEFAU
     return paired.select("item", "alias_sku", "item_type", copies.alias("copies"))
 
 
-def describe_positions(positions: DataFrame, lookup: DataFrame) -> DataFrame:
+def describe_positions(positions: DataFrame, lookup: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Give summed positions their alias and type from ``item_lookup``; items without either stay.
 
     Like a plain join, this shows the whole quantity under each of an item's aliases and types, and
     multiplies it where alias or master rows repeat. ``data_quality.extract_fanout`` finds such items.
     """
     return positions.join(lookup, "item", "left").select(
+        *keep,
         "item",
         "item_type",
         "depot",

@@ -44,6 +44,16 @@ def clean_movements(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     return movements.withColumnRenamed("qty_wms", "qty").select(*MOVEMENTS.names)
 
 
+def within_ids_of(batch: DataFrame) -> Column:
+    """Whether ``movement_id`` lies in the batch's range, which lets Parquet skip most of a journal."""
+    return F.col("movement_id").between(*batch.agg(F.min("movement_id"), F.max("movement_id")).first())
+
+
+def earliest(batch: DataFrame, time_column: str, less: timedelta = timedelta(0)) -> Column:
+    """The batch's first instant, less a margin, as a constant by which Parquet can skip older rows."""
+    return F.timestamp_micros(F.lit(batch.agg(or_zero(F.min(F.unix_micros(time_column)))).first()[0] - micros(less)))
+
+
 def split_by_time(backlog: DataFrame, time_column: str, parts: int) -> list[DataFrame]:
     """A backlog cut into consecutive, equally long spans of time; every row is in exactly one."""
     if parts < 1:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockalign.functions.labels import first_match, lot_mode
@@ -15,6 +15,7 @@ from stockalign.operators.reconcile import sum_wms
 from stockalign.operators.relational import join_on, named, with_subtotals
 from stockalign.schemas import KEY
 from stockalign.scratch import pin
+from stockalign.session import shuffle_partitions
 
 # Why a key is one-sided, by the closest part of it that the other system has too.
 _NEAR_MISSES = {"OTHER_CATEGORY": ("sku", "lot"), "OTHER_LOT": ("sku", "category"), "SKU_ONLY": ("sku",)}
@@ -47,8 +48,7 @@ def gap_rollup(comparison: DataFrame) -> DataFrame:
 def top_gap_skus(comparison: DataFrame, count: int = 100) -> DataFrame:
     """Each category's ``count`` skus with the largest sum of absolute gaps, each with its worst lot.
 
-    Spark applies the filter on the rank before the shuffle too, so a task sends on at most ``count``
-    skus per category.
+    Each partition first keeps its own best ``count`` skus per category, so no task sees a whole category.
     """
     size = F.abs("gap")
     figures = named(
@@ -58,8 +58,13 @@ def top_gap_skus(comparison: DataFrame, count: int = 100) -> DataFrame:
         worst_lot=F.min(F.struct(-size, "lot"))["lot"],
     )
     per_sku = discrepant(comparison).groupBy("category", "sku").agg(*figures)
-    rank = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("gross_gap"), "sku"))
-    ranked = per_sku.select("category", rank.alias("gap_rank"), *per_sku.columns[1:])
+
+    def rank_within(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("gross_gap"), "sku"))
+
+    parts = per_sku.withColumn("part", F.pmod(F.xxhash64("sku"), F.lit(shuffle_partitions(comparison.sparkSession))))
+    finalists = parts.withColumn("place", rank_within("category", "part")).where(F.col("place") <= count)
+    ranked = finalists.select("category", rank_within("category").alias("gap_rank"), *per_sku.columns[1:])
     return ranked.where(F.col("gap_rank") <= count)
 
 
@@ -67,7 +72,7 @@ def pareto_classes(comparison: DataFrame, a_percent: int = 80, b_percent: int =
     """Rank all discrepant keys by size, and class them by the share of the total that lies before them."""
     size = F.abs("gap")
     keys = discrepant(comparison).select(*KEY, "gap")
-    ranked = running_totals(keys, [], [size.desc(), *KEY], gap_rank=F.lit(1), reached=size)
+    ranked = running_totals(keys, [], [-size, *KEY], gap_rank=F.lit(1), reached=size)
     ranked = ranked.withColumn("whole", ranked.agg(F.sum(size)).scalar())
     before, whole = (F.col("reached") - size) * 100, F.col("whole")
     return ranked.select(
@@ -114,19 +119,17 @@ def recount_sample(
 ) -> DataFrame:
     """A random sample of each category and status, rounded up, with weights for extrapolation.
 
-    The keys with the lowest seeded hash are drawn, so the sample does not depend on row order. Only
-    keys whose hash gives them a chance are ranked; the odds that too few do are below 1e-20.
+    The keys with the lowest seeded hash are drawn, so the sample does not depend on row order.
     """
     stratum = ["category", "status"]
-    keys = pin(comparison.select(*KEY, "status", "gap", F.xxhash64(F.lit(seed), *KEY).alias("lottery")))
+    keys = comparison.select(*KEY, "status", "gap", F.xxhash64(F.lit(seed), *KEY).alias("lottery"))
+    ranked = running_totals(keys, stratum, ["lottery", "sku", "lot"], place=F.lit(1))
     percent = F.when(F.col("status") == BALANCED, balanced_percent).otherwise(other_percent)
-    quotas = keys.groupBy(*stratum).agg(*named(stratum_size=F.count("*"), quota=F.ceil(F.count("*") * percent / 100)))
+    sizes = named(stratum_size=F.count("*"), quota=F.ceil(F.count("*") * percent / 100))
 
     size, quota = F.col("stratum_size"), F.col("quota")
-    expected_place = (F.col("lottery") / 2.0**64 + 0.5) * size
-    hopeful = join_on(keys, quotas, stratum).where(expected_place <= quota + 10 * F.sqrt(quota) + 100)
-    ranked = running_totals(hopeful, stratum, ["lottery", "sku", "lot"], place=F.lit(1))
-    return ranked.where(F.col("place") <= quota).select(*KEY, "status", "gap", size, (size / quota).alias("weight"))
+    drawn = join_on(ranked, ranked.groupBy(*stratum).agg(*sizes), stratum).where(F.col("place") <= quota)
+    return drawn.select(*KEY, "status", "gap", size, (size / quota).alias("weight"))
 
 
 def suggest_quality_mappings(wms_rows: DataFrame, comparison: DataFrame, unmapped_category: str) -> DataFrame:

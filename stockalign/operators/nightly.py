@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stockalign.functions.labels import first_match
 from stockalign.functions.quantities import parse_quantity, total
 from stockalign.functions.times import date_at_index, date_literal, index_of_date, is_one_of
-from stockalign.operators.classify import categorize_wms
+from stockalign.operators.classify import categorize_wms, with_configured_category
 from stockalign.operators.compare import SURPLUS, compare, discrepant
 from stockalign.operators.relational import named, union_all
 from stockalign.operators.standardize import standardize_erp, standardize_wms
@@ -24,6 +24,9 @@ from stockalign.settings import DEFAULTS, Settings
 NIGHT_KEY = ("snapshot_date", *KEY)
 HISTORY_POSITION = ("sku_erp", "depot", "category", "lot")
 
+# A surplus is confirmed once it has held on this many successive nights.
+CONFIRMING_NIGHTS = 3
+
 
 def archive_dates(archive: DataFrame) -> list[date]:
     """The archive's distinct dates, in order."""
@@ -78,7 +81,8 @@ def compare_nights(
     """The two-way comparison of each of the nights, all in one pass."""
     wanted = is_one_of("snapshot_date", nights)
     wms_rows = archived_wms_rows(wms_archive.where(wanted), settings)
-    return compare(wms_rows, archived_erp_lines(erp_archive.where(wanted)), settings.regulated_depots, NIGHT_KEY)
+    erp_lines = with_configured_category(archived_erp_lines(erp_archive.where(wanted)), settings)
+    return compare(wms_rows, erp_lines, settings.regulated_depots, NIGHT_KEY)
 
 
 def with_night_index(rows: DataFrame, nights: Sequence[date]) -> DataFrame:
@@ -125,13 +129,20 @@ def gap_episodes(comparisons: DataFrame, nights: Sequence[date]) -> DataFrame:
     return with_streaks(gaps, same).groupBy(*same, "streak").agg(*figures).drop("is_surplus", "streak")
 
 
-def confirmed_surplus(comparisons: DataFrame, nights: Sequence[date], nights_running: int = 3) -> DataFrame:
-    """The surpluses that held on ``nights_running`` successive nights, with the amount that held on all."""
+def with_confirmed_surplus(
+    comparisons: DataFrame, nights: Sequence[date], nights_running: int = CONFIRMING_NIGHTS
+) -> DataFrame:
+    """The rows whose ``surplus`` held on that many successive nights, with the amount ``confirmed`` on all."""
     surpluses = with_night_index(comparisons.where(F.col("status") == SURPLUS), nights)
     recent = Window.partitionBy(*KEY).orderBy("night").rangeBetween(1 - nights_running, 0)
     surplus = -F.col("gap")
     figures = named(surplus=surplus, confirmed=F.min(surplus).over(recent), held=F.count("*").over(recent))
-    return surpluses.select(*NIGHT_KEY, *figures).where(F.col("held") == nights_running).drop("held")
+    return surpluses.select(*comparisons.columns, *figures).where(F.col("held") == nights_running).drop("held")
+
+
+def with_nights_before(wanted: Sequence[date], nights: Sequence[date]) -> list[date]:
+    """The wanted nights, and those before them that it takes to confirm their surpluses."""
+    return [night for index, night in enumerate(nights) if set(nights[index : index + CONFIRMING_NIGHTS]) & set(wanted)]
 
 
 def nightly_positions(erp_archive: DataFrame, dates: Sequence[date]) -> DataFrame:

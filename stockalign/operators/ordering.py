@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stockalign.functions.quantities import or_zero
 from stockalign.operators.relational import join_on
-from stockalign.scratch import pin
+from stockalign.scratch import store_and_measure
+from stockalign.session import shuffle_partitions
+
+# The sample that the slices' bounds are taken from. It decides only how even the slices are.
+_SAMPLE_PER_SLICE, _LARGEST_SAMPLE = 100, 400_000
 
 
 def running_totals(
@@ -17,57 +22,57 @@ def running_totals(
 ) -> DataFrame:
     """Add, under each keyword, the sum of that amount over the group's rows up to and including this one.
 
-    The running total of ``lit(1)`` is a row number. Null amounts count as zero, rows that tie in
-    ``order`` are taken in any order, and an empty ``group`` means the whole table.
+    Rows ascend by ``order``, nulls first; negate a number to descend. The running total of ``lit(1)``
+    is a row number. Null amounts count as zero, and an empty ``group`` means the whole table. Rows
+    that tie are taken in any order, but in the same one whenever the result is read.
 
-    A plain window would send a whole group to one task. Here the sorted table is cut into slices of
-    about equal size, whatever the group boundaries. Each slice is summed by itself, and a group that
-    began in earlier slices then gets their totals added.
+    A plain window would send a whole group to one task. Here the rows are stored, and then shuffled
+    once into slices of the sorted table of about equal size, whatever the group boundaries. Each
+    slice is summed by itself, and a group that began in earlier slices gets their totals added.
     """
-    sliced = pin(_totals_within_slices(rows, group, order, amounts))
-    carried = {name: f"_carried_{name}" for name in amounts}
+    stored, row_count = store_and_measure(rows.withColumn("_row", F.monotonically_increasing_id()), F.count("*"))
+    slices, turn = shuffle_partitions(rows.sparkSession), [*order, "_row"]
+    sort_key = F.struct(_as_struct(group).alias("group"), _as_struct(turn).alias("turn"))
+    bounds = _slice_bounds(stored, row_count, sort_key, slices)
+    sliced = stored.withColumn("_slice", _count_below(bounds, sort_key, slices))
 
-    # Only the first and last row of each slice take part, and at most one row per slice is broadcast.
-    earlier = Window.partitionBy("_is_edge", *group).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
-    carries = [
-        F.sum(F.when(F.col("_is_last"), F.col(name))).over(earlier).alias(carry)
-        for name, carry in carried.items()
-    ]
-    offsets = sliced.where("_is_edge").select(*group, "_slice", "_is_first", *carries)
-    offsets = offsets.where("_is_first").drop("_is_first")
+    so_far = Window.partitionBy("_slice", *group).orderBy(*turn).rowsBetween(Window.unboundedPreceding, 0)
+    within = {name: F.sum(or_zero(amount)).over(so_far) for name, amount in amounts.items()}
+    summed = sliced.repartitionById(slices, "_slice").withColumns(within)
 
-    totals = [(F.col(name) + or_zero(carry)).alias(name) for name, carry in carried.items()]
-    return join_on(sliced, F.broadcast(offsets), [*group, "_slice"], "left").select(*rows.columns, *totals)
+    totals = [(F.col(name) + or_zero(f"_carried_{name}")).alias(name) for name in amounts]
+    carried = F.broadcast(_carried(sliced, group, bounds, amounts))
+    return join_on(summed, carried, [*group, "_slice"], "left").select(*rows.columns, *totals)
 
 
-def _totals_within_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: dict[str, Column]
-) -> DataFrame:
-    count = _slice_count(rows.sparkSession)
-    # The partition that a row comes from lets a long run of equal rows be cut as well.
-    sliced = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(count, *group, *order, "_origin")
-        .withColumn("_slice", F.spark_partition_id())
-        .repartitionById(count, "_slice")
-    )
-    in_slice = Window.partitionBy("_slice").orderBy(*group, *order)
-    numbered = sliced.withColumns(
-        {"_place": F.row_number().over(in_slice), "_is_last": F.lead("_slice").over(in_slice).isNull()}
-    )
-    so_far = Window.partitionBy("_slice", *group).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    is_first = F.col("_place") == 1
-    return numbered.select(
-        *rows.columns,
-        *(F.sum(or_zero(amount)).over(so_far).alias(name) for name, amount in amounts.items()),
-        "_slice",
-        "_is_last",
-        is_first.alias("_is_first"),
-        (is_first | F.col("_is_last")).alias("_is_edge"),
-    )
-
-
-def _slice_count(spark: SparkSession) -> int:
-    """As many slices as the session uses partitions for any other shuffle."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+def _as_struct(parts: Sequence[Column | str]) -> Column:
+    fields = [F.col(part) if isinstance(part, str) else part for part in parts] or [F.lit(0)]
+    return F.struct(*(field.alias(f"part_{place}") for place, field in enumerate(fields)))
+
+
+def _slice_bounds(stored: DataFrame, row_count: int, sort_key: Column, slices: int) -> Column:
+    """The sorted keys at which one slice ends and the next begins, as a constant array."""
+    wanted = min(slices * _SAMPLE_PER_SLICE, _LARGEST_SAMPLE)
+    sample = stored.where(F.pmod(F.xxhash64("_row"), F.lit(row_count + 1)) < wanted).select(sort_key.alias("key"))
+    keys = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    step = F.ceil(F.size("keys") / slices)
+    chosen = keys.select(F.to_json(F.filter("keys", lambda _, place: (place > 0) & (place % step == 0)))).first()[0]
+    return F.sort_array(F.from_json(F.lit(chosen), ArrayType(sample.schema["key"].dataType)))
+
+
+def _count_below(bounds: Column, key: Column, slices: int) -> Column:
+    """How many of the bounds lie below the key, by bisection."""
+
+    def narrowed(below: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, below + step - 1) < key, below + step).otherwise(below)
+
+    return F.aggregate(F.lit([1 << power for power in reversed(range(slices.bit_length()))]), F.lit(0), narrowed)
+
+
+def _carried(sliced: DataFrame, group: Sequence[str], bounds: Column, amounts: dict[str, Column]) -> DataFrame:
+    """What a group brings into a slice. Only those of its two bounds can, so a slice has two rows at most."""
+    lower, upper = (F.get(bounds, F.col("_slice") + shift)["group"].eqNullSafe(_as_struct(group)) for shift in (-1, 0))
+    parts = sliced.withColumn("_is_cut", lower | upper).where("_is_cut").groupBy("_is_cut", *group, "_slice")
+    sums = parts.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    earlier = Window.partitionBy("_is_cut", *group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return sums.select(*group, "_slice", *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in amounts))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockalign.functions.labels import first_match
+from stockalign.functions.quantities import total
 from stockalign.operators.feeds import last_changes
 from stockalign.operators.relational import named, not_matching, union_all
 from stockalign.operators.standardize import clean_positions
@@ -25,6 +26,17 @@ def as_withdrawals(records: DataFrame) -> DataFrame:
     )
 
 
+def compare_update_files(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The units that two files take from each position, and whether that is NEW, DROPPED, CHANGED or the SAME."""
+    before, after = "units_before", "units_after"
+    files = {before: earlier, after: later}
+    entries = union_all(as_withdrawals(records).withColumnRenamed("withdrawn", name) for name, records in files.items())
+    cases = [(F.count(before) == 0, "NEW"), (F.count(after) == 0, "DROPPED")]
+    status = first_match([*cases, (total(before) != total(after), "CHANGED")], "SAME")
+    figures = named(units_before=total(before), units_after=total(after), status=status)
+    return entries.groupBy("depot", "item", "loc", "lot").agg(*figures)
+
+
 def stale_withdrawals(records: DataFrame, locations: DataFrame, changes: DataFrame) -> DataFrame:
     """The file's positions whose ERP stock is no longer what the withdrawal was computed from.
 

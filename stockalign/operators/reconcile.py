@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockalign import schemas
 from stockalign.functions.labels import in_lot_mode, residual_reason
@@ -17,20 +18,25 @@ from stockalign.settings import LOT_MODES, Flow
 
 
 def pivot_depots(
-    erp_lines: DataFrame, depots: Sequence[str], index: Sequence[str], *figures: Column
+    erp_lines: DataFrame,
+    depots: Sequence[str],
+    index: Sequence[str],
+    *figures: Column,
+    depot_col: str = "depot",
+    value_col: str = "qty_erp",
 ) -> DataFrame:
     """One row per ``index`` with a ``stock_<depot>`` column for each depot, zero where it has no line.
 
     Conditional sums take one shuffle, where ``pivot`` takes two. Lines of other depots add nothing,
     but do make their row exist. ``figures`` are further aggregates over the same lines.
     """
-    stocks = [total("qty_erp", F.col("depot") == depot).alias(stock_column(depot)) for depot in depots]
+    stocks = [total(value_col, F.col(depot_col) == depot).alias(stock_column(depot)) for depot in depots]
     return erp_lines.groupBy(*index).agg(*figures, *stocks)
 
 
-def in_depots(erp_lines: DataFrame, depots: Sequence[str]) -> DataFrame:
+def in_depots(erp_lines: DataFrame, depots: Sequence[str], depot_col: str = "depot") -> DataFrame:
     """The ERP lines that lie in one of the depots."""
-    return erp_lines.where(F.col("depot").isin(*depots))
+    return erp_lines.where(F.col(depot_col).isin(*depots))
 
 
 def sum_wms(wms_rows: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
@@ -48,11 +54,16 @@ def with_gap(compared: DataFrame, depots: Sequence[str]) -> DataFrame:
     return filled.withColumn("gap", F.col("qty_wms") - F.col("stock_total"))
 
 
+def reconciliation_schema(depots: Sequence[str], flows: Sequence[Flow]) -> StructType:
+    """The schema of what ``reconcile`` gives."""
+    return schemas.reconciliation(depots, [name for flow in flows for name in flow.split_by])
+
+
 def _alike(flows: Sequence[Flow]) -> list[list[Flow]]:
     """The flows in groups that match in the same way and can share one join, as the default ones do."""
     groups = defaultdict(list)
     for flow in flows:
-        groups[flow.key, tuple(flow.split_by)].append(flow)
+        groups[flow.key, tuple(flow.split_by), flow.erp_value, flow.depot_column].append(flow)
     return list(groups.values())
 
 
@@ -64,18 +75,16 @@ def _in_flows(rows: DataFrame, flows: Sequence[Flow]) -> DataFrame:
 def _reconcile_alike(
     wms_rows: DataFrame, erp_lines: DataFrame, depots: Sequence[str], flows: Sequence[Flow]
 ) -> DataFrame:
-    key, split_by = flows[0].key, flows[0].split_by
+    shared = flows[0]
 
     def held_in(flow: Flow) -> DataFrame:
-        rows = _in_flows(wms_rows, [flow])
-        return sum_wms(rows, key) if flow.sum_wms else rows
+        rows = _in_flows(wms_rows, [flow]).withColumn("qty_wms", F.col(flow.wms_value))
+        return sum_wms(rows, shared.key) if flow.sum_wms else rows
 
-    booked = pivot_depots(_in_flows(in_depots(erp_lines, depots), flows), depots, [*key, *split_by])
-    compared = with_gap(join_on(union_all(map(held_in, flows)), booked, key, "left"), depots)
-
-    schema = schemas.reconciliation(depots)
-    summed_away = {name: F.lit(None) for name in set(schema.names) - set(compared.columns)}
-    return schemas.conform(compared.withColumns(summed_away), schema)
+    lines = _in_flows(in_depots(erp_lines, depots, shared.depot_column), flows)
+    index = [*shared.key, *shared.split_by]
+    booked = pivot_depots(lines, depots, index, depot_col=shared.depot_column, value_col=shared.erp_value)
+    return with_gap(join_on(union_all(map(held_in, flows)), booked, shared.key, "left"), depots)
 
 
 def reconcile(
@@ -88,7 +97,10 @@ def reconcile(
     stock, and a key with several item types shows its warehouse stock once per type. Use
     ``compare.compare`` for figures that can be totalled.
     """
-    return union_all(_reconcile_alike(wms_rows, erp_lines, depots, alike) for alike in _alike(flows))
+    compared = union_all(_reconcile_alike(wms_rows, erp_lines, depots, alike) for alike in _alike(flows))
+    schema = reconciliation_schema(depots, flows)
+    summed_away = {name: F.lit(None) for name in set(schema.names) - set(compared.columns)}
+    return schemas.conform(compared.withColumns(summed_away), schema)
 
 
 def _reconcile_summed(
@@ -113,10 +125,12 @@ def reconcile_by_key(wms_rows: DataFrame, erp_lines: DataFrame, depots: Sequence
     return _reconcile_summed(wms_rows, erp_lines, depots, [*KEY, "item_type"])
 
 
-def reconcile_with_flags(wms_rows: DataFrame, flagged_lines: DataFrame, depots: Sequence[str]) -> DataFrame:
-    """One row per warehouse key over all item types; the key carries a flag if any of its lines does."""
+def reconcile_with_flags(
+    wms_rows: DataFrame, flagged_lines: DataFrame, depots: Sequence[str], split_by: Sequence[str] = ()
+) -> DataFrame:
+    """One row per warehouse key and value of ``split_by``, which carries a flag if any of its lines does."""
     flags = [F.max(name).alias(name) for name in FLAGS]
-    return _reconcile_summed(wms_rows, flagged_lines, depots, KEY, *flags).fillna(0, FLAGS)
+    return _reconcile_summed(wms_rows, flagged_lines, depots, [*KEY, *split_by], *flags).fillna(0, FLAGS)
 
 
 def as_residuals(erp_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Turn the ERP's surplus into amounts to withdraw per depot. Every step is a projection."""
+"""Turn the ERP's surplus into amounts to withdraw per depot. Applying the rules is only a projection."""
 
 from __future__ import annotations
 
@@ -6,11 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from stockalign import schemas
 from stockalign.functions.labels import first_match
 from stockalign.functions.quantities import non_negative, or_zero, row_total
-from stockalign.schemas import require_columns, stock_column, withdrawal_column
-from stockalign.settings import WithdrawalRule
+from stockalign.operators.reconcile import reconcile_by_key, reconcile_with_flags
+from stockalign.schemas import FLAGS, require_columns, stock_column, withdrawal_column
+from stockalign.settings import Settings, WithdrawalRule
 
 
 def giving_depots(rules: Sequence[WithdrawalRule]) -> list[str]:
@@ -37,7 +40,8 @@ def _with_withdrawals(
 ) -> DataFrame:
     """Add each depot's share under the row's rule, null for a depot outside it, and their total."""
     depots = giving_depots(rules)
-    require_columns(compared, map(stock_column, depots), "the reconciliation to be regulated")
+    needed = [*map(stock_column, depots), *{flag for rule in rules for flag in rule.flags}]
+    require_columns(compared, needed, "the reconciliation to be regulated")
     cases = [(is_covered_by(rule), rule) for rule in rules]
     amounts = {
         withdrawal_column(depot): first_match(
@@ -63,6 +67,28 @@ def regulate(reconciliation: DataFrame, rules: Sequence[WithdrawalRule]) -> Data
     return _with_withdrawals(reconciliation.withColumn("surplus", surplus), rules, share)
 
 
+def regulation_basis(wms_rows: DataFrame, erp_lines: DataFrame, settings: Settings) -> DataFrame:
+    """The reconciliation per key with all that the rules in force go by. The lines need flags if the rules do."""
+    if settings.needs_flags:
+        return reconcile_with_flags(wms_rows, erp_lines, settings.regulated_depots, _regulated_apart(settings))
+    return reconcile_by_key(wms_rows, erp_lines, settings.regulated_depots)
+
+
+def regulate_stock(wms_rows: DataFrame, erp_lines: DataFrame, settings: Settings) -> DataFrame:
+    """The regulation that the settings ask for."""
+    return regulate(regulation_basis(wms_rows, erp_lines, settings), settings.regulation_rules)
+
+
+def regulation_schema(settings: Settings) -> StructType:
+    """The schema of what ``regulate_stock`` gives."""
+    traits = [*_regulated_apart(settings), *(FLAGS if settings.needs_flags else ())]
+    return schemas.regulation(settings.regulated_depots, giving_depots(settings.regulation_rules), traits)
+
+
+def _regulated_apart(settings: Settings) -> tuple[str, ...]:
+    return () if settings.regulate_by_flags else ("item_type",)
+
+
 def regulate_legacy(reconciliation: DataFrame, rules: Sequence[WithdrawalRule]) -> DataFrame:
     """The withdrawals of the legacy arithmetic, only for comparison with earlier results.
 

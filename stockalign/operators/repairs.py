@@ -25,9 +25,8 @@ def reclassification_moves(comparison: DataFrame) -> DataFrame:
     """
     gives, amount = F.col("gives"), F.col("amount")
     keys = discrepant(comparison).select(*KEY, *named(gives=F.col("gap") < 0, amount=F.abs("gap")))
-    stretches = running_totals(
-        keys, ["sku", "gives"], [amount.desc(), "lot", "category"], place=F.lit(1), end=amount
-    ).withColumn("start", F.col("end") - amount)
+    stretches = running_totals(keys, ["sku", "gives"], [-amount, "lot", "category"], place=F.lit(1), end=amount)
+    stretches = pin(stretches.withColumn("start", F.col("end") - amount))
 
     beginnings = running_totals(
         stretches.select("sku", "start", "gives"),

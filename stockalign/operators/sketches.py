@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockalign.operators.compare import discrepant
-from stockalign.operators.relational import named, with_subtotals
+from stockalign.operators.relational import literal_rows, named, union_all, with_subtotals
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -44,14 +44,17 @@ def estimate_cardinalities(units: DataFrame) -> DataFrame:
 
 
 def estimate_gap_quantiles(comparison: DataFrame) -> DataFrame:
-    """Median, 90th and 99th percentile of the absolute gaps, per category and, under null, overall."""
+    """Median, 90th and 99th percentile of the absolute gaps, per category and, under null, overall.
+
+    Without any gap there is just the overall row, with no keys and null percentiles.
+    """
     percents = (50, 90, 99)
     sizes = discrepant(comparison).select("category", F.abs("gap").cast("double").alias("size"))
     quantiles = F.percentile_approx("size", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-    return sizes.rollup("category").agg(
-        F.count("*").alias("key_count"),
-        *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
-    )
+    figures = [quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)]
+    groups = sizes.rollup("category").agg(F.count("*").alias("key_count"), *figures)
+    with_total = union_all([groups, literal_rows(comparison.sparkSession, ["key_count"], [[0]])])
+    return with_total.groupBy("category").agg(*(F.max(name).alias(name) for name in groups.columns[1:]))
 
 
 def estimate_heavy_codes(units: DataFrame, share: float = 0.01) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockalign.functions.labels import first_match
@@ -45,12 +45,11 @@ def validate_uploads(uploads: DataFrame, constants: RecordConstants) -> DataFram
     return split.withColumn("status", first_match(defects, VALID)).select(*uploads.columns, "status", *if_valid)
 
 
-def post_uploads(valid_lines: DataFrame, positions: DataFrame, queue_limit: int = 10_000) -> DataFrame:
+def post_uploads(valid_lines: DataFrame, positions: DataFrame) -> DataFrame:
     """Post each position's lines in upload order, and give each its ``outcome`` and ``balance_after``.
 
     A line that repeats an earlier one of its file is skipped. One that exceeds the balance is refused,
-    and later, smaller lines are still tried. ``queue_limit`` only decides how a position's lines are
-    worked through, not the result.
+    and later, smaller lines are still tried.
     """
     turn = F.struct("uploaded_at", "line_id").alias("turn")
     lines = valid_lines.select("line_id", "file_name", *POSITION, "units", turn)
@@ -61,7 +60,7 @@ def post_uploads(valid_lines: DataFrame, positions: DataFrame, queue_limit: int
     queues = firsts.agg(F.min("turn").alias("turn")).select(
         *POSITION, "turn", *named(units=F.col("units").cast(QUANTITY), balance=opening.cast(QUANTITY))
     )
-    decided = lines.join(_decide(queues, queue_limit), "line_id", "left")
+    decided = lines.join(_decide(queues), "line_id", "left")
 
     is_posted = F.col("is_posted")
     booked = running_totals(decided, POSITION, ["turn"], spent=F.when(is_posted, F.col("units").cast(QUANTITY)))
@@ -71,55 +70,49 @@ def post_uploads(valid_lines: DataFrame, positions: DataFrame, queue_limit: int
     return booked.select("line_id", "units", *named(outcome=outcome, balance_after=opening - F.col("spent")))
 
 
-def _decide(queues: DataFrame, queue_limit: int) -> DataFrame:
+def _decide(queues: DataFrame) -> DataFrame:
     """``line_id`` and ``is_posted`` for every line queueing for its position's ``balance``.
 
-    Whether a line is posted depends on all before it. A short queue is simply walked through. A long
-    one is never gathered in one task: it is worked off in parallel steps until it is short or empty.
+    Whether a line is posted depends on all before it, yet no queue is gathered in one task. All are
+    worked off from the front in parallel steps, of which most queues need one.
     """
-    decisions = []
-    affordable, is_long = F.col("units") <= F.col("balance"), F.col("length") > queue_limit
-    while True:
-        sizes = queues.where(affordable).groupBy(*POSITION).agg(*named(length=F.count("*"), largest=F.max("units")))
-        sized, any_long = store_and_test(join_on(queues, sizes, POSITION, "left"), is_long)
-        decisions.append(sized.where(~affordable).select("turn.line_id", F.lit(False).alias("is_posted")))
-        decisions.append(_walk_queues(sized.where(affordable & ~is_long)))
-        if not any_long:
-            return union_all(decisions)
-        decided, queues = _halve_balances(sized.where(affordable & is_long))
-        decisions.append(decided)
-
-
-def _walk_queues(queues: DataFrame) -> DataFrame:
-    def step(state: Column, line: Column) -> Column:
-        fits = line["units"] <= state["balance"]
-        balance = F.when(fits, state["balance"] - line["units"]).otherwise(state["balance"])
-        return F.struct(named(balance=balance, posted=F.array_append(state["posted"], fits)))
-
-    in_turn = F.sort_array(F.collect_list(F.struct("turn", "units")))
-    gathered = queues.groupBy(*POSITION, "balance").agg(in_turn.alias("lines"))
-    start = F.struct("balance", F.array().cast("array<boolean>").alias("posted"))
-    outcomes = F.arrays_zip("lines.turn.line_id", F.aggregate("lines", start, step)["posted"])
-    return gathered.select(F.inline(outcomes).alias("line_id", "is_posted"))
-
-
-def _halve_balances(queues: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decide each queue up to the line that takes its balance below a mark; return that and the rest.
-
-    While the balance is at or above the mark, every line up to the mark's size is posted, so the
-    balance follows from a running sum of those lines. A larger line is refused unless it is the one
-    that crosses the mark. The mark is at most half the balance and at most the largest line, and
-    units have twelve digits, so no queue outlasts about forty such steps.
+    decisions, lines_wait = [], True
+    while lines_wait:
+        lines, lines_wait = store_and_test(_decide_fronts(queues), F.col("is_posted").isNull())
+        decisions.append(lines.where("is_posted IS NOT NULL").select("turn.line_id", "is_posted"))
+        queues = lines.where("is_posted IS NULL").drop("is_posted")
+    return union_all(decisions)
+
+
+def _decide_fronts(queues: DataFrame) -> DataFrame:
+    """Decide each queue up to a stop. Later lines get the balance left there, and wait unless they exceed it.
+
+    Two running sums each give an exact front, and the longer one is taken. By the first, all lines
+    are posted up to the one that no longer fits. The second guards against queues with many such
+    lines. While the balance is at or above a mark, every line up to the mark's size is posted, and a
+    larger one is refused unless it is the one that crosses the mark. The mark is at most half the
+    balance and at most the largest line, and units have twelve digits, so no queue outlasts about
+    forty steps.
     """
     units, balance = F.col("units"), F.col("balance")
+    affordable_units = F.when(units <= balance, units)
+    largest = queues.groupBy(*POSITION).agg(F.max(affordable_units).alias("largest"))
     mark = F.least(F.ceil(balance / 2), F.col("largest"))
     small_units = F.when(units <= mark, units).otherwise(0)
-    running = running_totals(queues, POSITION, ["turn"], spent=small_units)
-    left_after = balance - (F.col("spent") - small_units) - units
-
-    crossing = F.min(F.struct("turn", left_after.alias("balance"))).alias("crossing")
-    crossings = running.where((left_after >= 0) & (left_after < mark)).groupBy(*POSITION).agg(crossing)
-    lines = join_on(running, crossings, POSITION, "left")
-    waits = F.coalesce(F.col("turn") > F.col("crossing.turn"), F.lit(False))
-    decided = lines.where(~waits).select("turn.line_id", (left_after >= 0).alias("is_posted"))
-    return decided, lines.where(waits).select(*POSITION, "turn", "units", "crossing.balance")
+    running = running_totals(
+        join_on(queues, largest, POSITION), POSITION, ["turn"], asked=affordable_units, spent=small_units
+    )
+
+    left_by_all, left_by_small = balance - F.col("asked"), balance - (F.col("spent") - small_units) - units
+    overdraws, crosses = (units <= balance) & (left_by_all < 0), (left_by_small >= 0) & (left_by_small < mark)
+    stops = named(
+        overdraft=F.min(F.when(overdraws, F.struct("turn", (left_by_all + units).alias("balance")))),
+        crossing=F.min(F.when(crosses, F.struct("turn", left_by_small.alias("balance")))),
+    )
+    lines = join_on(running, running.where(overdraws | crosses).groupBy(*POSITION).agg(*stops), POSITION, "left")
+
+    first_is_longer = F.col("overdraft").isNull() | (F.col("overdraft.turn") >= F.col("crossing.turn"))
+    stop = F.when(first_is_longer, F.col("overdraft")).otherwise(F.col("crossing"))
+    fits = (units <= balance) & (F.when(first_is_longer, left_by_all).otherwise(left_by_small) >= 0)
+    is_posted = F.when(F.col("turn") > stop["turn"], F.when(units > stop["balance"], False)).otherwise(fits)
+    return lines.select(*POSITION, "turn", "units", *named(balance=stop["balance"], is_posted=is_posted))

@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockalign import schemas
 from stockalign.functions.quantities import total
 from stockalign.operators.allocate import update_records, withdrawals_by_depot
-from stockalign.operators.classify import categorize_wms, flag_erp
-from stockalign.operators.reconcile import reconcile, reconcile_by_key, residuals
-from stockalign.operators.regulate import giving_depots, regulate
+from stockalign.operators.classify import categorize_wms, flag_erp, with_configured_category
+from stockalign.operators.preflight import compare_update_files
+from stockalign.operators.reconcile import reconcile, reconciliation_schema, residuals
+from stockalign.operators.regulate import regulate_stock, regulation_schema
 from stockalign.operators.relational import named, union_all
 from stockalign.operators.standardize import standardize_erp, standardize_wms
 from stockalign.plans.stock import Stock
 from stockalign.session import run_together
 from stockalign.settings import DEFAULTS, Settings
-from stockalign.sources.parquet import ParquetTable, Sources
-from stockalign.sources.update_file import read_update_file, write_update_file
+from stockalign.sources.files import FileSystem
+from stockalign.sources.parquet import MissingTableError, ParquetTable, Sources
+from stockalign.sources.update_file import OUTDATED_SUFFIX, read_update_file, withdraw_update_file, write_update_file
 
 logger = logging.getLogger(__name__)
 
@@ -57,15 +59,12 @@ def _outputs_of(stages: Collection[str]) -> list[str]:
     return [output for stage, outputs in STAGES.items() if stage in stages for output in outputs]
 
 
-class AlignmentRun:
-    """The stored outputs of one alignment in ``folder``, and the stages that write them.
+class StoredRun:
+    """The outputs of one alignment in ``folder``. Only complete and current ones can be read."""
 
-    Each stage reads the stored tables of the stages before it. Any stage can therefore be rerun
-    alone, and only extraction touches the stock sources.
-    """
-
-    def __init__(self, sources: Sources, folder: str, settings: Settings = DEFAULTS) -> None:
-        self.sources = sources
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+        self.spark = spark
+        self.folder = folder
         self.settings = settings
         self.update_file = f"{folder}/{UPDATE_FILE}.csv"
         table_schemas = {
@@ -73,16 +72,83 @@ class AlignmentRun:
             "wms_extraction": schemas.WMS_ROWS,
             "erp_preprocessing": schemas.FLAGGED_ERP_LINES,
             "wms_preprocessing": schemas.CATEGORIZED_WMS_ROWS,
-            "stock_reconciliation": schemas.reconciliation(settings.reconciled_depots),
+            "stock_reconciliation": reconciliation_schema(settings.reconciled_depots, settings.flows),
             "erp_residuals": schemas.RESIDUALS,
-            "stock_regulation": schemas.regulation(
-                settings.regulated_depots, giving_depots(settings.withdrawal_rules)
-            ),
+            "stock_regulation": regulation_schema(settings),
         }
         self.tables = {
-            name: ParquetTable(sources.spark, f"{folder}/{name}", schema)
-            for name, schema in table_schemas.items()
+            name: ParquetTable(spark, f"{folder}/{name}", table_schemas[name], written_by=f"the {stage} stage")
+            for stage, names in STAGES.items()
+            for name in names
+            if name != UPDATE_FILE
         }
+        # These tables' columns follow the settings, which may have been others when they were written.
+        self._unchecked = {"stock_reconciliation", "stock_regulation"}
+
+    def is_current(self, output: str) -> bool:
+        """Whether the output is complete, and no stage before it has been run since."""
+        if output == UPDATE_FILE:
+            return FileSystem(self.spark, self.folder).exists(self.update_file)
+        return self.tables[output].is_current()
+
+    def read(self, output: str) -> DataFrame:
+        """The rows of a stored output. If it is not current, ``MissingTableError`` names the stage to run."""
+        if output == UPDATE_FILE:
+            if not self.is_current(output):
+                raise MissingTableError(f"{self.update_file} is missing or outdated; run the export stage")
+            return read_update_file(self.spark, self.update_file)
+        rows = self.tables[output].read()
+        if output in self._unchecked:
+            self.tables[output].check_columns()
+        return rows
+
+    def control_totals(self) -> DataFrame:
+        """One row of counts and a control total for each stored table of the default stages."""
+        return union_all(
+            self.read(name).agg(
+                *named(
+                    dataset=F.lit(name),
+                    row_count=F.count("*"),
+                    sku_count=F.count_distinct("sku"),
+                    lotless_rows=F.count_if(F.col("lot").isNull()),
+                    control_total=total(amount),
+                )
+            )
+            for name, amount in _CONTROL_COLUMNS.items()
+        )
+
+    def summary(self, by: Sequence[str] = ("depot",)) -> DataFrame:
+        """By ``depot``, ``category`` or both, from the outputs of all stages: stock, residuals and withdrawals."""
+        one, qty = F.lit(1), F.col("qty_erp")
+        withdrawals = withdrawals_by_depot(self.read("stock_regulation"))
+        records = self.read(UPDATE_FILE).withColumnsRenamed({"WHLO": "depot", "WHSL": "category"})
+        entries = union_all(
+            [
+                self.read("erp_preprocessing").select(*by, *named(erp_lines=one, erp_qty=qty)),
+                self.read("erp_residuals").select(*by, *named(residual_lines=one, residual_qty=qty)),
+                withdrawals.select(*by, F.col("amount").alias("withdraw_qty")),
+                records.select(*by, *named(records=one, units=F.col("STQI"))),
+            ]
+        )
+        return entries.groupBy(*by).agg(*(total(name).alias(name) for name in entries.columns[len(by) :]))
+
+    def update_file_changes(self) -> DataFrame:
+        """Per position, how the update file differs from the one that the last rerun made outdated."""
+        return compare_update_files(
+            read_update_file(self.spark, self.update_file + OUTDATED_SUFFIX), self.read(UPDATE_FILE)
+        )
+
+
+class AlignmentRun(StoredRun):
+    """A stored run with the stages that write it.
+
+    Each stage reads the stored tables of the stages before it. Any stage can therefore be rerun
+    alone, and only extraction touches the stock sources.
+    """
+
+    def __init__(self, sources: Sources, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(sources.spark, folder, settings)
+        self.sources = sources
 
     def run(self, stages: Collection[str] = DEFAULT_STAGES) -> None:
         """Run the stages in their order, replacing their earlier outputs."""
@@ -91,33 +157,23 @@ class AlignmentRun:
     def resume(self, stages: Collection[str] = DEFAULT_STAGES) -> list[str]:
         """Finish an interrupted run of the stages, and return the outputs that it had completed."""
         outputs = _outputs_of(stages)
-        reused = [name for name in outputs if name in self.tables and self.tables[name].is_current()]
+        self._outdate([name for name in outputs if not self.is_current(name)])
+        reused = [name for name in outputs if self.is_current(name)]
         self._write([name for name in outputs if name not in reused])
         return reused
 
     def produce(self, outputs: Collection[str]) -> None:
         """Write just the named outputs.
 
-        They and the tables of all later stages are first marked as outdated, so that ``resume`` does
-        not mistake what an earlier run left in the folder for work of this one.
+        They and the outputs of all later stages are first marked as outdated, so that what an earlier
+        run left in the folder is never taken for work of this one. The update file is renamed for that.
         """
         unknown = set(outputs) - set(_outputs_of(ALL_STAGES))
         if unknown:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
-        outdated: list[str] = []
-        for names in STAGES.values():
-            outdated += names if outdated else [name for name in names if name in outputs]
-        for name in reversed(outdated):
-            if name in self.tables:
-                self.tables[name].mark_outdated()
+        self._outdate(outputs)
         self._write(outputs)
 
-    def read(self, output: str) -> DataFrame:
-        """The rows of a stored output."""
-        if output == UPDATE_FILE:
-            return read_update_file(self.sources.spark, self.update_file)
-        return self.tables[output].read()
-
     def plan(self, output: str) -> DataFrame:
         """The rows that an output would get, from the sources or from the stored tables before it."""
         settings, stock = self.settings, Stock(self.sources, self.settings)
@@ -127,7 +183,8 @@ class AlignmentRun:
             case "wms_extraction":
                 return standardize_wms(stock.wms_extract)
             case "erp_preprocessing":
-                return flag_erp(self.read("erp_extraction"), stock.purchase_orders, settings)
+                erp_lines = with_configured_category(self.read("erp_extraction"), settings)
+                return flag_erp(erp_lines, stock.purchase_orders, settings)
             case "wms_preprocessing":
                 return categorize_wms(self.read("wms_extraction"), settings)
             case "erp_update_file":
@@ -141,43 +198,23 @@ class AlignmentRun:
             case "erp_residuals":
                 return residuals(erp_lines, wms_rows, settings.residual_flows)
             case "stock_regulation":
-                by_key = reconcile_by_key(wms_rows, erp_lines, settings.regulated_depots)
-                return regulate(by_key, settings.withdrawal_rules)
+                return regulate_stock(wms_rows, erp_lines, settings)
         raise ValueError(f"unknown output: {output}")
 
-    def control_totals(self) -> DataFrame:
-        """One row of counts and a control total for each stored table of the default stages."""
-        return union_all(
-            self.read(name).agg(
-                *named(
-                    dataset=F.lit(name),
-                    row_count=F.count("*"),
-                    sku_count=F.count_distinct("sku"),
-                    lotless_rows=F.count_if(F.col("lot").isNull()),
-                    control_total=total(amount),
-                )
-            )
-            for name, amount in _CONTROL_COLUMNS.items()
-        )
-
-    def depot_summary(self) -> DataFrame:
-        """Per depot, from the stored outputs of all stages: its stock, its residuals and what it gives."""
-        one, qty = F.lit(1), F.col("qty_erp")
-        withdrawals = withdrawals_by_depot(self.read("stock_regulation"))
-        entries = union_all(
-            [
-                self.read("erp_extraction").select("depot", *named(erp_lines=one, erp_qty=qty)),
-                self.read("erp_residuals").select("depot", *named(residual_lines=one, residual_qty=qty)),
-                withdrawals.select("depot", F.col("amount").alias("withdraw_qty")),
-                self.read(UPDATE_FILE).select(named(depot=F.col("WHLO"), records=one, units=F.col("STQI"))),
-            ]
-        )
-        return entries.groupBy("depot").agg(*(total(name).alias(name) for name in entries.columns[1:]))
+    def _outdate(self, outputs: Collection[str]) -> None:
+        outdated: list[str] = []
+        for names in STAGES.values():
+            outdated += names if outdated else [name for name in names if name in outputs]
+        for name in reversed(outdated):
+            if name == UPDATE_FILE:
+                withdraw_update_file(self.spark, self.update_file)
+            else:
+                self.tables[name].mark_outdated()
 
     def _write(self, outputs: Collection[str]) -> None:
         for names in STAGES.values():
             writes = [partial(self._write_one, name) for name in names if name in outputs]
-            run_together(self.sources.spark, *writes)
+            run_together(self.spark, *writes)
 
     def _write_one(self, output: str) -> None:
         logger.info("writing %s", output)
@@ -185,3 +222,4 @@ class AlignmentRun:
             write_update_file(self.plan(output), self.update_file)
         else:
             self.tables[output].write(self.plan(output))
+            self._unchecked.discard(output)

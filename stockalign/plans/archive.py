@@ -9,12 +9,14 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockalign.functions.times import date_literal
 from stockalign.operators import nightly
 from stockalign.operators.compare import COMPARISON
 from stockalign.operators.nightly import HISTORY_POSITION
-from stockalign.schemas import DATE, QUANTITY, columns, conform
+from stockalign.schemas import BOOLEAN, DATE, QUANTITY, columns, conform
 from stockalign.session import run_together
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.batch_table import BatchTable
@@ -24,7 +26,7 @@ from stockalign.sources.parquet import Sources
 logger = logging.getLogger(__name__)
 
 _NIGHTLY_COMPARISON = StructType([*columns(snapshot_date=DATE), *COMPARISON])
-_HISTORY = columns(*HISTORY_POSITION, valid_from=DATE, valid_to=DATE, qty_erp=QUANTITY)
+_HISTORY = columns(*HISTORY_POSITION, valid_from=DATE, valid_to=DATE, qty_erp=QUANTITY, is_open=BOOLEAN)
 
 
 class Archive:
@@ -50,6 +52,10 @@ class Archive:
         """The two-way comparison of some or all nights."""
         return nightly.compare_nights(self.erp, self.wms, self.nights if nights is None else nights, self.settings)
 
+    def check(self) -> DataFrame:
+        """The size and ``status`` of each system's extract on each date."""
+        return nightly.check_extracts({"erp": self.erp, "wms": self.wms})
+
     @cached_property
     def _dates(self) -> list[set[date]]:
         return run_together(
@@ -111,33 +117,65 @@ class Backfill:
 
 
 class StockHistory:
-    """The ERP's stock as periods in which a position did not change."""
+    """The ERP's stock as periods in which a position did not change.
+
+    Open periods are stored apart, so a new date does not read the closed ones.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         key = [*HISTORY_POSITION, "valid_from"]
-        self.table = BatchTable(spark, f"{folder}/erp_stock_history", _HISTORY, key=key)
+        self.table = BatchTable(spark, f"{folder}/erp_stock_history", _HISTORY, key=key, partition_by=["is_open"])
+        self._files = FileSystem(spark, self.table.path)
+
+    def merged_dates(self) -> list[date]:
+        """The dates that the history is made of, in order."""
+        batch = self.table.last_batch()
+        listed = b"" if batch is None else self._files.read_bytes(self._dates_file(batch))
+        return list(map(date.fromisoformat, listed.decode().split()))
 
     def create(self, erp_archive: DataFrame, dates: Sequence[date]) -> None:
         """Fold these dates of the archive into a new history in one pass, unless one is stored already."""
-        if dates:
-            periods = nightly.fold_history(nightly.nightly_positions(erp_archive, dates), dates)
-            self.table.create(periods, batch=dates[-1].toordinal())
-
-    def merge(self, erp_archive: DataFrame, day: date) -> None:
-        """Close and open periods by one more date. A date that the history has reached changes nothing."""
-        if not self.table.has_batch(day.toordinal()):
-            positions = nightly.nightly_positions(erp_archive, [day])
-            self.table.commit(day.toordinal(), nightly.history_changes(self.read(), positions, day))
+        if dates and not self.merged_dates():
+            self._commit(dates, nightly.fold_history(nightly.nightly_positions(erp_archive, dates), dates))
+
+    def merge(self, erp_archive: DataFrame, *days: date) -> None:
+        """Close and open periods by further dates. A date that is merged already changes nothing.
+
+        If a date comes late, the history is taken back to before it, and all dates since are merged again.
+        """
+        merged = self.merged_dates()
+        new = set(days) - set(merged)
+        undone = {day for day in merged if new and day > min(new)}
+        if undone:
+            if gone := sorted(undone - set(nightly.archive_dates(erp_archive))):
+                raise ValueError(f"{min(new)} is late, and the archive no longer has {', '.join(map(str, gone))}")
+            self._rewind([day for day in merged if day not in undone], min(new))
+        for day in sorted(new | undone):
+            changes = nightly.history_changes(
+                self.table.read().where("is_open"), nightly.nightly_positions(erp_archive, [day]), day
+            )
+            self._commit([*self.merged_dates(), day], changes)
 
     def catch_up(self, erp_archive: DataFrame) -> None:
-        """Bring the history up to the archive's latest date, creating it from the earlier ones if need be."""
+        """Bring the history in line with all dates of the archive, creating it from the earlier ones if need be."""
         dates = nightly.archive_dates(erp_archive)
         self.create(erp_archive, dates[:-1])
-        reached = self.table.last_batch() or 0
-        for day in dates:
-            if day.toordinal() > reached:
-                self.merge(erp_archive, day)
+        self.merge(erp_archive, *dates)
 
     def read(self) -> DataFrame:
         """All periods; ``valid_to`` is exclusive, and null for those that are still open."""
-        return self.table.read()
+        return self.table.read().drop("is_open")
+
+    def _rewind(self, remaining: Sequence[date], day: date) -> None:
+        periods, began_since = self.read(), F.col("valid_from") > date_literal(day)
+        closed_since = periods.where(~began_since & (F.col("valid_to") > date_literal(day)))
+        self._commit(remaining, closed_since.withColumn("valid_to", F.lit(None)), retire=periods.where(began_since))
+
+    def _commit(self, dates: Sequence[date], periods: DataFrame, retire: DataFrame | None = None) -> None:
+        """The list of dates is written first, but only counts once its batch does."""
+        batch = (self.table.last_batch() or 0) + 1
+        self._files.write_text(self._dates_file(batch), "\n".join(map(str, dates)))
+        self.table.commit(batch, periods.withColumn("is_open", F.col("valid_to").isNull()), retire)
+
+    def _dates_file(self, batch: int) -> str:
+        return f"{self.table.path}/_dates/{batch}.txt"

@@ -4,35 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stockalign import schemas
 from stockalign.functions.text import clean_text, resolve_sku
 from stockalign.operators import extract
-from stockalign.operators.bloom import RowFilter, keys_of
-from stockalign.operators.classify import categorize_wms
-from stockalign.operators.reconcile import reconcile
+from stockalign.operators.classify import categorize_wms, with_configured_category
+from stockalign.operators.reconcile import reconcile, reconciliation_schema
 from stockalign.operators.relational import union_all
 from stockalign.operators.standardize import standardize_erp, standardize_wms
-from stockalign.plans.mirrors import ErpMirror, WmsMirror
-from stockalign.scratch import store
+from stockalign.plans.mirrors import ErpMirror, WmsMirror, rows_of_codes
+from stockalign.scratch import scratch_scope, store
 from stockalign.session import run_together
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.batch_table import BatchTable
-from stockalign.sources.parquet import ParquetTable, Sources
+from stockalign.sources.parquet import Sources
 
 
 class IncrementalReconciliation:
-    """A stored reconciliation with mirrors of both systems. Aliases and item types stay as at the start."""
+    """A stored reconciliation with mirrors of both systems. Aliases and item types stay as at the start.
+
+    Every table that a batch reads is divided by item or sku, so a small batch reads a small part of it.
+    """
 
     def __init__(self, sources: Sources, folder: str, settings: Settings = DEFAULTS) -> None:
         if any("sku" not in flow.match_on for flow in settings.flows):
             raise ValueError("only flows that match on sku can be refreshed sku by sku")
+        settings.reject("the incremental reconciliation", "compares_flags")
         self.sources = sources
         self.settings = settings
         spark = sources.spark
         self.erp = ErpMirror(spark, folder)
         self.wms = WmsMirror(spark, folder, settings)
-        self.lookup = ParquetTable(spark, f"{folder}/item_lookup", extract.ITEM_LOOKUP)
-        schema = schemas.reconciliation(settings.reconciled_depots)
+        self.by_item = BatchTable(spark, f"{folder}/item_lookup", extract.ITEM_LOOKUP, bucket_by="item")
+        self.by_alias = BatchTable(spark, f"{folder}/alias_lookup", extract.ITEM_LOOKUP, bucket_by="alias_sku")
+        schema = reconciliation_schema(settings.reconciled_depots, settings.flows)
         self.table = BatchTable(spark, f"{folder}/stock_reconciliation", schema, key=["sku"])
 
     def create(self) -> None:
@@ -44,9 +47,9 @@ class IncrementalReconciliation:
             self.sources.spark,
             lambda: self.erp.create(read("erp_location")),
             lambda: self.wms.create(read("wms_unit")),
-            lambda: self.lookup.write(extract.item_lookup(read("erp_alias"), read("erp_item"), self.settings)),
+            self._store_lookups,
         )
-        self.table.create(self._reconcile(self.erp.positions(), self.wms.balances()))
+        self.table.create(self._reconcile(self.erp.positions(), self.by_item.read(), self.wms.balances()))
 
     def next_batch(self) -> int:
         """The number of the first batch that is not done, which is where a stopped job goes on."""
@@ -65,34 +68,37 @@ class IncrementalReconciliation:
         run_together(
             self.sources.spark, lambda: self.erp.merge(changes, batch), lambda: self.wms.merge(movements, batch)
         )
-        skus = store(self._touched_skus(batch))
-        positions = self.erp.positions(only=_code_in("item", self._possible_items(skus)))
-        balances = store(self.wms.balances(only=_code_in("sku", skus)))
-        self.table.commit(batch, self._reconcile(positions, balances), retire=skus)
+        with scratch_scope(self.sources.spark):
+            skus = store(self._touched_skus(batch))
+            items, balances = run_together(
+                self.sources.spark, lambda: store(self._possible_items(skus)), lambda: store(self.wms.balances(skus))
+            )
+            rows = self._reconcile(self.erp.positions(items), rows_of_codes(self.by_item, items), balances)
+            self.table.commit(batch, rows, retire=skus)
 
     def read(self) -> DataFrame:
         """The reconciliation after the last complete batch."""
         return self.table.read()
 
+    def _store_lookups(self) -> None:
+        read = self.sources.read
+        self.by_item.create(extract.item_lookup(read("erp_alias"), read("erp_item"), self.settings))
+        self.by_alias.create(self.by_item.read().dropna(subset="alias_sku"))
+
     def _touched_skus(self, batch: int) -> DataFrame:
-        items = self.erp.changed_in(batch).select("item").distinct().join(self.lookup.read(), "item", "left")
+        changed = self.erp.changed_in(batch)
+        items = changed.select("item").distinct().join(self.by_item.read(near=changed), "item", "left")
         through_erp = items.select(resolve_sku("alias_sku", "item").alias("sku"))
         through_wms = self.wms.changed_in(batch).select(clean_text("sku").alias("sku"))
         return union_all([through_erp, through_wms]).distinct()
 
     def _possible_items(self, skus: DataFrame) -> DataFrame:
         """The clean numbers of all items that can resolve to the skus: by an alias, or by lack of one."""
-        aliased = self.lookup.read().join(skus, clean_text("alias_sku") == skus["sku"], "left_semi")
-        return aliased.select(clean_text("item")).union(skus)
+        return rows_of_codes(self.by_alias, skus).select(clean_text("item").alias("item")).union(skus)
 
-    def _reconcile(self, positions: DataFrame, balances: DataFrame) -> DataFrame:
+    def _reconcile(self, positions: DataFrame, lookup: DataFrame, balances: DataFrame) -> DataFrame:
         settings = self.settings
-        described = extract.describe_positions(extract.in_extracted_depots(positions, settings), self.lookup.read())
+        described = extract.describe_positions(extract.in_extracted_depots(positions, settings), lookup)
         wms_rows = categorize_wms(standardize_wms(balances), settings)
-        return reconcile(wms_rows, standardize_erp(described), settings.reconciled_depots, settings.flows)
-
-
-def _code_in(stored_code: str, codes: DataFrame) -> RowFilter:
-    """Keeps the rows whose stored code cleans to one of the codes."""
-    wanted = keys_of(codes.toDF("code"), ["code"])
-    return lambda rows: wanted(rows.withColumn("code", clean_text(stored_code))).drop("code")
+        erp_lines = with_configured_category(standardize_erp(described), settings)
+        return reconcile(wms_rows, erp_lines, settings.reconciled_depots, settings.flows)

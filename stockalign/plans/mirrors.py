@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockalign.functions.quantities import or_zero
-from stockalign.operators.bloom import RowFilter, roughly_keys_of
+from stockalign.functions.text import clean_text
+from stockalign.operators.bloom import keys_of, roughly_keys_of
 from stockalign.operators.extract import on_hand, sum_holdings, sum_positions
-from stockalign.operators.feeds import distinct_movements, last_changes
+from stockalign.operators.feeds import distinct_movements, last_changes, within_ids_of
 from stockalign.operators.relational import join_on
 from stockalign.schemas import BOOLEAN, HOLDING, LONG, POSITION, QUANTITY, TIMESTAMP, columns
 from stockalign.settings import DEFAULTS, Settings
@@ -19,6 +20,16 @@ _BALANCES = columns(*HOLDING, opening_qty=QUANTITY, movement_count=LONG, qty=QUA
 _APPLIED_MOVEMENTS = columns(*HOLDING, movement_id=LONG, movement_count=LONG, qty=QUANTITY)
 
 
+def rows_of_codes(table: BatchTable, codes: DataFrame | None) -> DataFrame:
+    """The rows whose ``bucket_by`` code cleans to one in a one-column table; all rows if none is given."""
+    if codes is None:
+        return table.read()
+    wanted = keys_of(codes.toDF("code"), ["code"])
+    return table.read(
+        only=lambda rows: wanted(rows.withColumn("code", clean_text(table.bucket_by))), near=codes.toDF(table.bucket_by)
+    )
+
+
 class ErpMirror:
     """The ERP's positions, spelled as stored.
 
@@ -27,7 +38,7 @@ class ErpMirror:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = BatchTable(spark, f"{folder}/erp_positions", _POSITIONS, key=POSITION)
+        self.table = BatchTable(spark, f"{folder}/erp_positions", _POSITIONS, key=POSITION, bucket_by="item")
 
     def create(self, locations: DataFrame) -> None:
         """Store the starting positions, unless they are stored already."""
@@ -38,14 +49,14 @@ class ErpMirror:
         """Apply inserts, updates and deletes as the numbered batch, by default the next one."""
         batch = batch or self.table.next_batch()
         version = F.struct("changed_at", "change_id")
-        stored = self.table.read(only=roughly_keys_of(changes, POSITION))
+        stored = self.table.read(only=roughly_keys_of(changes, POSITION), near=changes)
         known = stored.where(F.col("change_id").isNotNull()).select(*POSITION, version.alias("known"))
         offered = join_on(last_changes(changes), known, POSITION, "left")
         self.table.commit(batch, offered.where(F.col("known").isNull() | (version > F.col("known"))))
 
-    def positions(self, only: RowFilter | None = None) -> DataFrame:
-        """The existing positions, each with the time of its last change."""
-        return self.table.read(only=only).where("NOT is_deleted").select(*POSITION, "qty", "changed_at")
+    def positions(self, items: DataFrame | None = None) -> DataFrame:
+        """The existing positions, of all items or those with some clean numbers, and when each last changed."""
+        return rows_of_codes(self.table, items).where("NOT is_deleted").select(*POSITION, "qty", "changed_at")
 
     def changed_in(self, batch: int) -> DataFrame:
         """The positions that a batch changed, with their new ``qty`` or ``is_deleted``."""
@@ -61,7 +72,7 @@ class WmsMirror:
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.settings = settings
-        self.table = BatchTable(spark, f"{folder}/wms_balances", _BALANCES, key=HOLDING)
+        self.table = BatchTable(spark, f"{folder}/wms_balances", _BALANCES, key=HOLDING, bucket_by="sku")
         self.journal = BatchTable(spark, f"{folder}/wms_applied_movements", _APPLIED_MOVEMENTS)
 
     def create(self, units: DataFrame) -> None:
@@ -73,16 +84,14 @@ class WmsMirror:
         """Add the movements not seen before as the numbered batch, by default the next one."""
         self.table.add_up(self.journal)
         batch = batch or self.table.next_batch()
-        # The bounds let Parquet skip the parts of the journal that cannot hold a repeat.
-        lowest, highest = feed.agg(F.min("movement_id"), F.max("movement_id")).first()
-        seen = self.journal.read().where(F.col("movement_id").between(lowest, highest))
+        seen = self.journal.read().where(within_ids_of(feed))
         unseen = distinct_movements(feed, self.settings).join(seen, "movement_id", "left_anti")
         self.journal.commit(batch, unseen.withColumn("movement_count", F.lit(1)))
         self.table.add_up(self.journal)
 
-    def balances(self, only: RowFilter | None = None) -> DataFrame:
-        """Opening quantity, number of movements and current quantity per site, sku, quality and lot."""
-        return self.table.read(only=only)
+    def balances(self, skus: DataFrame | None = None) -> DataFrame:
+        """Opening quantity, number of movements and current quantity per holding, of all or some clean skus."""
+        return rows_of_codes(self.table, skus)
 
     def changed_in(self, batch: int) -> DataFrame:
         """The balances that a batch changed."""

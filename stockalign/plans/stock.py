@@ -8,10 +8,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 
 from stockalign.operators import extract
-from stockalign.operators.classify import categorize_wms, flag_erp
+from stockalign.operators.classify import categorize_wms, flag_erp, with_configured_category
 from stockalign.operators.compare import compare
-from stockalign.operators.reconcile import reconcile, reconcile_by_key
-from stockalign.operators.regulate import regulate
+from stockalign.operators.reconcile import reconcile
+from stockalign.operators.regulate import regulate, regulation_basis
 from stockalign.operators.standardize import standardize_erp, standardize_wms
 from stockalign.scratch import pin
 from stockalign.session import run_together
@@ -43,10 +43,15 @@ class Stock:
         """The orders that the order depot receives."""
         return extract.extract_purchase_orders(self.sources.read("erp_po"), self.settings)
 
+    @property
+    def located_erp_lines(self) -> DataFrame:
+        """The standardized ERP lines, with their location as their category."""
+        return standardize_erp(self.erp_extract)
+
     @cached_property
     def erp_lines(self) -> DataFrame:
-        """The standardized ERP lines."""
-        return standardize_erp(self.erp_extract)
+        """The standardized ERP lines, with the category that the settings give them."""
+        return with_configured_category(self.located_erp_lines, self.settings)
 
     @cached_property
     def wms_rows(self) -> DataFrame:
@@ -67,17 +72,23 @@ class Stock:
     @property
     def reconciliation(self) -> DataFrame:
         """The reconciliation by the configured flows."""
-        return reconcile(self.wms_rows, self.erp_lines, self.settings.reconciled_depots, self.settings.flows)
+        erp_lines = self.flagged_erp_lines if self.settings.compares_flags else self.erp_lines
+        return reconcile(self.wms_rows, erp_lines, self.settings.reconciled_depots, self.settings.flows)
+
+    @property
+    def regulated_erp_lines(self) -> DataFrame:
+        """The ERP lines with all that the withdrawal rules go by."""
+        return self.flagged_erp_lines if self.settings.needs_flags else self.erp_lines
 
     @property
     def key_reconciliation(self) -> DataFrame:
-        """The reconciliation per key and item type, over the regulated depots."""
-        return reconcile_by_key(self.wms_stock, self.erp_lines, self.settings.regulated_depots)
+        """The reconciliation that regulation starts from: by default per key and item type, over its depots."""
+        return regulation_basis(self.wms_stock, self.regulated_erp_lines, self.settings)
 
     @property
     def regulation(self) -> DataFrame:
         """The amounts to withdraw per depot."""
-        return regulate(self.key_reconciliation, self.settings.withdrawal_rules)
+        return regulate(self.key_reconciliation, self.settings.regulation_rules)
 
     @property
     def comparison(self) -> DataFrame:

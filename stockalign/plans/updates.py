@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockalign.operators.allocate import BATCH_KEY, batch_manifest, cut_into_batches
+from stockalign.operators.allocate import BATCH_KEY, DEPOT_KEY, as_update_records, batch_manifest, cut_into_batches
 from stockalign.operators.extract import sum_positions
 from stockalign.operators.preflight import as_withdrawals
 from stockalign.operators.standardize import clean_positions
 from stockalign.operators.uploads import HARMLESS_STATUSES, VALID, validate_uploads
+from stockalign.operators.write_off import WRITE_OFF, residual_write_offs
+from stockalign.plans.stock import Stock
 from stockalign.schemas import LONG, POSITION, QUANTITY, TEXT, TIMESTAMP, columns, extended
-from stockalign.scratch import pin
+from stockalign.scratch import pin, store
 from stockalign.session import run_together
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.batch_table import BatchTable
 from stockalign.sources.parquet import ParquetTable
-from stockalign.sources.update_file import read_update_file, write_update_files
+from stockalign.sources.update_file import read_update_file, withdraw_update_file, write_update_file, write_update_files
 
 _MANIFEST = columns("depot", batch_no=LONG, records=LONG, units=LONG, first_item=TEXT, last_item=TEXT)
 _UPLOAD_LINE = columns(line_id=LONG, file_name=TEXT, uploaded_at=TIMESTAMP)
@@ -24,6 +26,7 @@ _VALID_LINES = extended(_UPLOAD_LINE, **dict.fromkeys(POSITION, TEXT), units=LON
 _REJECTED_LINES = extended(_UPLOAD_LINE, raw_line=TEXT, status=TEXT)
 _BOOK = columns(*POSITION, qty_before=QUANTITY, withdrawn=LONG)
 _JOURNAL = columns(*POSITION, "fingerprint", withdrawn=LONG)
+_HELD_LINES = columns(*DEPOT_KEY, line_rank=LONG, sku_erp=TEXT, take=QUANTITY, units=LONG, outcome=TEXT)
 
 
 class UpdateBatches:
@@ -41,6 +44,25 @@ class UpdateBatches:
         self.manifest.write(batch_manifest(batched))
 
 
+class ResidualWriteOff:
+    """A second update file, for stock that the warehouse lacks altogether, and a table of the doubtful cases."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.file = f"{folder}/erp_write_off_file.csv"
+        self.review = ParquetTable(spark, f"{folder}/write_off_review", _HELD_LINES)
+
+    def run(self, stock: Stock) -> DataFrame:
+        """Replace both outputs, and return the lines of both with their ``outcome``."""
+        withdraw_update_file(self.spark, self.file)
+        stock = stock.with_erp_pinned()
+        lines = store(residual_write_offs(stock.comparison, stock.regulated_erp_lines, stock.settings))
+        is_certain = F.col("outcome") == WRITE_OFF
+        self.review.write(lines.where(~is_certain))
+        write_update_file(as_update_records(lines.where(is_certain), stock.settings.record_constants), self.file)
+        return lines
+
+
 class UploadIntake:
     """The lines of hand-made update files, sorted into a typed table and a quarantine."""
 

@@ -1,6 +1,7 @@
-"""Ready-made jobs and reports with the default settings.
+"""Ready-made jobs and reports.
 
-Each takes a session and a folder of Parquet source tables, and returns a DataFrame. Those that store
-tables do so in a new folder under ``spark.checkpoint.dir``; to choose the folder, or other settings,
-use the classes in ``stockalign.plans`` and ``stockalign.streaming`` that they are built from.
+Each takes a session and its data, and returns a DataFrame. The data is a folder of Parquet source
+tables, which gets the default settings, or a ``Stock`` with any sources and settings. Those that store
+tables do so in a new folder under ``spark.checkpoint.dir``; to choose the folder, use the classes in
+``stockalign.plans`` and ``stockalign.streaming`` that they are built from.
 """

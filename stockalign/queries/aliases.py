@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockalign.operators import aliases
-from stockalign.queries.common import current_stock, report, source_table
-from stockalign.settings import DEFAULTS
+from stockalign.queries.common import Data, current_stock, report
 
 
-def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aliases.alias_links(source_table(spark, data_dir, "erp_alias"))
+def _links(spark: SparkSession, data: Data) -> DataFrame:
+    stock = current_stock(spark, data)
+    return aliases.alias_links(stock.sources.read("erp_alias"), stock.settings)
 
 
 @report
-def alias_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def alias_families(spark: SparkSession, data: Data) -> DataFrame:
     """Each linked code with its family, which is named after its smallest code."""
-    return aliases.alias_families(_links(spark, data_dir))
+    return aliases.alias_families(_links(spark, data))
 
 
 @report
-def alias_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def alias_chain_resolution(spark: SparkSession, data: Data) -> DataFrame:
     """The code that the warehouse really uses for each renumbered item, or the finding that it loops."""
-    return aliases.resolve_chains(_links(spark, data_dir))
+    return aliases.resolve_chains(_links(spark, data))
 
 
 @report
-def family_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Whole alias families reconciled, so that double aliases and renumbering cause no false gaps."""
+    stock = current_stock(spark, data)
     return aliases.reconcile_families(
-        source_table(spark, data_dir, "erp_location"),
-        current_stock(spark, data_dir).wms_stock,
-        aliases.alias_families(_links(spark, data_dir)),
-        DEFAULTS.regulated_depots,
+        stock.sources.read("erp_location"),
+        stock.wms_stock,
+        aliases.alias_families(_links(spark, data)),
+        stock.settings.regulated_depots,
     )

@@ -2,79 +2,94 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockalign.plans.alignment import ALL_STAGES, STAGES
-from stockalign.queries.common import new_run, report
+from stockalign.plans.stock import Stock
+from stockalign.queries.common import Data, current_stock, new_run, report
+from stockalign.settings import load_settings
 
 PREPARED_TABLES = (*STAGES["extraction"], *STAGES["preprocessing"])
 
+RULES_AND_FLAGS = str(Path(__file__).with_name("rules_and_flags.toml"))
+
 
-def _last_of(spark: SparkSession, data_dir: str, *outputs: str) -> DataFrame:
-    run = new_run(spark, data_dir)
+def _last_of(spark: SparkSession, data: Data, *outputs: str) -> DataFrame:
+    run = new_run(spark, data)
     run.produce(outputs)
     return run.read(outputs[-1])
 
 
 @report
-def erp_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def erp_extraction(spark: SparkSession, data: Data) -> DataFrame:
     """The ERP lines: stock per position, with clean codes and each item's type and warehouse code."""
-    return _last_of(spark, data_dir, "erp_extraction")
+    return _last_of(spark, data, "erp_extraction")
 
 
 @report
-def wms_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+def wms_extraction(spark: SparkSession, data: Data) -> DataFrame:
     """Our warehouse stock on hand, summed per site and with clean codes."""
-    return _last_of(spark, data_dir, "wms_extraction")
+    return _last_of(spark, data, "wms_extraction")
 
 
 @report
-def erp_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+def erp_preprocessing(spark: SparkSession, data: Data) -> DataFrame:
     """The ERP lines, flagged if they lie in depot 400 or if their lot is a depot-150 purchase order."""
-    return _last_of(spark, data_dir, "erp_extraction", "erp_preprocessing")
+    return _last_of(spark, data, "erp_extraction", "erp_preprocessing")
 
 
 @report
-def wms_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+def wms_preprocessing(spark: SparkSession, data: Data) -> DataFrame:
     """The warehouse rows with the ERP category that their quality code stands for."""
-    return _last_of(spark, data_dir, "wms_extraction", "wms_preprocessing")
+    return _last_of(spark, data, "wms_extraction", "wms_preprocessing")
 
 
 @report
-def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """Warehouse stock beside the ERP's stock per depot, with the gap between them."""
-    return _last_of(spark, data_dir, *PREPARED_TABLES, "stock_reconciliation")
+    return _last_of(spark, data, *PREPARED_TABLES, "stock_reconciliation")
 
 
 @report
-def erp_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def erp_residuals(spark: SparkSession, data: Data) -> DataFrame:
     """The ERP lines whose sku, lot and category the warehouse does not have."""
-    return _last_of(spark, data_dir, *PREPARED_TABLES, "erp_residuals")
+    return _last_of(spark, data, *PREPARED_TABLES, "erp_residuals")
 
 
 @report
-def stock_regulation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_regulation(spark: SparkSession, data: Data) -> DataFrame:
     """How much each depot must give up to bring the ERP down to the warehouse's level."""
-    return _last_of(spark, data_dir, *PREPARED_TABLES, "stock_regulation")
+    return _last_of(spark, data, *PREPARED_TABLES, "stock_regulation")
 
 
 @report
-def erp_update_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def erp_update_file(spark: SparkSession, data: Data) -> DataFrame:
     """The withdrawals as one CSV file for the ERP's update interface, read back from that file."""
-    return _last_of(spark, data_dir, *PREPARED_TABLES, "stock_regulation", "erp_update_file")
+    return _last_of(spark, data, *PREPARED_TABLES, "stock_regulation", "erp_update_file")
 
 
 @report
-def default_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def default_run(spark: SparkSession, data: Data) -> DataFrame:
     """Extraction, preprocessing and comparison, with a control total for each of their six tables."""
-    run = new_run(spark, data_dir)
+    run = new_run(spark, data)
     run.run()
     return run.control_totals()
 
 
 @report
-def stock_alignment_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_alignment_run(spark: SparkSession, data: Data) -> DataFrame:
     """All stages up to the update file, with what each depot holds, leaves over and gives."""
-    run = new_run(spark, data_dir)
+    run = new_run(spark, data)
+    run.run(ALL_STAGES)
+    return run.summary()
+
+
+@report
+def configured_alignment_run(spark: SparkSession, data: Data, settings_file: str = RULES_AND_FLAGS) -> DataFrame:
+    """All stages under a settings file, by default with category rules and flags, per depot and category."""
+    stock = current_stock(spark, data)
+    run = new_run(spark, Stock(stock.sources, load_settings(settings_file, base=stock.settings)))
     run.run(ALL_STAGES)
-    return run.depot_summary()
+    return run.summary(by=["depot", "category"])

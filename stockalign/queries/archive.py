@@ -5,63 +5,74 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockalign.operators import nightly
-from stockalign.plans.archive import Archive, Backfill, StockHistory
-from stockalign.queries.common import report, source_table
+from stockalign.plans.archive import Backfill, StockHistory
+from stockalign.plans.nightly_updates import NightlyUpdates
+from stockalign.queries.common import Data, current_archive, current_stock, report
 from stockalign.scratch import scratch_folder
-from stockalign.sources.parquet import ParquetSources
 
 
 @report
-def erp_text_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
+def erp_text_standardization(spark: SparkSession, data: Data) -> DataFrame:
     """Every archived ERP row with clean codes, and its quantity parsed from text."""
-    return nightly.archived_erp_lines(source_table(spark, data_dir, "erp_snapshot"))
+    stock = current_stock(spark, data)
+    return nightly.archived_erp_lines(stock.sources.read("erp_snapshot"))
 
 
 @report
-def wms_text_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
+def wms_text_standardization(spark: SparkSession, data: Data) -> DataFrame:
     """Every archived warehouse row with clean codes, its category, and its quantity parsed from text."""
-    return nightly.archived_wms_rows(source_table(spark, data_dir, "wms_snapshot"))
+    stock = current_stock(spark, data)
+    return nightly.archived_wms_rows(stock.sources.read("wms_snapshot"), stock.settings)
 
 
 @report
-def nightly_extract_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_extract_checks(spark: SparkSession, data: Data) -> DataFrame:
     """Which nightly extracts are missing, shrunken or partly unreadable."""
-    archive = Archive(ParquetSources(spark, data_dir))
-    return nightly.check_extracts({"erp": archive.erp, "wms": archive.wms})
+    return current_archive(spark, data).check()
 
 
 @report
-def reconciliation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation_backfill(spark: SparkSession, data: Data) -> DataFrame:
     """The two-way comparison of every archived night, stored by date."""
-    backfill = Backfill(Archive(ParquetSources(spark, data_dir)), scratch_folder(spark, "backfill"))
+    backfill = Backfill(current_archive(spark, data), scratch_folder(spark, "backfill"))
     backfill.run()
     return backfill.read()
 
 
 @report
-def nightly_gap_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_gap_changes(spark: SparkSession, data: Data) -> DataFrame:
     """Per night and category, how many gaps opened, closed, changed or stayed."""
-    archive = Archive(ParquetSources(spark, data_dir))
+    archive = current_archive(spark, data)
     return nightly.gap_changes(archive.compare(), archive.nights)
 
 
 @report
-def gap_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_episodes(spark: SparkSession, data: Data) -> DataFrame:
     """How long each discrepancy lasted, and whether it is still open."""
-    archive = Archive(ParquetSources(spark, data_dir))
+    archive = current_archive(spark, data)
     return nightly.gap_episodes(archive.compare(), archive.nights)
 
 
 @report
-def confirmed_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+def confirmed_surplus(spark: SparkSession, data: Data) -> DataFrame:
     """The surplus that held on three nights running, and so is no mere timing difference."""
-    archive = Archive(ParquetSources(spark, data_dir))
-    return nightly.confirmed_surplus(archive.compare(), archive.nights)
+    archive = current_archive(spark, data)
+    confirmed = nightly.with_confirmed_surplus(archive.compare(), archive.nights)
+    return confirmed.select(*nightly.NIGHT_KEY, "surplus", "confirmed")
 
 
 @report
-def erp_stock_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_alignment_run(spark: SparkSession, data: Data) -> DataFrame:
+    """The records of one update file per night with sound extracts, withdrawing only confirmed surplus."""
+    updates = NightlyUpdates(current_archive(spark, data), scratch_folder(spark, "nightly-updates"))
+    updates.run()
+    return updates.read()
+
+
+@report
+def erp_stock_history(spark: SparkSession, data: Data) -> DataFrame:
     """The nightly ERP extracts folded into a stored history with one row per period of unchanged stock."""
+    stock = current_stock(spark, data)
     history = StockHistory(spark, scratch_folder(spark, "history"))
-    history.catch_up(source_table(spark, data_dir, "erp_snapshot"))
+    history.catch_up(stock.sources.read("erp_snapshot"))
     return history.read()

@@ -2,80 +2,97 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockalign.operators import audit, extract
 from stockalign.operators.classify import categorize_erp
 from stockalign.operators.reconcile import residuals
+from stockalign.plans.audit import RunAudit, summarize_reports
+from stockalign.plans.stock import Stock
 from stockalign.queries.alignment import PREPARED_TABLES
-from stockalign.queries.common import current_stock, new_run, report, source_table
+from stockalign.queries.common import Data, current_stock, new_run, report
 from stockalign.schemas import HOLDING
-from stockalign.settings import DEFAULTS, NO_LOT, WITH_LOT, Flow
+from stockalign.settings import NO_LOT, WITH_LOT, Flow
 
 
-def _traced_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    run = new_run(spark, data_dir)
+def _audit_of_new_run(spark: SparkSession, data: Data) -> RunAudit:
+    run = new_run(spark, data)
     run.produce([*PREPARED_TABLES, "stock_reconciliation"])
-    return [run.read(name) for name in ("erp_preprocessing", "wms_preprocessing", "stock_reconciliation")]
+    return RunAudit(spark, run.folder, run.settings)
 
 
 @report
-def audit_match_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_match_detail(spark: SparkSession, data: Data) -> DataFrame:
     """Each unsummed warehouse row beside the ERP's stock per depot, with nulls where it has no match."""
-    stock = current_stock(spark, data_dir)
-    return audit.match_detail(stock.wms_rows, stock.erp_lines, DEFAULTS.regulated_depots)
+    stock = current_stock(spark, data)
+    return audit.match_detail(stock.wms_rows, stock.erp_lines, stock.settings.regulated_depots)
 
 
 @report
-def audit_depot_nonzero(spark: SparkSession, data_dir: str, depot: str = "400") -> DataFrame:
+def audit_depot_nonzero(spark: SparkSession, data: Data, depot: str = "400") -> DataFrame:
     """The lot-tracked warehouse rows that involve one depot or have no ERP match at all."""
-    stock = current_stock(spark, data_dir)
-    detail = audit.match_detail(stock.wms_rows, stock.erp_lines, DEFAULTS.regulated_depots)
+    stock = current_stock(spark, data)
+    detail = audit.match_detail(stock.wms_rows, stock.erp_lines, stock.settings.regulated_depots)
     return audit.involving_depot(detail, depot)
 
 
 @report
-def audit_erp_only_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_erp_only_keys(spark: SparkSession, data: Data) -> DataFrame:
     """ERP stock per depot for the keys that no warehouse row matches."""
-    stock = current_stock(spark, data_dir)
-    return audit.erp_only_keys(stock.wms_stock, stock.erp_lines, DEFAULTS.regulated_depots)
+    stock = current_stock(spark, data)
+    return audit.erp_only_keys(stock.wms_stock, stock.erp_lines, stock.settings.regulated_depots)
 
 
 @report
-def lots_missing_in_wms(spark: SparkSession, data_dir: str) -> DataFrame:
+def lots_missing_in_wms(spark: SparkSession, data: Data) -> DataFrame:
     """The ERP's lots that the warehouse knows nowhere, returns aside."""
-    stock = current_stock(spark, data_dir)
+    stock = current_stock(spark, data)
     return audit.lots_missing_in_wms(stock.erp_lines, stock.wms_stock)
 
 
 @report
-def trace_lot(spark: SparkSession, data_dir: str, lot: str = "INIT-0001") -> DataFrame:
+def trace_lot(spark: SparkSession, data: Data, lot: str = "INIT-0001") -> DataFrame:
     """Everything that a run's stored tables say about one lot, by default that of the initial load."""
-    return audit.trace_lot(lot, *_traced_tables(spark, data_dir), DEFAULTS.regulated_depots)
+    return _audit_of_new_run(spark, data).trace_lot(lot)
 
 
 @report
-def trace_sku(spark: SparkSession, data_dir: str, sku: str = "W00000000") -> DataFrame:
+def trace_sku(spark: SparkSession, data: Data, sku: str = "W00000000") -> DataFrame:
     """Everything that a run's stored tables say about one sku, by default the catch-all one."""
-    return audit.trace_sku(sku, *_traced_tables(spark, data_dir), DEFAULTS.regulated_depots)
+    return _audit_of_new_run(spark, data).trace_sku(sku)
+
+
+@report
+def stored_run_audit(spark: SparkSession, data: Data, activity: str = "OTH") -> DataFrame:
+    """The size of each audit view of a run stored for another owner's goods, tracing its worst lot and sku."""
+    stock = current_stock(spark, data)
+    run = new_run(spark, Stock(stock.sources, replace(stock.settings, activity=activity)))
+    run.run()
+    stored = RunAudit(spark, run.folder, run.settings)
+    return summarize_reports(stored.reports(*stored.worst_lot()))
 
 
 @report
-def residuals_ignoring_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def residuals_ignoring_category(spark: SparkSession, data: Data) -> DataFrame:
     """The residuals without the stock that the warehouse merely grades differently."""
-    stock = current_stock(spark, data_dir)
+    stock = current_stock(spark, data)
     return residuals(stock.erp_lines, stock.wms_stock, [Flow(WITH_LOT, ("sku", "lot")), Flow(NO_LOT, ("sku",))])
 
 
 @report
-def erp_category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def erp_category_rules(spark: SparkSession, data: Data) -> DataFrame:
     """The ERP lines classified by depot and location instead of by location alone."""
-    erp_lines = current_stock(spark, data_dir).erp_lines
-    return categorize_erp(erp_lines, DEFAULTS.category_rules, DEFAULTS.unmapped_category)
+    stock = current_stock(spark, data)
+    return categorize_erp(stock.located_erp_lines, stock.settings.category_rules, stock.settings.unmapped_category)
 
 
 @report
-def ordered_wms_extract(spark: SparkSession, data_dir: str, sort_keys: tuple[str, ...] = HOLDING) -> DataFrame:
+def ordered_wms_extract(
+    spark: SparkSession, data: Data, sort_keys: tuple[str, ...] = ("activity", *HOLDING)
+) -> DataFrame:
     """The raw warehouse extract, with its sites, as a sorted and numbered stock listing."""
-    holdings = extract.sum_holdings(extract.on_hand(source_table(spark, data_dir, "wms_unit")))
-    return extract.number_lines(holdings, sort_keys)
+    stock = current_stock(spark, data)
+    holdings = extract.sum_holdings(extract.on_hand(stock.sources.read("wms_unit"), stock.settings), "activity")
+    return extract.number_lines(holdings, sort_keys).drop("activity")

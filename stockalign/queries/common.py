@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, DoubleType
 
 from stockalign.plans.alignment import AlignmentRun
+from stockalign.plans.archive import Archive
 from stockalign.plans.stock import Stock
 from stockalign.schemas import columns, conform
 from stockalign.scratch import scratch_folder
@@ -17,6 +18,9 @@ from stockalign.sources.parquet import ParquetSources
 
 Arguments = ParamSpec("Arguments")
 
+# A folder of source tables under the default settings, or a stock with sources and settings of its own.
+Data = str | Stock
+
 
 def report(query: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Deliver a query's quantities as doubles; up to this last step they are exact decimals."""
@@ -31,16 +35,18 @@ def report(query: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFra
     return reported
 
 
-def source_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One source table of the folder."""
-    return ParquetSources(spark, data_dir).read(table)
+def current_stock(spark: SparkSession, data: Data) -> Stock:
+    """The data's sources and settings, with lazy views of its stock."""
+    return data if isinstance(data, Stock) else Stock(ParquetSources(spark, data))
 
 
-def current_stock(spark: SparkSession, data_dir: str) -> Stock:
-    """Lazy views of the stock in the folder."""
-    return Stock(ParquetSources(spark, data_dir))
+def current_archive(spark: SparkSession, data: Data) -> Archive:
+    """The data's archived nightly extracts."""
+    stock = current_stock(spark, data)
+    return Archive(stock.sources, stock.settings)
 
 
-def new_run(spark: SparkSession, data_dir: str) -> AlignmentRun:
-    """An alignment of the stock in the folder that has not stored anything yet."""
-    return AlignmentRun(ParquetSources(spark, data_dir), scratch_folder(spark, "alignment"))
+def new_run(spark: SparkSession, data: Data) -> AlignmentRun:
+    """An alignment of the data that has not stored anything yet."""
+    stock = current_stock(spark, data)
+    return AlignmentRun(stock.sources, scratch_folder(spark, "alignment"), stock.settings)

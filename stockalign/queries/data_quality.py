@@ -7,68 +7,68 @@ from pyspark.sql import DataFrame, SparkSession
 from stockalign.operators import data_quality
 from stockalign.operators.compare import compare
 from stockalign.plans.screening import StockQuarantine
-from stockalign.queries.common import current_stock, report
+from stockalign.queries.common import Data, current_stock, report
 from stockalign.scratch import scratch_folder
-from stockalign.settings import DEFAULTS
-from stockalign.sources.parquet import ParquetSources
 
 
 @report
-def source_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Nulls, distinct values, padding and placeholders in every column of the five stock sources."""
-    read = ParquetSources(spark, data_dir).read
+    read = current_stock(spark, data).sources.read
     names = ("erp_location", "erp_alias", "erp_item", "erp_po", "wms_unit")
     return data_quality.profile_columns({name: read(name) for name in names})
 
 
 @report
-def stock_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_row_quarantine(spark: SparkSession, data: Data) -> DataFrame:
     """The source stock rows that would distort a reconciliation, set aside with their reason."""
-    job = StockQuarantine(ParquetSources(spark, data_dir), scratch_folder(spark, "quarantine"))
+    stock = current_stock(spark, data)
+    job = StockQuarantine(stock.sources, scratch_folder(spark, "quarantine"), stock.settings)
     job.run()
     return job.quarantine.read()
 
 
 @report
-def extract_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_fanout_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The items whose stock the ERP extract multiplies through repeated alias or master rows."""
-    read = ParquetSources(spark, data_dir).read
-    return data_quality.extract_fanout(read("erp_location"), read("erp_alias"), read("erp_item"))
+    stock = current_stock(spark, data)
+    read = stock.sources.read
+    return data_quality.extract_fanout(read("erp_location"), read("erp_alias"), read("erp_item"), stock.settings)
 
 
 @report
-def repeated_comparison_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_comparison_audit(spark: SparkSession, data: Data) -> DataFrame:
     """The keys that the reconciliation reports several times, with their reported and their true gap."""
-    stock = current_stock(spark, data_dir).with_both_pinned()
-    truth = compare(stock.wms_stock, stock.erp_lines, DEFAULTS.reconciled_depots)
+    stock = current_stock(spark, data).with_both_pinned()
+    truth = compare(stock.wms_stock, stock.erp_lines, stock.settings.reconciled_depots)
     return data_quality.repeated_comparisons(stock.reconciliation, truth)
 
 
 @report
-def code_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+def code_spelling_variants(spark: SparkSession, data: Data) -> DataFrame:
     """Skus and lots that differ from another only in case, punctuation or an O for a zero."""
-    stock = current_stock(spark, data_dir)
+    stock = current_stock(spark, data)
     return data_quality.spelling_variants(stock.erp_lines, stock.wms_rows)
 
 
 @report
-def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_codes(spark: SparkSession, data: Data) -> DataFrame:
     """The quality codes and depot-location pairs that the mappings miss, with the stock behind them."""
-    stock = current_stock(spark, data_dir)
-    return data_quality.unmapped_codes(stock.erp_lines, stock.wms_rows)
+    stock = current_stock(spark, data)
+    return data_quality.unmapped_codes(stock.located_erp_lines, stock.wms_rows, stock.settings)
 
 
 @report
-def erp_stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def erp_stock_coverage(spark: SparkSession, data: Data) -> DataFrame:
     """Every ERP line accounted for as reconciled, residual or shown in neither output."""
-    stock = current_stock(spark, data_dir)
-    return data_quality.stock_coverage(stock.erp_lines, stock.wms_stock, DEFAULTS.reconciled_depots)
+    stock = current_stock(spark, data)
+    return data_quality.stock_coverage(stock.erp_lines, stock.wms_stock, stock.settings.reconciled_depots)
 
 
 @report
-def purchase_order_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_order_stock(spark: SparkSession, data: Data) -> DataFrame:
     """Where the stock of each depot-150 purchase order lies, and whether the order flag can find it."""
-    stock = current_stock(spark, data_dir)
+    stock = current_stock(spark, data)
     return data_quality.purchase_order_stock(
-        stock.purchase_orders, stock.erp_lines, stock.wms_stock, DEFAULTS.order_depot
+        stock.purchase_orders, stock.erp_lines, stock.wms_stock, stock.settings.order_depot
     )

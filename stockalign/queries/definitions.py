@@ -1,6 +1,6 @@
 """The queries' results stated in plain DuckDB SQL, as a specification to test them against.
 
-``sql/<query>.sql`` states one query over the source tables and the shared views in ``sql/views``.
+``sql/<query>.sql`` states one query over the source tables, other queries and the views in ``sql/views``.
 """
 
 from __future__ import annotations
@@ -11,25 +11,32 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).with_name("sql")
 
-# These queries are stated like their batch twins, but over the stock as it is after the feeds.
-_AFTER_FEEDS = ("incremental_reconciliation", "stream_live_gaps")
-_VIEWS_AFTER_FEEDS = {
+_AFTER_FEEDS = {
     "erp_stock_rows": "SELECT * FROM merged_erp_positions",
     "wms_stock_rows": "SELECT * FROM merged_wms_balances",
 }
 
+# The queries that work like others, but with some views replaced.
+_REPLACED_VIEWS = {
+    "incremental_reconciliation": _AFTER_FEEDS,
+    "stream_live_gaps": _AFTER_FEEDS,
+    "stored_run_audit": {
+        "wms_stock_rows": "SELECT * FROM wms_unit WHERE activity = 'OTH' AND stock_type IN ('020', '200')"
+    },
+    "residual_write_off": {"regulated_keys": "SELECT * FROM comparison WHERE status = 'ERP_ONLY'"},
+}
+
 
 def defined_queries() -> list[str]:
     """The names of the queries that SQL can state."""
     return sorted(path.stem for path in _FOLDER.glob("*.sql"))
 
 
-def definition(query: str) -> str:
-    """One self-contained statement that gives the query's result."""
-    views = {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.glob("views/*.sql")}
-    if query in _AFTER_FEEDS:
-        views |= _VIEWS_AFTER_FEEDS
-    body = (_FOLDER / f"{query}.sql").read_text(encoding="utf-8")
+def definition(query: str, after_feeds: bool = False) -> str:
+    """One self-contained statement that gives the query's result, on request for the stock after both feeds."""
+    views = {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.rglob("*.sql")}
+    views |= _REPLACED_VIEWS.get(query, {}) | (_AFTER_FEEDS if after_feeds else {})
+    body = views[query]
     preamble = ",\n".join(f"{name} AS (\n{views[name]}\n)" for name in _used_views(body, views))
     return f"WITH {preamble}\nSELECT * FROM (\n{body}\n)" if preamble else body
 

@@ -10,37 +10,38 @@ from stockalign.operators.classify import categorize_wms
 from stockalign.operators.extract import on_hand
 from stockalign.operators.standardize import standardize_wms
 from stockalign.plans.screening import ResidualScreen
-from stockalign.queries.common import current_stock, report, source_table
+from stockalign.queries.common import Data, current_stock, report
 from stockalign.scratch import scratch_folder
 
 
-def _units(spark: SparkSession, data_dir: str) -> DataFrame:
-    units = on_hand(source_table(spark, data_dir, "wms_unit"))
-    return categorize_wms(standardize_wms(units, keep=[clean_text("site").alias("site")]))
+def _units(spark: SparkSession, data: Data) -> DataFrame:
+    stock = current_stock(spark, data)
+    units = on_hand(stock.sources.read("wms_unit"), stock.settings)
+    return categorize_wms(standardize_wms(units, keep=[clean_text("site").alias("site")]), stock.settings)
 
 
 @report
-def approx_stock_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_stock_cardinalities(spark: SparkSession, data: Data) -> DataFrame:
     """About how many skus, lots and their pairs each warehouse site and category holds, with subtotals."""
-    return sketches.estimate_cardinalities(_units(spark, data_dir))
+    return sketches.estimate_cardinalities(_units(spark, data))
 
 
 @report
-def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_gap_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Typical and extreme gap sizes per category, to help set tolerances."""
-    return sketches.estimate_gap_quantiles(current_stock(spark, data_dir).comparison)
+    return sketches.estimate_gap_quantiles(current_stock(spark, data).comparison)
 
 
 @report
-def approx_heavy_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_codes(spark: SparkSession, data: Data) -> DataFrame:
     """The catch-all skus and lots that hold 1% or more of the warehouse's units and can hide real gaps."""
-    return sketches.estimate_heavy_codes(_units(spark, data_dir))
+    return sketches.estimate_heavy_codes(_units(spark, data))
 
 
 @report
-def approx_residual_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_residual_screen(spark: SparkSession, data: Data) -> DataFrame:
     """Nearly all residuals and no other line, found from a stored summary of the warehouse's keys."""
-    stock = current_stock(spark, data_dir)
+    stock = current_stock(spark, data)
     screen = ResidualScreen(spark, scratch_folder(spark, "screen"))
     screen.summarize(stock.wms_stock)
     return screen.screen(stock.erp_lines)

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockalign.operators.feeds import in_flight, split_by_time
+from stockalign.operators.extract import item_lookup
+from stockalign.operators.feeds import clean_movements, in_flight, split_by_time
+from stockalign.operators.roll_forward import change_deltas, roll_gaps_forward
 from stockalign.plans.incremental import IncrementalReconciliation
 from stockalign.plans.mirrors import ErpMirror, WmsMirror
-from stockalign.queries.common import report
+from stockalign.queries.common import Data, current_stock, report
 from stockalign.scratch import scratch_folder
-from stockalign.sources.parquet import ParquetSources
 
 
 @report
-def erp_change_merge(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def erp_change_merge(spark: SparkSession, data: Data, batches: int = 2) -> DataFrame:
     """A stored copy of the ERP's positions after its inserts, updates and deletes are merged in."""
-    read = ParquetSources(spark, data_dir).read
+    read = current_stock(spark, data).sources.read
     mirror = ErpMirror(spark, scratch_folder(spark, "erp-mirror"))
     mirror.create(read("erp_location"))
     for changes in split_by_time(read("erp_change"), "changed_at", batches):
@@ -24,10 +25,11 @@ def erp_change_merge(spark: SparkSession, data_dir: str, batches: int = 2) -> Da
 
 
 @report
-def wms_movement_merge(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def wms_movement_merge(spark: SparkSession, data: Data, batches: int = 2) -> DataFrame:
     """The stored warehouse balances after every movement is added exactly once."""
-    read = ParquetSources(spark, data_dir).read
-    mirror = WmsMirror(spark, scratch_folder(spark, "wms-mirror"))
+    stock = current_stock(spark, data)
+    read = stock.sources.read
+    mirror = WmsMirror(spark, scratch_folder(spark, "wms-mirror"), stock.settings)
     mirror.create(read("wms_unit"))
     for movements in split_by_time(read("wms_movement"), "logged_at", batches):
         mirror.merge(movements)
@@ -35,20 +37,35 @@ def wms_movement_merge(spark: SparkSession, data_dir: str, batches: int = 2) ->
 
 
 @report
-def incremental_reconciliation(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+def incremental_reconciliation(spark: SparkSession, data: Data, batches: int = 2) -> DataFrame:
     """The stored reconciliation after both feeds, refreshed only for the skus that each batch touches."""
-    sources = ParquetSources(spark, data_dir)
-    job = IncrementalReconciliation(sources, scratch_folder(spark, "incremental"))
+    stock = current_stock(spark, data)
+    job = IncrementalReconciliation(stock.sources, scratch_folder(spark, "incremental"), stock.settings)
     job.create()
-    changes = split_by_time(sources.read("erp_change"), "changed_at", batches)
-    movements = split_by_time(sources.read("wms_movement"), "logged_at", batches)
+    changes = split_by_time(stock.sources.read("erp_change"), "changed_at", batches)
+    movements = split_by_time(stock.sources.read("wms_movement"), "logged_at", batches)
     for batch, feeds in enumerate(zip(changes, movements), start=1):
         job.refresh(batch, *feeds)
     return job.read()
 
 
 @report
-def in_flight_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+def in_flight_quantities(spark: SparkSession, data: Data) -> DataFrame:
     """At each midnight, the stock that has moved in the warehouse but is not yet posted in the ERP."""
-    read = ParquetSources(spark, data_dir).read
-    return in_flight(read("wms_movement"), read("erp_change"))
+    stock = current_stock(spark, data)
+    read = stock.sources.read
+    return in_flight(read("wms_movement"), read("erp_change"), stock.settings)
+
+
+@report
+def gap_roll_forward(spark: SparkSession, data: Data) -> DataFrame:
+    """Each key's way from its opening to its closing gap, by unposted, misposted and manual changes."""
+    stock = current_stock(spark, data)
+    read, settings = stock.sources.read, stock.settings
+    return roll_gaps_forward(
+        stock.comparison,
+        clean_movements(read("wms_movement"), settings),
+        change_deltas(read("erp_change"), read("erp_location")),
+        item_lookup(read("erp_alias"), read("erp_item"), settings),
+        settings,
+    )

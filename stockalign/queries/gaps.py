@@ -5,73 +5,72 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockalign.operators import gaps, repairs
-from stockalign.queries.common import current_stock, report
-from stockalign.settings import DEFAULTS
+from stockalign.queries.common import Data, current_stock, report
 
 
 @report
-def stock_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """Both systems compared in both directions, one row per key, so that the figures can be totalled."""
-    return current_stock(spark, data_dir).comparison
+    return current_stock(spark, data).comparison
 
 
 @report
-def unmatched_key_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_key_diagnosis(spark: SparkSession, data: Data) -> DataFrame:
     """For each key that only one system has, how close the other comes to having it."""
-    stock = current_stock(spark, data_dir)
-    return gaps.diagnose_unmatched(stock.comparison, stock.erp_lines, DEFAULTS.regulated_depots)
+    stock = current_stock(spark, data)
+    return gaps.diagnose_unmatched(stock.comparison, stock.erp_lines, stock.settings.regulated_depots)
 
 
 @report
-def gap_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Record accuracy, surplus and shortage by category and lot mode, with all subtotals."""
-    return gaps.gap_rollup(current_stock(spark, data_dir).comparison)
+    return gaps.gap_rollup(current_stock(spark, data).comparison)
 
 
 @report
-def top_gap_skus(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def top_gap_skus(spark: SparkSession, data: Data, count: int = 100) -> DataFrame:
     """The skus with the largest discrepancies in each category, each with its worst lot."""
-    return gaps.top_gap_skus(current_stock(spark, data_dir).comparison, count)
+    return gaps.top_gap_skus(current_stock(spark, data).comparison, count)
 
 
 @report
-def gap_pareto_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_pareto_classes(spark: SparkSession, data: Data) -> DataFrame:
     """All discrepant keys ranked and classed A, B or C, to order the recount work."""
-    return gaps.pareto_classes(current_stock(spark, data_dir).comparison)
+    return gaps.pareto_classes(current_stock(spark, data).comparison)
 
 
 @report
-def gap_cause_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_cause_split(spark: SparkSession, data: Data) -> DataFrame:
     """Each sku's discrepancy split into wrong category, wrong lot and stock really missing or extra."""
-    return gaps.split_gap_causes(current_stock(spark, data_dir).comparison)
+    return gaps.split_gap_causes(current_stock(spark, data).comparison)
 
 
 @report
-def recount_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def recount_sample(spark: SparkSession, data: Data, seed: int = 0) -> DataFrame:
     """A reproducible, stratified random sample of keys for a physical recount, with weights."""
-    return gaps.recount_sample(current_stock(spark, data_dir).comparison, seed)
+    return gaps.recount_sample(current_stock(spark, data).comparison, seed)
 
 
 @report
-def quality_mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_mapping_suggestions(spark: SparkSession, data: Data) -> DataFrame:
     """The ERP category that each unmapped quality code seems to stand for, going by the gaps."""
-    stock = current_stock(spark, data_dir)
-    return gaps.suggest_quality_mappings(stock.wms_stock, stock.comparison, DEFAULTS.unmapped_category)
+    stock = current_stock(spark, data)
+    return gaps.suggest_quality_mappings(stock.wms_stock, stock.comparison, stock.settings.unmapped_category)
 
 
 @report
-def reclassification_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def reclassification_moves(spark: SparkSession, data: Data) -> DataFrame:
     """ERP transfers between a sku's lots and categories that cancel surpluses against shortages."""
-    return repairs.reclassification_moves(current_stock(spark, data_dir).comparison)
+    return repairs.reclassification_moves(current_stock(spark, data).comparison)
 
 
 @report
-def lotless_fallback_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def lotless_fallback_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """Unmatched lots set against the other system's lotless stock of the same sku and category."""
-    return repairs.lotless_fallback(current_stock(spark, data_dir).comparison)
+    return repairs.lotless_fallback(current_stock(spark, data).comparison)
 
 
 @report
-def lot_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def lot_typo_candidates(spark: SparkSession, data: Data) -> DataFrame:
     """Each ERP-only lot with the warehouse-only lot that is most likely the same one mistyped."""
-    return repairs.lot_typo_candidates(current_stock(spark, data_dir).comparison)
+    return repairs.lot_typo_candidates(current_stock(spark, data).comparison)

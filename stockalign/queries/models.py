@@ -8,40 +8,38 @@ from stockalign.models import gap_persistence
 from stockalign.models.item_type import predict_item_types
 from stockalign.models.linkage import link_residuals
 from stockalign.models.segments import segment_skus
-from stockalign.plans.archive import Archive
-from stockalign.queries.common import current_stock, report
+from stockalign.queries.common import Data, current_archive, current_stock, report
 from stockalign.scratch import scratch_folder
-from stockalign.settings import DEFAULTS
-from stockalign.sources.parquet import ParquetSources
 
 
 @report
-def gap_persistence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_persistence_model(spark: SparkSession, data: Data) -> DataFrame:
     """The second-to-last night's gaps, each with its predicted chance to persist and whether it did."""
-    archive = Archive(ParquetSources(spark, data_dir))
+    archive = current_archive(spark, data)
     return gap_persistence.backtest(archive.compare(), archive.nights, scratch_folder(spark, "persistence-model"))
 
 
 @report
-def gap_persistence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_persistence_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """The latest night's gaps, each with its chance to be still there on the night to come."""
-    archive = Archive(ParquetSources(spark, data_dir))
+    archive = current_archive(spark, data)
     return gap_persistence.forecast(archive.compare(), archive.nights, scratch_folder(spark, "persistence-model"))
 
 
 @report
-def item_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_type_model(spark: SparkSession, data: Data) -> DataFrame:
     """Each item's known type, if it has one, and the type that its depots suggest."""
-    return predict_item_types(current_stock(spark, data_dir).erp_lines, DEFAULTS.regulated_depots)
+    stock = current_stock(spark, data)
+    return predict_item_types(stock.erp_lines, stock.settings.regulated_depots)
 
 
 @report
-def sku_gap_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def sku_gap_segments(spark: SparkSession, data: Data) -> DataFrame:
     """Each sku's shares of balanced and discrepant keys, and the segment of similar skus that it is in."""
-    return segment_skus(current_stock(spark, data_dir).comparison)
+    return segment_skus(current_stock(spark, data).comparison)
 
 
 @report
-def residual_link_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_link_model(spark: SparkSession, data: Data) -> DataFrame:
     """One-to-one pairs of an ERP-only and a warehouse-only key that are probably the same goods."""
-    return link_residuals(current_stock(spark, data_dir).comparison)
+    return link_residuals(current_stock(spark, data).comparison)

@@ -2,93 +2,95 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockalign.operators import scenarios
 from stockalign.operators.allocate import DEPOT_KEY, allocate, withdrawal_demands
-from stockalign.operators.reconcile import reconcile, reconcile_with_flags
-from stockalign.operators.regulate import regulate, regulate_legacy, with_balance_after
+from stockalign.operators.reconcile import reconcile
+from stockalign.operators.regulate import regulate_legacy, with_balance_after
 from stockalign.plans.stock import Stock
-from stockalign.queries.common import current_stock, report
+from stockalign.queries.common import Data, current_stock, report
 from stockalign.schemas import KEY, WITHDRAWAL_PREFIX
-from stockalign.settings import DEFAULTS
 
 
 def _legacy_regulation(stock: Stock) -> DataFrame:
-    unsummed = reconcile(stock.wms_rows, stock.erp_lines, DEFAULTS.regulated_depots, DEFAULTS.flows)
-    return regulate_legacy(unsummed, DEFAULTS.withdrawal_rules)
+    stock.settings.reject("the legacy arithmetic", "needs_flags")
+    unsummed = reconcile(stock.wms_rows, stock.erp_lines, stock.settings.regulated_depots, stock.settings.flows)
+    return regulate_legacy(unsummed, stock.settings.regulation_rules)
 
 
 @report
-def reconciliation_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation_by_key(spark: SparkSession, data: Data) -> DataFrame:
     """The reconciliation over all four depots with warehouse stock summed per key, as regulation needs it."""
-    return current_stock(spark, data_dir).key_reconciliation
+    return current_stock(spark, data).key_reconciliation
 
 
 @report
-def withdrawal_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def withdrawal_allocation(spark: SparkSession, data: Data) -> DataFrame:
     """Each depot's withdrawal spread over its ERP lines, largest first, without overdrawing any."""
-    stock = current_stock(spark, data_dir).with_erp_pinned()
+    stock = current_stock(spark, data).with_erp_pinned()
     takes = allocate(withdrawal_demands(stock.regulation), stock.erp_lines)
     return takes.select(*DEPOT_KEY, "line_rank", "sku_erp", "qty_erp", "demand", "take")
 
 
 @report
-def post_regulation_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_regulation_balance(spark: SparkSession, data: Data) -> DataFrame:
     """The ERP stock and the gap that will remain once the withdrawals are booked."""
-    return with_balance_after(current_stock(spark, data_dir).regulation).select(
-        *KEY, "item_type", "qty_wms", "stock_total", "withdraw_total", "stock_after", "gap_after"
-    )
+    balances = with_balance_after(current_stock(spark, data).regulation)
+    shown = (*KEY, "item_type", "qty_wms", "stock_total", "withdraw_total", "stock_after", "gap_after")
+    return balances.select([name for name in shown if name in balances.columns])
 
 
 @report
-def regulation_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+def regulation_as_coded(spark: SparkSession, data: Data) -> DataFrame:
     """The withdrawals of the legacy arithmetic, whose sign is the opposite of the documented rule."""
-    legacy = _legacy_regulation(current_stock(spark, data_dir))
+    legacy = _legacy_regulation(current_stock(spark, data))
     withdrawals = [name for name in legacy.columns if name.startswith(WITHDRAWAL_PREFIX)]
     return legacy.select("sku", "lot", "quality", "item_type", "category", "gap", *withdrawals)
 
 
 @report
-def legacy_update_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def legacy_update_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """The units that the legacy and the documented arithmetic export, per key and depot."""
-    stock = current_stock(spark, data_dir).with_both_pinned()
+    stock = current_stock(spark, data).with_both_pinned()
     return scenarios.compare_with_legacy(_legacy_regulation(stock), stock.regulation, stock.erp_lines)
 
 
 @report
-def regulation_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def regulation_by_flags(spark: SparkSession, data: Data) -> DataFrame:
     """A regulation whose depots are chosen by the preprocessing flags instead of the item type.
 
     A key with stock in the flagged depot gives from there first, and a purchase order's lot gives from
     the order depot before depot 100. Each key has one row, so items of any type, or none, are covered.
     """
-    stock = current_stock(spark, data_dir)
-    compared = reconcile_with_flags(stock.wms_stock, stock.flagged_erp_lines, DEFAULTS.regulated_depots)
-    return regulate(compared, DEFAULTS.flag_rules)
+    stock = current_stock(spark, data)
+    return Stock(stock.sources, replace(stock.settings, regulate_by_flags=True)).regulation
 
 
 @report
-def depot_priority_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def depot_priority_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """What each depot gives if depot 100 is drawn on first, and what if depot 150 is."""
-    stock = current_stock(spark, data_dir).with_erp_pinned()
-    rule_sets = {
-        f"{depot}_FIRST": scenarios.with_depot_first(DEFAULTS.withdrawal_rules, depot) for depot in ("100", "150")
-    }
+    stock = current_stock(spark, data).with_erp_pinned()
+    rules = stock.settings.regulation_rules
+    rule_sets = {f"{depot}_FIRST": scenarios.with_depot_first(rules, depot) for depot in ("100", "150")}
     return scenarios.compare_rule_sets(stock.key_reconciliation, stock.erp_lines, rule_sets)
 
 
 @report
-def surplus_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def surplus_breakdown(spark: SparkSession, data: Data) -> DataFrame:
     """Per key, how much of the ERP's surplus the update file removes, and why the rest stays."""
-    stock = current_stock(spark, data_dir).with_both_pinned()
-    return scenarios.surplus_breakdown(stock.comparison, stock.regulation, stock.erp_lines, DEFAULTS.withdrawal_rules)
+    stock = current_stock(spark, data).with_both_pinned()
+    rules = stock.settings.regulation_rules
+    return scenarios.surplus_breakdown(stock.comparison, stock.regulation, stock.erp_lines, rules)
 
 
 @report
-def regulation_convergence(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+def regulation_convergence(spark: SparkSession, data: Data, limit: int = 5) -> DataFrame:
     """What each key loses if regulation is repeated on the corrected stock until it settles."""
-    stock = current_stock(spark, data_dir)
+    stock = current_stock(spark, data)
+    stock.settings.reject("repeated regulation", "needs_flags")
     return scenarios.regulate_repeatedly(
-        stock.wms_stock, stock.erp_lines, DEFAULTS.regulated_depots, DEFAULTS.withdrawal_rules, limit
+        stock.wms_stock, stock.erp_lines, stock.settings.regulated_depots, stock.settings.regulation_rules, limit
     )

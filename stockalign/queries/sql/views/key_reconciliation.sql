@@ -6,6 +6,6 @@ SELECT
     coalesce(e.stock_400, 0) AS stock_400,
     coalesce(e.stock_100 + e.stock_150 + e.stock_200 + e.stock_400, 0) AS stock_total,
     w.qty_wms - stock_total AS gap
-FROM (SELECT sku, lot, category, sum(qty_wms) AS qty_wms FROM wms_rows GROUP BY ALL) w
+FROM regulated_keys w
 LEFT JOIN erp_depot_stocks e
     ON e.sku = w.sku AND e.lot IS NOT DISTINCT FROM w.lot AND e.category = w.category AND e.is_regulated

@@ -5,70 +5,71 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stockalign.operators import allocate, extract, reconcile
-from stockalign.queries.common import current_stock, report, source_table
+from stockalign.queries.common import Data, current_stock, report
 from stockalign.schemas import KEY
-from stockalign.settings import DEFAULTS, NO_LOT, WITH_LOT
+from stockalign.settings import NO_LOT, WITH_LOT
 
 
-def _reconcile_lot_mode(spark: SparkSession, data_dir: str, lot_mode: str) -> DataFrame:
-    stock = current_stock(spark, data_dir)
-    flows = [flow for flow in DEFAULTS.flows if flow.lot_mode == lot_mode]
-    return reconcile.reconcile(stock.wms_rows, stock.erp_lines, DEFAULTS.reconciled_depots, flows)
+def _reconcile_lot_mode(spark: SparkSession, data: Data, lot_mode: str) -> DataFrame:
+    stock = current_stock(spark, data)
+    flows = [flow for flow in stock.settings.flows if flow.lot_mode == lot_mode]
+    return reconcile.reconcile(stock.wms_rows, stock.erp_lines, stock.settings.reconciled_depots, flows)
 
 
 @report
-def item_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_lookup(spark: SparkSession, data: Data) -> DataFrame:
     """The warehouse aliases and types that the extract gives each item, and how often each pair is listed."""
-    aliases, items = (source_table(spark, data_dir, name) for name in ("erp_alias", "erp_item"))
-    return extract.item_lookup(aliases, items)
+    stock = current_stock(spark, data)
+    return extract.item_lookup(stock.sources.read("erp_alias"), stock.sources.read("erp_item"), stock.settings)
 
 
 @report
-def extract_erp_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_erp_stock(spark: SparkSession, data: Data) -> DataFrame:
     """The ERP's stock per position, type and warehouse alias, before cleaning."""
-    return current_stock(spark, data_dir).erp_extract
+    return current_stock(spark, data).erp_extract
 
 
 @report
-def extract_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_purchase_orders(spark: SparkSession, data: Data) -> DataFrame:
     """The purchase orders of depot 150, as stored."""
-    return current_stock(spark, data_dir).purchase_orders
+    return current_stock(spark, data).purchase_orders
 
 
 @report
-def extract_wms_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_wms_stock(spark: SparkSession, data: Data) -> DataFrame:
     """Our warehouse stock on hand, summed per site, before cleaning."""
-    return current_stock(spark, data_dir).wms_extract
+    return current_stock(spark, data).wms_extract
 
 
 @report
-def pivot_depots(spark: SparkSession, data_dir: str) -> DataFrame:
+def pivot_depots(spark: SparkSession, data: Data) -> DataFrame:
     """The ERP side of the reconciliation: stock per key and item type, with a column per depot."""
-    depots = DEFAULTS.reconciled_depots
-    erp_lines = reconcile.in_depots(current_stock(spark, data_dir).erp_lines, depots)
+    stock = current_stock(spark, data)
+    depots = stock.settings.reconciled_depots
+    erp_lines = reconcile.in_depots(stock.erp_lines, depots)
     return reconcile.pivot_depots(erp_lines, depots, [*KEY, "item_type"])
 
 
 @report
-def reconcile_with_lot(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_with_lot(spark: SparkSession, data: Data) -> DataFrame:
     """The reconciliation of the warehouse rows that have a lot, each compared by itself."""
-    return _reconcile_lot_mode(spark, data_dir, WITH_LOT)
+    return _reconcile_lot_mode(spark, data, WITH_LOT)
 
 
 @report
-def reconcile_no_lot(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_no_lot(spark: SparkSession, data: Data) -> DataFrame:
     """The reconciliation of the lotless stock, summed per sku and category."""
-    return _reconcile_lot_mode(spark, data_dir, NO_LOT)
+    return _reconcile_lot_mode(spark, data, NO_LOT)
 
 
 @report
-def unpivot_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+def unpivot_withdrawals(spark: SparkSession, data: Data) -> DataFrame:
     """The regulation's withdrawals as one demand per key and depot, which is what gets allocated."""
-    return allocate.withdrawal_demands(current_stock(spark, data_dir).regulation)
+    return allocate.withdrawal_demands(current_stock(spark, data).regulation)
 
 
 @report
-def update_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_records(spark: SparkSession, data: Data) -> DataFrame:
     """The records that the update file would hold, without writing it."""
-    stock = current_stock(spark, data_dir).with_erp_pinned()
-    return allocate.update_records(stock.regulation, stock.erp_lines, DEFAULTS.record_constants)
+    stock = current_stock(spark, data).with_erp_pinned()
+    return allocate.update_records(stock.regulation, stock.erp_lines, stock.settings.record_constants)

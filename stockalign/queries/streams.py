@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockalign.queries.common import report
+from stockalign.queries.common import Data, current_stock, report
 from stockalign.scratch import scratch_folder
 from stockalign.sources.parquet import ParquetSources
 from stockalign.streaming.job import StreamJob
@@ -15,47 +15,50 @@ from stockalign.streaming.nightly_residuals import NightlyResiduals
 from stockalign.streaming.postings import PostingExceptions
 
 
-def _caught_up(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(ParquetSources(spark, data_dir), scratch_folder(spark, "stream")).catch_up()
+def _caught_up(job: type[StreamJob], spark: SparkSession, data: Data) -> DataFrame:
+    stock = current_stock(spark, data)
+    if not isinstance(stock.sources, ParquetSources):
+        raise ValueError("a stream needs a folder in which files arrive")
+    return job(stock.sources, scratch_folder(spark, "stream"), stock.settings).catch_up()
 
 
 @report
-def stream_movement_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_movement_ingest(spark: SparkSession, data: Data) -> DataFrame:
     """A clean table that holds each warehouse movement once, however late or often it is delivered."""
-    return _caught_up(MovementIngest, spark, data_dir)
+    return _caught_up(MovementIngest, spark, data)
 
 
 @report
-def stream_hourly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_flows(spark: SparkSession, data: Data) -> DataFrame:
     """Hourly inbound and outbound totals per site and category."""
-    return _caught_up(HourlyFlows, spark, data_dir)
+    return _caught_up(HourlyFlows, spark, data)
 
 
 @report
-def stream_live_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The discrepancies that are open after both systems' feeds."""
-    return _caught_up(LiveGaps, spark, data_dir)
+    return _caught_up(LiveGaps, spark, data)
 
 
 @report
-def stream_posting_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_posting_exceptions(spark: SparkSession, data: Data) -> DataFrame:
     """The warehouse movements that the ERP posted late, never or more than once."""
-    return _caught_up(PostingExceptions, spark, data_dir)
+    return _caught_up(PostingExceptions, spark, data)
 
 
 @report
-def stream_negative_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_negative_stock(spark: SparkSession, data: Data) -> DataFrame:
     """An alert for each movement that took a warehouse balance below zero."""
-    return _caught_up(NegativeStockAlerts, spark, data_dir)
+    return _caught_up(NegativeStockAlerts, spark, data)
 
 
 @report
-def stream_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_busy_periods(spark: SparkSession, data: Data) -> DataFrame:
     """The periods in which a sku was being handled at a site, when counting it is unsafe."""
-    return _caught_up(BusyPeriods, spark, data_dir)
+    return _caught_up(BusyPeriods, spark, data)
 
 
 @report
-def stream_nightly_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_nightly_residuals(spark: SparkSession, data: Data) -> DataFrame:
     """Each night's residuals, in whichever order the two systems' extracts arrived."""
-    return _caught_up(NightlyResiduals, spark, data_dir)
+    return _caught_up(NightlyResiduals, spark, data)

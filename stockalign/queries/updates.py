@@ -8,65 +8,76 @@ from stockalign.operators import preflight
 from stockalign.operators.extract import sum_positions
 from stockalign.operators.standardize import clean_positions
 from stockalign.operators.uploads import post_uploads
-from stockalign.plans.updates import StockBook, UpdateBatches, UploadIntake
-from stockalign.queries.common import report, source_table
+from stockalign.plans.updates import ResidualWriteOff, StockBook, UpdateBatches, UploadIntake
+from stockalign.queries.common import Data, current_stock, report
 from stockalign.queries.steps import update_records
 from stockalign.scratch import scratch_folder
 from stockalign.session import run_together
 from stockalign.sources.update_file import write_update_file
 
 
-def _valid_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    intake = UploadIntake(spark, scratch_folder(spark, "uploads"))
-    intake.run(source_table(spark, data_dir, "erp_upload"))
+def _valid_uploads(spark: SparkSession, data: Data) -> DataFrame:
+    stock = current_stock(spark, data)
+    intake = UploadIntake(spark, scratch_folder(spark, "uploads"), stock.settings)
+    intake.run(stock.sources.read("erp_upload"))
     return intake.valid.read()
 
 
 @report
-def apply_update_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_update_file(spark: SparkSession, data: Data) -> DataFrame:
     """A stored copy of the ERP's stock after the update file is booked, showing what it would overdraw."""
+    stock = current_stock(spark, data)
     folder = scratch_folder(spark, "stock-book")
     book, update_file = StockBook(spark, folder), f"{folder}/erp_update_file.csv"
     run_together(
         spark,
-        lambda: book.create(source_table(spark, data_dir, "erp_location")),
-        lambda: write_update_file(update_records(spark, data_dir), update_file),
+        lambda: book.create(stock.sources.read("erp_location")),
+        lambda: write_update_file(update_records(spark, data), update_file),
     )
     book.apply(update_file)
     return book.read()
 
 
 @report
-def update_file_batches(spark: SparkSession, data_dir: str, batch_size: int = 250) -> DataFrame:
+def residual_write_off(spark: SparkSession, data: Data) -> DataFrame:
+    """The ERP stock that the warehouse lacks altogether: written off in a second file, or held for review."""
+    return ResidualWriteOff(spark, scratch_folder(spark, "write-off")).run(current_stock(spark, data))
+
+
+@report
+def update_file_batches(spark: SparkSession, data: Data, batch_size: int = 250) -> DataFrame:
     """The manifest of the update file cut into numbered files per depot, for loading piece by piece."""
     batches = UpdateBatches(spark, scratch_folder(spark, "update-batches"))
-    batches.write(update_records(spark, data_dir), batch_size)
+    batches.write(update_records(spark, data), batch_size)
     return batches.manifest.read()
 
 
 @report
-def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_validation(spark: SparkSession, data: Data) -> DataFrame:
     """Each line of the hand-made update files with its status, and its values if it is valid."""
-    intake = UploadIntake(spark, scratch_folder(spark, "uploads"))
-    checked = intake.run(source_table(spark, data_dir, "erp_upload"))
+    stock = current_stock(spark, data)
+    intake = UploadIntake(spark, scratch_folder(spark, "uploads"), stock.settings)
+    checked = intake.run(stock.sources.read("erp_upload"))
     return checked.select("line_id", "status", "depot", "item", "loc", "lot", "units")
 
 
 @report
-def upload_posting(spark: SparkSession, data_dir: str) -> DataFrame:
+def upload_posting(spark: SparkSession, data: Data) -> DataFrame:
     """The valid hand-made withdrawals posted in order, refusing repeats and what exceeds the stock left."""
-    positions = sum_positions(clean_positions(source_table(spark, data_dir, "erp_location")))
-    return post_uploads(_valid_uploads(spark, data_dir), positions)
+    stock = current_stock(spark, data)
+    positions = sum_positions(clean_positions(stock.sources.read("erp_location")))
+    return post_uploads(_valid_uploads(spark, data), positions)
 
 
 @report
-def stale_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_withdrawals(spark: SparkSession, data: Data) -> DataFrame:
     """The update file's positions that the ERP has changed or deleted since its stock was read."""
-    locations, changes = (source_table(spark, data_dir, name) for name in ("erp_location", "erp_change"))
-    return preflight.stale_withdrawals(update_records(spark, data_dir), locations, changes)
+    stock = current_stock(spark, data)
+    locations, changes = (stock.sources.read(name) for name in ("erp_location", "erp_change"))
+    return preflight.stale_withdrawals(update_records(spark, data), locations, changes)
 
 
 @report
-def double_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_withdrawals(spark: SparkSession, data: Data) -> DataFrame:
     """The update file's positions that staff have also withdrawn from by hand."""
-    return preflight.double_withdrawals(update_records(spark, data_dir), _valid_uploads(spark, data_dir))
+    return preflight.double_withdrawals(update_records(spark, data), _valid_uploads(spark, data))

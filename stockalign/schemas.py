@@ -107,15 +107,19 @@ def _compared_amounts(depots: Iterable[str]) -> dict[str, T.DataType]:
     return dict.fromkeys(["qty_wms", *map(stock_column, depots), "stock_total", "gap"], QUANTITY)
 
 
-def reconciliation(depots: Iterable[str]) -> T.StructType:
-    """The schema of the reconciliation over these depots."""
-    return columns("sku", "lot", "quality", "item_type", "category", **_compared_amounts(depots))
+def reconciliation(depots: Iterable[str], split_by: Iterable[str] = ()) -> T.StructType:
+    """The schema of the reconciliation over these depots, with any further columns that its rows are split by."""
+    return columns("sku", "lot", "quality", "item_type", "category", *split_by, **_compared_amounts(depots))
 
 
-def regulation(depots: Iterable[str], giving_depots: Iterable[str]) -> T.StructType:
-    """The schema of the regulation that compares ``depots`` and withdraws from ``giving_depots``."""
+def regulation(depots: Iterable[str], giving_depots: Iterable[str], traits: Iterable[str]) -> T.StructType:
+    """The schema of the regulation that compares ``depots`` and withdraws from ``giving_depots``.
+
+    ``traits`` are the columns of the ERP lines that its rules go by.
+    """
     amounts = ["surplus", *map(withdrawal_column, giving_depots), "withdraw_total"]
-    return columns(*KEY, "item_type", **_compared_amounts(depots), **dict.fromkeys(amounts, QUANTITY))
+    described = {name: FLAGGED_ERP_LINES[name].dataType for name in traits}
+    return columns(*KEY, **described, **_compared_amounts(depots), **dict.fromkeys(amounts, QUANTITY))
 
 
 def require_columns(table: DataFrame, names: Iterable[str], description: str) -> None:

@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stockalign.sources.files import FileSystem
+
+# A local property of the Spark context, which the threads of ``run_together`` inherit.
+_SCOPE_PROPERTY = "stockalign.scratch.scope"
+
 
 def _checkpoint_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``, made ready for use. Only local mode may go without one."""
@@ -21,7 +28,21 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing else uses, among this application's files in the shared folder."""
-    return f"{_checkpoint_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    application = f"{_checkpoint_folder(spark)}/{spark.sparkContext.applicationId}"
+    return f"{spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or application}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put a block's scratch tables in a new folder, and remove that afterwards. For steps that repeat without end."""
+    context, folder = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        FileSystem(spark, folder).remove(folder)
 
 
 def pin(rows: DataFrame) -> DataFrame:

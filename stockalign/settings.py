@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, is_dataclass, replace
 from pathlib import Path
 from typing import Any, get_args, get_origin, get_type_hints
 
-from stockalign.schemas import KEY
+from stockalign.schemas import CATEGORIZED_WMS_ROWS, FLAGGED_ERP_LINES, FLAGS, KEY, TEXT
 
 WITH_LOT = "with_lot"
 NO_LOT = "no_lot"
@@ -33,6 +33,12 @@ def check_lot_mode(lot_mode: str) -> None:
         raise ValueError(f"lot mode must be one of {LOT_MODES}, not {lot_mode!r}")
 
 
+def _require_among(description: str, names: Iterable[str], allowed: Iterable[str]) -> None:
+    allowed = set(allowed)
+    if unknown := set(names) - allowed:
+        raise ValueError(f"{description} must be among {sorted(allowed)}, not {sorted(unknown)}")
+
+
 @dataclass(frozen=True)
 class Flow:
     """How the rows of one lot mode are matched between the two systems.
@@ -42,17 +48,25 @@ class Flow:
         match_on: the columns that must be equal in both systems.
         sum_wms: whether warehouse rows are summed per ``match_on`` before they are compared.
         split_by: ERP columns whose values each get a row of their own in the reconciliation.
+        erp_value: the ERP column that is summed per depot.
+        depot_column: the ERP column whose values the reconciled depots are.
+        wms_value: the warehouse column that is compared with those sums, and shown as ``qty_wms``.
     """
 
     lot_mode: str
     match_on: tuple[str, ...] = KEY
     sum_wms: bool = False
     split_by: tuple[str, ...] = ("item_type",)
+    erp_value: str = "qty_erp"
+    depot_column: str = "depot"
+    wms_value: str = "qty_wms"
 
     def __post_init__(self) -> None:
         check_lot_mode(self.lot_mode)
         if not self.match_on or not set(self.match_on) <= set(KEY):
             raise ValueError(f"match_on must name one or more of {KEY}, not {self.match_on}")
+        if len({*self.split_by, *KEY}) < len(self.split_by) + len(KEY):
+            raise ValueError(f"split_by must name other columns than {KEY}, each once, not {self.split_by}")
 
     @property
     def key(self) -> tuple[str, ...]:
@@ -85,6 +99,7 @@ class WithdrawalRule:
     def __post_init__(self) -> None:
         if not self.depots or len(set(self.depots)) != len(self.depots):
             raise ValueError(f"a rule must list one or more depots, each once, not {self.depots}")
+        _require_among("a rule's flags", self.flags, FLAGS)
 
 
 @dataclass(frozen=True)
@@ -113,6 +128,9 @@ class Settings:
     flagged_depots: tuple[str, ...] = ("400",)
     quality_categories: Mapping[str, str] = field(default_factory=QUALITY_CATEGORIES.copy)
     unmapped_category: str = "UNMAPPED"
+    # Unless the rules are used, an ERP line's category is its location.
+    use_category_rules: bool = False
+    unmapped_erp_category: str = "UNMAPPED_ERP"
     category_rules: tuple[CategoryRule, ...] = (
         CategoryRule(("100", "150", "400"), "STOCK", "STOCK"),
         CategoryRule(("100", "400"), "NDISP", "NDISP"),
@@ -133,6 +151,8 @@ class Settings:
         WithdrawalRule(("STOCK", "NDISP"), ("400",), item_types=("A06",)),
         WithdrawalRule(("DES", "DEF"), ("200",)),
     )
+    # By flags, a key is regulated as a whole, whatever its item types, and by these rules instead.
+    regulate_by_flags: bool = False
     flag_rules: tuple[WithdrawalRule, ...] = (
         WithdrawalRule(("STOCK", "NDISP"), ("400", "150", "100"), flags=("in_flagged_depot", "is_po_lot")),
         WithdrawalRule(("STOCK", "NDISP"), ("400", "100", "150"), flags=("in_flagged_depot",)),
@@ -145,6 +165,52 @@ class Settings:
     def __post_init__(self) -> None:
         if not self.flows or not self.residual_flows:
             raise ValueError("the reconciliation and the residuals each need at least one flow")
+        self._check_flows()
+        self._check_rules()
+
+    def _check_flows(self) -> None:
+        erp_codes = [column.name for column in FLAGGED_ERP_LINES if column.dataType == TEXT]
+        wms_numbers = [column.name for column in CATEGORIZED_WMS_ROWS if column.dataType != TEXT]
+        for flow in self.flows:
+            _require_among("a flow's split_by and depot_column", [*flow.split_by, flow.depot_column], erp_codes)
+            _require_among("a flow's erp_value", [flow.erp_value], set(FLAGGED_ERP_LINES.names) - set(erp_codes))
+            _require_among("a flow's wms_value", [flow.wms_value], wms_numbers)
+        if any(flow != Flow(flow.lot_mode, flow.match_on) for flow in self.residual_flows):
+            raise ValueError("a residual flow compares no quantities, so it takes only lot_mode and match_on")
+        for flows in (self.flows, self.residual_flows):
+            if len({flow.lot_mode for flow in flows}) < len(flows):
+                raise ValueError("two flows of one lot mode would report its rows twice")
+
+    def _check_rules(self) -> None:
+        for depots in (self.reconciled_depots, self.regulated_depots):
+            if len(set(depots)) < len(depots):
+                raise ValueError(f"a depot is listed twice in {depots}")
+        for rule in self.regulation_rules:
+            _require_among("a rule's depots", rule.depots, self.regulated_depots)
+        if any(rule.item_types for rule in self.flag_rules):
+            raise ValueError("flag_rules regulate all item types of a key together, so they cannot name any")
+        if self.unmapped_erp_category in (self.unmapped_category, *self.quality_categories.values()):
+            raise ValueError("unmapped_erp_category must be one that no warehouse row can have")
+
+    @property
+    def regulation_rules(self) -> tuple[WithdrawalRule, ...]:
+        """The withdrawal rules that are in force."""
+        return self.flag_rules if self.regulate_by_flags else self.withdrawal_rules
+
+    @property
+    def needs_flags(self) -> bool:
+        """Whether regulation depends on the ERP lines' flags."""
+        return self.regulate_by_flags or any(rule.flags for rule in self.withdrawal_rules)
+
+    @property
+    def compares_flags(self) -> bool:
+        """Whether a flow sums one of the ERP lines' flags."""
+        return any(flow.erp_value in FLAGS for flow in self.flows)
+
+    def reject(self, job: str, *options: str) -> None:
+        """Raise ``ValueError`` if one of the options is on, for a job that cannot carry them out."""
+        if chosen := [option for option in options if getattr(self, option)]:
+            raise ValueError(f"{job} cannot work with {chosen}")
 
     def updated(self, overrides: Mapping[str, Any]) -> Settings:
         """Return a copy with overrides that are given as plain lists, mappings and scalars."""
@@ -173,9 +239,9 @@ def _typed(name: str, kind: Any, value: Any) -> Any:
     return value
 
 
-def load_settings(*paths: str | Path) -> Settings:
-    """Lay TOML files over the defaults; a later file wins over an earlier one."""
-    settings = DEFAULTS
+def load_settings(*paths: str | Path, base: Settings = DEFAULTS) -> Settings:
+    """Lay TOML files over the base settings; a later file wins over an earlier one."""
+    overrides: dict[str, Any] = {}
     for path in paths:
-        settings = settings.updated(tomllib.loads(Path(path).read_text(encoding="utf-8")))
-    return settings
+        overrides |= tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    return base.updated(overrides)

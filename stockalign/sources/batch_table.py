@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stockalign.functions.quantities import total
+from stockalign.functions.text import clean_text
 from stockalign.operators.bloom import RowFilter, keys_of
 from stockalign.operators.relational import join_on, union_all
 from stockalign.schemas import BOOLEAN, LONG, conform, extended
 from stockalign.sources.files import SUCCESS_MARKER, FileSystem
 from stockalign.sources.parquet import MissingTableError, replacing_writer
 
+_MANIFEST = "_folders.json"
+
+# Part of the layout of stored tables, like the hash function: those written with another number cannot be read.
+_BUCKETS = 16
+
 
 class _Span(NamedTuple):
     """The batches whose changes one folder holds: a single one, or several after a compaction."""
@@ -31,13 +38,16 @@ class _Span(NamedTuple):
 class BatchTable:
     """The starting rows and each batch of changes in a folder of their own, resolved when they are read.
 
-    A batch costs a write of just its own rows. It counts once its folder is complete, so a job that
-    stops halfway leaves the table as it was, and a batch that is offered again is ignored. Nothing is
-    removed here; folders outside ``current_folders`` are left to the owner's retention policy.
+    A batch costs a write of just its own rows. It counts once a short manifest lists its folder, so a
+    job that stops halfway leaves the table as it was, and a batch that is offered again is ignored.
+    Superseded folders stay for a while, for readers that are still at work. Then this object removes
+    those that it wrote itself; the few that an earlier start left are up to the folder's owner.
 
     Attributes:
         key: a batch replaces all earlier rows of each key that it names. Without a key it only adds rows.
         partition_by: columns that the files of each folder are divided by.
+        bucket_by: a code column, part of any key. The files are divided by a hash of the clean code,
+            so that a few codes can be read without the others.
         compact_after: how many folders there may be before the newer ones are merged into one.
     """
 
@@ -46,11 +56,13 @@ class BatchTable:
     schema: StructType
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
     compact_after: int = 30
+    _written: set[_Span] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def last_batch(self) -> int | None:
         """The number of the newest complete batch, or ``None`` if nothing is stored."""
-        return next((span.last for span in self._spans()), None)
+        return max((span.last for span in self._listed()), default=None)
 
     def next_batch(self) -> int:
         """The number after the newest complete batch; the table must have been created."""
@@ -66,7 +78,7 @@ class BatchTable:
 
     def current_folders(self) -> list[str]:
         """The folders that make up the table now."""
-        return [self._folder(span) for span in self._spans()]
+        return [self._folder(span) for span in _covering(self._listed())]
 
     def create(self, rows: DataFrame, batch: int = 0) -> None:
         """Store the starting rows, unless the table exists already."""
@@ -96,73 +108,108 @@ class BatchTable:
         sums = [total(name).alias(name) for name in self.schema.names if name not in self.key]
         self.commit(batch, union_all([self.look_up(entries), entries]).groupBy(*self.key).agg(*sums))
 
-    def read(self, before: int | None = None, only: RowFilter | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch.
+    def read(
+        self, before: int | None = None, only: RowFilter | None = None, near: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows, or the rows as they were before one of the latest batches.
 
         ``only`` filters the rows as they are scanned, ahead of the join that drops the replaced ones.
+        With ``near``, just the buckets of the codes in its ``bucket_by`` column are scanned at all.
         """
-        return self._live(self._resolved(list(self._spans(before)), only))
+        in_reach = F.lit(True)
+        if near is not None and self.bucket_by:
+            in_reach = F.col("bucket").isin(near.agg(F.collect_set(self._bucket())).first()[0])
+        return self._live(self._resolved(_covering(self._listed(), before), in_reach, only))
 
     def look_up(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of the keys that occur in ``wanted``. The rest of the table is scanned but not shuffled."""
-        return self.read(before, only=keys_of(wanted, self.key))
+        """The rows of the keys that occur in ``wanted``. The rest of their buckets is scanned but not shuffled."""
+        return self.read(before, only=keys_of(wanted, self.key), near=wanted)
 
     def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one committed batch brought."""
+        """The rows that one of the latest committed batches brought."""
         return self._live(self._scan([_Span(batch, batch)]))
 
     @cached_property
     def _files(self) -> FileSystem:
         return FileSystem(self.spark, self.path)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(clean_text(self.bucket_by)), F.lit(_BUCKETS))
+
     def _folder(self, span: _Span) -> str:
         return f"{self.path}/batch={span.last}/since={span.first}"
 
-    def _spans(self, before: int | None = None) -> Iterator[_Span]:
-        """The fewest complete folders that cover all batches, newest first."""
-        covered_from = math.inf if before is None else before
-        for last in sorted(map(int, self._files.partitions(self.path, "batch")), reverse=True):
-            if last >= covered_from:
-                continue
-            for first in sorted(map(int, self._files.partitions(f"{self.path}/batch={last}", "since"))):
-                span = _Span(first, last)
-                if self._files.exists(f"{self._folder(span)}/{SUCCESS_MARKER}"):
-                    covered_from = first
-                    yield span
-                    break
+    def _listed(self) -> list[_Span]:
+        """The complete folders, oldest first. They are only searched for if the manifest is lost."""
+        if self._files.exists(f"{self.path}/{_MANIFEST}"):
+            return [_Span(*span) for span in json.loads(self._files.read_bytes(f"{self.path}/{_MANIFEST}"))]
+        spans = (
+            _Span(int(first), last)
+            for last in sorted(map(int, self._files.partitions(self.path, "batch")))
+            for first in self._files.partitions(f"{self.path}/batch={last}", "since")
+        )
+        return [span for span in spans if self._files.exists(f"{self._folder(span)}/{SUCCESS_MARKER}")]
 
     def _compact(self) -> None:
         """Merge folders, but rewrite an old one only once the newer ones together have grown as large."""
-        spans = list(self._spans())
+        spans = _covering(self._listed())
         if len(spans) <= self.compact_after:
             return
         sizes = [self._files.size(self._folder(span)) for span in spans]
         oldest = max(index for index, size in enumerate(sizes) if index == 1 or size <= sum(sizes[:index]))
-        merged = self._resolved(spans[: oldest + 1])
+        merged = self._resolved(spans[: oldest + 1], F.lit(True))
         if oldest == len(spans) - 1:
             merged = merged.where("NOT is_retired")
         self._write(_Span(spans[oldest].first, spans[0].last), merged)
 
     def _write(self, span: _Span, entries: DataFrame) -> None:
+        earlier, divided_by = self._listed(), list(self.partition_by)
         stored = entries.select(*self.schema.names, "is_retired")
-        if self.partition_by:
-            stored = stored.hint("rebalance", *self.partition_by)
-        replacing_writer(stored).parquet(self._folder(span), partitionBy=list(self.partition_by) or None)
+        if self.bucket_by:
+            stored, divided_by = stored.withColumn("bucket", self._bucket()), [*divided_by, "bucket"]
+        if divided_by:
+            stored = stored.hint("rebalance", *divided_by)
+        replacing_writer(stored).parquet(self._folder(span), partitionBy=divided_by or None)
+        self._written.add(span)
+        self._list_and_expire([*earlier, span])
+
+    def _list_and_expire(self, spans: list[_Span]) -> None:
+        current = set(_covering(spans))
+        expired = set([span for span in spans if span not in current][: -2 * self.compact_after])
+        listed = [span for span in spans if span not in expired]
+        self._files.replace_text(f"{self.path}/{_MANIFEST}", json.dumps(listed))
+        for span in expired & self._written:
+            self._files.remove(self._folder(span))
+            self._written.remove(span)
+            if not self._files.names(batch_folder := f"{self.path}/batch={span.last}"):
+                self._files.remove(batch_folder)
 
     def _scan(self, spans: Sequence[_Span]) -> DataFrame:
-        schema = extended(self.schema, is_retired=BOOLEAN, batch=LONG)
+        schema = extended(self.schema, is_retired=BOOLEAN, batch=LONG, bucket=LONG)
         if not spans:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(nulls).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, spans))
 
-    def _resolved(self, spans: Sequence[_Span], only: RowFilter | None = None) -> DataFrame:
+    def _resolved(self, spans: Sequence[_Span], in_reach: Column, only: RowFilter | None = None) -> DataFrame:
         """Each key's entries from the newest folder that names it."""
-        entries = self._scan(spans) if only is None else only(self._scan(spans))
+        entries = self._scan(spans).where(in_reach)
+        if only is not None:
+            entries = only(entries)
         if not self.key or len(spans) < 2:
             return entries
-        newest = self._scan(spans[:-1]).groupBy(*self.key).agg(F.max("batch").alias("newest"))
+        newest = self._scan(spans[:-1]).where(in_reach).groupBy(*self.key).agg(F.max("batch").alias("newest"))
         return join_on(entries, newest, self.key, "left").where(F.col("batch") == F.coalesce("newest", "batch"))
 
     def _live(self, entries: DataFrame) -> DataFrame:
         return entries.where("NOT is_retired").select(*self.schema.names)
+
+
+def _covering(spans: Sequence[_Span], before: int | None = None) -> list[_Span]:
+    """The fewest of the folders that cover all batches, newest first."""
+    chosen, covered_from = [], math.inf if before is None else before
+    for span in sorted(spans, key=lambda span: (-span.last, span.first)):
+        if span.last < covered_from:
+            chosen.append(span)
+            covered_from = span.first
+    return chosen

@@ -13,8 +13,6 @@ from pyspark.sql import SparkSession
 # Spark leaves this marker in a folder once all of a write's tasks have committed.
 SUCCESS_MARKER = "_SUCCESS"
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class FileSystem:
     """The file system that holds ``location``."""
@@ -24,7 +22,8 @@ class FileSystem:
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._hadoop_class("fs.Path")
         self._fs = self._path(location).getFileSystem(self._conf)
-        if self._fs.getScheme() == "file":
+        self._is_local = self._fs.getScheme() == "file"
+        if self._is_local:
             self._fs = self._fs.getRawFileSystem()
 
     def exists(self, path: str) -> bool:
@@ -63,24 +62,20 @@ class FileSystem:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())
 
-    def concatenate(self, target: str, parts: Sequence[str]) -> None:
-        """Make the new file ``target`` of the parts, which are used up.
+    def replace_text(self, path: str, text: str) -> None:
+        """Write a small UTF-8 file so that no reader sees it half written."""
+        self.write_text(f"{path}.next", text)
+        self.publish(f"{path}.next", path)
 
-        File systems such as HDFS relink the blocks without moving any data. On others the bytes are
-        streamed through a fixed buffer.
-        """
-        joined, sources = self._path(target), [self._path(part) for part in parts if self.size(part)]
-        if sources and self._can_relink(joined):
-            self._fs.create(joined, False).close()
-            self._fs.concat(joined, _java_array(self._path, sources))
-            return
-        with closing(self._fs.create(joined, False)) as output:
-            for source in sources:
-                with closing(self._fs.open(source)) as part:
-                    self._hadoop_class("io.IOUtils").copyBytes(part, output, _COPY_BUFFER_BYTES)
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller has made itself, with all that is in it."""
+        self._fs.delete(self._path(folder), True)
 
     def publish(self, finished: str, target: str) -> None:
         """Rename a finished file to ``target`` in place of an earlier one, so none is seen half written."""
+        # A local rename replaces its target anyway, and leaves Hadoop's checksum file behind.
+        if self._is_local and self._fs.rename(self._path(finished), self._path(target)):
+            return
         rename = self._hadoop_class("fs.Options$Rename")
         context = self._hadoop_class("fs.FileContext").getFileContext(self._fs.getUri(), self._conf)
         context.rename(self._path(finished), self._path(target), _java_array(rename, [rename.OVERWRITE]))
@@ -93,10 +88,7 @@ class FileSystem:
         try:
             yield folder.toString()
         finally:
-            self._fs.delete(folder, True)
-
-    def _can_relink(self, path: JavaObject) -> bool:
-        return self._fs.hasPathCapability(path, "fs.capability.paths.concat")
+            self.remove(folder.toString())
 
     def _hadoop_class(self, name: str) -> JavaClass:
         return getattr(self._jvm, f"org.apache.hadoop.{name}")

@@ -15,7 +15,7 @@ _OUTDATED_MARKER = "_OUTDATED"
 
 
 class MissingTableError(FileNotFoundError):
-    """A stored table that a step depends on is absent or only partly written."""
+    """A stored table that a step depends on is absent, only partly written or outdated."""
 
 
 class Sources(Protocol):
@@ -64,17 +64,24 @@ class ParquetTable:
     spark: SparkSession
     path: str
     schema: StructType
+    written_by: str = "the step that writes it"
 
     def write(self, rows: DataFrame) -> None:
         """Store the rows in place of any earlier ones."""
         replacing_writer(schemas.conform(rows, self.schema)).parquet(self.path)
 
     def read(self) -> DataFrame:
-        """The stored rows; raises ``MissingTableError`` rather than return a part of them."""
-        if not self.is_complete():
-            raise MissingTableError(f"{self.path} is missing or incomplete; run the step that writes it")
+        """The stored rows; raises ``MissingTableError`` rather than return a part of them, or outdated ones."""
+        if not self.is_current():
+            state = "outdated" if self.is_complete() else "missing or incomplete"
+            raise MissingTableError(f"{self.path} is {state}; run {self.written_by}")
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def check_columns(self) -> None:
+        """Raise ``ValueError`` if the stored files lack a declared column, which Spark would read as all null."""
+        stored = self.spark.read.parquet(self.path)
+        schemas.require_columns(stored, self.schema.names, f"{self.path} was stored under other settings and")
+
     def is_complete(self) -> bool:
         """Whether the last write ran to its end."""
         return self._has_marker(SUCCESS_MARKER)
@@ -84,7 +91,7 @@ class ParquetTable:
         return self.is_complete() and not self._has_marker(_OUTDATED_MARKER)
 
     def mark_outdated(self) -> None:
-        """Note that the table is due to be rewritten. It stays readable, and the next write clears the note."""
+        """Note that the table is due to be rewritten. It cannot be read until the next write clears the note."""
         if self.is_complete():
             FileSystem(self.spark, self.path).write_text(f"{self.path}/{_OUTDATED_MARKER}", "")
 

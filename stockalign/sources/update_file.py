@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockalign.functions.records import record_fields
+from stockalign.functions.records import as_record, record_fields
 from stockalign.operators.ordering import running_totals
+from stockalign.operators.relational import named
 from stockalign.schemas import UPDATE_RECORDS, conform
+from stockalign.scratch import store
 from stockalign.sources.files import FileSystem
 from stockalign.sources.parquet import replacing_writer
 
+# A file that must no longer be loaded gets this at the end of its name.
+OUTDATED_SUFFIX = ".outdated"
+
 _HEADER = ",".join(UPDATE_RECORDS.names)
 
+# A quote that stays open for more lines than this is taken to be a stray one.
+_MOST_LINES_PER_RECORD = 10_000
+
 # Inner quotes are doubled, an empty text is nothing between two commas, and spaces are data.
 _CSV_OPTIONS = {
+    "header": True,
+    "compression": "none",
+    "maxRecordsPerFile": 0,
     "encoding": "UTF-8",
     "lineSep": "\n",
     "escape": '"',
@@ -29,23 +40,50 @@ _CSV_OPTIONS = {
 def write_update_file(records: DataFrame, path: str) -> None:
     """Write the records as one CSV file with a header, in place of an earlier file.
 
-    The tasks format and write their parts in parallel; the file system then joins the parts.
+    The records are formatted in parallel. A file is one stream of bytes, so one task then writes them out.
     """
     files = FileSystem(records.sparkSession, path)
+    lines = conform(records, UPDATE_RECORDS).select(as_record(UPDATE_RECORDS.names).alias("line")).repartition(1)
+    header = F.when(F.monotonically_increasing_id() == 0, _HEADER)
     with files.staging_folder(beside=path) as staging:
-        folder = f"{staging}/parts"
-        conform(records, UPDATE_RECORDS).write.options(**_CSV_OPTIONS).csv(folder, compression="none")
-        parts = [f"{folder}/{name}" for name in files.names(folder) if name.startswith("part-")]
-        files.write_text(f"{folder}/header", _HEADER + "\n")
-        files.concatenate(f"{folder}/whole", [f"{folder}/header", *parts])
-        files.publish(f"{folder}/whole", path)
+        writer = lines.select(F.concat_ws("\n", header, "line")).write.option("maxRecordsPerFile", 0)
+        writer.text(f"{staging}/file", compression="none", lineSep="\n")
+        _publish(files, f"{staging}/file", path)
+
+
+def write_update_file_each(records: DataFrame, column: str, paths: Mapping[str, str]) -> None:
+    """In one pass, write a file like that of ``write_update_file`` for each listed value of a column."""
+    if not paths:
+        return
+    any_path = next(iter(paths.values()))
+    files = FileSystem(records.sparkSession, any_path)
+    with files.staging_folder(beside=any_path) as staging:
+        write_update_files(records, f"{staging}/files", [column], order=column)
+        for value, path in paths.items():
+            _publish(files, f"{staging}/files/{column}={value}", path)
 
 
 def write_update_files(records: DataFrame, folder: str, file_key: Sequence[str], order: str) -> None:
     """Replace the folder with one CSV file per value of ``file_key``, each sorted by ``order``."""
     arranged = records.repartition(*file_key).sortWithinPartitions(*file_key, order)
     writer = replacing_writer(arranged.select(*UPDATE_RECORDS.names, *file_key)).partitionBy(*file_key)
-    writer.options(**_CSV_OPTIONS, maxRecordsPerFile=0).csv(folder, header=True, compression="none")
+    writer.options(**_CSV_OPTIONS).csv(folder)
+
+
+def _publish(files: FileSystem, folder: str, path: str) -> None:
+    """Move the one file that a task wrote into the folder to the path; a bare header if there was no record."""
+    parts = [f"{folder}/{name}" for name in files.names(folder) if name.startswith("part-")]
+    finished = next(filter(files.size, parts), None)
+    if finished is None:
+        files.write_text(finished := f"{folder}/header", _HEADER + "\n")
+    files.publish(finished, path)
+
+
+def withdraw_update_file(spark: SparkSession, path: str) -> None:
+    """Rename the file, if there is one, so that nobody loads it any more."""
+    files = FileSystem(spark, path)
+    if files.exists(path):
+        files.publish(path, path + OUTDATED_SUFFIX)
 
 
 def read_update_file(spark: SparkSession, path: str) -> DataFrame:
@@ -56,7 +94,7 @@ def read_update_file(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.text(path, lineSep="\n")
     if not lines.where(_has_unpaired_quote()).isEmpty():
-        lines = _rejoined(lines)
+        lines = _rejoined(_numbered(lines), path)
     records = lines.where(F.col("value") != _HEADER)
     split = records.withColumn("fields", record_fields(F.col("value"), len(UPDATE_RECORDS)))
     damaged = F.raise_error(F.concat(F.lit(f"damaged record in {path}: "), "value"))
@@ -69,16 +107,29 @@ def read_update_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _has_unpaired_quote() -> Column:
-    return F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1
+    return F.col("value").contains('"') & (F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add each line's ``number``, from 1, without sorting them. One row per block of the file is broadcast."""
+    # Another scan might cut the file into other blocks, so the lines are stored with their places.
+    place = named(block=F.col("_metadata.file_block_start"), id=F.monotonically_increasing_id())
+    placed = store(lines.select("value", *place))
+    blocks = placed.groupBy("block").agg(*named(last_id=F.max("id"), lines=F.count("*")))
+    blocks = running_totals(blocks, [], ["block"], last_number=F.col("lines"))
+    number = F.col("last_number") - (F.col("last_id") - F.col("id"))
+    return placed.join(F.broadcast(blocks), "block").select("value", number.alias("number"))
 
 
-def _rejoined(lines: DataFrame) -> DataFrame:
+def _rejoined(lines: DataFrame, path: str) -> DataFrame:
     """One row per record. A record that spans lines begins and ends on a line with an unpaired quote."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    marked = lines.select("value", place.alias("place"), _has_unpaired_quote().alias("is_edge"))
-    counted = running_totals(marked, [], ["place"], edges=F.col("is_edge").cast("int"))
-    is_fragment = F.col("is_edge") | (F.col("edges").bitwiseAND(1) == 1)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    records = counted.where(is_fragment).groupBy(F.ceil(F.col("edges") / 2))
-    joined = records.agg(F.array_join(in_order, "\n").alias("value"))
-    return counted.where(~is_fragment).select("value").union(joined.select("value"))
+    edges = running_totals(lines.where(_has_unpaired_quote()).select("number"), [], ["number"], edge=F.lit(1))
+    spans = store(edges.groupBy(F.ceil(F.col("edge") / 2)).agg(*named(first=F.min("number"), last=F.max("number"))))
+    is_closed = (F.col("last") - F.col("first")).between(1, _MOST_LINES_PER_RECORD)
+    if stray := spans.where(~is_closed).agg(F.min("first")).first()[0]:
+        raise ValueError(f"damaged record in {path}: the quote on line {stray} is not closed")
+
+    fragments = spans.select("first", F.explode(F.sequence("first", "last")).alias("number"))
+    in_order = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
+    joined = lines.join(fragments, "number").groupBy("first").agg(F.array_join(in_order, "\n").alias("value"))
+    return lines.join(fragments, "number", "left_anti").select("value").union(joined.select("value"))

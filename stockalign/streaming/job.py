@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from stockalign.operators.feeds import clean_movements
 from stockalign.operators.relational import union_all
+from stockalign.scratch import scratch_scope
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.batch_table import BatchTable
 from stockalign.sources.parquet import ParquetSources
@@ -47,7 +48,7 @@ class StreamJob(ABC):
         sources: ParquetSources,
         folder: str,
         settings: Settings = DEFAULTS,
-        max_bytes_per_batch: int = 64 << 30,
+        max_bytes_per_batch: int = 1 << 30,
     ) -> None:
         self.spark = sources.spark
         self.sources = sources
@@ -100,11 +101,9 @@ class StreamJob(ABC):
         """The stream of clean warehouse movements, each once."""
         return clean_movements(self.feed("wms_movement"), self.settings)
 
-    def table(
-        self, name: str, schema: StructType, key: Sequence[str] = (), partition_by: Sequence[str] = ()
-    ) -> BatchTable:
-        """A table in the job's folder."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, key, partition_by)
+    def table(self, name: str, schema: StructType, **layout: str | Sequence[str]) -> BatchTable:
+        """A table in the job's folder; ``layout`` holds further attributes of ``BatchTable``."""
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, **layout)
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
         # Spark counts micro-batches from 0, which in a table is the number of the starting rows.
@@ -115,7 +114,8 @@ class StreamJob(ABC):
         else:
             self.arrivals.commit(batch, rows)
         if not self.result.has_batch(batch):
-            self.refresh(batch)
+            with scratch_scope(self.spark):
+                self.refresh(batch)
 
 
 def interleaved(**streams: DataFrame) -> DataFrame:

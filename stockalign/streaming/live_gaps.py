@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from stockalign import schemas
 from stockalign.operators import compare, extract
+from stockalign.operators.classify import with_configured_category
 from stockalign.operators.feeds import MOVEMENTS
 from stockalign.operators.standardize import standardize_erp
 from stockalign.plans.mirrors import ErpMirror
@@ -15,7 +16,6 @@ from stockalign.plans.stock import Stock
 from stockalign.schemas import KEY, columns
 from stockalign.session import run_together
 from stockalign.sources.batch_table import BatchTable
-from stockalign.sources.parquet import ParquetTable
 from stockalign.streaming.job import StreamJob, interleaved, rows_of
 
 
@@ -46,14 +46,14 @@ class LiveGaps(StreamJob):
         return ErpMirror(self.spark, self.folder)
 
     @cached_property
-    def lookup(self) -> ParquetTable:
+    def lookup(self) -> BatchTable:
         """Each item's aliases and types."""
-        return ParquetTable(self.spark, f"{self.folder}/item_lookup", extract.ITEM_LOOKUP)
+        return self.table("item_lookup", extract.ITEM_LOOKUP, bucket_by="item")
 
     @cached_property
     def tallies(self) -> BatchTable:
         """Both systems' totals for every key, also a balanced one."""
-        return self.table("tallies", compare.TALLIES, key=KEY)
+        return self.table("tallies", compare.TALLIES, key=KEY, bucket_by="sku")
 
     @cached_property
     def journal(self) -> BatchTable:
@@ -67,26 +67,27 @@ class LiveGaps(StreamJob):
         run_together(
             self.spark,
             lambda: self.erp.create(read("erp_location")),
-            lambda: self.lookup.write(extract.item_lookup(read("erp_alias"), read("erp_item"), self.settings)),
+            lambda: self.lookup.create(extract.item_lookup(read("erp_alias"), read("erp_item"), self.settings)),
         )
         held = compare.wms_tallies(Stock(self.sources, self.settings).wms_stock)
-        self.tallies.create(compare.sum_tallies([held, self._erp_tallies(self.erp.positions())]))
+        self.tallies.create(compare.sum_tallies([held, self._erp_tallies(self.erp.positions(), self.lookup.read())]))
         self.result.create(compare.discrepant(compare.with_status(self.tallies.read())))
 
     def refresh(self, batch: int) -> None:
         arrived = self.arrivals.read_batch(batch)
         self.erp.merge(rows_of("change", arrived), batch)
+        lookup = self.lookup.read(near=self.erp.changed_in(batch))
         differences = [
             compare.wms_tallies(rows_of("movement", arrived).withColumnRenamed("qty", "qty_wms")),
-            self._erp_tallies(self.erp.replaced_in(batch), sign=-1),
-            self._erp_tallies(self.erp.changed_in(batch).where("NOT is_deleted")),
+            self._erp_tallies(self.erp.replaced_in(batch), lookup, sign=-1),
+            self._erp_tallies(self.erp.changed_in(batch).where("NOT is_deleted"), lookup),
         ]
         self.journal.commit(batch, compare.sum_tallies(differences))
         self.tallies.add_up(self.journal)
         touched = self.tallies.read_batch(batch)
         self.result.commit(batch, compare.discrepant(compare.with_status(touched)), retire=touched)
 
-    def _erp_tallies(self, positions: DataFrame, sign: int = 1) -> DataFrame:
+    def _erp_tallies(self, positions: DataFrame, lookup: DataFrame, sign: int = 1) -> DataFrame:
         extracted = extract.in_extracted_depots(positions, self.settings)
-        lines = standardize_erp(extract.describe_positions(extracted, self.lookup.read()))
+        lines = with_configured_category(standardize_erp(extract.describe_positions(extracted, lookup)), self.settings)
         return compare.erp_tallies(lines, self.settings.regulated_depots, sign=sign)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stockalign.functions.quantities import total
 from stockalign.functions.times import micros, micros_between, period_start
 from stockalign.operators.bloom import roughly_keys_of
-from stockalign.operators.feeds import MOVEMENTS
+from stockalign.operators.feeds import MOVEMENTS, earliest
 from stockalign.operators.relational import join_on, named, union_all
 from stockalign.schemas import LONG, QUANTITY, TEXT, TIMESTAMP, columns
 from stockalign.sources.batch_table import BatchTable
@@ -85,6 +85,7 @@ class BusyPeriods(MovementIngest):
         reach = movements.groupBy(*_HANDLED).agg(*named(first=F.min("moved_at"), last=F.max("moved_at")))
         distance = F.greatest(micros_between("ended_at", "first"), micros_between("last", "started_at"))
         stored = self.result.read(only=roughly_keys_of(movements, _HANDLED))
+        stored = stored.where(F.col("ended_at") >= earliest(movements, "moved_at", less=self.pause))
         nearby = join_on(stored, reach, _HANDLED).where(distance <= micros(self.pause))
         pieces = union_all([nearby.select(*_PERIODS.names), bursts(movements, self.pause)])
         self.result.commit(batch, unite_periods(pieces, self.pause), retire=nearby)

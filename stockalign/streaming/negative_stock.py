@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockalign.operators.bloom import roughly_keys_of
+from stockalign.operators.feeds import earliest
 from stockalign.operators.ordering import running_totals
 from stockalign.operators.reconcile import sum_wms
 from stockalign.operators.relational import join_on, named, union_all
 from stockalign.plans.stock import Stock
 from stockalign.schemas import KEY, LONG, QUANTITY, TEXT, TIMESTAMP, columns
 from stockalign.sources.batch_table import BatchTable
-from stockalign.sources.parquet import ParquetTable
 from stockalign.streaming.movements import MovementIngest
 
 _ALERTS = columns(
@@ -30,7 +30,8 @@ class NegativeStockAlerts(MovementIngest):
     """Keeps one alert per movement that takes its key's balance from zero or more to below zero.
 
     A late movement shifts every later balance of its key. Each key in a batch is therefore replayed
-    from its earliest new movement on, and its alerts from that time are replaced.
+    from its earliest new movement on, and its alerts from that time are replaced. The replay starts
+    from the current balance less the replayed movements, so older movements are not read.
     """
 
     name = "negative_stock"
@@ -40,25 +41,28 @@ class NegativeStockAlerts(MovementIngest):
         return self.table("negative_stock_alerts", _ALERTS, key=["movement_id"])
 
     @cached_property
-    def opening(self) -> ParquetTable:
-        """The balance of each key before the first movement."""
-        return ParquetTable(self.spark, f"{self.folder}/opening_balances", columns(*KEY, qty=QUANTITY))
+    def balances(self) -> BatchTable:
+        """The balance of each key after all movements so far."""
+        return self.table("balances", columns(*KEY, qty=QUANTITY), key=KEY, bucket_by="sku")
 
     def prepare(self) -> None:
-        if not self.opening.is_complete():
-            balances = sum_wms(Stock(self.sources, self.settings).wms_stock)
-            self.opening.write(balances.withColumnRenamed("qty_wms", "qty"))
+        if self.balances.last_batch() is None:
+            opening = sum_wms(Stock(self.sources, self.settings).wms_stock)
+            self.balances.create(opening.withColumnRenamed("qty_wms", "qty"))
 
     def refresh(self, batch: int) -> None:
+        self.balances.add_up(self.arrivals)
         arrived = self.arrivals.read_batch(batch)
         touched = arrived.groupBy(*KEY).agg(F.min("moved_at").alias("replay_from"))
         is_replayed = F.col("moved_at") >= F.col("replay_from")
         nearby = roughly_keys_of(arrived, KEY)
 
-        # All that lies before the replay collapses into one entry without a time, which sorts first.
-        history = join_on(nearby(union_all([self.opening.read(), self.arrivals.read()])), touched, KEY)
-        turn = [F.when(is_replayed, F.col(name)).alias(name) for name in ("moved_at", "movement_id")]
-        entries = history.groupBy(*KEY, *turn).agg(F.sum("qty").alias("qty"))
+        movements = self.arrivals.read().select(*KEY, "moved_at", "movement_id", "qty")
+        recent = movements.where(F.col("moved_at") >= earliest(arrived, "moved_at"))
+        replayed = join_on(nearby(recent), touched, KEY).where(is_replayed).drop("replay_from")
+        # The balance before the replay is one entry without a time, which sorts first.
+        undone = union_all([self.balances.read_batch(batch), replayed.select(*KEY, (-F.col("qty")).alias("qty"))])
+        entries = union_all([replayed, undone.groupBy(*KEY).agg(F.sum("qty").alias("qty"))])
 
         disputed = join_on(self.result.read(only=nearby), touched, KEY).where(is_replayed)
         self.result.commit(batch, crossings_below_zero(entries), retire=disputed)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from stockalign import schemas
 from stockalign.functions.times import is_one_of
+from stockalign.operators.classify import with_configured_category
 from stockalign.operators.nightly import NIGHT_KEY, archive_dates, archived_erp_lines, archived_wms_rows
 from stockalign.operators.reconcile import as_residuals
 from stockalign.operators.relational import not_matching, union_all
@@ -30,7 +31,7 @@ class NightlyResiduals(StreamJob):
     name = "nightly_residuals"
 
     def stream(self) -> DataFrame:
-        erp_lines = archived_erp_lines(self.feed("erp_snapshot"))
+        erp_lines = with_configured_category(archived_erp_lines(self.feed("erp_snapshot")), self.settings)
         wms_keys = archived_wms_rows(self.feed("wms_snapshot"), self.settings).select(*NIGHT_KEY)
         return union_all([erp_lines.withColumn("is_erp", F.lit(True)), wms_keys.withColumn("is_erp", F.lit(False))])
 

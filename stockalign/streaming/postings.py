@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockalign.functions.times import micros, micros_between
 from stockalign.operators.bloom import keys_of
+from stockalign.operators.feeds import within_ids_of
 from stockalign.operators.relational import join_on, named, union_all
 from stockalign.schemas import BOOKED_QUANTITY, LONG, TEXT, TIMESTAMP, columns, extended
 from stockalign.sources.batch_table import BatchTable
@@ -44,11 +45,16 @@ class PostingExceptions(StreamJob):
 
     def refresh(self, batch: int) -> None:
         arrived = self.arrivals.read_batch(batch)
-        events = union_all([arrived, self.arrivals.read(before=batch, only=keys_of(arrived, ["movement_id"]))])
+        in_range, named_in_batch = within_ids_of(arrived), keys_of(arrived, ["movement_id"])
+
+        def concerned(rows: DataFrame) -> DataFrame:
+            return named_in_batch(rows.where(in_range))
+
+        events = union_all([arrived, self.arrivals.read(before=batch, only=concerned)])
         is_posting = F.col("changed_at").isNotNull()
         movements = events.where(~is_posting).select(*_MOVEMENT.names)
         exceptions = posting_exceptions(movements, events.where(is_posting), self.tolerance)
-        self.result.commit(batch, exceptions, retire=self.result.look_up(arrived))
+        self.result.commit(batch, exceptions, retire=self.result.read(only=concerned))
 
 
 def posting_exceptions(movements: DataFrame, postings: DataFrame, tolerance: timedelta) -> DataFrame:

@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
@@ -108,6 +109,32 @@ def failing_commit(table: BatchTable) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def executions(spark: SparkSession) -> Iterator[list[JavaObject]]:
+    """A list that afterwards holds Spark's record of every query that the block ran, stored steps included."""
+    records, drain = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus().waitUntilEmpty
+
+    def next_id() -> int:
+        drain()
+        return records.executionsList().last().executionId() + 1 if records.executionsCount() else 0
+
+    found, first = [], next_id()
+    yield found
+    found += [record.get() for record in map(records.execution, range(first, next_id())) if record.isDefined()]
+
+
+def files_per_scan(spark: SparkSession, execution: JavaObject) -> Iterator[tuple[str, int]]:
+    """The description of each file scan of one of the ``executions``, with the number of files that it read."""
+    records = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    measured = as_java(records.executionMetrics(execution.executionId()))
+    values = {pair.getKey(): pair.getValue() for pair in measured.entrySet()}
+    for node in as_java(records.planGraph(execution.executionId()).allNodes()):
+        for metric in as_java(node.metrics()) if node.name().startswith("Scan") else ():
+            if metric.name() == "number of files read":
+                yield node.desc(), int(values.get(metric.accumulatorId(), 0))
+
+
 def selected_cases(request: pytest.FixtureRequest) -> list[dict]:
     """The parameters of the selected tests that use the requesting fixture."""
     return [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]

@@ -6,12 +6,12 @@ from dataclasses import replace
 
 import pytest
 
-from stockalign import AlignmentRun, ParquetSources, Settings, cli, load_settings
+from stockalign import AlignmentRun, ParquetSources, RunAudit, Settings, Stock, cli, load_settings
 from stockalign.plans.alignment import ALL_STAGES, UPDATE_FILE
 from stockalign.queries.catalog import QUERIES
-from stockalign.settings import Flow, RecordConstants, WithdrawalRule
+from stockalign.settings import DEFAULTS, WITH_LOT, Flow, RecordConstants, WithdrawalRule
 from stockalign.sources.parquet import MissingTableError
-from tests.support import bag, defined_result
+from tests.support import bag, defined_result, write_tables
 
 
 class Limited:
@@ -57,6 +57,63 @@ def test_a_partly_written_table_is_not_read_but_replaced(spark, odd_dir, tmp_pat
     assert bag(run.control_totals()) == bag(defined_result("default_run", odd_dir))
 
 
+def one_lot(spark, folder, held, activity="ACT"):
+    """An ordered lot, of which the ERP has 6 in depot 100, 4 in depot 150, and 1 unavailable there."""
+    places = [("100", "STOCK", 6), ("150", "STOCK", 4), ("150", "NDISP", 1)]
+    tables = {
+        "erp_location": [("I", depot, location, "L", qty) for depot, location, qty in places],
+        "erp_item": [("I", "A01")],
+        "erp_po": [("150", "L")],
+        "wms_unit": [(activity, "S1", "020", "I", quality, "L", qty) for quality, qty in held.items()],
+    }
+    return ParquetSources(spark, write_tables(folder, **tables))
+
+
+def test_yesterday_s_withdrawals_are_never_exported_after_today_s_comparison(spark, tmp_path):
+    AlignmentRun(one_lot(spark, tmp_path / "first", {"STD": 2}), str(tmp_path)).run(ALL_STAGES)
+    run = AlignmentRun(one_lot(spark, tmp_path / "second", {"STD": 9, "CAT": 0}), str(tmp_path))
+    run.run()
+    assert not (tmp_path / "erp_update_file.csv").exists()
+    for attempt in (lambda: run.run(["export"]), lambda: run.resume(["export"]), run.summary):
+        with pytest.raises(MissingTableError, match="stock_regulation is outdated; run the regulation stage"):
+            attempt()
+    with pytest.raises(MissingTableError, match="run the export stage"):
+        run.read(UPDATE_FILE)
+
+    run.run(["regulation", "export"])
+    assert bag(run.update_file_changes().drop("item", "lot")) == bag(
+        [("100", "STOCK", 6, 1, "CHANGED"), ("150", "STOCK", 2, 0, "DROPPED"), ("150", "NDISP", 0, 1, "NEW")]
+    )
+
+
+@pytest.mark.parametrize(
+    ("changes", "expected"),
+    [
+        ({"regulate_by_flags": True}, [("150", "STOCK", 4), ("100", "STOCK", 1), ("150", "NDISP", 1)]),
+        ({"withdrawal_rules": DEFAULTS.flag_rules}, [("150", "STOCK", 4), ("100", "STOCK", 1), ("150", "NDISP", 1)]),
+        ({"use_category_rules": True}, [("100", "STOCK", 5)]),
+    ],
+)
+def test_flags_and_category_rules_reach_the_update_file(spark, tmp_path, changes, expected):
+    sources, settings = one_lot(spark, tmp_path / "sources", {"STD": 5, "CAT": 0}), Settings(**changes)
+    AlignmentRun(sources, str(tmp_path), settings).run(["extraction", "preprocessing"])
+    for stage in ("regulation", "export"):
+        run = AlignmentRun(Limited(spark, sources.folder), str(tmp_path), settings)
+        run.run([stage])
+    assert bag(run.read(UPDATE_FILE).select("WHLO", "WHSL", "STQI")) == bag(expected)
+
+
+def test_a_flow_names_its_own_value_depot_and_splitting_columns(spark, tmp_path):
+    flow = Flow(WITH_LOT, ("sku", "lot"), split_by=("depot",), erp_value="is_po_lot", depot_column="category")
+    sources = one_lot(spark, tmp_path, {"STD": 5})
+    settings = Settings(flows=(flow,), reconciled_depots=("STOCK", "NDISP"))
+    run = AlignmentRun(sources, str(tmp_path), settings)
+    run.run()
+    for rows in (run.read("stock_reconciliation"), Stock(sources, settings).reconciliation):
+        ordered_lines = rows.select("depot", "stock_STOCK", "stock_NDISP", "gap")
+        assert bag(ordered_lines) == bag([("100", 1, 0, 4), ("150", 1, 1, 3)])
+
+
 def test_an_unknown_stage_is_rejected(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="stages"):
         AlignmentRun(ParquetSources(spark, odd_dir), str(tmp_path)).run(["loading"])
@@ -65,11 +122,12 @@ def test_an_unknown_stage_is_rejected(spark, odd_dir, tmp_path):
 def test_settings_files_are_laid_over_each_other(tmp_path):
     base, local = tmp_path / "base.toml", tmp_path / "local.toml"
     base.write_text('activity = "A"\nexcluded_depots = []\n[[withdrawal_rules]]\ncategories = ["X"]\ndepots = ["1"]')
-    local.write_text('activity = "B"\n[record_constants]\ncompany = 7')
+    local.write_text('activity = "B"\nregulated_depots = ["1"]\n[record_constants]\ncompany = 7')
     assert load_settings(base, local) == replace(
         Settings(),
         activity="B",
         excluded_depots=(),
+        regulated_depots=("1",),
         withdrawal_rules=(WithdrawalRule(("X",), ("1",)),),
         record_constants=RecordConstants(company=7),
     )
@@ -85,6 +143,16 @@ def test_settings_files_are_laid_over_each_other(tmp_path):
         {"flows": [{"lot_mode": "all"}]},
         {"flows": [{"lot_mode": "no_lot", "match_on": ["site"]}]},
         {"withdrawal_rules": [{"categories": ["STOCK"], "depots": ["100", "100"]}]},
+        {"withdrawal_rules": [{"categories": ["STOCK"], "depots": ["500"]}]},
+        {"withdrawal_rules": [{"categories": ["STOCK"], "depots": ["100"], "flags": ["is_heavy"]}]},
+        {"flag_rules": [{"categories": ["STOCK"], "depots": ["100"], "item_types": ["A01"]}]},
+        {"flows": [{"lot_mode": "no_lot", "split_by": ["site"]}]},
+        {"flows": [{"lot_mode": "no_lot", "split_by": ["sku"]}]},
+        {"flows": [{"lot_mode": "no_lot", "erp_value": "depot"}]},
+        {"flows": [{"lot_mode": "no_lot", "wms_value": "weight"}]},
+        {"flows": [{"lot_mode": "no_lot"}, {"lot_mode": "no_lot"}]},
+        {"residual_flows": [{"lot_mode": "no_lot", "sum_wms": True}]},
+        {"unmapped_erp_category": "STOCK"},
     ],
 )
 def test_senseless_settings_are_rejected(overrides):
@@ -121,6 +189,31 @@ def test_command_line_stores_a_query_and_lists_them_all(command, spark, odd_dir,
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_command_line_gives_a_query_its_settings_and_parameters(command, spark, tmp_path):
+    sources, settings = one_lot(spark, tmp_path, {"STD": 3}, activity="OWN"), tmp_path / "settings.toml"
+    settings.write_text('activity = "OWN"')
+    query = ["query", "audit_depot_nonzero", "--sources", sources.folder, "--settings", settings]
+    command(*query, "--set", "depot=150", "--output", tmp_path / "result")
+    assert bag(spark.read.parquet(str(tmp_path / "result")).select("qty_wms", "stock_150")) == bag([(3, 4)])
+    with pytest.raises(SystemExit, match="depot"):
+        command(*query, "--set", "site=S1")
+
+
+def test_a_stored_run_is_traced_without_its_sources_for_as_long_as_it_is_current(command, spark, tmp_path):
+    run = AlignmentRun(one_lot(spark, tmp_path / "sources", {"STD": 3}), str(tmp_path / "run"))
+    run.run()
+    (tmp_path / "sources").rename(tmp_path / "elsewhere")
+    command("audit", run.folder, "--lot", "L", "--output", tmp_path)
+    trace = spark.read.parquet(str(tmp_path / "trace_lot")).select("source", "gap")
+    assert bag(trace) == bag([*[("erp", None)] * 3, ("wms", None), ("reconciliation", -7), ("erp_only", None)])
+
+    with pytest.raises(ValueError, match="other settings .*stock_200"):
+        RunAudit(spark, run.folder, Settings(reconciled_depots=("200",)))
+    run.tables["stock_reconciliation"].mark_outdated()
+    with pytest.raises(MissingTableError, match="run the comparison stage"):
+        command("audit", run.folder)
+
+
 def test_command_line_runs_the_archive_jobs_and_a_stream(command, odd_dir, tmp_path):
     command("backfill", "--sources", odd_dir, "--output", tmp_path, "--rerun", "2025-02-06")
     command("history", "--sources", odd_dir, "--output", tmp_path)

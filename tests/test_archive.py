@@ -5,10 +5,12 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockalign import ParquetSources
 from stockalign.operators.nightly import archive_dates
 from stockalign.plans.archive import Archive, Backfill, StockHistory
+from stockalign.plans.nightly_updates import NightlyUpdates
 from tests.support import bag, defined_result
 
 
@@ -43,3 +45,34 @@ def test_history_merged_date_by_date_equals_the_history_folded_at_once(spark, od
     history.catch_up(erp_archive)
     history.merge(erp_archive, dates[-1])
     assert bag(history.read()) == bag(defined_result("erp_stock_history", odd_dir))
+
+
+def test_history_after_a_late_night_equals_a_fresh_build(spark, odd_dir, tmp_path):
+    erp_archive, late = ParquetSources(spark, odd_dir).read("erp_snapshot"), date(2025, 2, 7)
+    history = StockHistory(spark, str(tmp_path))
+    history.catch_up(erp_archive.where(F.col("snapshot_date") != late))
+    with pytest.raises(ValueError, match="no longer has 2025-02-10, 2025-02-11"):
+        history.catch_up(erp_archive.where(F.col("snapshot_date") == late))
+    history.catch_up(erp_archive)
+    assert history.merged_dates() == archive_dates(erp_archive)
+    assert bag(history.read()) == bag(defined_result("erp_stock_history", odd_dir))
+
+
+def test_each_sound_night_gets_one_update_file_and_a_rerun_replaces_only_its_own(spark, odd_dir, tmp_path):
+    updates = NightlyUpdates(Archive(ParquetSources(spark, odd_dir)), str(tmp_path))
+    folder = tmp_path / "nightly_updates"
+    folder.mkdir()
+    (folder / "2025-02-03.csv").write_text("written before the night was found to be cut short")
+    written = updates.run()
+    assert updates.skipped == {
+        date(2025, 2, 2): "wms MISSING",
+        date(2025, 2, 3): "erp SHRUNK, wms SHRUNK",
+        date(2025, 2, 5): "erp MISSING",
+    }
+    files = {path.stem: path.stat().st_mtime_ns for path in folder.glob("*.csv")}
+    assert sorted(files) == list(map(str, written)) == ["0001-01-01", *(f"2025-02-{day:02}" for day in (6, 7, 10, 11))]
+    assert (folder / "0001-01-01.csv").read_text() == "CONO,WHLO,ITNO,WHSL,BANO,STQI,STAG,BREM,RSCD\n"
+
+    updates.run([date(2025, 2, 10)])
+    assert [path.stem for path in folder.glob("*.csv") if path.stat().st_mtime_ns != files[path.stem]] == ["2025-02-10"]
+    assert bag(updates.read()) == bag(defined_result("nightly_alignment_run", odd_dir))

@@ -10,7 +10,7 @@ from stockalign.plans.incremental import IncrementalReconciliation
 from stockalign.plans.mirrors import ErpMirror, WmsMirror
 from stockalign.schemas import SOURCES
 from tests.made_up import START, odd_tables
-from tests.support import bag, defined_result, failing_commit, frame, in_pieces
+from tests.support import bag, configured, defined_result, executions, failing_commit, files_per_scan, frame, in_pieces
 
 
 def deliveries(spark, table, count):
@@ -73,3 +73,17 @@ def test_a_batch_rewrites_only_the_skus_that_it_touches(spark, odd_dir, tmp_path
     movement = (1, START, START, "ACT", "S1", "020", " W1 ", "STD", "L1", 5)
     job.refresh(1, frame(spark, SOURCES["erp_change"], []), frame(spark, SOURCES["wms_movement"], [movement]))
     assert set(bag(job.table.read_batch(1).select("sku"))) == {("W1",)}
+
+
+def test_a_batch_of_one_sku_reads_a_small_share_of_the_stored_files(spark, small_dir, tmp_path):
+    job = IncrementalReconciliation(ParquetSources(spark, small_dir), str(tmp_path))
+    job.create()
+    change = (1, START, "I", "NEW", "100", "STOCK", "L1", 7, None)
+    movement = (1, START, START, "ACT", "S1", "020", "NEW", "STD", "L1", 5)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}), executions(spark) as steps:
+        job.refresh(1, frame(spark, SOURCES["erp_change"], [change]), frame(spark, SOURCES["wms_movement"], [movement]))
+    scans = [scan for step in steps for scan in files_per_scan(spark, step)]
+    for table in ("erp_positions", "wms_balances", "item_lookup", "alias_lookup"):
+        most_read = max(files for description, files in scans if f"{table}/batch=0" in description)
+        assert 0 < most_read <= len(list(tmp_path.glob(f"{table}/**/*.parquet"))) / 8
+    assert bag(job.read().where("sku = 'NEW'").select("gap")) == bag([(-2,)])

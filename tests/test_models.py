@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockalign import ParquetSources, Stock
 from stockalign.models import gap_persistence
@@ -15,6 +17,7 @@ from stockalign.models.segments import SHARES
 from stockalign.operators.compare import COMPARISON, STATUSES
 from stockalign.plans.archive import Archive
 from stockalign.queries import models
+from stockalign.schemas import DATE, columns
 from stockalign.settings import DEFAULTS
 from tests.support import bag, defined_result, frame
 
@@ -61,6 +64,20 @@ def test_the_forecast_covers_the_gaps_of_the_latest_night(spark, odd_dir):
     assert forecast.probability.between(0, 1).all()
 
 
+def test_the_forecast_tells_lasting_gaps_from_passing_ones(spark, tmp_path):
+    nights = [date(2025, 2, day) for day in range(1, 7)]
+    rows = [
+        (night, sku, f"L{lot}", "STOCK", 1, 2, -1, "SURPLUS")
+        for night in nights
+        for sku in ("lasting", f"only on {night}")
+        for lot in range(20)
+    ]
+    comparisons = frame(spark, StructType([*columns(snapshot_date=DATE), *COMPARISON]), rows)
+    forecast = gap_persistence.forecast(comparisons, nights, str(tmp_path / "model"))
+    chances = dict(forecast.groupBy("sku").avg("probability").collect())
+    assert chances["only on 2025-02-06"] < 0.2 < 0.8 < chances["lasting"]
+
+
 def test_item_types_beat_the_rule_of_thumb(spark, medium_dir):
     lines = defined_result("erp_extraction", medium_dir).to_pandas()
     mostly_in_400 = (lines.depot == "400").groupby(lines.sku_erp).mean() > 0.5
@@ -107,7 +124,7 @@ def test_segments_are_tighter_than_grouping_by_the_largest_share(request, spark,
     assert cost(skus.segment) <= cost(profiles.idxmax(axis=1))
 
 
-def test_linkage_recovers_planted_pairs_among_unrelated_keys(spark):
+def test_linkage_recovers_planted_pairs_among_unrelated_keys(spark, caplog):
     # Made-up keys: half of the ERP's reappear in the warehouse with up to all four fields distorted.
     dice = random.Random(0)
 
@@ -127,11 +144,20 @@ def test_linkage_recovers_planted_pairs_among_unrelated_keys(spark):
     partners = [distorted(*key, chance=1 if number < 20 else 0.3) for number, key in enumerate(booked[:600])]
     planted = {partner[:3]: (*key, *partner) for key, partner in zip(booked, partners) if partner[:3] != key[:3]}
     held = [pair[4:] for pair in planted.values()] + [fresh_key() for _ in range(600)]
+    # By quantity, another pair lies between a key and its partner that has lost its lot.
+    apart = ("APART", "LOST", "STOCK", 5000, "APART", None, "STOCK", 4000)
+    between = ("APART", "TYPO1", "STOCK", 4500, "APART", "TYPO2", "STOCK", 4750)
+    # Both of these ERP keys prefer the first one's partner.
+    first_choice = ("RIVAL", "AAAA1", "STOCK", 777, "RIVAL", "AAAA2", "STOCK", 777)
+    second_choice = ("RIVAL", "AAAA3", "STOCK", 770, "RIVAL", None, "STOCK", 700)
+    hard = {apart, between, first_choice, second_choice}
+    booked, held = booked + [pair[:4] for pair in hard], held + [pair[4:] for pair in hard]
     rows = [(*key[:3], 0, key[3], -key[3], "ERP_ONLY") for key in booked]
     rows += [(*key[:3], key[3], 0, key[3], "WMS_ONLY") for key in held]
 
     found, true = set(bag(link_residuals(frame(spark, COMPARISON, rows)).drop("probability"))), set(planted.values())
-    assert len(found & true) >= 0.97 * len(found)
+    assert hard <= found and "not settled" not in caplog.text
+    assert len(found & true) >= 0.97 * len(found - hard)
     assert len(found & true) >= 0.9 * len(true)
     assert any(all(old != new for old, new in zip(pair[:4], pair[4:])) for pair in found & true)
 

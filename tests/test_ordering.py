@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 from itertools import accumulate
@@ -19,7 +20,7 @@ from stockalign.operators.repairs import reclassification_moves
 from stockalign.queries.regulation import regulation_convergence
 from stockalign.schemas import ERP_LINES
 from stockalign.settings import DEFAULTS
-from tests.support import bag, configured, frame
+from tests.support import bag, configured, executions, frame
 
 AMOUNTS = st.decimals(-3, 9, places=1)
 
@@ -37,7 +38,7 @@ def test_running_totals_do_not_depend_on_the_number_of_slices(spark, slices):
 
     table = frame(spark, "g string, n int, amount int", dice.sample(rows, len(rows)))
     with configured(spark, {"spark.sql.shuffle.partitions": str(slices)}):
-        totals = running_totals(table, ["g"], [F.desc("n")], rank=F.lit(1), total=F.col("amount"))
+        totals = running_totals(table, ["g"], [-F.col("n")], rank=F.lit(1), total=F.col("amount"))
         assert bag(totals) == bag(expected)
 
 
@@ -48,6 +49,16 @@ def test_a_group_of_equal_rows_is_numbered_by_several_tasks(spark):
     assert ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 10_000
 
 
+def test_the_input_is_computed_once_and_its_rows_are_shuffled_once(spark):
+    rows = spark.range(1000).withColumn("payload", F.col("id").cast("string"))
+    with executions(spark) as steps:
+        running_totals(rows, [], ["id"], rank=F.lit(1)).collect()
+    plans = [step.physicalPlanDescription() for step in steps]
+    assert sum("Range" in plan for plan in plans) == 1
+    shuffles = re.findall(r"\) Exchange\nInput .*payload.*\nArguments: (\w+)", "\n".join(plans))
+    assert set(shuffles) == {"shufflepartitionidpassthrough"}
+
+
 def takes(spark, stocks, withdrawals):
     lines = [("S", item, None, "100", "STOCK", "A01", qty) for item, qty in stocks]
     schema = "sku string, lot string, category string, withdraw_100 decimal(18,6)"

@@ -17,7 +17,7 @@ from stockalign.operators.regulate import regulate
 from stockalign.queries.catalog import QUERIES
 from stockalign.schemas import KEY, POSITION
 from stockalign.settings import DEFAULTS
-from tests.support import configured
+from tests.support import configured, executions
 
 # Thresholds so low that a small table is planned like a large one.
 LIKE_A_CLUSTER = {
@@ -64,12 +64,17 @@ def lopsided(spark):
         "lot_typo_candidates",
         "in_flight_quantities",
         "nightly_extract_checks",
+        "upload_posting",
+        "gap_roll_forward",
     ],
 )
 def test_no_python_rows_no_nested_loops_and_no_window_over_everything(spark, odd_dir, plan_of, query):
-    plan = plan_of(QUERIES[query](spark, odd_dir))
+    with configured(spark, {"spark.sql.ui.explainMode": "simple"}), executions(spark) as steps:
+        last_step = plan_of(QUERIES[query](spark, odd_dir))
+    plan = "\n".join([*(step.physicalPlanDescription() for step in steps), last_step])
+    assert odd_dir in plan
     assert not re.search("EvalPython|InPandas|CartesianProduct|BroadcastNestedLoopJoin", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n(.*QueryStage.*\n)?.*Exchange SinglePartition", plan)
 
 
 def test_scope_filters_and_column_pruning_reach_the_scans(spark, odd_dir, plan_of):

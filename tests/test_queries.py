@@ -39,5 +39,8 @@ def test_query_gives_what_its_sql_definition_gives(request, results, query, fold
 @pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("query", UNDEFINED)
 def test_query_without_sql_definition_gives_only_totals_for_empty_tables(results, query, folder):
-    grand_totals = [(None, None, 0, 0, 0, 0)] if query == "approx_stock_cardinalities" else []
-    assert bag(results[query, folder].result()) == bag(grand_totals)
+    grand_totals = {
+        "approx_stock_cardinalities": [(None, None, 0, 0, 0, 0)],
+        "approx_gap_quantiles": [(None, 0, None, None, None)],
+    }
+    assert bag(results[query, folder].result()) == bag(grand_totals.get(query, []))

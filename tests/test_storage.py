@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from unittest.mock import Mock
+from dataclasses import replace
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -10,7 +11,8 @@ from stockalign import ParquetSources
 from stockalign.operators.extract import on_hand
 from stockalign.plans.screening import StockQuarantine
 from stockalign.schemas import LONG, columns
-from stockalign.scratch import scratch_folder
+from stockalign.scratch import scratch_folder, scratch_scope, store
+from stockalign.session import run_together
 from stockalign.sources.batch_table import BatchTable
 from stockalign.sources.files import FileSystem
 from stockalign.sources.parquet import MissingTableError
@@ -44,6 +46,17 @@ def test_compaction_leaves_a_large_start_alone_and_keeps_its_retired_keys_out(sp
     assert bag(table.read().where("amount < 7")) == bag([("0", 5), ("6", 6)])
 
 
+def test_a_table_does_not_age_but_removes_only_the_folders_that_it_wrote(spark, table, tmp_path):
+    replace(table).create(frame(spark, SCHEMA, [("a", 0)]))
+    for batch in range(1, 11):
+        table.commit(batch, frame(spark, SCHEMA, [(str(batch % 3), batch)]))
+    assert len(list(tmp_path.glob("table/batch=*/since=*"))) <= 8
+    assert (tmp_path / "table/batch=0/since=0").exists() and not (tmp_path / "table/batch=1").exists()
+    with patch.object(FileSystem, "names", side_effect=AssertionError("the folders were listed")):
+        assert table.last_batch() == 10
+        assert bag(table.read()) == bag([("a", 0), ("2", 8), ("0", 9), ("1", 10)])
+
+
 def test_a_repeated_batch_or_creation_is_ignored(spark, table):
     for amount in (1, 2):
         table.create(frame(spark, SCHEMA, [("a", amount)]))
@@ -53,8 +66,11 @@ def test_a_repeated_batch_or_creation_is_ignored(spark, table):
 
 def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, table, tmp_path):
     table.create(frame(spark, SCHEMA, [("a", 0)]))
-    table.commit(1, frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
-    (tmp_path / "table/batch=1/since=1/_SUCCESS").unlink()
+    with patch.object(FileSystem, "replace_text", side_effect=OSError), pytest.raises(OSError):
+        table.commit(1, frame(spark, SCHEMA, [("a", 1), ("b", 1)]))
+    assert bag(table.read()) == bag([("a", 0)])
+    for lost in ("batch=1/since=1/_SUCCESS", "_folders.json"):
+        (tmp_path / "table" / lost).unlink()
     assert bag(table.read()) == bag([("a", 0)])
     table.commit(table.next_batch(), frame(spark, SCHEMA, [("a", 2)]))
     assert bag(table.read()) == bag([("a", 2)])
@@ -82,15 +98,14 @@ def test_accepted_and_quarantined_rows_together_are_the_checked_rows(spark, odd_
         assert bag(job.accepted[source].read().select(shown)) + bag(set_aside) == bag(rows.select(shown))
 
 
-@pytest.mark.parametrize("can_relink", [True, False])
-def test_parts_are_concatenated_with_or_without_help_from_the_file_system(spark, tmp_path, monkeypatch, can_relink):
-    files = FileSystem(spark, str(tmp_path))
-    monkeypatch.setattr(files, "_can_relink", lambda path: can_relink)
-    parts = {str(tmp_path / name): text for name, text in [("b", "é,"), ("empty", ""), ("a", "z")]}
-    for path, text in parts.items():
-        files.write_text(path, text)
-    files.concatenate(str(tmp_path / "whole"), list(parts))
-    assert (tmp_path / "whole").read_text(encoding="utf-8") == "é,z"
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    lasting = store(spark.range(1))
+    with scratch_scope(spark):
+        stored = run_together(spark, lambda: store(spark.range(2)), lambda: store(spark.range(3)))
+        assert [table.count() for table in stored] == [2, 3]
+    files = FileSystem(spark, "/")
+    assert not any(files.exists(path) for table in stored for path in table.inputFiles())
+    assert lasting.count() == 1
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

@@ -6,12 +6,13 @@ import csv
 
 import pytest
 
+from stockalign import ParquetSources, Stock
 from stockalign.operators.preflight import stale_withdrawals
-from stockalign.plans.updates import StockBook, UpdateBatches
+from stockalign.plans.updates import ResidualWriteOff, StockBook, UpdateBatches
 from stockalign.schemas import SOURCES, UPDATE_RECORDS
 from stockalign.sources.update_file import read_update_file, write_update_file
 from tests.made_up import START
-from tests.support import bag, configured, frame
+from tests.support import bag, configured, frame, write_tables
 
 HEADER = "CONO,WHLO,ITNO,WHSL,BANO,STQI,STAG,BREM,RSCD\n"
 
@@ -63,6 +64,28 @@ def test_a_damaged_file_is_not_read_as_nulls(spark, tmp_path):
         read_update_file(spark, str(path)).collect()
 
 
+@pytest.mark.parametrize("closing", ["", '"'])
+def test_a_stray_quote_is_reported_without_gathering_the_lines_after_it(spark, tmp_path, closing):
+    path, sound = tmp_path / "update.csv", "100,100,A,STOCK,,1,2,ECART,X01\n"
+    path.write_text(HEADER + sound + '"' + sound * 20_000 + closing)
+    with pytest.raises(ValueError, match="quote on line 3 is not closed"):
+        read_update_file(spark, str(path))
+
+
+def test_write_offs_and_doubtful_lines_go_apart_and_replace_earlier_ones(spark, tmp_path):
+    job = ResidualWriteOff(spark, str(tmp_path))
+    for lost, regraded in ("AB", "CD"):
+        folder = write_tables(
+            tmp_path / lost,
+            erp_location=[(item, "100", "STOCK", None, "1.5") for item in (lost, regraded)],
+            erp_item=[(lost, "A01"), (regraded, "A01")],
+            wms_unit=[("ACT", "S1", "020", regraded, "BLO", None, 1)],
+        )
+        job.run(Stock(ParquetSources(spark, folder)))
+    assert bag(read_update_file(spark, job.file)) == bag([record("C")])
+    assert bag(job.review.read().select("sku", "take", "outcome")) == bag([("D", 1.5, "REGRADED")])
+
+
 def test_batches_hold_every_record_once_in_order_and_replace_earlier_ones(spark, tmp_path):
     batches = UpdateBatches(spark, str(tmp_path))
     batches.write(frame(spark, UPDATE_RECORDS, [record(depot="400")] + [record()] * 9), batch_size=2)

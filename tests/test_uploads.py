@@ -12,7 +12,7 @@ from stockalign.operators.uploads import post_uploads
 from stockalign.plans.updates import UploadIntake
 from stockalign.schemas import SOURCES
 from tests.made_up import START
-from tests.support import bag, frame
+from tests.support import bag, executions, frame
 
 LINES = {
     None: "BLANK",
@@ -41,9 +41,9 @@ def test_intake_types_the_valid_lines_and_quarantines_the_broken_ones(spark, tmp
     assert bag(intake.quarantine.read().select("file_name", "raw_line", "status")) == bag(broken)
 
 
-@pytest.mark.parametrize("queue_limit", [0, 20, 10_000])
-def test_posting_equals_one_line_after_the_other_however_long_the_queues(spark, queue_limit):
-    dice = random.Random(queue_limit)
+@pytest.mark.parametrize("seed", [0, 20, 10_000])
+def test_posting_equals_one_line_after_the_other_however_long_the_queues(spark, seed):
+    dice = random.Random(seed)
     balances = {"hot": Decimal("310.5"), "low": Decimal(9), "rich": Decimal(10**6), "none": 0, "owed": Decimal(-1)}
     stock = frame(spark, SOURCES["erp_location"], [(item, "100", "STOCK", None, qty) for item, qty in balances.items()])
     items, sizes = ["hot"] * 6 + [*balances, "unknown"], [0, 1, 2, 3, 5, 8, 13, 21, 34, 200, 400]
@@ -69,4 +69,15 @@ def test_posting_equals_one_line_after_the_other_however_long_the_queues(spark,
 
     valid = frame(spark, "uploaded_at timestamp, line_id long, file_name string, item string, units long", lines)
     valid = valid.selectExpr("*", "'100' AS depot", "'STOCK' AS loc", "string(NULL) AS lot")
-    assert bag(post_uploads(valid, stock, queue_limit)) == bag(expected)
+    assert bag(post_uploads(valid, stock)) == bag(expected)
+
+
+def test_a_queue_in_which_every_other_line_just_fails_takes_few_steps(spark):
+    sizes = [units for left in range(1000, 800, -1) for units in (1, left)]
+    lines = frame(spark, "line_id long, units long", enumerate(sizes)).selectExpr(
+        "*", "timestamp(0) AS uploaded_at", "string(line_id) AS file_name", "'' item", "'' depot", "'' loc", "'' lot"
+    )
+    with executions(spark) as steps:
+        posted = post_uploads(lines, frame(spark, SOURCES["erp_location"], [("", "", "", "", 1000)]))
+    assert bag(posted.select("units", "outcome")) == bag((n, "POSTED" if n == 1 else "REFUSED") for n in sizes)
+    assert len(steps) < 12
