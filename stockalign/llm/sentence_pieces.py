@@ -75,10 +75,10 @@ class _Model:
         return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, offsets, known, segment = array("i"), array("i", [0]), self._ids, self._segmenter.segment
-        for word in words.to_numpy(zero_copy_only=False):
+        ids, offsets, known = array("i"), array("i", [0]), self._ids
+        for pieces in self._segmenter.segment_each(words.to_numpy(zero_copy_only=False)):
             follows_unknown = False
-            for piece in segment(word):
+            for piece in pieces:
                 if piece in known:
                     ids.append(known[piece])
                 elif self._byte_ids:

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from functools import cache, lru_cache
 
-# For each boundary since the last commit: the last piece of the best path to it, and that path's score.
-Window = list[tuple[str, float]]
+# For each boundary since the last commit: the last piece of the best path to it, that path's score, and the
+# longest end of the text so far that may still grow into a piece.
+Boundary = tuple[str, float, str]
+Window = list[Boundary]
+_START: Boundary = ("", 0.0, "")
 
 # How far below the least likely piece SentencePiece scores a character that the vocabulary lacks.
 _UNKNOWN_PENALTY = 10.0
 
+# The score of a merge that the vocabulary does not have.
+_NEVER = -math.inf
+
 
 class Segmenter(ABC):
     """Finds the best path through the lattice of pieces while reading a text once, from left to right.
@@ -34,14 +41,26 @@ class Segmenter(ABC):
 
     def segment(self, text: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path, as they become certain. A character outside the vocabulary stands alone."""
+        return self._continue([_START], text)
+
+    def segment_each(self, words: Iterable[str]) -> Iterator[list[str]]:
+        """The pieces of each word. What it has in common with the word before is not read again, so sort them."""
+        window, previous = [_START], ""
+        for word in words:
+            shared = len(previous) if len(previous) < len(window) <= self.longest_piece else 0
+            while not word.startswith(previous[:shared]):
+                shared -= 1
+            window, previous = window[: shared + 1] if shared else [_START], word
+            yield list(self._continue(window, word[shared:]))
+
+    def _continue(self, window: Window, text: Iterable[str]) -> Iterator[str]:
         endings, extend = self._endings, self._extend
-        window: Window = [("", 0.0)]
-        unfinished, room = "", self.longest_piece
+        unfinished, room = window[-1][2], self.longest_piece
         for character in text:
             unfinished += character
             while unfinished and unfinished not in endings:
                 unfinished = unfinished[1:]
-            window.append(extend(window, endings[unfinished] if unfinished else (character,)))
+            window.append(extend(window, endings[unfinished] if unfinished else (character,), unfinished))
             if len(window) > room:
                 boundary = _convergence(window, len(unfinished))
                 yield from _path_to(window, boundary)
@@ -51,7 +70,7 @@ class Segmenter(ABC):
         yield from _path_to(window, len(window) - 1)
 
     @abstractmethod
-    def _extend(self, window: Window, pieces: tuple[str, ...]) -> tuple[str, float]:
+    def _extend(self, window: Window, pieces: tuple[str, ...], unfinished: str) -> Boundary:
         """The best of the paths that end with one of the pieces at the boundary after the window."""
 
 
@@ -62,9 +81,9 @@ class UnigramSegmenter(Segmenter):
         super().__init__(scores)
         self._unknown = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
 
-    def _extend(self, window: Window, pieces: tuple[str, ...]) -> tuple[str, float]:
+    def _extend(self, window: Window, pieces: tuple[str, ...], unfinished: str) -> Boundary:
         paths = ((piece, window[-len(piece)][1] + self._scores.get(piece, self._unknown)) for piece in pieces)
-        return max(paths, key=lambda path: path[1])
+        return *max(paths, key=lambda path: path[1]), unfinished
 
 
 class MergeSegmenter(Segmenter):
@@ -77,24 +96,42 @@ class MergeSegmenter(Segmenter):
 
     def __init__(self, scores: Mapping[str, float]) -> None:
         super().__init__(scores)
+        self._stages_of = cache(self._merge_stages)
         self._may_follow = lru_cache(maxsize=1 << 18)(self._stay_apart)
 
-    def _extend(self, window: Window, pieces: tuple[str, ...]) -> tuple[str, float]:
+    def _extend(self, window: Window, pieces: tuple[str, ...], unfinished: str) -> Boundary:
         for piece in pieces:
             if len(piece) == 1 or self._may_follow(window[-len(piece)][0], piece):
                 break
-        return piece, 0.0
+        return piece, 0.0, unfinished
+
+    def _merge_stages(self, piece: str) -> list[tuple[float, str, str]]:
+        """For each stage of merging a piece by itself: the next merge's score, and the first and last part so far."""
+        parts, stages = list(piece), []
+        while True:
+            scores = [self._scores.get(pair, _NEVER) for pair in map(str.__add__, parts, parts[1:])]
+            stages.append((best := max(scores, default=_NEVER), parts[0], parts[-1]))
+            if best == _NEVER:
+                return stages
+            place = scores.index(best)
+            parts[place] += parts.pop(place + 1)
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces, best rank first, gives these two pieces."""
-        parts, scores = list(left + right), self._scores
+        """Whether both pieces get merged, best score first and then leftmost, before any merge across them."""
+        rights = self._stages_of(right)
+        if rights[-1][1] != right or not left:
+            return rights[-1][1] == right
+        lefts, left_stage, right_stage = self._stages_of(left), 0, 0
         while True:
-            pairs = enumerate(map(str.__add__, parts, parts[1:]))
-            merges = [(-scores[pair], place, pair) for place, pair in pairs if pair in scores]
-            if not merges:
-                return parts[-1] == right
-            _, place, pair = min(merges)
-            parts[place : place + 2] = [pair]
+            (in_left, _, last), (in_right, first, _) = lefts[left_stage], rights[right_stage]
+            if in_left < self._scores.get(last + first, _NEVER) >= in_right:
+                return False
+            if in_left < in_right:
+                right_stage += 1
+            elif in_left > _NEVER:
+                left_stage += 1
+            else:
+                return True
 
 
 def _convergence(window: Window, reach: int) -> int:

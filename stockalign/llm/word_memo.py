@@ -13,7 +13,7 @@ ID_LISTS = pa.list_(pa.int32())
 class WordMemo:
     """Remembers the token ids of the most recently seen words, within ``max_bytes``.
 
-    ``encode_words`` gives one list of ids for each word of an array. The memo changes no result.
+    ``encode_words`` gives one list of ids for each word of a sorted array. The memo changes no result.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], max_bytes: int = 32 << 20) -> None:
@@ -30,7 +30,7 @@ class WordMemo:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         is_used = pc.is_in(self._known["word"], words)
         used = self._known.filter(is_used)
-        new_words = words.filter(pc.invert(pc.is_in(words, used["word"])))
+        new_words = words.filter(pc.invert(pc.is_in(words, used["word"]))).sort()
         recent = pa.concat_batches([used, pa.record_batch({"word": new_words, "ids": self._encode_words(new_words)})])
 
         self._known = self._known.filter(pc.invert(is_used))
