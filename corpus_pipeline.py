@@ -7,17 +7,20 @@ All but the last return the columns that they were given, whatever their names;
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockalign.llm.jaccard_join import drop_near_duplicates
-from stockalign.llm.packing import pack_pieces
+from stockalign.llm.packing import assemble_sequences, pack_pieces
 from stockalign.llm.pii import sanitize
 from stockalign.llm.quality_classifier import score_quality
 from stockalign.llm.quality_rules import apply_quality_rules
 from stockalign.llm.queries import read_table, trained_quality_model
 from stockalign.llm.tokens import tokenize_into_pieces
 from stockalign.scratch import store
+from stockalign.session import build_session
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row per piece of a document, with its token ids and its place in a sequence of 2,048 tokens.
 
     A null or empty text is just the end id, and repeated rows are each packed.
-    ``stockalign.llm.packing.assemble_sequences`` joins the pieces into the sequences themselves.
+    ``assemble_sequences`` joins the pieces into the sequences themselves.
     """
     return pack_pieces(tokenize_into_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
@@ -79,6 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: list[str] | None = None) -> None:
+    """Run all stages, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), args.tables)).write.parquet(args.output)
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """The text, and the whole row as ``document``, where no column that an operator adds can replace its own."""
     return docs.select("text", F.struct("*").alias("document"))
@@ -92,3 +104,7 @@ def _with_clean_text(judged: DataFrame) -> DataFrame:
         is_unchanged = F.col("clean_text").eqNullSafe(F.col("text"))
         document = document.withField("n_chars", F.when(is_unchanged, F.col("document.n_chars")).otherwise(length))
     return judged.select(document.alias("document")).select("document.*")
+
+
+if __name__ == "__main__":
+    main()

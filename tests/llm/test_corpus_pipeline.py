@@ -49,8 +49,15 @@ def test_a_stage_keeps_its_input_s_columns_whatever_their_names_and_values(spark
     assert found[(None,) * 5 + ("extra",) * 6] == (name in ("ngram_jaccard_join", "pii"))
 
 
-def test_the_whole_run_packs_most_documents_and_takes_empty_tables(spark, small_dir, tmp_path):
-    assert 120 < corpus_pipeline.run(spark, small_dir).where("piece = 0").count() < 180
+def test_the_command_writes_sequences_that_hold_most_documents(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([small_dir, str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences")).collect()
+    assert all(len(row.ids) == 4 * row.length <= 4 * 2048 for row in sequences)
+    assert 120 < len({piece.doc_id for row in sequences for piece in row.pieces}) < 180
+
+
+def test_empty_tables_give_no_rows(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(str(tmp_path / "documents.parquet"))
     frame(spark, "doc_id long, quality int", []).write.parquet(str(tmp_path / "labels.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
