@@ -33,6 +33,7 @@ from stockalign.session import shuffle_partitions
 _BOUNDARY_SLACK, _COSINE_SLACK = 1e-6, 1e-14
 _ROWS_PER_PRODUCT = 128
 _TILE = ("cell", "tile", "dimensions")
+_FINGERPRINT = ["first_hash", "second_hash"]
 
 
 @dataclass(frozen=True)
@@ -68,19 +69,20 @@ def link_vectors(
         raise ValueError(f"a cosine threshold lies between -1 and 1, not at {threshold}")
     identity, vector = F.col(id_col).cast("long"), F.col(vector_col)
     usable = F.when(identity.isNotNull() & _has_direction(vector), vector)
-    rows = store(vectors.groupBy(identity.alias("id")).agg(F.max(usable).alias("vector")))
-    comparable, others = rows.where("vector IS NOT NULL"), rows.where("vector IS NULL")
-    distinct, count = store_and_measure(
-        comparable.groupBy("vector").agg(*named(node=F.min("id"), copies=F.count("*"))), F.count("*")
-    )
-
-    tiles = _tiles(store(_with_cells(distinct, count, threshold, layout)), layout)
+    rows = vectors.groupBy(identity.alias("id")).agg(F.max(usable).alias("vector"))
+    # Copies find their way back to their node by 128 bits of hash, which saves shuffling the vectors again.
+    rows = store(rows.withColumns({name: F.xxhash64(F.lit(name), "vector") for name in _FINGERPRINT}))
+    comparable = rows.where("vector IS NOT NULL")
+    copies = comparable.groupBy(*_FINGERPRINT, "vector").agg(*named(node=F.min("id"), copies=F.count("*")))
+    distinct, count = store_and_measure(copies, F.count("*"))
+
+    tiles = _tiles(store(_with_cells(distinct.drop(*_FINGERPRINT), count, threshold, layout)), layout)
     # Tiles are few bytes but much work, so a stated number of tasks keeps Spark from merging them.
     per_tile = tiles.repartition(shuffle_partitions(vectors.sparkSession), *_TILE).groupBy(*_TILE)
     found = store(per_tile.applyInArrow(lambda tile: _join_tile(tile, threshold), "node long, root long, links long"))
     components = connected_components(found.where("node != root").select("node", "root"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = store(distinct.join(links.join(components, "node"), "node", "left"))
+    linked = store(distinct.drop("vector").join(links.join(components, "node"), "node", "left"))
 
     component = F.coalesce("component", "node", "id")
     outcome = named(
@@ -88,8 +90,7 @@ def link_vectors(
         component_id=component,
         kept=component.eqNullSafe(F.col("id")),
     )
-    everything = comparable.join(linked, "vector").unionByName(others, allowMissingColumns=True)
-    return everything.select(F.col("id").alias(id_col), *outcome)
+    return rows.drop("vector").join(linked, _FINGERPRINT, "left").select(F.col("id").alias(id_col), *outcome)
 
 
 def _has_direction(vector: Column) -> Column:
@@ -182,12 +183,11 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     visit_lists = tile["visits"].combine_chunks()
     visits = visit_lists.flatten().to_numpy() * len(tile) + visit_lists.value_parent_indices().to_numpy()
 
+    visitors = visitors[_may_link(directions[visitors], directions[residents], threshold)]
     links, roots, resident_directions = np.zeros(len(nodes), np.int64), np.arange(len(nodes)), directions[residents].T
     for start in range(0, len(visitors), _ROWS_PER_PRODUCT):
         strip = visitors[start : start + _ROWS_PER_PRODUCT]
         close = np.flatnonzero(directions[strip] @ resident_directions >= threshold - _COSINE_SLACK)
-        if not len(close):
-            continue
         visitor, resident = strip[close // len(residents)], residents[close % len(residents)]
         # Two vectors that visit each other's homes meet twice, and only one of those meetings counts.
         counts = (node_of[visitor] < node_of[resident]) | ~np.isin(home[visitor] * len(tile) + resident, visits)
@@ -198,6 +198,16 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": nodes, "root": nodes[roots], "links": links}).filter(links > 0)
 
 
+def _may_link(visitors: np.ndarray, residents: np.ndarray, threshold: float) -> np.ndarray:
+    """Which visitors come near a resident in single precision, with a margin beyond its worst rounding error."""
+    visitors, residents = visitors.astype(np.float32), residents.astype(np.float32).T
+    nearest = np.empty(len(visitors))
+    for start in range(0, len(visitors), _ROWS_PER_PRODUCT):
+        strip = slice(start, start + _ROWS_PER_PRODUCT)
+        nearest[strip] = (visitors[strip] @ residents).max(axis=1, initial=-np.inf)
+    return nearest >= threshold - (len(residents) + 2) * float(np.finfo(np.float32).eps)
+
+
 def _merged(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Each element's smallest connected element, once the given pairs are connected as well."""
     while (apart := roots[left] != roots[right]).any():
