@@ -2,4 +2,5 @@
 
 Nothing else in the library depends on this package. Unless an operator says otherwise, it keeps
 every row and column of its input and adds its own columns, in place of any with the same names.
+Bytes of a text that are not UTF-8 are read as U+FFFD.
 """

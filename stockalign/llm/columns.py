@@ -32,6 +32,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def valid_text(name: str) -> Column:
+    """The column as text, with U+FFFD for bytes that are not UTF-8, which crawled text can hold."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
+
+
 def text_or_empty(name: str) -> Column:
-    """The column as text, with the empty text for null."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """Like ``valid_text``, with the empty text for null."""
+    return F.coalesce(valid_text(name), F.lit(""))

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
+from stockalign.llm.columns import valid_text
 from stockalign.llm.viterbi import MergeSegmenter, Segmenter, UnigramSegmenter
 from stockalign.llm.word_memo import WordMemo
 from stockalign.llm.workers import batch_udf, read_tokenizer
@@ -38,7 +39,7 @@ class SentencePieces:
         """
         model = self._model
         encode = batch_udf(docs.sparkSession, lambda texts: model.value.encode(texts), "array<int>")
-        return docs.withColumn(ids_col, encode(docs[text_col].cast("string")))
+        return docs.withColumn(ids_col, encode(valid_text(text_col)))
 
     def decode(self, docs: DataFrame, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
         """Add the text of each list of ids, and null for null. That is the encoded text as the model normalises it.

@@ -59,6 +59,12 @@ def test_null_ids_repeated_rows_clashing_columns_and_no_rows(spark, model):
     assert model.decode(model.encode(documents(spark, []))).isEmpty()
 
 
+def test_bytes_that_are_not_utf_8_are_read_as_the_replacement_character(spark, model):
+    # The text is corrupted on purpose.
+    docs = spark.sql("SELECT string(X'61FF62') AS text")
+    assert model.decode(model.encode(docs)).select("decoded").first()[0] == "a\ufffdb"
+
+
 def made_up_scores(dice):
     pieces = ["a", "b", *("".join(dice.choices("ab", k=dice.randint(2, 4))) for _ in range(8))]
     return {piece: -dice.uniform(1, 9) for piece in pieces}
