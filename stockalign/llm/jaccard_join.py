@@ -25,6 +25,7 @@ from stockalign.operators.bloom import certainly_not_keys_of, roughly_keys_of
 from stockalign.operators.graph import connected_components
 from stockalign.operators.relational import join_on, named, union_all
 from stockalign.scratch import store, store_and_test
+from stockalign.session import shuffle_partitions
 
 # A set loads a task like this many runs, besides its own.
 _LOAD_PER_SET = 100
@@ -170,7 +171,9 @@ def _outsiders_against_all(members: DataFrame, block_load: int) -> DataFrame:
 
 def _join_tiles(members: DataFrame, least: Fraction) -> DataFrame:
     needed = members.select("circle", "tile", "label", "size", "holders", "run", "weight", "probes", "is_stored")
-    return needed.groupBy("circle", "tile").applyInArrow(lambda tile: _join_tile(tile, least), "node long, root long")
+    # Tiles are few bytes but much work, so a stated number of tasks keeps Spark from merging them.
+    dealt = needed.repartition(shuffle_partitions(members.sparkSession), "circle", "tile")
+    return dealt.groupBy("circle", "tile").applyInArrow(lambda tile: _join_tile(tile, least), "node long, root long")
 
 
 def _join_tile(tile: pa.Table, least: Fraction) -> pa.Table:
