@@ -7,7 +7,6 @@ same as its own, for unigram and for byte-pair models without user-defined symbo
 from __future__ import annotations
 
 import re
-from array import array
 from functools import cached_property
 
 import numpy as np
@@ -18,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from stockalign.llm.columns import valid_text
 from stockalign.llm.viterbi import MergeSegmenter, Segmenter, UnigramSegmenter
-from stockalign.llm.word_memo import WordMemo
+from stockalign.llm.word_memo import WordMemo, id_lists
 from stockalign.llm.workers import batch_udf, read_tokenizer
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -76,19 +75,19 @@ class _Model:
         return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, offsets, known = array("i"), array("i", [0]), self._ids
-        for pieces in self._segmenter.segment_each(words.to_numpy(zero_copy_only=False)):
-            follows_unknown = False
-            for piece in pieces:
-                if piece in known:
-                    ids.append(known[piece])
-                elif self._byte_ids:
-                    ids.extend(self._byte_ids[byte] for byte in piece.encode())
-                elif not follows_unknown:
-                    ids.append(self._file.unk_id())
-                follows_unknown = piece not in known
-            offsets.append(len(ids))
-        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
+        return id_lists(map(self._piece_ids, self._segmenter.segment_each(words.to_numpy(zero_copy_only=False))))
+
+    def _piece_ids(self, pieces: list[str]) -> list[int]:
+        ids, known, follows_unknown = [], self._ids, False
+        for piece in pieces:
+            if piece in known:
+                ids.append(known[piece])
+            elif self._byte_ids:
+                ids += [self._byte_ids[byte] for byte in piece.encode()]
+            elif not follows_unknown:
+                ids.append(self._file.unk_id())
+            follows_unknown = piece not in known
+        return ids
 
     @cached_property
     def _file(self) -> SentencePieceProcessor:

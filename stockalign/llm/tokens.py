@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from stockalign.llm.columns import text_or_empty
-from stockalign.llm.word_memo import ID_LISTS, WordMemo
+from stockalign.llm.word_memo import WordMemo, id_lists
 from stockalign.llm.workers import prepare_workers, read_tokenizer
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -87,32 +87,9 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens."""
-        if self._drops_white_space:
+        if _drops_white_space(self._tokenizer):
             return self._memo.encode(pc.ascii_split_whitespace(texts))
-        return pa.array(map(self._ids, texts.to_pylist()), ID_LISTS)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _word_encoder(self) -> Callable[[str], list[int]]:
-        """Like ``_ids``, but with a short cut for plain words, if that gives this tokenizer's ids on a test.
-
-        Normalising and splitting a word takes several times as long as merging it. The short cut has
-        the tokenizer do that once per letter, and hands the word as so spelled straight to its model.
-        """
-        tokenizer, merge, mark_ids = self._tokenizer, self._tokenizer.model.tokenize, lru_cache(4096)(self._ids)
-        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        split = tokenizer.pre_tokenizer.pre_tokenize_str
-        spelling = ["".join(part for part, _ in split(normalize(chr(code)))) for code in range(0x100)]
-
-        def short_cut(word: str) -> list[int]:
-            if plain := _PLAIN_WORD.fullmatch(word):
-                return [token.id for token in merge(plain[1].translate(spelling))] + mark_ids(plain[2])
-            return self._ids(word)
-
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        tests = [*added, *(_LATIN + mark for mark in string.punctuation)]
-        return short_cut if all(short_cut(word) == self._ids(word) for word in tests) else self._ids
+        return _encode_each(partial(_ids, self._tokenizer), texts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -121,14 +98,42 @@ class _Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        """Whether white space only parts the words, so that a word has the same ids wherever it stands."""
-        splitter = self._tokenizer.pre_tokenizer
-        parts = splitter.pre_tokenize_str("a b\tc\nd\ve\ff\rg  . .") if splitter else []
-        return [part for part, _ in parts] == list("abcdefg..")
-
     @cached_property
     def _memo(self) -> WordMemo:
-        encode_word = self._word_encoder()
-        return WordMemo(lambda words: pa.array(map(encode_word, words.to_numpy(zero_copy_only=False)), ID_LISTS))
+        return WordMemo(partial(_encode_each, _word_encoder(self._tokenizer)))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _encode_each(encode: Callable[[str], list[int]], texts: pa.Array) -> pa.ListArray:
+    return id_lists(map(encode, texts.to_numpy(zero_copy_only=False)))
+
+
+def _drops_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether white space only parts the words, so that a word has the same ids wherever it stands."""
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str("a b\tc\nd\ve\ff\rg  . .") if tokenizer.pre_tokenizer else []
+    return [part for part, _ in parts] == list("abcdefg..")
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Like ``_ids``, but with a short cut for plain words, if that gives this tokenizer's ids on a test.
+
+    Normalising and splitting a word takes several times as long as merging it. The short cut has
+    the tokenizer do that once per letter, and hands the word as so spelled straight to its model.
+    """
+    in_full = partial(_ids, tokenizer)
+    mark_ids = lru_cache(4096)(in_full)
+    merge, split = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+    spelling = ["".join(part for part, _ in split(normalize(chr(code)))) for code in range(0x100)]
+
+    def short_cut(word: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in merge(plain[1].translate(spelling))] + mark_ids(plain[2])
+        return in_full(word)
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    tests = [*added, *(_LATIN + mark for mark in string.punctuation)]
+    return short_cut if all(short_cut(word) == in_full(word) for word in tests) else in_full

@@ -2,39 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 ID_LISTS = pa.list_(pa.int32())
+_ENTRIES = pa.schema({"word": pa.string(), "ids": ID_LISTS})
+
+# Each call adds its new words as one part, so nothing is ever copied. The oldest parts are forgotten first.
+_MAX_PARTS = 256
+
+
+def id_lists(lists: Iterable[Iterable[int]]) -> pa.ListArray:
+    """Lists of ids as one Arrow array, without ever holding all of them as Python objects."""
+    ids, offsets = array("i"), array("i", [0])
+    for some in lists:
+        ids.extend(some)
+        offsets.append(len(ids))
+    return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
 
 
 class WordMemo:
-    """Remembers the token ids of the most recently seen words, within ``max_bytes``.
+    """Remembers the token ids of the words that it has most recently encoded, within ``max_bytes``.
 
     ``encode_words`` gives one list of ids for each word of a sorted array. The memo changes no result.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], max_bytes: int = 32 << 20) -> None:
         self._encode_words, self._max_bytes = encode_words, max_bytes
-        self._known = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], ID_LISTS)})
+        self._known = _ENTRIES.empty_table()
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """For each text, given as a list of words, the ids of those words in a row."""
         words = texts.flatten().dictionary_encode()
         per_word = self._look_up(words.dictionary).take(words.indices)
+        # Arrow would otherwise hold on to the memory of its hash tables for the life of the worker.
+        pa.default_memory_pool().release_unused()
         first_words = pc.subtract(texts.offsets, texts.offsets[0])
         return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        is_used = pc.is_in(self._known["word"], words)
-        used = self._known.filter(is_used)
+        used = self._known.filter(pc.is_in(self._known["word"], words))
         new_words = words.filter(pc.invert(pc.is_in(words, used["word"]))).sort()
-        recent = pa.concat_batches([used, pa.record_batch({"word": new_words, "ids": self._encode_words(new_words)})])
+        new = pa.table([new_words, self._encode_words(new_words)], schema=_ENTRIES)
+
+        parts = [*self._known.to_batches(), *new.to_batches()]
+        excess = sum(part.nbytes for part in parts) - self._max_bytes
+        while excess > 0 or len(parts) > _MAX_PARTS:
+            excess -= parts.pop(0).nbytes
+        self._known = pa.Table.from_batches(parts, _ENTRIES)
 
-        self._known = self._known.filter(pc.invert(is_used))
-        self._known = pa.concat_batches([recent, self._known])
-        while self._known.nbytes > self._max_bytes and self._known.num_rows:
-            self._known = self._known.slice(0, self._known.num_rows * 7 // 8)
-        return recent["ids"].take(pc.index_in(words, recent["word"]))
+        needed = pa.concat_tables([used, new])
+        return needed["ids"].combine_chunks().take(pc.index_in(words, needed["word"]))
