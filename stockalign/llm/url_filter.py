@@ -6,7 +6,7 @@ Only built-in functions and Spark's own FP-growth are used, so no row passes thr
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockalign.llm.columns import free_name, text_or_empty, with_fields
-from stockalign.operators.relational import join_on, named
-from stockalign.scratch import store, store_and_measure
+from stockalign.operators.relational import join_on, named, union_all
+from stockalign.scratch import store, store_and_measure, store_and_test
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -24,6 +24,7 @@ ALLOW, BLOCK = "allow", "block"
 SUSPECT_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
 class SiteRule(NamedTuple):
@@ -38,15 +39,15 @@ class SiteRule(NamedTuple):
 class Mining:
     """Which association rules are worth keeping.
 
-    FP-growth lists every subset of a frequent set of tokens, so it learns from each URL's
-    ``tokens_per_url`` most telling frequent ones. That bounds the rules by
-    ``2 ** tokens_per_url / min_support`` for any input. Matching sees all tokens of a URL.
+    FP-growth lists every subset of a frequent set of tokens, so it takes the URLs with up to
+    ``basket_size`` frequent tokens. The combinations in longer URLs are grown token by token, as
+    far as a token can still change their confidence. ``basket_size`` changes no rule.
     """
 
     min_support: float = 0.001
     min_urls: int = 2
     min_confidence: float = 0.9
-    tokens_per_url: int = 6
+    basket_size: int = 10
 
 
 def seed_labels(
@@ -77,33 +78,66 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     min_urls = max(mining.min_urls, mining.min_support * total)
 
     occurrences = examples.select("example", "verdict", F.explode("tokens").alias("token"))
-    counts = named(urls=F.count("*"), doubt=-F.abs(F.avg((F.col("verdict") == BLOCK).cast("int")) - 0.5))
-    frequent = store(occurrences.groupBy("token").agg(*counts).where(F.col("urls") >= min_urls))
-    by_merit = F.sort_array(F.collect_list(F.struct("doubt", -F.col("urls"), "token")))["token"]
-    items = F.array_append(F.slice(by_merit, 1, mining.tokens_per_url), F.col("verdict"))
-    baskets = occurrences.join(frequent, "token").groupBy("example", "verdict").agg(items.alias("items"))
-    baskets, count = store_and_measure(baskets.select("items"), F.count("*"))
-
-    growth = FPGrowth(minSupport=min((min_urls - 1e-6) / max(count, 1), 1.0), minConfidence=mining.min_confidence)
-    candidates = growth.fit(baskets).associationRules.where(F.col("consequent")[0].isin(ALLOW, BLOCK))
-    candidates = candidates.select(named(tokens=F.sort_array("antecedent"), verdict=F.col("consequent")[0]))
-    keyed = (
-        candidates.withColumn("token", F.explode("tokens"))
-        .join(frequent, "token")
-        .groupBy("tokens", "verdict")
-        .agg(F.min_by("token", F.struct("urls", "token")).alias("key"))
-    )
-    rules = _measured(store(keyed), examples, total)
-    rules = store(rules.where((F.col("confidence") >= mining.min_confidence)))
-    return store(_without_redundant(rules))
-
-
-def _measured(candidates: DataFrame, examples: DataFrame, total: int) -> DataFrame:
-    """The candidates' confidence and support over all tokens of all examples, which is how they will be matched."""
-    distinct = examples.groupBy("tokens", "verdict").agg(F.count("*").alias("urls"))
-    right = F.sum(F.when(F.col("verdict") == F.col("rule.verdict"), F.col("urls")))
-    figures = named(confidence=right / F.sum("urls"), support=right / max(total, 1))
-    return _matches(distinct, candidates).groupBy("rule").agg(*figures).select("rule.*", "confidence", "support")
+    frequent = store(occurrences.groupBy("token").agg(F.count("*").alias("urls")).where(F.col("urls") >= min_urls))
+    per_example = occurrences.join(frequent, "token").groupBy("example", "verdict")
+    baskets = per_example.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("example")
+    is_long = F.size("tokens") > mining.basket_size
+    baskets, short_count = store_and_measure(baskets, F.count_if(~is_long))
+    counts = named(urls=F.count("*"), blocked=F.count_if(F.col("verdict") == BLOCK))
+    tallies, any_is_long = store_and_test(baskets.groupBy("tokens").agg(*counts), is_long)
+
+    # A combination that no long basket holds has all of its URLs among the short ones, so none is missed.
+    growth = FPGrowth(minSupport=min((min_urls - 1e-6) / max(short_count, 1), 1.0), minConfidence=mining.min_confidence)
+    model = growth.fit(baskets.where(~is_long).select(F.array_append("tokens", F.col("verdict")).alias("items")))
+    mined = model.associationRules.where(F.col("consequent")[0].isin(ALLOW, BLOCK))
+    combinations = [_counted(mined.select(F.sort_array("antecedent").alias("tokens")), frequent, tallies)]
+    if any_is_long:
+        combinations += _grown(tallies.where(is_long).select("tokens"), frequent, tallies, min_urls)
+
+    sides = F.create_map(F.lit(ALLOW), F.col("urls") - F.col("blocked"), F.lit(BLOCK), F.col("blocked"))
+    rules = union_all(combinations).distinct().select("*", F.explode(sides).alias("verdict", "agreeing"))
+    agreeing = F.col("agreeing")
+    figures = named(confidence=agreeing / F.col("urls"), support=agreeing / max(total, 1))
+    rules = rules.where(agreeing >= min_urls).select("tokens", "verdict", "key", *figures)
+    return store(_without_redundant(store(rules.where(F.col("confidence") >= mining.min_confidence))))
+
+
+def _counted(combinations: DataFrame, frequent: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Each distinct combination of ``tokens`` with its ``key``, and how many ``urls`` hold it and are ``blocked``."""
+    per_token = combinations.select("tokens", F.explode("tokens").alias("token")).join(frequent, "token")
+    keyed = store(per_token.groupBy("tokens").agg(F.min_by("token", F.struct("urls", "token")).alias("key")))
+    sums = named(urls=F.sum("urls"), blocked=F.sum("blocked"))
+    return _matches(tallies, keyed).groupBy("rule").agg(*sums).select("rule.*", "urls", "blocked")
+
+
+def _grown(baskets: DataFrame, frequent: DataFrame, tallies: DataFrame, min_urls: float) -> Iterator[DataFrame]:
+    """The supported combinations in the baskets, counted over all URLs: those of one token, then of two, and so on.
+
+    A combination stops growing once its URLs agree, and is left out if a part of it fits the same
+    URLs. Either way, whatever contains it has a part that is as confident.
+    """
+    urls, blocked = F.col("urls"), F.col("blocked")
+    is_supported, is_open = F.greatest(blocked, urls - blocked) >= min_urls, blocked.between(1, urls - 1)
+    singles = baskets.select(F.explode("tokens").alias("token")).distinct().select(F.array("token").alias("tokens"))
+    level, any_is_open = store_and_test(_counted(singles, frequent, tallies).where(is_supported), is_open)
+    yield level
+    while any_is_open:
+        longer = store(_extended(level.where(is_open), baskets))
+        counted = _counted(longer, frequent, tallies).join(longer, "tokens")
+        narrower = counted.where(is_supported & (urls < F.col("urls_of_part"))).drop("urls_of_part")
+        level, any_is_open = store_and_test(narrower, is_open)
+        yield level
+
+
+def _extended(level: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The baskets' combinations of one more token whose parts are all in the level, with the rarest part's URLs."""
+    later = F.filter("tokens", lambda token: token > F.element_at("rule.tokens", -1))
+    longer = _matches(baskets, level).select("rule.tokens", F.explode(later).alias("token"))
+    longer = longer.select(F.array_append("tokens", F.col("token")).alias("tokens")).distinct()
+    parts = longer.withColumn("part", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+    known = parts.join(level.select(F.col("tokens").alias("part"), "urls"), "part").groupBy("tokens")
+    figures = named(parts=F.count("*"), urls_of_part=F.min("urls"))
+    return known.agg(*figures).where(F.col("parts") == F.size("tokens")).drop("parts")
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
@@ -113,8 +147,13 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with every ``rule`` that lies within its ``tokens``, through an index of rules by their rarest token."""
-    index = F.broadcast(rules.select("key", F.struct("*").alias("rule")))
+    """Each row with every ``rule`` that lies within its ``tokens``, through an index of rules by their rarest token.
+
+    The index is measured, and broadcast only if it is small.
+    """
+    index = rules.select("key", F.struct("*").alias("rule"))
+    if (index.agg(F.sum(F.octet_length(F.to_json("rule")))).first()[0] or 0) <= _MAX_BROADCAST_BYTES:
+        index = F.broadcast(index)
     candidates = rows.withColumn("key", F.explode("tokens")).join(index, "key")
     return candidates.where(F.forall("rule.tokens", lambda token: F.array_contains("tokens", token)))
 

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from stockalign.llm import url_filter
 from stockalign.llm.queries import SITE_RULES, url_verdicts
 from stockalign.llm.url_filter import Mining, SiteRule, filter_urls, mine_url_rules
 from tests.llm.corpus import by_id, invented_words, with_clashing
@@ -65,10 +66,38 @@ def test_mined_rules_equal_counting_every_combination_and_judge_unseen_urls(spar
     assert verdicts == ["block", "allow", "allow", "block"]
 
 
-def test_a_hot_url_with_very_many_tokens_gives_few_rules(spark):
-    hot = "http://hot.test/" + "/".join(invented_words(0, 200))
-    rules = mine_url_rules(frame(spark, LABELLED, [(hot, "block")] * 50 + [("http://fine.test/", "allow")] * 100))
-    assert 0 < rules.where("verdict = 'block'").count() <= Mining().tokens_per_url
+def test_every_token_of_a_very_long_hot_url_gives_a_rule_and_no_combination_does(spark):
+    words = set(invented_words(0, 200))
+    hot = "http://hot.test/" + "/".join(words)
+    rows = [(hot, "block")] * 48 + [(hot, "allow")] * 2 + [("http://fine.test/", "allow")] * 100
+    rules = mine_url_rules(frame(spark, LABELLED, rows)).where("verdict = 'block'").collect()
+    assert sorted(rule.tokens for rule in rules) == sorted([["host:hot"], *([f"path:{word}"] for word in words)])
+
+
+@pytest.mark.parametrize(("basket_size", "broadcast_bytes"), [(3, 0), (10, 1 << 20)])
+def test_rules_of_any_length_equal_brute_force_however_the_work_is_divided(
+    spark, monkeypatch, basket_size, broadcast_bytes
+):
+    monkeypatch.setattr(url_filter, "_MAX_BROADCAST_BYTES", broadcast_bytes)
+    dice = random.Random(1)
+    paths = [set(dice.sample("abcdef", dice.randint(1, 5))) for _ in range(400)]
+    examples = [(path, "block" if path >= set("abc") or dice.random() < 0.05 else "allow") for path in paths]
+    confident = {}
+    for words in (frozenset(some) for size in range(1, 7) for some in combinations("abcdef", size)):
+        verdicts = [verdict for path, verdict in examples if path >= words]
+        for verdict in set(verdicts):
+            if verdicts.count(verdict) >= 40 and (confidence := verdicts.count(verdict) / len(verdicts)) >= 0.9:
+                confident[words, verdict] = confidence
+    simplest = {
+        (" ".join(f"path:{word}" for word in sorted(words)), verdict, confidence)
+        for (words, verdict), confidence in confident.items()
+        if not any(part < words and v == verdict and c >= confidence for (part, v), c in confident.items())
+    }
+
+    rows = [("http:///" + "/".join(path), verdict) for path, verdict in examples]
+    rules = mine_url_rules(frame(spark, LABELLED, rows), Mining(min_urls=40, basket_size=basket_size)).collect()
+    assert sorted((" ".join(rule.tokens), rule.verdict, rule.confidence) for rule in rules) == sorted(simplest)
+    assert ("path:a path:b path:c", "block", 1.0) in simplest
 
 
 def test_tied_rules_repeated_rows_clashing_columns_and_no_rows(spark, no_rules):
