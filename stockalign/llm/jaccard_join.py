@@ -7,11 +7,16 @@ always meet in some circle. A task stores a circle's sets in a ``PrefixTree`` an
 A circle too large for one task is joined in two steps. First its blocks are joined, each by itself,
 which connects a group of near copies in linear time. Then the sets left outside the circle's largest
 component probe all of its blocks. Only pairs that are connected already are never compared.
+
+Counting links does need those pairs. For that, every set probes all blocks of its circles, and a pair
+counts in the circle of the first run that it shares. Tasks hand on counts, never the pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,6 +34,7 @@ from stockalign.session import shuffle_partitions
 
 # A set loads a task like this many runs, besides its own.
 _LOAD_PER_SET = 100
+_TILE_COLUMNS = ("circle", "tile", "label", "size", "holders", "run", "weight", "probes", "is_stored")
 
 
 def link_documents(
@@ -38,6 +44,7 @@ def link_documents(
     block_load: int = 100_000,
     id_col: str = "doc_id",
     text_col: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """Link all documents whose sets of ``width``-word shingles have at least this Jaccard similarity.
 
@@ -45,6 +52,8 @@ def link_documents(
     shingle. Returns one row per distinct whole-numbered id, and no other input column:
     ``n_shingles``; ``component_id``, the smallest id reachable by links; and ``kept``, which marks
     that smallest one. ``block_load`` is about how many runs one tree holds, and changes no result.
+    ``count_links`` adds ``n_links``, the other documents linked directly. That takes time quadratic
+    in the number of different texts in a group of near copies, spread over tasks of bounded size.
 
     A similarity exactly at the threshold links. A text that is null or has no word links with
     nothing, and texts of any length count whole. Repeated rows count once. An id that is null, or
@@ -60,14 +69,17 @@ def link_documents(
 
     sets = documents.where("doc = representative").select("doc", "size").join(shared_runs(texts, width, census), "doc")
     sets = store(sets.withColumn("circles", _owners_in_prefix(least)).where(_shares_enough(least)))
-    components = _connect(sets, least, block_load).withColumnRenamed("node", "representative")
+    members, any_is_split = _circle_members(sets, block_load)
+    components = _connect(members, any_is_split, least, block_load).withColumnRenamed("node", "representative")
 
     component = F.coalesce("component", "representative")
+    outcome = named(n_shingles=F.col("size"), component_id=component, kept=component.eqNullSafe(F.col("doc")))
     linked = documents.withColumn("representative", F.coalesce("representative", "doc"))
-    return linked.join(components, "representative", "left").select(
-        F.col("doc").alias(id_col),
-        *named(n_shingles=F.col("size"), component_id=component, kept=component.eqNullSafe(F.col("doc"))),
-    )
+    linked = linked.join(components, "representative", "left")
+    if count_links:
+        linked = linked.join(_link_counts(documents, members, least), "representative", "left")
+        outcome = [*outcome, F.coalesce("links", F.lit(0)).alias("n_links")]
+    return linked.select(F.col("doc").alias(id_col), *outcome)
 
 
 def drop_near_duplicates(
@@ -123,16 +135,20 @@ def _owners_in_prefix(least: Fraction) -> Column:
     return F.array_distinct(F.slice("runs.owner", 1, prefix["length"]))
 
 
-def _connect(sets: DataFrame, least: Fraction, block_load: int) -> DataFrame:
-    """The connected components of the similar sets."""
+def _circle_members(sets: DataFrame, block_load: int) -> tuple[DataFrame, bool]:
+    """Each set once per ``circle`` that it shares, with that circle's number of ``blocks``; and if any has several."""
     load = (F.size("runs") + _LOAD_PER_SET).alias("load")
-    columns = ("doc", "size", "runs.holders", "runs.run", "runs.weight", load)
+    columns = ("doc", "size", "runs.holders", "runs.run", "runs.weight", "runs.owner", load)
     members = sets.select(*columns, F.explode("circles").alias("circle"))
     blocks = F.least(F.ceil(F.sum("load") / block_load), F.ceil(F.count("*") / 2))
     circles = members.groupBy("circle").agg(*named(sets=F.count("*"), blocks=blocks)).where("sets > 1")
     circles, any_is_split = store_and_test(circles.drop("sets"), F.col("blocks") > 1)
-    members = members.join(circles, "circle")
+    return members.join(circles, "circle"), any_is_split
 
+
+def _connect(members: DataFrame, any_is_split: bool, least: Fraction, block_load: int) -> DataFrame:
+    """The connected components of the similar sets."""
+    members = members.drop("owner")
     # Each set of a split circle lies in two blocks, so that the blocks' components grow together.
     own_blocks = F.explode(F.array_distinct(F.array(_block("blocks", 0), _block("blocks", 1))))
     roles = named(tile=own_blocks, label=F.col("doc"), probes=F.lit(True), is_stored=F.lit(True))
@@ -158,32 +174,69 @@ def _outsiders_against_all(members: DataFrame, block_load: int) -> DataFrame:
         largest=F.max_by("label", F.struct("load", "label")), rows=F.ceil((F.sum("load") - F.max("load")) / block_load)
     )
     members = members.join(store(loads.groupBy("circle").agg(*grid).where("rows > 0")), "circle")
+    return _grid(members.where("label != largest"), members)
+
+
+def _grid(probing: DataFrame, stored: DataFrame) -> DataFrame:
+    """A probing set goes to every tile in one of its circle's ``rows``, a stored set to every tile in one column."""
 
     def each_of(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    outsiders = members.where("label != largest")
-    probing = outsiders.select("*", *named(row=_block("rows", 2), column=each_of("blocks"), probes=F.lit(True)))
-    stored = members.select("*", *named(row=each_of("rows"), column=_block("blocks", 0), probes=F.lit(False)))
+    probing = probing.select("*", *named(row=_block("rows", 2), column=each_of("blocks"), probes=F.lit(True)))
+    stored = stored.select("*", *named(row=each_of("rows"), column=_block("blocks", 0), probes=F.lit(False)))
     tile = F.col("row") * F.col("blocks") + F.col("column")
     return probing.union(stored).withColumns({"tile": tile, "is_stored": ~F.col("probes")})
 
 
+def _link_counts(documents: DataFrame, members: DataFrame, least: Fraction) -> DataFrame:
+    """For each ``representative``, the ``links`` of a document with its set: to its copies, and to similar sets'."""
+    copies = documents.dropna().groupBy("representative").agg(F.count("*").alias("copies"))
+    members = members.join(copies.toDF("doc", "copies"), "doc")
+    members = members.withColumns({"label": F.col("doc"), "rows": F.col("blocks")})
+    tiles = _grid(members, members).select(*_TILE_COLUMNS, "owner", "copies")
+    counts = _per_tile(tiles, lambda tile: _count_in_tile(tile, least), "representative long, links long")
+    among_copies = copies.select("representative", F.col("copies") - 1)
+    return counts.union(among_copies).groupBy("representative").agg(F.sum("links").alias("links"))
+
+
 def _join_tiles(members: DataFrame, least: Fraction) -> DataFrame:
-    needed = members.select("circle", "tile", "label", "size", "holders", "run", "weight", "probes", "is_stored")
+    return _per_tile(members.select(*_TILE_COLUMNS), lambda tile: _join_tile(tile, least), "node long, root long")
+
+
+def _per_tile(members: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     # Tiles are few bytes but much work, so a stated number of tasks keeps Spark from merging them.
-    dealt = needed.repartition(shuffle_partitions(members.sparkSession), "circle", "tile")
-    return dealt.groupBy("circle", "tile").applyInArrow(lambda tile: _join_tile(tile, least), "node long, root long")
+    dealt = members.repartition(shuffle_partitions(members.sparkSession), "circle", "tile")
+    return dealt.groupBy("circle", "tile").applyInArrow(work, schema)
+
+
+def _ordered_set(row: dict[str, Any]) -> OrderedSet:
+    return OrderedSet(row["label"], row["size"], list(zip(row["holders"], row["run"])), row["weight"])
 
 
 def _join_tile(tile: pa.Table, least: Fraction) -> pa.Table:
     """Spanning trees of the links in one tile. Sets that share most go first, as they are likeliest to link others."""
     tree = PrefixTree(least)
     for row in sorted(tile.to_pylist(), key=lambda row: (row["size"] - sum(row["weight"]), -row["holders"][0])):
-        members = OrderedSet(row["label"], row["size"], list(zip(row["holders"], row["run"])), row["weight"])
+        members = _ordered_set(row)
         if row["probes"]:
             tree.probe(members)
         if row["is_stored"]:
             tree.insert(members)
     links = dict(tree.links())
     return pa.table({"node": pa.array(links.keys(), pa.int64()), "root": pa.array(links.values(), pa.int64())})
+
+
+def _count_in_tile(tile: pa.Table, least: Fraction) -> pa.Table:
+    """For each probing set, the documents behind the other similar sets that it first meets in this circle."""
+    tree, stored, probing = PrefixTree(least), tile.filter(tile["is_stored"]), tile.filter(tile["probes"])
+    copies = dict(zip(stored["label"].to_pylist(), stored["copies"].to_pylist()))
+    for row in stored.to_pylist():
+        tree.insert(_ordered_set(row))
+
+    def links(row: dict[str, Any]) -> int:
+        met = (other.label for other, first in tree.similar(_ordered_set(row)) if row["owner"][first] == row["circle"])
+        return sum(copies[label] for label in met if label != row["label"])
+
+    counts = pa.array(map(links, probing.to_pylist()), pa.int64())
+    return pa.table({"representative": probing["label"], "links": counts})

@@ -59,27 +59,32 @@ class PrefixTree:
         node.ends.append(stored)
 
     def probe(self, probe: OrderedSet) -> None:
-        """Connect the set with all similar stored sets.
+        """Connect the set with all similar stored sets."""
+        for stored, _ in self.similar(probe, skip_connected=True):
+            self._connect(probe.label, stored.label)
+
+    def similar(self, probe: OrderedSet, skip_connected: bool = False) -> Iterator[tuple[OrderedSet, int]]:
+        """Each similar stored set, with the place among the probe's runs of the first one that they share.
 
         The overlap with a path is counted once for all sets below it. A subtree is left out if even
-        its longest remainder cannot bring the overlap up to what its smallest set needs, or if all
-        of its sets are connected with the probe already.
+        its longest remainder cannot bring the overlap up to what its smallest set needs, or, with
+        ``skip_connected``, if all of its sets are connected with the probe already.
         """
         runs, remaining = probe.runs, probe.remaining()
-        pending = [(self._root, 0, 0)]
+        pending = [(self._root, 0, 0, 0)]
         while pending:
-            node, place, overlap = pending.pop()
-            if node.labels and self._all_connected(node.labels, probe.label):
+            node, place, overlap, first_shared = pending.pop()
+            if skip_connected and node.labels and self._all_connected(node.labels, probe.label):
                 continue
             for stored in node.ends:
                 if self._suffices(overlap, probe.size + stored.size):
-                    self._connect(probe.label, stored.label)
+                    yield stored, first_shared
             for run, child in reversed(node.children.items()):
                 after, shared = bisect_left(runs, run, place), overlap
                 if after < len(runs) and runs[after] == run:
                     after, shared = after + 1, overlap + probe.weights[after]
                 if self._suffices(shared + min(remaining[after], child.max_remaining), probe.size + child.min_size):
-                    pending.append((child, after, shared))
+                    pending.append((child, after, shared, first_shared if overlap else after - 1))
 
     def links(self) -> Iterator[tuple[int, int]]:
         """Each label that was connected with a smaller one, and the smallest of those."""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import pytest
 
@@ -25,18 +26,22 @@ from tests.llm.corpus import (
 from tests.support import bag, frame
 
 
-def components_of(sets, percent):
+def similar_pairs(sets, percent):
     pairs = combinations(enumerate(sets), 2)
-    similar = [(a, b) for (a, x), (b, y) in pairs if (both := len(x & y)) and 100 * both >= percent * len(x | y)]
-    return smallest_reachable(len(sets), similar)
+    return [(a, b) for (a, x), (b, y) in pairs if (both := len(x & y)) and 100 * both >= percent * len(x | y)]
 
 
-def compared_in_full(texts, percent=80, width=5):
-    def shingles(text):
-        words = words_of((text or "").translate(ASCII_LOWER))
-        return {" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+def components_of(sets, percent):
+    return smallest_reachable(len(sets), similar_pairs(sets, percent))
+
+
+def shingles(text, width=5):
+    words = words_of((text or "").translate(ASCII_LOWER))
+    return {" ".join(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
-    sets = list(map(shingles, texts))
+
+def compared_in_full(texts, percent=80, width=5):
+    sets = [shingles(text, width) for text in texts]
     return [(n, len(sets[n]), root, n == root) for n, root in enumerate(components_of(sets, percent))]
 
 
@@ -66,6 +71,16 @@ def test_components_equal_all_pairs_however_the_circles_are_split(spark, percent
     assert bag(linked) == bag(expected)
 
 
+@pytest.mark.parametrize("block_load", [100_000, 4000])
+def test_link_counts_equal_all_pairs_however_the_circles_are_split(spark, block_load):
+    texts = [*families(), *ODD_TEXTS, *ODD_TEXTS]
+    links = Counter(chain.from_iterable(similar_pairs(list(map(shingles, texts)), 80)))
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[0])]
+    docs = with_clashing(frame(spark, "doc_id long, text string", rows), "links", "copies").repartition(3)
+    counted = link_documents(docs, block_load=block_load, count_links=True).select("doc_id", "n_links")
+    assert bag(counted) == bag([(None, 0), *((n, links[n]) for n in range(len(texts)))])
+
+
 def test_stored_documents_equal_all_pairs(spark, small_dir):
     expected = compared_in_full(stored_column(small_dir, "documents", "text"))
     assert bag(near_duplicate_documents(spark, small_dir)) == bag(expected)
@@ -91,6 +106,7 @@ def test_null_and_ambiguous_ids_repeated_rows_and_clashing_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert link_documents(documents(spark, [])).isEmpty()
+    assert link_documents(documents(spark, []), count_links=True).isEmpty()
 
 
 @pytest.mark.parametrize("seed", range(20))
