@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stockalign.functions.labels import first_match, lot_mode
 from stockalign.functions.quantities import total
 from stockalign.operators.compare import BALANCED, ERP_ONLY, WMS_ONLY, discrepant, one_sided
-from stockalign.operators.ordering import running_totals
+from stockalign.operators.ordering import running_and_grand_totals, running_totals
 from stockalign.operators.reconcile import sum_wms
 from stockalign.operators.relational import join_on, named, with_subtotals
 from stockalign.schemas import KEY
@@ -72,9 +72,8 @@ def pareto_classes(comparison: DataFrame, a_percent: int = 80, b_percent: int =
     """Rank all discrepant keys by size, and class them by the share of the total that lies before them."""
     size = F.abs("gap")
     keys = discrepant(comparison).select(*KEY, "gap")
-    ranked = running_totals(keys, [], [-size, *KEY], gap_rank=F.lit(1), reached=size)
-    ranked = ranked.withColumn("whole", ranked.agg(F.sum(size)).scalar())
-    before, whole = (F.col("reached") - size) * 100, F.col("whole")
+    ranked = running_and_grand_totals(keys, [-size, *KEY], gap_rank=F.lit(1), reached=size)
+    before, whole = (F.col("reached") - size) * 100, F.col("all_reached")
     return ranked.select(
         *KEY,
         "gap",

@@ -30,19 +30,38 @@ def running_totals(
     once into slices of the sorted table of about equal size, whatever the group boundaries. Each
     slice is summed by itself, and a group that began in earlier slices gets their totals added.
     """
-    stored, row_count = store_and_measure(rows.withColumn("_row", F.monotonically_increasing_id()), F.count("*"))
-    slices, turn = shuffle_partitions(rows.sparkSession), [*order, "_row"]
-    sort_key = F.struct(_as_struct(group).alias("group"), _as_struct(turn).alias("turn"))
-    bounds = _slice_bounds(stored, row_count, sort_key, slices)
-    sliced = stored.withColumn("_slice", _count_below(bounds, sort_key, slices))
+    return _summed(*_numbered(rows), group, order, amounts)
+
+
+def running_and_grand_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
+    """``running_totals`` over the whole table, with each amount's sum over all rows as ``all_<keyword>``."""
+    stored, row_count = _numbered(rows)
+    grand = {f"all_{name}": stored.agg(F.sum(or_zero(amount))).scalar() for name, amount in amounts.items()}
+    return _summed(stored, row_count, [], order, amounts).withColumns(grand)
+
+
+def _numbered(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows stored with a number ``_row`` that settles ties for good, and their count."""
+    return store_and_measure(rows.withColumn("_row", F.monotonically_increasing_id()), F.count("*"))
+
+
+def _summed(
+    stored: DataFrame, row_count: int, group: Sequence[str], order: Sequence[Column | str], amounts: dict[str, Column]
+) -> DataFrame:
+    slices, turn = shuffle_partitions(stored.sparkSession), [*order, "_row"]
+    group_key = _as_struct(group)
+    sort_key = F.struct(group_key.alias("group"), _as_struct(turn).alias("turn"))
+    bounds, groups_at_bounds = _slice_bounds(stored, row_count, sort_key, slices)
+    own_slice = _count_below(bounds, sort_key, slices)
 
     so_far = Window.partitionBy("_slice", *group).orderBy(*turn).rowsBetween(Window.unboundedPreceding, 0)
     within = {name: F.sum(or_zero(amount)).over(so_far) for name, amount in amounts.items()}
-    summed = sliced.repartitionById(slices, "_slice").withColumns(within)
+    summed = stored.withColumn("_slice", own_slice).repartitionById(slices, "_slice").withColumns(within)
 
+    at_bounds = stored.where(F.xxhash64(group_key).isin(groups_at_bounds)).withColumn("_slice", own_slice)
+    joined = join_on(summed, F.broadcast(_carried(at_bounds, group, bounds, amounts)), [*group, "_slice"], "left")
     totals = [(F.col(name) + or_zero(f"_carried_{name}")).alias(name) for name in amounts]
-    carried = F.broadcast(_carried(sliced, group, bounds, amounts))
-    return join_on(summed, carried, [*group, "_slice"], "left").select(*rows.columns, *totals)
+    return joined.select(*stored.drop("_row").columns, *totals)
 
 
 def _as_struct(parts: Sequence[Column | str]) -> Column:
@@ -50,14 +69,17 @@ def _as_struct(parts: Sequence[Column | str]) -> Column:
     return F.struct(*(field.alias(f"part_{place}") for place, field in enumerate(fields)))
 
 
-def _slice_bounds(stored: DataFrame, row_count: int, sort_key: Column, slices: int) -> Column:
-    """The sorted keys at which one slice ends and the next begins, as a constant array."""
+def _slice_bounds(stored: DataFrame, row_count: int, sort_key: Column, slices: int) -> tuple[Column, list[int]]:
+    """The sorted keys at which one slice ends and the next begins, as a constant array; and hashes of their groups."""
     wanted = min(slices * _SAMPLE_PER_SLICE, _LARGEST_SAMPLE)
     sample = stored.where(F.pmod(F.xxhash64("_row"), F.lit(row_count + 1)) < wanted).select(sort_key.alias("key"))
     keys = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    step = F.ceil(F.size("keys") / slices)
-    chosen = keys.select(F.to_json(F.filter("keys", lambda _, place: (place > 0) & (place % step == 0)))).first()[0]
-    return F.sort_array(F.from_json(F.lit(chosen), ArrayType(sample.schema["key"].dataType)))
+    step, kind = F.ceil(F.size("keys") / slices), ArrayType(sample.schema["key"].dataType)
+    chosen = F.to_json(F.filter("keys", lambda _, place: (place > 0) & (place % step == 0)))
+    # The groups are hashed as they are read back, since JSON may round a key.
+    hashes = F.transform(F.from_json(chosen, kind), lambda key: F.xxhash64(key["group"]))
+    text, groups = keys.select(chosen, F.array_distinct(hashes)).first()
+    return F.sort_array(F.from_json(F.lit(text), kind)), groups
 
 
 def _count_below(bounds: Column, key: Column, slices: int) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockalign import ParquetSources, Stock
 from stockalign.operators.allocate import allocate, withdrawal_demands
-from stockalign.operators.ordering import running_totals
+from stockalign.operators.ordering import running_and_grand_totals, running_totals
 from stockalign.operators.repairs import reclassification_moves
 from stockalign.queries.regulation import regulation_convergence
 from stockalign.schemas import ERP_LINES
@@ -59,6 +59,13 @@ def test_the_input_is_computed_once_and_its_rows_are_shuffled_once(spark):
     assert set(shuffles) == {"shufflepartitionidpassthrough"}
 
 
+def test_grand_totals_cost_no_second_shuffle_into_slices(spark):
+    rows = frame(spark, "n int, amount int", [(3, 5), (1, 2), (2, None), (4, -1)])
+    totals = running_and_grand_totals(rows, ["n"], rank=F.lit(1), total=F.col("amount"))
+    assert totals._jdf.queryExecution().executedPlan().toString().count("shufflepartitionidpassthrough") == 1
+    assert bag(totals.drop("amount")) == bag([(1, 1, 2, 4, 6), (2, 2, 2, 4, 6), (3, 3, 7, 4, 6), (4, 4, 6, 4, 6)])
+
+
 def takes(spark, stocks, withdrawals):
     lines = [("S", item, None, "100", "STOCK", "A01", qty) for item, qty in stocks]
     schema = "sku string, lot string, category string, withdraw_100 decimal(18,6)"
