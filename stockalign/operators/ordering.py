@@ -52,14 +52,13 @@ def _summed(
     group_key = _as_struct(group)
     sort_key = F.struct(group_key.alias("group"), _as_struct(turn).alias("turn"))
     bounds, groups_at_bounds = _slice_bounds(stored, row_count, sort_key, slices)
-    own_slice = _count_below(bounds, sort_key, slices)
 
     so_far = Window.partitionBy("_slice", *group).orderBy(*turn).rowsBetween(Window.unboundedPreceding, 0)
     within = {name: F.sum(or_zero(amount)).over(so_far) for name, amount in amounts.items()}
-    summed = stored.withColumn("_slice", own_slice).repartitionById(slices, "_slice").withColumns(within)
+    summed = _sliced(stored, sort_key, bounds).repartitionById(slices, "_slice").withColumns(within)
 
-    at_bounds = stored.where(F.xxhash64(group_key).isin(groups_at_bounds)).withColumn("_slice", own_slice)
-    joined = join_on(summed, F.broadcast(_carried(at_bounds, group, bounds, amounts)), [*group, "_slice"], "left")
+    at_bounds = _sliced(stored.where(F.xxhash64(group_key).isin(groups_at_bounds)), sort_key, bounds)
+    joined = join_on(summed, F.broadcast(_carried(at_bounds, group, amounts)), [*group, "_slice"], "left")
     totals = [(F.col(name) + or_zero(f"_carried_{name}")).alias(name) for name in amounts]
     return joined.select(*stored.drop("_row").columns, *totals)
 
@@ -69,32 +68,37 @@ def _as_struct(parts: Sequence[Column | str]) -> Column:
     return F.struct(*(field.alias(f"part_{place}") for place, field in enumerate(fields)))
 
 
-def _slice_bounds(stored: DataFrame, row_count: int, sort_key: Column, slices: int) -> tuple[Column, list[int]]:
-    """The sorted keys at which one slice ends and the next begins, as a constant array; and hashes of their groups."""
+def _slice_bounds(stored: DataFrame, row_count: int, sort_key: Column, slices: int) -> tuple[list[str], list[int]]:
+    """The sorted keys at which one slice ends and the next begins, each as JSON; and hashes of their groups."""
     wanted = min(slices * _SAMPLE_PER_SLICE, _LARGEST_SAMPLE)
     sample = stored.where(F.pmod(F.xxhash64("_row"), F.lit(row_count + 1)) < wanted).select(sort_key.alias("key"))
     keys = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
     step, kind = F.ceil(F.size("keys") / slices), ArrayType(sample.schema["key"].dataType)
-    chosen = F.to_json(F.filter("keys", lambda _, place: (place > 0) & (place % step == 0)))
+    chosen = F.filter("keys", lambda _, place: (place > 0) & (place % step == 0))
     # The groups are hashed as they are read back, since JSON may round a key.
-    hashes = F.transform(F.from_json(chosen, kind), lambda key: F.xxhash64(key["group"]))
-    text, groups = keys.select(chosen, F.array_distinct(hashes)).first()
-    return F.sort_array(F.from_json(F.lit(text), kind)), groups
+    hashes = F.transform(F.from_json(F.to_json(chosen), kind), lambda key: F.xxhash64(key["group"]))
+    bounds, groups = keys.select(F.transform(chosen, lambda key: F.to_json(key)), F.array_distinct(hashes)).first()
+    return bounds, groups
 
 
-def _count_below(bounds: Column, key: Column, slices: int) -> Column:
-    """How many of the bounds lie below the key, by bisection."""
+def _sliced(rows: DataFrame, sort_key: Column, bounds: list[str]) -> DataFrame:
+    """Add ``_slice``, the number of bounds below the row's key, by bisection.
 
-    def narrowed(below: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, below + step - 1) < key, below + step).otherwise(below)
-
-    return F.aggregate(F.lit([1 << power for power in reversed(range(slices.bit_length()))]), F.lit(0), narrowed)
-
-
-def _carried(sliced: DataFrame, group: Sequence[str], bounds: Column, amounts: dict[str, Column]) -> DataFrame:
-    """What a group brings into a slice. Only those of its two bounds can, so a slice has two rows at most."""
-    lower, upper = (F.get(bounds, F.col("_slice") + shift)["group"].eqNullSafe(_as_struct(group)) for shift in (-1, 0))
-    parts = sliced.withColumn("_is_cut", lower | upper).where("_is_cut").groupBy("_is_cut", *group, "_slice")
-    sums = parts.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    earlier = Window.partitionBy("_is_cut", *group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    Each step is a projection of its own, because Spark compiles those but interprets a loop in a lambda.
+    """
+    rows = rows.withColumns({"_key": sort_key, "_slice": F.lit(0)})
+    kind = ArrayType(rows.schema["_key"].dataType)
+    for power in reversed(range(len(bounds).bit_length())):
+        middles = ",".join(bounds[(1 << power) - 1 :: 2 << power])
+        is_above = F.get(F.from_json(F.lit(f"[{middles}]"), kind), "_slice") < F.col("_key")
+        rows = rows.withColumn("_slice", 2 * F.col("_slice") + F.when(is_above, 1).otherwise(0))
+    return rows.drop("_key")
+
+
+def _carried(at_bounds: DataFrame, group: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+    """What a group brings into a slice. Only those of its two bounds can, so a slice has about two rows."""
+    sums = at_bounds.groupBy(*group, "_slice").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+    # Spark warns of a window without partition columns, even over one row per slice.
+    same_group = Window.partitionBy(*group or [F.col("_slice") >= 0])
+    earlier = same_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     return sums.select(*group, "_slice", *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in amounts))
