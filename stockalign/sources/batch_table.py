@@ -21,10 +21,10 @@ from stockalign.schemas import BOOLEAN, LONG, conform, extended
 from stockalign.sources.files import SUCCESS_MARKER, FileSystem
 from stockalign.sources.parquet import MissingTableError, replacing_writer
 
-_MANIFEST = "_folders.json"
+_MANIFEST, _BUCKET_COUNT = "_folders.json", "_buckets"
 
-# Part of the layout of stored tables, like the hash function: those written with another number cannot be read.
-_BUCKETS = 16
+# The session setting that says into how many buckets a new table is divided. A table keeps its number for good.
+BUCKETS_SETTING, _DEFAULT_BUCKETS = "spark.stockalign.buckets", 16
 
 
 class _Span(NamedTuple):
@@ -47,7 +47,7 @@ class BatchTable:
         key: a batch replaces all earlier rows of each key that it names. Without a key it only adds rows.
         partition_by: columns that the files of each folder are divided by.
         bucket_by: a code column, part of any key. The files are divided by a hash of the clean code,
-            so that a few codes can be read without the others.
+            so that a few codes can be read without the others. ``BUCKETS_SETTING`` says how finely.
         compact_after: how many folders there may be before the newer ones are merged into one.
     """
 
@@ -134,7 +134,18 @@ class BatchTable:
         return FileSystem(self.spark, self.path)
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(clean_text(self.bucket_by)), F.lit(_BUCKETS))
+        return F.pmod(F.xxhash64(clean_text(self.bucket_by)), F.lit(self._bucket_count()))
+
+    def _bucket_count(self) -> int:
+        if self._files.exists(f"{self.path}/{_BUCKET_COUNT}"):
+            return int(self._files.read_bytes(f"{self.path}/{_BUCKET_COUNT}"))
+        return _DEFAULT_BUCKETS
+
+    def _record_bucket_count(self) -> None:
+        count = int(self.spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+        if count < 1:
+            raise ValueError(f"{BUCKETS_SETTING} must be at least 1, not {count}")
+        self._files.replace_text(f"{self.path}/{_BUCKET_COUNT}", str(count))
 
     def _folder(self, span: _Span) -> str:
         return f"{self.path}/batch={span.last}/since={span.first}"
@@ -166,6 +177,8 @@ class BatchTable:
         earlier, divided_by = self._listed(), list(self.partition_by)
         stored = entries.select(*self.schema.names, "is_retired")
         if self.bucket_by:
+            if not earlier:
+                self._record_bucket_count()
             stored, divided_by = stored.withColumn("bucket", self._bucket()), [*divided_by, "bucket"]
         if divided_by:
             stored = stored.hint("rebalance", *divided_by)

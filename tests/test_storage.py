@@ -13,10 +13,10 @@ from stockalign.plans.screening import StockQuarantine
 from stockalign.schemas import LONG, columns
 from stockalign.scratch import scratch_folder, scratch_scope, store
 from stockalign.session import run_together
-from stockalign.sources.batch_table import BatchTable
+from stockalign.sources.batch_table import BUCKETS_SETTING, BatchTable
 from stockalign.sources.files import FileSystem
 from stockalign.sources.parquet import MissingTableError
-from tests.support import bag, frame
+from tests.support import bag, configured, executions, files_per_scan, frame
 
 SCHEMA = columns("code", amount=LONG)
 
@@ -57,6 +57,21 @@ def test_a_table_does_not_age_but_removes_only_the_folders_that_it_wrote(spark,
         assert bag(table.read()) == bag([("a", 0), ("2", 8), ("0", 9), ("1", 10)])
 
 
+def test_a_table_keeps_the_number_of_buckets_that_it_was_created_with(spark, table, tmp_path):
+    with configured(spark, {BUCKETS_SETTING: "0"}), pytest.raises(ValueError, match="at least 1"):
+        replace(table, bucket_by="code").create(frame(spark, SCHEMA, []))
+    with configured(spark, {BUCKETS_SETTING: "23"}):
+        replace(table, bucket_by="code").create(spark.range(500).selectExpr("string(id) AS code", "id AS amount"))
+    assert len(list(tmp_path.glob("table/batch=0/since=0/bucket=*"))) == 23
+
+    reopened, wanted = replace(table, bucket_by="code"), frame(spark, SCHEMA, [("7", 0), ("8", 0)])
+    with configured(spark, {BUCKETS_SETTING: "5"}):
+        reopened.commit(1, frame(spark, SCHEMA, [("7", -7)]))
+        with executions(spark) as steps:
+            assert bag(reopened.look_up(wanted)) == bag([("7", -7), ("8", 8)])
+    assert max(files for step in steps for _, files in files_per_scan(spark, step)) <= 3
+
+
 def test_a_repeated_batch_or_creation_is_ignored(spark, table):
     for amount in (1, 2):
         table.create(frame(spark, SCHEMA, [("a", amount)]))
