@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from stockalign.llm.columns import free_name, text_or_empty, with_fields
 from stockalign.llm.identifiers import Span, entity_of, find_identifiers, may_hold_identifier
 from stockalign.llm.workers import row_udf
-from stockalign.operators.relational import join_on, named
+from stockalign.operators.bloom import certainly_not_keys_of, keys_of, roughly_keys_of
+from stockalign.operators.relational import join_on, named, union_all
 from stockalign.scratch import store
 
 TERM_KIND = "term"
@@ -52,19 +53,27 @@ def sanitize(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits(), tex
     removed. Such a term is hidden throughout the document. Overlapping spans are replaced once, as
     the one that starts first, and in a tie as the longer.
 
-    A text without an identifier stays as it is, also a null or empty one, and is never shuffled.
-    Repeated rows come out alike. Texts of any length are searched whole, in linear time.
+    A text without a span stays as it is, also a null or empty one. Repeated rows come out alike, and
+    other columns are left alone whatever their names. Texts of any length are searched whole, in
+    linear time. A Bloom filter of fixed size lets nearly all texts without a revealing term pass
+    without being shuffled.
     """
-    text = text_or_empty(text_col)
-    digest, terms = free_name(docs, "digest"), free_name(docs, "revealing_terms")
-    per_text = revealing_terms(docs, limits, text_col).groupBy("digest").agg(F.collect_set("term")).toDF(digest, terms)
+    own_columns = [f"column_{place}" for place in range(len(docs.columns))]
+    rows = docs.select("*", F.col(text_col).cast("string")).toDF(*own_columns, "text")
+    text = text_or_empty("text")
+    rows, per_text = rows.withColumn("digest", _digest(text)), _terms_to_hide(rows, limits)
 
-    suspects = docs.where(may_hold_identifier(text)).withColumn(digest, _digest(text))
-    suspects = join_on(suspects, per_text, [digest], "left")
+    with_terms = join_on(rows.transform(roughly_keys_of(per_text, ["digest"])), per_text, ["digest"], "left")
+    without_terms = rows.transform(certainly_not_keys_of(per_text, ["digest"]))
     rewrite = row_udf(docs.sparkSession, _sanitized, f"spans {_SPANS}, clean_text string")
-    unchanged = F.struct(named(spans=F.array().cast(_SPANS), clean_text=F.col(text_col).cast("string")))
-    others = with_fields(docs.where(~may_hold_identifier(text)), unchanged)
-    return others.union(with_fields(suspects, rewrite(text, terms)).drop(digest, terms))
+    suspects = union_all([with_terms, without_terms.where(may_hold_identifier(text))])
+    judged = union_all([with_fields(suspects, rewrite(text, "terms")), without_terms.where(~may_hold_identifier(text))])
+
+    spans = F.coalesce("spans", F.array().cast(_SPANS))
+    clean_text = F.when(F.size(spans) > 0, F.col("clean_text")).otherwise(F.col("text"))
+    outcome = free_name(docs, "outcome")
+    judged = judged.select(*own_columns, F.struct(named(spans=spans, clean_text=clean_text)))
+    return with_fields(judged.toDF(*docs.columns, outcome), F.col(outcome)).drop(outcome)
 
 
 def revealing_terms(
@@ -93,6 +102,12 @@ def revealing_terms(
     return store(nearby.select("digest", "entity", "term").join(risky, ["entity", "term"]))
 
 
+def _terms_to_hide(texts: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """A stored table of the ``terms`` to hide in the text with each ``digest``, for the texts that have any."""
+    found = revealing_terms(texts, limits)
+    return store(found.groupBy("digest").agg(F.collect_set("term").alias("terms")))
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
@@ -124,12 +139,16 @@ def _terms_by_entity(text: str, reach: int) -> list[tuple[str, list[str]]]:
     return [(entity, sorted(found)) for entity, found in nearby.items()]
 
 
+def _distinct_terms(text: str) -> set[str]:
+    return set(map(str.lower, _TERM.findall(text)))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each batch, how many of its texts hold each term."""
     for batch in batches:
         holders: Counter[str] = Counter()
         for text in batch["text"].to_pylist():
-            holders.update(set(map(str.lower, _TERM.findall(text))))
+            holders.update(_distinct_terms(text))
         terms, counts = pa.array(holders.keys(), pa.string()), pa.array(holders.values(), pa.int64())
         yield pa.record_batch({"term": terms, "with_term": counts})
 

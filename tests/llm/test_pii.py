@@ -8,12 +8,13 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockalign.llm.identifiers import find_identifiers
 from stockalign.llm.pii import DisclosureLimits, revealing_terms, sanitize
 from stockalign.llm.queries import personal_data_spans
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, stored_column, with_clashing
-from tests.support import bag, frame
+from tests.support import bag, configured, frame
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -77,6 +78,15 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert [row["clean_text"] for row in rows[8:]] == LETTERS[8:]
 
 
+def test_only_texts_with_a_revealing_term_are_shuffled(spark):
+    copies = ["Quillon wrote from 10.0.0.1 once."] * 2000
+    docs = documents(spark, [*LETTERS, *copies]).repartition(8, "doc_id")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = bag(sanitize(docs).select(F.spark_partition_id()))
+    assert per_task.total() == len(LETTERS) + len(copies)
+    assert max(per_task.values()) < len(copies) / 4
+
+
 def test_disclosure_is_mutual_information_over_the_entity_s_information(spark):
     terms = revealing_terms(documents(spark, [*LETTERS, "zorvath again"]), DisclosureLimits(max_disclosure=0))
     holders = {"b77": 3, "glassblowers": 3, "zorvath": 4, "the": 63}
@@ -87,7 +97,8 @@ def test_disclosure_is_mutual_information_over_the_entity_s_information(spark):
 def test_overlaps_odd_texts_repeated_rows_and_clashing_columns(spark):
     texts = [*["+1.22.33.44.55 a", "1.2.3.4@host.test b"] * 2, *ODD_TEXTS]
     docs = frame(spark, "doc_id long, text string", [(None, text) for text in texts])
-    cleaned = sanitize(with_clashing(docs, "spans", "digest", "clean_text")).select("clean_text", "digest")
+    cleaned = sanitize(with_clashing(docs, "spans", "digest", "clean_text", "word", "terms", "outcome", "column_0"))
+    cleaned = cleaned.select("clean_text", "digest")
     assert bag(cleaned) == bag((text, "extra") for text in [*["[PHONE] a", "[EMAIL] b"] * 2, *ODD_TEXTS])
 
 
