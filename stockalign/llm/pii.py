@@ -35,13 +35,15 @@ _CONTEXTS = "array<struct<name: string, terms: array<string>>>"
 
 @dataclass(frozen=True)
 class DisclosureLimits:
-    """When a term counts as revealing an entity."""
+    """When a term counts as revealing an entity, and where it is then hidden."""
 
     max_disclosure: float = 0.9
     # A term co-occurs with an entity if it is among this many words before or after a mention.
     context_words: int = 20
     # Copies are no fresh evidence, so this many different texts must show the co-occurrence.
     min_texts: int = 3
+    # A revealing term is hidden in the texts that show it beside its entity, or else in all texts that hold it.
+    everywhere: bool = False
 
 
 def sanitize(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits(), text_col: str = "text") -> DataFrame:
@@ -105,6 +107,11 @@ def revealing_terms(
 def _terms_to_hide(texts: DataFrame, limits: DisclosureLimits) -> DataFrame:
     """A stored table of the ``terms`` to hide in the text with each ``digest``, for the texts that have any."""
     found = revealing_terms(texts, limits)
+    if limits.everywhere:
+        text = text_or_empty("text")
+        list_terms = row_udf(texts.sparkSession, lambda content: list(_distinct_terms(content)), "array<string>")
+        held = texts.select(_digest(text).alias("digest"), F.explode(list_terms(text)).alias("term"))
+        found = held.transform(keys_of(found, ["term"]))
     return store(found.groupBy("digest").agg(F.collect_set("term").alias("terms")))
 
 

@@ -78,6 +78,15 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert [row["clean_text"] for row in rows[8:]] == LETTERS[8:]
 
 
+def test_a_revealing_term_can_be_hidden_where_its_entity_is_not_named(spark):
+    docs = documents(spark, [*LETTERS, "Zorvath was ill.", None])
+    near, far = (by_id(sanitize(docs, DisclosureLimits(everywhere=choice))) for choice in (False, True))
+    assert [row["clean_text"] for row in near[-2:]] == ["Zorvath was ill.", None]
+    assert [row["clean_text"] for row in far[-2:]] == ["[NAME] was ill.", None]
+    assert far[-2]["spans"] == [{"kind": "term", "start": 0, "end": 7}]
+    assert far[:-2] == near[:-2]
+
+
 def test_only_texts_with_a_revealing_term_are_shuffled(spark):
     copies = ["Quillon wrote from 10.0.0.1 once."] * 2000
     docs = documents(spark, [*LETTERS, *copies]).repartition(8, "doc_id")
