@@ -87,8 +87,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents that ``link_documents`` keeps under these options, with their columns unchanged.
 
-    Of several rows with one id, that with the smallest text stays. Rows without an id all stay. A
-    Bloom filter of fixed size lets most documents that stay pass without being shuffled.
+    Rows that share an id stay once per different text, so a reused id loses no text. Rows without an id
+    all stay. A Bloom filter of fixed size lets most documents that stay pass without being shuffled.
     """
     linked = link_documents(docs, id_col=id_col, text_col=text_col, **options)
     dropped = store(linked.where("NOT kept").select(F.col(id_col).alias("id")))
@@ -97,7 +97,8 @@ def drop_near_duplicates(
     doubtful = dropped.union(identified.groupBy("id").count().where("count > 1").select("id"))
 
     examined = identified.transform(roughly_keys_of(doubtful, ["id"])).join(dropped, "id", "left_anti")
-    firsts = examined.groupBy("id").agg(F.min_by("document", F.struct(F.col("document")[text_col])).alias("document"))
+    digest = F.sha2(F.col("document")[text_col].cast("string"), 256)
+    firsts = examined.withColumn("digest", digest).dropDuplicates(["id", "digest"])
     passed = identified.transform(certainly_not_keys_of(doubtful, ["id"]))
     return union_all([rows.where("id IS NULL"), passed, firsts]).select("document.*")
 

@@ -100,7 +100,7 @@ def test_null_and_ambiguous_ids_repeated_rows_and_clashing_columns(spark):
     docs = with_clashing(frame(spark, "doc_id long, text string", rows), "doc", "kept", "place")
     expected = [(None, 76, None, True), (-5, 76, -5, True), (2**62, 77, -5, False), (7, 76, 7, True)]
     assert bag(link_documents(docs)) == bag(expected)
-    remaining = [(None, text), (None, text), (-5, text), (7, min(text, other))]
+    remaining = [(None, text), (None, text), (-5, text), (7, text), (7, other)]
     assert bag(drop_near_duplicates(docs)) == bag(row + ("extra",) * 4 for row in remaining)
 
 
