@@ -86,8 +86,9 @@ def _sliced(rows: DataFrame, sort_key: Column, bounds: list[str]) -> DataFrame:
 
     Each step is a projection of its own, because Spark compiles those but interprets a loop in a lambda.
     """
-    rows = rows.withColumns({"_key": sort_key, "_slice": F.lit(0)})
-    kind = ArrayType(rows.schema["_key"].dataType)
+    # The key takes the bounds' nullable type once, or every step would copy it.
+    kind = ArrayType(rows.select(sort_key).schema.toNullable()[0].dataType)
+    rows = rows.withColumns({"_key": sort_key.cast(kind.elementType), "_slice": F.lit(0)})
     for power in reversed(range(len(bounds).bit_length())):
         middles = ",".join(bounds[(1 << power) - 1 :: 2 << power])
         is_above = F.get(F.from_json(F.lit(f"[{middles}]"), kind), "_slice") < F.col("_key")

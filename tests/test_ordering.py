@@ -49,6 +49,14 @@ def test_a_group_of_equal_rows_is_numbered_by_several_tasks(spark):
     assert ranked.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 10_000
 
 
+def test_thousands_of_slices_are_told_apart_in_a_few_compiled_steps(spark, capsys):
+    with configured(spark, {"spark.sql.shuffle.partitions": "4096"}):
+        running_totals(spark.range(8192), [], ["id"], rank=F.lit(1)).explain()
+    plan = capsys.readouterr().out
+    assert "lambdafunction" not in plan
+    assert 12 <= plan.count("< _key#") <= 2 * 12
+
+
 def test_the_input_is_computed_once_and_its_rows_are_shuffled_once(spark):
     rows = spark.range(1000).withColumn("payload", F.col("id").cast("string"))
     with executions(spark) as steps:
