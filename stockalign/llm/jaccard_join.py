@@ -216,9 +216,17 @@ def _ordered_set(row: dict[str, Any]) -> OrderedSet:
 
 
 def _join_tile(tile: pa.Table, least: Fraction) -> pa.Table:
-    """Spanning trees of the links in one tile. Sets that share most go first, as they are likeliest to link others."""
+    """Spanning trees of the links in one tile.
+
+    A set that never probes can only be found, so all of those are stored before the first probe.
+    Then sets that share most go first, as they are likeliest to link others.
+    """
+
+    def turn(row: dict[str, Any]) -> tuple[bool, int, int]:
+        return row["probes"], row["size"] - sum(row["weight"]), -row["holders"][0]
+
     tree = PrefixTree(least)
-    for row in sorted(tile.to_pylist(), key=lambda row: (row["size"] - sum(row["weight"]), -row["holders"][0])):
+    for row in sorted(tile.to_pylist(), key=turn):
         members = _ordered_set(row)
         if row["probes"]:
             tree.probe(members)

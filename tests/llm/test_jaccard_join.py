@@ -71,6 +71,14 @@ def test_components_equal_all_pairs_however_the_circles_are_split(spark, percent
     assert bag(linked) == bag(expected)
 
 
+def test_an_excerpt_finds_its_only_partner_in_the_largest_component_of_a_split_circle(spark):
+    story = [f"word{place}" for place in range(100)]
+    copies = [[*story, *(f"note{copy}x{place}" for place in range(8))] for copy in range(120)]
+    texts = [" ".join(words) for words in [*copies, [*story, "end"], story[:83], story[17:]]]
+    assert [pair for pair in similar_pairs(list(map(shingles, texts)), 80) if pair[1] > 120] == [(120, 121), (120, 122)]
+    assert bag(link_documents(documents(spark, texts), block_load=500)) == bag(compared_in_full(texts))
+
+
 @pytest.mark.parametrize("block_load", [100_000, 4000])
 def test_link_counts_equal_all_pairs_however_the_circles_are_split(spark, block_load):
     texts = [*families(), *ODD_TEXTS, *ODD_TEXTS]
