@@ -4,14 +4,14 @@ The protected entities are the identifiers in the corpus. Masking one is of litt
 around it, such as a rare name, give it away. Naming entity c conveys IC(c) = -log p(c), and a term t
 conveys PMI(c; t) = log p(c, t) / (p(c) p(t)) of that. Their ratio is the term's *disclosure*: 0 for a
 term that is independent of the entity, and 1 for a term that occurs nowhere else. The probabilities
-are shares of all documents of the corpus.
+are shares of all documents of the corpus. A document holds a term wherever that stands outside an
+identifier, however far from the entity.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,13 +24,12 @@ from stockalign.llm.identifiers import Span, entity_of, find_identifiers, may_ho
 from stockalign.llm.workers import row_udf
 from stockalign.operators.bloom import certainly_not_keys_of, keys_of, roughly_keys_of
 from stockalign.operators.relational import join_on, named, union_all
-from stockalign.scratch import store
+from stockalign.scratch import store, store_and_measure
 
 TERM_KIND = "term"
 
 _TERM = re.compile(r"\w+")
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
-_CONTEXTS = "array<struct<name: string, terms: array<string>>>"
 
 
 @dataclass(frozen=True)
@@ -38,16 +37,14 @@ class DisclosureLimits:
     """When a term counts as revealing an entity, and where it is then hidden."""
 
     max_disclosure: float = 0.9
-    # A term co-occurs with an entity if it is among this many words before or after a mention.
-    context_words: int = 20
     # Copies are no fresh evidence, so this many different texts must show the co-occurrence.
     min_texts: int = 3
-    # A revealing term is hidden in the texts that show it beside its entity, or else in all texts that hold it.
+    # A revealing term is hidden in the texts that mention its entity, or else in all texts that hold it.
     everywhere: bool = False
 
 
 def sanitize(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits(), text_col: str = "text") -> DataFrame:
-    """Hide each document's identifiers, and the terms beside them that exceed the disclosure limit.
+    """Hide each document's identifiers, and the terms that exceed the disclosure limit.
 
     Adds ``spans``, in code points: the kinds email, ip, card, phone and term in that order, each by
     start. Adds ``clean_text``, in which identifiers are generalised to ``[EMAIL]`` and the like,
@@ -86,32 +83,21 @@ def revealing_terms(
     It also holds the ``disclosure``. Entities are named by digests, so no scratch table lists them.
     """
     texts = docs.select(text_or_empty(text_col).alias("text"))
-    contexts = store(_contexts(texts, limits.context_words))
-    counts = named(documents=F.sum("copies"), texts=F.count("*"))
-    is_supported = F.col("texts") >= limits.min_texts
+    mentions = _supported_mentions(texts, limits.min_texts)
+    risky = _disclosures(texts, mentions, limits)
+    held = _held_terms(_among(texts, mentions)).transform(keys_of(risky, ["term"])).distinct()
+    found = join_on(join_on(held, mentions, ["digest"]), risky, ["cohort", "term"])
+    return store(found.select("entity", "term", "digest", "disclosure"))
 
-    entities = contexts.groupBy("entity").agg(*counts).where(is_supported)
-    supported = join_on(contexts, entities.select("entity", F.col("documents").alias("with_entity")), ["entity"])
-    nearby = supported.select("digest", "copies", "entity", "with_entity", F.explode("terms").alias("term"))
-    pairs = nearby.groupBy("entity", "with_entity", "term").agg(*counts).where(is_supported)
-    per_term = texts.mapInArrow(_count_terms, "term string, with_term long").groupBy("term")
-    pairs = join_on(pairs, per_term.agg(F.sum("with_term").alias("with_term")), ["term"])
 
-    information = F.log(texts.count() / F.col("with_entity"))
-    disclosure = F.try_divide(information + F.log(F.col("documents") / F.col("with_term")), information)
-    risky = pairs.select("entity", "term", disclosure.alias("disclosure"))
-    risky = risky.where(F.col("disclosure") > limits.max_disclosure)
-    return store(nearby.select("digest", "entity", "term").join(risky, ["entity", "term"]))
-
-
-def _terms_to_hide(texts: DataFrame, limits: DisclosureLimits) -> DataFrame:
+def _terms_to_hide(rows: DataFrame, limits: DisclosureLimits) -> DataFrame:
     """A stored table of the ``terms`` to hide in the text with each ``digest``, for the texts that have any."""
-    found = revealing_terms(texts, limits)
+    texts = rows.select(text_or_empty("text").alias("text"))
     if limits.everywhere:
-        text = text_or_empty("text")
-        list_terms = row_udf(texts.sparkSession, lambda content: list(_distinct_terms(content)), "array<string>")
-        held = texts.select(_digest(text).alias("digest"), F.explode(list_terms(text)).alias("term"))
-        found = held.transform(keys_of(found, ["term"]))
+        risky = _disclosures(texts, _supported_mentions(texts, limits.min_texts), limits)
+        found = _held_terms(texts).transform(keys_of(risky, ["term"]))
+    else:
+        found = revealing_terms(texts, limits)
     return store(found.groupBy("digest").agg(F.collect_set("term").alias("terms")))
 
 
@@ -119,13 +105,64 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _contexts(texts: DataFrame, reach: int) -> DataFrame:
-    """One row per distinct text and entity in it, with the ``terms`` nearby and the text's number of ``copies``."""
-    find = row_udf(texts.sparkSession, lambda text: _terms_by_entity(text, reach), _CONTEXTS)
-    text = F.col("text")
-    mentions = texts.where(may_hold_identifier(text)).select(_digest(text).alias("digest"), F.inline(find(text)))
-    per_entity = mentions.groupBy("digest", _digest(F.col("name")).alias("entity"), "terms")
-    return per_entity.agg(F.count("*").alias("copies"))
+def _supported_mentions(texts: DataFrame, min_texts: int) -> DataFrame:
+    """A stored row per distinct text and ``entity`` in it, for the entities that enough different texts mention.
+
+    It has the text's ``digest`` and ``copies``, and the number of documents ``with_entity``. Entities in
+    exactly the same texts, such as those of one address list, form a ``cohort`` named by a hash of these texts.
+    """
+    find, text = row_udf(texts.sparkSession, _entities, "array<string>"), F.col("text")
+    names = texts.where(may_hold_identifier(text)).select(named(digest=_digest(text), name=F.explode(find(text))))
+    mentions = store(names.groupBy("digest", _digest(F.col("name")).alias("entity")).agg(F.count("*").alias("copies")))
+    cohort = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "digest")) for seed in range(2)))
+    entities = mentions.groupBy("entity").agg(*named(with_entity=F.sum("copies"), texts=F.count("*"), cohort=cohort))
+    return store(join_on(mentions, entities.where(F.col("texts") >= min_texts).drop("texts"), ["entity"]))
+
+
+def _disclosures(texts: DataFrame, mentions: DataFrame, limits: DisclosureLimits) -> DataFrame:
+    """A stored table of each ``term`` whose ``disclosure`` of the entities of a ``cohort`` exceeds the limit.
+
+    A term is paired with a cohort unless it is so common that it would stay within the limit even
+    if all documents of the cohort held it.
+    """
+    total, with_entity, text = texts.count(), F.col("with_entity"), F.col("text")
+
+    def disclosure(with_both: Column, with_entity: Column) -> Column:
+        information = F.log(F.try_divide(F.lit(total), with_entity))
+        return F.try_divide(information + F.log(with_both / F.col("with_term")), information)
+
+    def could_reveal(with_entity: Column) -> Column:
+        return disclosure(with_entity, with_entity) > limits.max_disclosure
+
+    # An entity that all documents mention conveys nothing that a term could give away.
+    cohorts = mentions.where(with_entity < total).drop("entity").distinct()
+    cohorts, most_mentioned = store_and_measure(cohorts, F.max(with_entity))
+    marked = texts.select(text, may_hold_identifier(text).alias("is_suspect"))
+    per_term = marked.mapInArrow(_count_terms, "term string, with_term long").groupBy("term")
+    terms = per_term.agg(F.sum("with_term").alias("with_term")).where(F.col("with_term") >= limits.min_texts)
+    rare = store(terms.where(could_reveal(F.lit(most_mentioned))))
+
+    held = _held_terms(_among(texts, cohorts)).transform(roughly_keys_of(rare, ["term"])).distinct()
+    together = join_on(join_on(held, rare, ["term"]), cohorts, ["digest"]).where(could_reveal(with_entity))
+    counts = named(with_both=F.sum("copies"), texts=F.count("*"))
+    pairs = together.groupBy("cohort", "with_entity", "term", "with_term").agg(*counts)
+    pairs = pairs.where(F.col("texts") >= limits.min_texts)
+    scored = pairs.select("cohort", "term", disclosure(F.col("with_both"), with_entity).alias("disclosure"))
+    return store(scored.where(F.col("disclosure") > limits.max_disclosure))
+
+
+def _among(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The texts of these mentions and a few others, without a shuffle."""
+    suspects = texts.where(may_hold_identifier(F.col("text"))).withColumn("digest", _digest(F.col("text")))
+    return suspects.transform(roughly_keys_of(mentions, ["digest"]))
+
+
+def _held_terms(texts: DataFrame) -> DataFrame:
+    """Each text's ``digest`` with each ``term`` that it holds."""
+    find, text = row_udf(texts.sparkSession, _distinct_terms, "array<string>"), F.col("text")
+    listed = texts.select(named(digest=_digest(text), terms=find(text, may_hold_identifier(text))))
+    # From an inner explode, the optimizer would infer a filter that lists the terms a second time.
+    return listed.select("digest", F.explode_outer("terms").alias("term")).where("term IS NOT NULL")
 
 
 def _free_terms(text: str, identifiers: list[Span]) -> list[re.Match[str]]:
@@ -136,26 +173,23 @@ def _free_terms(text: str, identifiers: list[Span]) -> list[re.Match[str]]:
     return [term for term in _TERM.finditer(text) if covered.find(1, *term.span()) < 0]
 
 
-def _terms_by_entity(text: str, reach: int) -> list[tuple[str, list[str]]]:
-    identifiers = find_identifiers(text)
-    terms = _free_terms(text, identifiers) if identifiers else []
-    nearby: dict[str, set[str]] = defaultdict(set)
-    for span in identifiers:
-        place = bisect_left(terms, span.start, key=re.Match.start)
-        nearby[entity_of(text, span)].update(term[0].lower() for term in terms[max(place - reach, 0) : place + reach])
-    return [(entity, sorted(found)) for entity, found in nearby.items()]
+def _entities(text: str) -> list[str]:
+    return list({entity_of(text, span) for span in find_identifiers(text)})
 
 
-def _distinct_terms(text: str) -> set[str]:
-    return set(map(str.lower, _TERM.findall(text)))
+def _distinct_terms(text: str, is_suspect: bool) -> list[str]:
+    """The different free terms of a text, in lower case. Only a suspect text is searched for identifiers."""
+    identifiers = find_identifiers(text) if is_suspect else []
+    terms = (term[0] for term in _free_terms(text, identifiers)) if identifiers else _TERM.findall(text)
+    return list(set(map(str.lower, terms)))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each batch, how many of its texts hold each term."""
     for batch in batches:
         holders: Counter[str] = Counter()
-        for text in batch["text"].to_pylist():
-            holders.update(_distinct_terms(text))
+        for text, is_suspect in zip(batch["text"].to_pylist(), batch["is_suspect"].to_pylist()):
+            holders.update(_distinct_terms(text, is_suspect))
         terms, counts = pa.array(holders.keys(), pa.string()), pa.array(holders.values(), pa.int64())
         yield pa.record_batch({"term": terms, "with_term": counts})
 

@@ -6,6 +6,8 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +41,10 @@ def searched_plainly(text):
     return [f"{kind}:{match.start()}:{match.end()}" for kind, match in matches if is_valid(kind, match[0])]
 
 
+def digest(text):
+    return hashlib.sha256(text.encode()).digest()
+
+
 def test_identifiers_equal_the_plain_patterns(spark, small_dir, tmp_path):
     dice = random.Random(0)
     bits = ["1", "25", "0256", "007", ".", ".", "1.2.", " ", "-", "+", "(5)", "@", "a", "b.c", "\U0001f600", "٣"]
@@ -103,6 +109,39 @@ def test_disclosure_is_mutual_information_over_the_entity_s_information(spark):
     assert {row.term: row.disclosure for row in terms.collect()} == pytest.approx(by_hand)
 
 
+def test_a_term_counts_and_is_hidden_however_far_it_stands_from_its_entity(spark):
+    letters = [f"Zorvath {'so on ' * (20 + n)}Quillon {'so on ' * 4 * n}zv@mail.test" for n in range(10)]
+    rows = by_id(sanitize(documents(spark, [*letters, *(f"Letter {n} and so on." for n in range(60))])))
+    expected = [re.sub("Zorvath|Quillon", "[NAME]", text).replace("zv@mail.test", "[EMAIL]") for text in letters]
+    assert [row["clean_text"] for row in rows[:10]] == expected
+
+
+@pytest.mark.parametrize("limit", [0.3, 0.9])
+def test_disclosures_equal_counting_every_entity_with_every_term(spark, limit):
+    dice, texts = random.Random(0), []
+    for _ in range(300):
+        words = [f"word{int(dice.paretovariate(0.6))}" for _ in range(60)]
+        for person in {int(dice.paretovariate(0.7)) for _ in range(dice.randrange(3))}:
+            words += [f"name{person}@mail.test", f"desk{person}@mail.test", *[f"name{person}"] * dice.randrange(3)]
+        texts.append(" ".join([*dice.sample(words, len(words)), "all@mail.test"]))
+    texts += texts[:40]
+    holders = defaultdict(set)
+    for number, text in enumerate(texts):
+        for word in text.split():
+            holders[word].add(number)
+    entities, expected = {word for word in holders if "@" in word}, {}
+    for entity, term in product(entities - {"all@mail.test"}, holders.keys() - entities):
+        both = [texts[number] for number in holders[entity] & holders[term]]
+        if len(set(both)) >= 3:
+            disclosure = 1 + math.log(len(both) / len(holders[term])) / math.log(len(texts) / len(holders[entity]))
+            if disclosure > limit:
+                expected |= {(digest(f"email:{entity}"), term, digest(text)): disclosure for text in both}
+
+    rows = revealing_terms(documents(spark, texts), DisclosureLimits(max_disclosure=limit)).collect()
+    assert len(rows) == len(expected) > 100
+    assert {(bytes(row.entity), row.term, bytes(row.digest)): row.disclosure for row in rows} == pytest.approx(expected)
+
+
 def test_overlaps_odd_texts_repeated_rows_and_clashing_columns(spark):
     texts = [*["+1.22.33.44.55 a", "1.2.3.4@host.test b"] * 2, *ODD_TEXTS]
     docs = frame(spark, "doc_id long, text string", [(None, text) for text in texts])
