@@ -39,8 +39,8 @@ class DisclosureLimits:
     max_disclosure: float = 0.9
     # Copies are no fresh evidence, so this many different texts must show the co-occurrence.
     min_texts: int = 3
-    # A revealing term is hidden in the texts that mention its entity, or else in all texts that hold it.
-    everywhere: bool = False
+    # A revealing term is hidden in all texts that hold it, or else only in those that also mention its entity.
+    everywhere: bool = True
 
 
 def sanitize(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits(), text_col: str = "text") -> DataFrame:
@@ -49,8 +49,8 @@ def sanitize(docs: DataFrame, limits: DisclosureLimits = DisclosureLimits(), tex
     Adds ``spans``, in code points: the kinds email, ip, card, phone and term in that order, each by
     start. Adds ``clean_text``, in which identifiers are generalised to ``[EMAIL]`` and the like,
     revealing numbers and names to ``[NUMBER]`` and ``[NAME]``, and other revealing terms are
-    removed. Such a term is hidden throughout the document. Overlapping spans are replaced once, as
-    the one that starts first, and in a tie as the longer.
+    removed. By default such a term is hidden in every document, also where its entity is not named.
+    Overlapping spans are replaced once, as the one that starts first, and in a tie as the longer.
 
     A text without a span stays as it is, also a null or empty one. Repeated rows come out alike, and
     other columns are left alone whatever their names. Texts of any length are searched whole, in
@@ -95,7 +95,8 @@ def _terms_to_hide(rows: DataFrame, limits: DisclosureLimits) -> DataFrame:
     texts = rows.select(text_or_empty("text").alias("text"))
     if limits.everywhere:
         risky = _disclosures(texts, _supported_mentions(texts, limits.min_texts), limits)
-        found = _held_terms(texts).transform(keys_of(risky, ["term"]))
+        searched = texts.limit(0) if risky.isEmpty() else texts
+        found = _held_terms(searched).transform(keys_of(risky, ["term"]))
     else:
         found = revealing_terms(texts, limits)
     return store(found.groupBy("digest").agg(F.collect_set("term").alias("terms")))

@@ -12,6 +12,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import hide_personal_data
 from stockalign.llm.identifiers import find_identifiers
 from stockalign.llm.pii import DisclosureLimits, revealing_terms, sanitize
 from stockalign.llm.queries import personal_data_spans
@@ -93,6 +94,13 @@ def test_a_revealing_term_can_be_hidden_where_its_entity_is_not_named(spark):
     assert far[:-2] == near[:-2]
 
 
+def test_the_query_and_the_stage_hide_a_revealing_term_in_every_text(spark, tmp_path):
+    docs = documents(spark, [*LETTERS, "Zorvath was ill."])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert by_id(personal_data_spans(spark, str(tmp_path)))[-1]["spans"] == "term:0:7"
+    assert by_id(hide_personal_data(spark, docs, str(tmp_path)))[-1]["text"] == "[NAME] was ill."
+
+
 def test_only_texts_with_a_revealing_term_are_shuffled(spark):
     copies = ["Quillon wrote from 10.0.0.1 once."] * 2000
     docs = documents(spark, [*LETTERS, *copies]).repartition(8, "doc_id")
