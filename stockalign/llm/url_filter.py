@@ -24,6 +24,7 @@ ALLOW, BLOCK = "allow", "block"
 SUSPECT_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
+_QUERY_AND_FRAGMENT = r"://[^?#]*+([^#]*+)((?s:.*+))"
 _MAX_BROADCAST_BYTES = 32 << 20
 
 
@@ -70,7 +71,7 @@ def mine_url_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     rule is left out if a part of it is as confident. Repeated rows each count. Rows without a token
     or with another verdict than allow and block are ignored, and no rows give no rules.
     """
-    examples = labelled.select(_tokens(*_host_and_path("url")).alias("tokens"), "verdict")
+    examples = labelled.select(_tokens("url").alias("tokens"), "verdict")
     examples = examples.where(F.col("verdict").isin(ALLOW, BLOCK))
     # The stored row number tells repeated rows apart, so that a hot URL is no hot key.
     numbered = examples.withColumn("example", F.monotonically_increasing_id())
@@ -172,7 +173,7 @@ def filter_urls(
     """
     host, path = _host_and_path(url_col)
     tokens, best = free_name(pages, "url_tokens"), free_name(pages, "best_rule")
-    tokenized = pages.withColumn(tokens, _tokens(host, path))
+    tokenized = pages.withColumn(tokens, _tokens(url_col))
     rank = F.struct("rule.confidence", F.col("rule.verdict") == BLOCK, "rule.support", "rule.tokens")
     matches = _matches(tokenized.select(F.col(tokens).alias("tokens")).distinct(), mined_rules)
     decided = matches.groupBy(F.col("tokens").alias(tokens)).agg(F.max_by("rule", rank).alias(best))
@@ -195,16 +196,19 @@ def _host_and_path(url_col: str) -> tuple[Column, Column]:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\p{N}+"), 0)
 
 
-def _tokens(host: Column, path: Column) -> Column:
-    """The sorted, distinct words of host and path, such as ``host:casino`` and ``path:login``."""
+def _tokens(url_col: str) -> Column:
+    """The sorted, distinct runs of letters or digits in each part of a URL, such as ``host:casino`` and ``query:7``."""
 
     def marked(part: Column, mark: str) -> Column:
         return F.transform(_words(part), lambda word: F.concat(F.lit(mark), word))
 
-    return F.sort_array(F.array_union(marked(host, "host:"), marked(path, "path:")))
+    host, path = _host_and_path(url_col)
+    query, fragment = (F.regexp_extract(text_or_empty(url_col), _QUERY_AND_FRAGMENT, group) for group in (1, 2))
+    parts = (marked(host, "host:"), marked(path, "path:"), marked(query, "query:"), marked(fragment, "fragment:"))
+    return F.sort_array(F.array_distinct(F.concat(*parts)))
 
 
 def _site_rule(host: Column, path: Column, rules: Sequence[SiteRule]) -> Column:

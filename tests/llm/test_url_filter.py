@@ -66,6 +66,21 @@ def test_mined_rules_equal_counting_every_combination_and_judge_unseen_urls(spar
     assert verdicts == ["block", "allow", "allow", "block"]
 
 
+def test_digits_the_query_string_and_the_fragment_give_rules(spark):
+    blocked = ["http://203/", "http://a.test/77", "http://a.test/?ref", "http://a.test/#promo?"]
+    rows = [(url, "block") for url in blocked] * 3 + [("http://a.test/", "allow")] * 9
+    rules = mine_url_rules(frame(spark, LABELLED, rows))
+    unseen = {
+        "http://203.0.113.9/": ("host:203", "block"),
+        "http://b.test/item77": ("path:77", "block"),
+        "http://b.test?x=1&REF=2": ("query:ref", "block"),
+        "http://b.test/?x#promo": ("fragment:promo", "block"),
+        "http://b.test/ref/203?promo#ref": (None, "allow"),
+    }
+    judged = filter_urls(pages(spark, unseen), rules).select("url", "mined_rule", "verdict")
+    assert bag(judged) == bag((url, *outcome) for url, outcome in unseen.items())
+
+
 def test_every_token_of_a_very_long_hot_url_gives_a_rule_and_no_combination_does(spark):
     words = set(invented_words(0, 200))
     hot = "http://hot.test/" + "/".join(words)
