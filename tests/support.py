@@ -136,5 +136,6 @@ def files_per_scan(spark: SparkSession, execution: JavaObject) -> Iterator[tuple
 
 
 def selected_cases(request: pytest.FixtureRequest) -> list[dict]:
-    """The parameters of the selected tests that use the requesting fixture."""
-    return [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    """The parameters of the module's selected tests that use the requesting fixture."""
+    items = [item for item in request.session.items if item.module is request.module]
+    return [item.callspec.params for item in items if request.fixturename in item.fixturenames]
