@@ -11,8 +11,9 @@ from stockalign.operators.reconcile import reconcile, reconciliation_schema
 from stockalign.operators.relational import union_all
 from stockalign.operators.standardize import standardize_erp, standardize_wms
 from stockalign.plans.mirrors import ErpMirror, WmsMirror, rows_of_codes
+from stockalign.schemas import KEY
 from stockalign.scratch import scratch_scope, store
-from stockalign.session import run_together
+from stockalign.session import run_together, shuffle_partitions
 from stockalign.settings import DEFAULTS, Settings
 from stockalign.sources.batch_table import BatchTable
 from stockalign.sources.parquet import Sources
@@ -73,8 +74,9 @@ class IncrementalReconciliation:
             items, balances = run_together(
                 self.sources.spark, lambda: store(self._possible_items(skus)), lambda: store(self.wms.balances(skus))
             )
-            rows = self._reconcile(self.erp.positions(items), rows_of_codes(self.by_item, items), balances)
-            self.table.commit(batch, rows, retire=skus)
+            # The reconciliation follows the balances, so the positions of a few other items add no row to it.
+            positions, lookup = self.erp.positions(items, exact=False), rows_of_codes(self.by_item, items, exact=False)
+            self.table.commit(batch, self._reconcile(positions, lookup, balances), retire=skus)
 
     def read(self) -> DataFrame:
         """The reconciliation after the last complete batch."""
@@ -101,4 +103,6 @@ class IncrementalReconciliation:
         described = extract.describe_positions(extract.in_extracted_depots(positions, settings), lookup)
         wms_rows = categorize_wms(standardize_wms(balances), settings)
         erp_lines = with_configured_category(standardize_erp(described), settings)
-        return reconcile(wms_rows, erp_lines, settings.reconciled_depots, settings.flows)
+        # Both mirrors are summed already, so each is shuffled once, for the sums per key and the join alike.
+        by_key = (rows.repartition(shuffle_partitions(self.sources.spark), *KEY) for rows in (wms_rows, erp_lines))
+        return reconcile(*by_key, settings.reconciled_depots, settings.flows, in_place=True)

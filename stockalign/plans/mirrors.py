@@ -20,11 +20,14 @@ _BALANCES = columns(*HOLDING, opening_qty=QUANTITY, movement_count=LONG, qty=QUA
 _APPLIED_MOVEMENTS = columns(*HOLDING, movement_id=LONG, movement_count=LONG, qty=QUANTITY)
 
 
-def rows_of_codes(table: BatchTable, codes: DataFrame | None) -> DataFrame:
-    """The rows whose ``bucket_by`` code cleans to one in a one-column table; all rows if none is given."""
+def rows_of_codes(table: BatchTable, codes: DataFrame | None, exact: bool = True) -> DataFrame:
+    """The rows whose ``bucket_by`` code cleans to one in a one-column table; all rows if none is given.
+
+    Unless ``exact``, the rows of a few other codes come along, which saves a shuffle.
+    """
     if codes is None:
         return table.read()
-    wanted = keys_of(codes.toDF("code"), ["code"])
+    wanted = (keys_of if exact else roughly_keys_of)(codes.toDF("code"), ["code"])
     return table.read(
         only=lambda rows: wanted(rows.withColumn("code", clean_text(table.bucket_by))), near=codes.toDF(table.bucket_by)
     )
@@ -43,7 +46,8 @@ class ErpMirror:
     def create(self, locations: DataFrame) -> None:
         """Store the starting positions, unless they are stored already."""
         never_changed = {"changed_at": F.lit(None), "change_id": F.lit(None), "is_deleted": F.lit(False)}
-        self.table.create(sum_positions(locations).withColumns({"qty": or_zero("qty"), **never_changed}))
+        positions = sum_positions(locations).withColumns({"qty": or_zero("qty"), **never_changed})
+        self.table.create(positions, rebalance=False)
 
     def merge(self, changes: DataFrame, batch: int | None = None) -> None:
         """Apply inserts, updates and deletes as the numbered batch, by default the next one."""
@@ -52,11 +56,11 @@ class ErpMirror:
         stored = self.table.read(only=roughly_keys_of(changes, POSITION), near=changes)
         known = stored.where(F.col("change_id").isNotNull()).select(*POSITION, version.alias("known"))
         offered = join_on(last_changes(changes), known, POSITION, "left")
-        self.table.commit(batch, offered.where(F.col("known").isNull() | (version > F.col("known"))))
+        self.table.commit(batch, offered.where(F.col("known").isNull() | (version > F.col("known"))), rebalance=False)
 
-    def positions(self, items: DataFrame | None = None) -> DataFrame:
+    def positions(self, items: DataFrame | None = None, exact: bool = True) -> DataFrame:
         """The existing positions, of all items or those with some clean numbers, and when each last changed."""
-        return rows_of_codes(self.table, items).where("NOT is_deleted").select(*POSITION, "qty", "changed_at")
+        return rows_of_codes(self.table, items, exact).where("NOT is_deleted").select(*POSITION, "qty", "changed_at")
 
     def changed_in(self, batch: int) -> DataFrame:
         """The positions that a batch changed, with their new ``qty`` or ``is_deleted``."""
@@ -78,7 +82,7 @@ class WmsMirror:
     def create(self, units: DataFrame) -> None:
         """Store the opening balances, unless they are stored already."""
         opening = {"opening_qty": or_zero("qty"), "movement_count": F.lit(0), "qty": or_zero("qty")}
-        self.table.create(sum_holdings(on_hand(units, self.settings)).withColumns(opening))
+        self.table.create(sum_holdings(on_hand(units, self.settings)).withColumns(opening), rebalance=False)
 
     def merge(self, feed: DataFrame, batch: int | None = None) -> None:
         """Add the movements not seen before as the numbered batch, by default the next one."""

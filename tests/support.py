@@ -125,14 +125,24 @@ def executions(spark: SparkSession) -> Iterator[list[JavaObject]]:
 
 def files_per_scan(spark: SparkSession, execution: JavaObject) -> Iterator[tuple[str, int]]:
     """The description of each file scan of one of the ``executions``, with the number of files that it read."""
+    return _counts(spark, execution, "Scan", "number of files read")
+
+
+def rows_shuffled(spark: SparkSession, steps: Iterable[JavaObject], by: str = "") -> int:
+    """How many rows some ``executions`` wrote to the shuffles whose description contains ``by``."""
+    shuffles = (shuffle for step in steps for shuffle in _counts(spark, step, "Exchange", "shuffle records written"))
+    return sum(rows for description, rows in shuffles if by in description)
+
+
+def _counts(spark: SparkSession, execution: JavaObject, operator: str, counted: str) -> Iterator[tuple[str, int]]:
     records = spark._jsparkSession.sharedState().statusStore()
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     measured = as_java(records.executionMetrics(execution.executionId()))
     values = {pair.getKey(): pair.getValue() for pair in measured.entrySet()}
     for node in as_java(records.planGraph(execution.executionId()).allNodes()):
-        for metric in as_java(node.metrics()) if node.name().startswith("Scan") else ():
-            if metric.name() == "number of files read":
-                yield node.desc(), int(values.get(metric.accumulatorId(), 0))
+        for metric in as_java(node.metrics()) if node.name().startswith(operator) else ():
+            if metric.name() == counted:
+                yield node.desc(), int(values.get(metric.accumulatorId(), "0").replace(",", ""))
 
 
 def selected_cases(request: pytest.FixtureRequest) -> list[dict]:

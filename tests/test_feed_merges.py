@@ -10,7 +10,17 @@ from stockalign.plans.incremental import IncrementalReconciliation
 from stockalign.plans.mirrors import ErpMirror, WmsMirror
 from stockalign.schemas import SOURCES
 from tests.made_up import START, odd_tables
-from tests.support import bag, configured, defined_result, executions, failing_commit, files_per_scan, frame, in_pieces
+from tests.support import (
+    bag,
+    configured,
+    defined_result,
+    executions,
+    failing_commit,
+    files_per_scan,
+    frame,
+    in_pieces,
+    rows_shuffled,
+)
 
 
 def deliveries(spark, table, count):
@@ -67,6 +77,14 @@ def test_incremental_reconciliation_resumes_at_the_interrupted_batch(spark, odd_
     assert bag(job.read()) == bag(defined_result("incremental_reconciliation", odd_dir))
 
 
+def test_the_starting_stock_is_shuffled_only_to_be_summed(spark, small_dir, tmp_path):
+    read = ParquetSources(spark, small_dir).read
+    with executions(spark) as steps:
+        ErpMirror(spark, str(tmp_path)).create(read("erp_location"))
+        WmsMirror(spark, str(tmp_path)).create(read("wms_unit"))
+    assert rows_shuffled(spark, steps) == rows_shuffled(spark, steps, by="lot") > 0
+
+
 def test_a_batch_rewrites_only_the_skus_that_it_touches(spark, odd_dir, tmp_path):
     job = IncrementalReconciliation(ParquetSources(spark, odd_dir), str(tmp_path))
     job.create()

@@ -16,7 +16,7 @@ from stockalign.session import run_together
 from stockalign.sources.batch_table import BUCKETS_SETTING, BatchTable
 from stockalign.sources.files import FileSystem
 from stockalign.sources.parquet import MissingTableError
-from tests.support import bag, configured, executions, files_per_scan, frame
+from tests.support import bag, configured, executions, files_per_scan, frame, rows_shuffled
 
 SCHEMA = columns("code", amount=LONG)
 
@@ -72,6 +72,26 @@ def test_a_table_keeps_the_number_of_buckets_that_it_was_created_with(spark, tab
     assert max(files for step in steps for _, files in files_per_scan(spark, step)) <= 3
 
 
+def test_a_large_table_is_read_without_shuffling_its_untouched_or_replaced_rows(spark, table):
+    def rows(codes, per_code, salt):
+        code = f"nullif(string(id % {codes}), '0') AS code"
+        return spark.range(codes * per_code).selectExpr(code, f"xxhash64(id, {salt}) AS amount")
+
+    start, first, second, third = rows(700, 1000, 0), rows(300, 2, 1), rows(100, 3, 2), rows(50, 1, 3)
+    table.create(start)
+    table.commit(1, first, retire=frame(spark, SCHEMA, [("300", 0)]))
+    table.commit(2, second, retire=frame(spark, SCHEMA, [("100", 0)]))
+    standing = bag(start.where("int(code) > 300")) + bag(first.where("int(code) > 100"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executions(spark) as steps:
+        assert bag(table.read()) == standing + bag(second)
+    assert 0 < rows_shuffled(spark, steps) < 70_000
+
+    table.commit(3, third)
+    assert bag(table.read()) == standing + bag(second.where("int(code) >= 50")) + bag(third)
+    wanted = frame(spark, SCHEMA, [(None, 0), ("100", 0), ("300", 0)])
+    assert bag(table.look_up(wanted)) == bag(third.where("code IS NULL"))
+
+
 def test_a_repeated_batch_or_creation_is_ignored(spark, table):
     for amount in (1, 2):
         table.create(frame(spark, SCHEMA, [("a", amount)]))
