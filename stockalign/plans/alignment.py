@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stockalign import schemas
 from stockalign.functions.quantities import total
-from stockalign.operators.allocate import update_records, withdrawals_by_depot
+from stockalign.operators.allocate import DEPOT_KEY, update_records, withdrawals_by_depot
+from stockalign.operators.bloom import roughly_keys_of
 from stockalign.operators.classify import categorize_wms, flag_erp, with_configured_category
 from stockalign.operators.preflight import compare_update_files
 from stockalign.operators.reconcile import reconcile, reconciliation_schema, residuals
@@ -42,6 +43,9 @@ ALL_STAGES = tuple(STAGES)
 # A run only proposes withdrawals when it is asked to.
 DEFAULT_STAGES = ("extraction", "preprocessing", "comparison")
 
+# How many bytes of the stored extracts make up one bucket of the preprocessed tables, and so one task.
+_BYTES_PER_BUCKET = 8 << 20
+
 # The column whose sum is each table's control total.
 _CONTROL_COLUMNS = {
     "erp_extraction": "qty_erp",
@@ -143,7 +147,8 @@ class AlignmentRun(StoredRun):
     """A stored run with the stages that write it.
 
     Each stage reads the stored tables of the stages before it. Any stage can therefore be rerun
-    alone, and only extraction touches the stock sources.
+    alone, and only extraction touches the stock sources. Preprocessing stores both systems' rows in
+    the same buckets by key, so the stages after it do not shuffle them again.
     """
 
     def __init__(self, sources: Sources, folder: str, settings: Settings = DEFAULTS) -> None:
@@ -189,16 +194,17 @@ class AlignmentRun(StoredRun):
                 return categorize_wms(self.read("wms_extraction"), settings)
             case "erp_update_file":
                 regulation, erp_lines = self.read("stock_regulation"), self.read("erp_preprocessing")
-                return update_records(regulation, erp_lines, settings.record_constants)
+                asked_to_give = roughly_keys_of(withdrawals_by_depot(regulation), DEPOT_KEY)
+                return update_records(regulation, asked_to_give(erp_lines), settings.record_constants)
 
         wms_rows, erp_lines = self.read("wms_preprocessing"), self.read("erp_preprocessing")
         match output:
             case "stock_reconciliation":
-                return reconcile(wms_rows, erp_lines, settings.reconciled_depots, settings.flows)
+                return reconcile(wms_rows, erp_lines, settings.reconciled_depots, settings.flows, in_place=True)
             case "erp_residuals":
-                return residuals(erp_lines, wms_rows, settings.residual_flows)
+                return residuals(erp_lines, wms_rows, settings.residual_flows, in_place=True)
             case "stock_regulation":
-                return regulate_stock(wms_rows, erp_lines, settings)
+                return regulate_stock(wms_rows, erp_lines, settings, in_place=True)
         raise ValueError(f"unknown output: {output}")
 
     def _outdate(self, outputs: Collection[str]) -> None:
@@ -221,5 +227,11 @@ class AlignmentRun(StoredRun):
         if output == UPDATE_FILE:
             write_update_file(self.plan(output), self.update_file)
         else:
-            self.tables[output].write(self.plan(output))
+            buckets = self._bucket_count() if output in STAGES["preprocessing"] else None
+            self.tables[output].write(self.plan(output), buckets)
             self._unchecked.discard(output)
+
+    def _bucket_count(self) -> int:
+        files = FileSystem(self.spark, self.folder)
+        size = sum(files.size(self.tables[name].path) for name in STAGES["extraction"] if self.is_current(name))
+        return max(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_BUCKET)

@@ -11,7 +11,7 @@ from stockalign.plans.alignment import ALL_STAGES, UPDATE_FILE
 from stockalign.queries.catalog import QUERIES
 from stockalign.settings import DEFAULTS, WITH_LOT, Flow, RecordConstants, WithdrawalRule
 from stockalign.sources.parquet import MissingTableError
-from tests.support import bag, defined_result, write_tables
+from tests.support import bag, configured, defined_result, executions, rows_shuffled, write_tables
 
 
 class Limited:
@@ -36,6 +36,18 @@ def test_stages_run_one_by_one_replace_an_earlier_run(spark, small_dir, odd_dir,
     assert bag(run.read(UPDATE_FILE)) == bag(defined_result("erp_update_file", odd_dir))
 
 
+def test_comparison_and_regulation_do_not_shuffle_the_preprocessed_tables(spark, odd_dir, tmp_path):
+    sources, folder = ParquetSources(spark, odd_dir), str(tmp_path / "Monday's run, 100%")
+    AlignmentRun(sources, folder).run(["extraction", "preprocessing"])
+    run = AlignmentRun(sources, folder)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executions(spark) as steps:
+        run.run(["comparison", "regulation"])
+    assert rows_shuffled(spark, steps) == 0
+    for output in ("stock_reconciliation", "erp_residuals", "stock_regulation"):
+        assert bag(run.read(output)) == bag(defined_result(output, odd_dir))
+    assert not spark.catalog.listTables(pattern="stockalign*")
+
+
 def test_resume_keeps_what_was_completed_but_nothing_of_an_earlier_run(spark, small_dir, odd_dir, tmp_path):
     AlignmentRun(ParquetSources(spark, small_dir), str(tmp_path)).run()
     without_orders = Limited(spark, odd_dir, "erp_location", "erp_alias", "erp_item", "wms_unit")
