@@ -19,7 +19,7 @@ from stockalign.plans.archive import Archive
 from stockalign.queries import models
 from stockalign.schemas import DATE, columns
 from stockalign.settings import DEFAULTS
-from tests.support import bag, defined_result, frame
+from tests.support import bag, defined_result, executions, frame, rows_shuffled
 
 KEY = ["sku", "lot", "category"]
 
@@ -169,3 +169,13 @@ def test_links_pair_one_sided_keys_one_to_one(request, spark, folder):
     keys = bag(defined_result("stock_comparison", data_dir).select([*KEY, "status"]))
     assert bag((*link[:3], "ERP_ONLY") for link in links) + bag((*link[4:7], "WMS_ONLY") for link in links) <= keys
     assert all(0.5 <= link.probability <= 1 for link in links)
+
+
+def test_a_step_of_learning_links_shuffles_at_most_one_row_per_erp_key(spark):
+    booked = [("S", f"L{number}", "STOCK", 0, 5, -5, "ERP_ONLY") for number in range(10)]
+    held = [("S", f"L{letter}", "STOCK", 5, 0, 5, "WMS_ONLY") for letter in "ABCDEFGHIJ"]
+    with executions(spark) as steps:
+        link_residuals(frame(spark, COMPARISON, booked + held), tolerance=-1, max_iterations=2)
+    learning = [step for step in steps if "sum(CASE WHEN (sku_level" in step.physicalPlanDescription()]
+    assert len(learning) == 2
+    assert 0 < rows_shuffled(spark, learning, by="_id#") <= 2 * len(booked)

@@ -6,7 +6,7 @@ import random
 from itertools import product
 
 from stockalign.operators.near_matches import adjacent_pairs, one_edit_pairs
-from tests.support import bag, frame
+from tests.support import bag, configured, executions, frame, rows_shuffled
 
 
 def is_one_edit(first, second):
@@ -26,6 +26,20 @@ def test_one_edit_pairs_are_found_in_texts_of_any_length(spark):
     assert bag(one_edit_pairs(table, table, ["block"], "text")) == bag(expected)
 
 
+def test_short_and_long_texts_are_neighbours_of_each_other(spark):
+    texts = ["a" * length + end for length in range(125, 131) for end in ("", "b", "ba", "c")]
+    table = frame(spark, "id long, text string", enumerate(texts))
+    expected = [(a, b) for a, b in product(range(len(texts)), repeat=2) if is_one_edit(texts[a], texts[b])]
+    assert bag(one_edit_pairs(table, table, [], "text")) == bag(expected)
+
+
+def test_a_short_code_is_shuffled_once_per_character_and_once_whole(spark):
+    table = frame(spark, "id long, text string", [(number, f"L{number:08}") for number in range(100)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executions(spark) as steps:
+        assert bag(one_edit_pairs(table, table, [], "text")).total() == 100 * 18
+    assert 0 < rows_shuffled(spark, steps, by="pattern") <= 2 * 100 * 10
+
+
 def test_an_edit_is_found_at_any_place_of_a_very_long_text(spark):
     scan = "".join(random.Random(0).choices("0123456789\n\U0001f600", k=100_000))
     places = [0, 127, 128, 129, 50_000, 99_999]
